@@ -1,0 +1,158 @@
+"""Extremely randomised trees (Geurts, Ernst and Wehenkel 2006), which MLlib lacks.
+
+A node tries a few random inputs, each at one random threshold, and keeps the best. All trees grow
+together, a level at a time: tasks count the rows and sum the targets on either side of each trial
+split, Spark adds those up, and the totals decide. Every tree sees every row; no task has to.
+"""
+
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from functools import partial
+from math import ceil, isqrt
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from galeray.models.design import SEED, Design
+from galeray.models.shards import Shards, as_matrix
+from galeray.models.trees import DEEPEST
+
+# A level with more trial splits than this takes several passes, which bounds a task's result.
+TRIALS_PER_PASS = 1_000_000
+
+# The nodes of all trees lie in one array, roots first. The right child follows the left one. A
+# leaf is its own `left` with an infinite threshold, and a root is its own `parent`.
+NODE = np.dtype(
+    [("tree", "i4"), ("parent", "i4"), ("left", "i4"), ("input", "i4"), ("threshold", "f4"), ("value", "f8")]
+)
+
+
+class _Router:
+    """Finds the leaf of a tree that each row of a matrix ends in."""
+
+    def __init__(self, nodes: np.ndarray, depth: int):
+        self.depth = depth
+        self.left, self.input = nodes["left"].astype(np.intp), nodes["input"].astype(np.intp)
+        self.threshold = nodes["threshold"].copy()
+
+    def leaves(self, matrix: np.ndarray, tree: int) -> np.ndarray:
+        starts, node = np.arange(0, matrix.size, matrix.shape[1]), np.full(len(matrix), tree, np.intp)
+        for _ in range(self.depth):
+            node = self.left.take(node) + (matrix.take(starts + self.input.take(node)) > self.threshold.take(node))
+        return node
+
+
+@dataclass(frozen=True)
+class ExtraTrees:
+    """A fitted forest, with each input's total reduction of the squared error."""
+
+    nodes: np.ndarray
+    trees: int
+    depth: int
+    gains: np.ndarray
+
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        @F.arrow_udf("double")
+        def mean_of_trees(inputs: pa.Array) -> pa.Array:
+            router, matrix = _Router(self.nodes, self.depth), as_matrix(inputs).astype(np.float32)
+            values = self.nodes["value"]
+            return pa.array(sum(values[router.leaves(matrix, tree)] for tree in range(self.trees)) / self.trees)
+
+        return rows.withColumn(name, mean_of_trees("inputs"))
+
+    def weights(self) -> Mapping[str, np.ndarray]:
+        return {"importance": self.gains / (self.gains.sum() or 1)}
+
+
+@dataclass(frozen=True)
+class _Trials:
+    """Trial splits: for each of some leaves, a row of inputs and a row of thresholds."""
+
+    leaves: np.ndarray
+    inputs: np.ndarray
+    thresholds: np.ndarray
+
+    @classmethod
+    def draw(
+        cls, nodes: np.ndarray, depth: int, leaves: np.ndarray, extents: np.ndarray, tried: int, rng: np.random.Generator
+    ) -> "_Trials":
+        """A threshold is uniform over what the leaf's ancestors have left of the input's range."""
+        every_input = np.tile(np.arange(extents.shape[1], dtype=np.int16), (len(leaves), 1))
+        inputs = rng.permuted(every_input, axis=1)[:, :tried]
+        low, high = extents[:, inputs]
+        child = leaves[:, None]
+        for _ in range(depth):
+            parent = nodes[nodes["parent"][child]]
+            is_cut, went_left = inputs == parent["input"], child == parent["left"]
+            np.minimum(high, parent["threshold"], out=high, where=is_cut & went_left)
+            np.maximum(low, parent["threshold"], out=low, where=is_cut & ~went_left)
+            child = nodes["parent"][child]
+        return cls(leaves, inputs, (low + rng.random(low.shape) * (high - low)).astype(np.float32))
+
+    def tally(self, nodes: np.ndarray, depth: int, matrices: Iterable[np.ndarray]) -> np.ndarray:
+        """One shard's row counts and target sums, by leaf, trial and side."""
+        router, width = _Router(nodes, depth), 2 * self.inputs.shape[1]
+        slot_of = np.full(len(nodes), -1)
+        slot_of[self.leaves] = np.arange(len(self.leaves))
+        totals = np.zeros((2, len(self.leaves) * width))
+        spans = np.transpose(np.unique(nodes["tree"][self.leaves], return_index=True, return_counts=True))
+        for matrix in matrices:
+            for tree, first, count in spans:
+                slots = slot_of.take(router.leaves(matrix, tree))
+                rows = np.flatnonzero(slots >= 0)
+                slots = slots.take(rows)
+                values = matrix.take(self.inputs.take(slots, axis=0) + (rows * matrix.shape[1])[:, None])
+                cells = ((slots - first) * width)[:, None] + np.arange(0, width, 2)
+                cells += values > self.thresholds.take(slots, axis=0)
+                own = totals[:, first * width : (first + count) * width]
+                own[0] += np.bincount(cells.ravel(), minlength=count * width)
+                own[1] += np.bincount(cells.ravel(), matrix[rows, -1].repeat(width // 2), count * width)
+        return totals
+
+
+def _new_leaves(first: int, trees: np.ndarray, parents: np.ndarray, values: np.ndarray | float) -> np.ndarray:
+    leaves = np.zeros(len(trees), NODE)
+    leaves["tree"], leaves["parent"], leaves["value"] = trees, parents, values
+    leaves["left"], leaves["threshold"] = first + np.arange(len(trees)), np.inf
+    return leaves
+
+
+def _best_trials(shards: Shards, nodes: np.ndarray, depth: int, trials: _Trials, min_leaf_rows: int) -> tuple:
+    """The winning trials, as an index into `trials`, with their gains and their sides' rows and means."""
+    counts, sums = shards.total(partial(trials.tally, nodes, depth)).reshape(2, *trials.inputs.shape, 2)
+    means = sums / np.maximum(counts, 1)
+    gains = counts.prod(axis=2) / counts.sum(axis=2) * (means[..., 0] - means[..., 1]) ** 2
+    gains[counts.min(axis=2) < min_leaf_rows] = 0
+    improved = np.flatnonzero(gains.max(axis=1) > 0)
+    winners = improved, gains[improved].argmax(axis=1)
+    return winners, gains[winners], counts[winners].ravel(), means[winners].ravel()
+
+
+def fit_extra_trees(
+    design: Design, trees: int, max_depth: int | None, min_leaf_rows: int, inputs_per_split: str | float
+) -> ExtraTrees:
+    """Grow the forest on all training rows. `inputs_per_split` is `"sqrt"` or a share of the inputs."""
+    rng, target, extents = np.random.default_rng(SEED), design.encoder.target, design.encoder.extents
+    width = extents.shape[1]
+    tried = isqrt(width) if inputs_per_split == "sqrt" else max(1, int(width * inputs_per_split))
+    growing, gains, depth = np.arange(trees), np.zeros(width), 0
+    nodes = _new_leaves(0, growing, growing, target.mean)
+
+    with design.mixed_shards().cached() as shards:
+        while len(growing) and depth < (DEEPEST if max_depth is None else max_depth):
+            next_level = []
+            for leaves in np.array_split(growing, ceil(len(growing) * tried / TRIALS_PER_PASS)):
+                trials = _Trials.draw(nodes, depth, leaves, extents, tried, rng)
+                winners, gained, counts, means = _best_trials(shards, nodes, depth, trials, min_leaf_rows)
+                parents, first = leaves[winners[0]], len(nodes)
+                nodes["input"][parents], nodes["threshold"][parents] = trials.inputs[winners], trials.thresholds[winners]
+                nodes["left"][parents] = first + 2 * np.arange(len(parents))
+                np.add.at(gains, trials.inputs[winners], gained)
+                parents = parents.repeat(2)
+                children = _new_leaves(first, nodes["tree"][parents], parents, means.clip(target.low, target.high))
+                nodes = np.concatenate([nodes, children])
+                next_level.append(first + np.flatnonzero(counts >= 2 * min_leaf_rows))
+            growing, depth = np.concatenate(next_level), depth + 1
+    return ExtraTrees(nodes, trees, depth, gains)

@@ -1,0 +1,84 @@
+"""Passes over training rows in which each task reduces its rows to one array of fixed size."""
+
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel, cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+import galeray
+
+# The few functions that run inside tasks travel with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(galeray)
+
+# A shard is large enough to be worth a task, and small enough to be cached as one piece.
+FEWEST_ROWS, MOST_ROWS = 4_000, 250_000
+
+# The arrays of up to this many tasks are fetched and added up; more are added up by a shuffle.
+FETCHED_ARRAYS = 16
+
+Kernel = Callable[[Iterable[np.ndarray]], np.ndarray]
+
+
+def as_matrix(lists: pa.Array) -> np.ndarray:
+    """A non-empty Arrow column of equally long lists as a matrix."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for matrix in _matrices(batches):
+        yield pa.record_batch({"rows": [len(matrix)], "cells": [matrix.astype(np.float32).tobytes()]})
+
+
+def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        if "cells" in batch.schema.names:
+            for rows, cells in zip(batch["rows"], batch["cells"], strict=True):
+                yield np.frombuffer(cells.as_buffer(), np.float32).reshape(rows.as_py(), -1)
+        elif batch.num_rows:
+            yield as_matrix(batch.column(0))
+
+
+def _reduce(kernel: Kernel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    values = kernel(_matrices(batches)).astype(np.float64).ravel()
+    yield pa.record_batch({"values": pa.ListArray.from_arrays([0, len(values)], values)})
+
+
+@dataclass(frozen=True)
+class Shards:
+    """Numeric rows, as a DataFrame with one array column, in at most `count` partitions."""
+
+    rows: DataFrame
+    count: int
+
+    @staticmethod
+    def count_for(rows: DataFrame, row_count: int) -> int:
+        """Enough shards to use the cluster, within the limits on a shard's size."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return max(min(cores, row_count // FEWEST_ROWS), ceil(row_count / MOST_ROWS))
+
+    @contextmanager
+    def cached(self) -> Iterator["Shards"]:
+        """The same rows in single-precision blocks, kept on the executors for repeated passes.
+
+        The lineage stays, so Spark rebuilds the blocks of an executor that is lost.
+        """
+        blocks = self.rows.mapInArrow(_pack, "rows bigint, cells binary").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield Shards(blocks, self.count)
+        finally:
+            blocks.unpersist()
+
+    def total(self, kernel: Kernel) -> np.ndarray:
+        """The flat sum over shards of `kernel`, which gets a shard as a stream of matrices."""
+        partials = self.rows.mapInArrow(partial(_reduce, kernel), "values array<double>")
+        if self.count <= FETCHED_ARRAYS:
+            return as_matrix(partials.toArrow()["values"].combine_chunks()).sum(axis=0)
+        sums = partials.select(F.posexplode("values")).groupBy("pos").agg(F.sum("col").alias("total"))
+        return sums.toArrow().sort_by("pos")["total"].to_numpy()
