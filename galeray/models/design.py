@@ -11,13 +11,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galeray.domain import ASSET_MONTH, TARGET, TEST, VALIDATION
-from galeray.models.preprocessing import Encoder, TrainingRows, learn_encoders
+from galeray.domain import TARGET, TEST, VALIDATION
+from galeray.models.preprocessing import ROW_COLUMNS, Encoder, FeatureTable, TrainingRows, learn_encoders
 from galeray.models.shards import Shards
 from galeray.operators.scenarios import Scenario
 
 SEED = 42
-ROW_COLUMNS = ("line_id", *ASSET_MONTH, TARGET)
 
 
 class Model(Protocol):
@@ -63,17 +62,18 @@ def _cross_products(centres: np.ndarray, scales: np.ndarray, matrices: Iterable[
 class Design:
     """A holdout of the feature table, with its encoder."""
 
-    def __init__(self, table: DataFrame, holdout: Holdout, encoder: Encoder):
+    def __init__(self, table: FeatureTable, holdout: Holdout, encoder: Encoder):
+        self.spark = table.rows.sparkSession
         self.table = table
         self.holdout = holdout
         self.encoder = encoder
-        self.shard_count = Shards.count_for(table, encoder.target.count)
+        self.shard_count = Shards.count_for(table.rows, encoder.target.count)
         self._moments = None
         self._moments_lock = threading.Lock()
 
     @cached_property
     def _encoded(self) -> DataFrame:
-        return self.table.select(*ROW_COLUMNS, "technology", self.encoder.vector().alias("inputs"))
+        return self.table.rows.select(*ROW_COLUMNS, "technology", self.encoder.vector().alias("inputs"))
 
     @cached_property
     def training(self) -> DataFrame:
@@ -119,8 +119,8 @@ class Design:
         return means, products[1:, 1:] - np.outer(means, means)
 
 
-def prepare[K](table: DataFrame, holdouts: Mapping[K, Holdout]) -> dict[K, Design]:
-    """A design for each holdout. `table` is read many times, so it should be stored."""
+def prepare[K](table: FeatureTable, holdouts: Mapping[K, Holdout]) -> dict[K, Design]:
+    """A design for each holdout."""
     if not holdouts:
         return {}
     encoders = learn_encoders(table, ((each.training, each.feature_spec) for each in holdouts.values()))

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from galeray.functions.matrices import as_matrix
 from galeray.models.design import SEED, Design
-from galeray.models.shards import Shards, as_matrix
+from galeray.models.preprocessing import Encoder
 from galeray.models.trees import DEEPEST
 
 # A level with more trial splits than this takes several passes, which bounds a task's result.
@@ -25,7 +26,10 @@ TRIALS_PER_PASS = 1_000_000
 # The nodes of all trees lie in one array, roots first. The right child follows the left one. A
 # leaf is its own `left` with an infinite threshold, and a root is its own `parent`.
 NODE = np.dtype(
-    [("tree", "i4"), ("parent", "i4"), ("left", "i4"), ("input", "i4"), ("threshold", "f4"), ("value", "f8")]
+    {
+        "names": ["tree", "parent", "left", "input", "threshold", "gain", "value"],
+        "formats": ["i4", "i4", "i4", "i4", "f4", "f4", "f8"],
+    }
 )
 
 
@@ -38,20 +42,21 @@ class _Router:
         self.threshold = nodes["threshold"].copy()
 
     def leaves(self, matrix: np.ndarray, tree: int) -> np.ndarray:
-        starts, node = np.arange(0, matrix.size, matrix.shape[1]), np.full(len(matrix), tree, np.intp)
+        cells, starts = matrix.ravel(), np.arange(0, matrix.size, matrix.shape[1])
+        node = np.full(len(matrix), tree, np.intp)
         for _ in range(self.depth):
-            node = self.left.take(node) + (matrix.take(starts + self.input.take(node)) > self.threshold.take(node))
+            node = self.left[node] + (cells[starts + self.input[node]] > self.threshold[node])
         return node
 
 
 @dataclass(frozen=True)
 class ExtraTrees:
-    """A fitted forest, with each input's total reduction of the squared error."""
+    """A fitted forest."""
 
     nodes: np.ndarray
     trees: int
     depth: int
-    gains: np.ndarray
+    inputs: int
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         @F.arrow_udf("double")
@@ -63,25 +68,31 @@ class ExtraTrees:
         return rows.withColumn(name, mean_of_trees("inputs"))
 
     def weights(self) -> Mapping[str, np.ndarray]:
-        return {"importance": self.gains / (self.gains.sum() or 1)}
+        gains = np.bincount(self.nodes["input"], self.nodes["gain"], self.inputs)
+        return {"importance": gains / (gains.sum() or 1)}
 
 
 @dataclass(frozen=True)
 class _Trials:
-    """Trial splits: for each of some leaves, a row of inputs and a row of thresholds."""
+    """Trial splits: for each of some leaves, in order of their trees, a row of inputs and a row of thresholds."""
 
+    trees: np.ndarray
     leaves: np.ndarray
     inputs: np.ndarray
     thresholds: np.ndarray
 
     @classmethod
     def draw(
-        cls, nodes: np.ndarray, depth: int, leaves: np.ndarray, extents: np.ndarray, tried: int, rng: np.random.Generator
+        cls, nodes: np.ndarray, depth: int, leaves: np.ndarray, encoder: Encoder, tried: int, rng: np.random.Generator
     ) -> "_Trials":
-        """A threshold is uniform over what the leaf's ancestors have left of the input's range."""
-        every_input = np.tile(np.arange(extents.shape[1], dtype=np.int16), (len(leaves), 1))
+        """A threshold falls within what the leaf's ancestors have left of the input's range.
+
+        It follows a logistic curve with the input's mean and spread, so that a few outliers do
+        not send most draws where there are no rows.
+        """
+        every_input = np.tile(np.arange(len(encoder.input_names), dtype=np.int16), (len(leaves), 1))
         inputs = rng.permuted(every_input, axis=1)[:, :tried]
-        low, high = extents[:, inputs]
+        (low, high), (centre, scale) = encoder.extents[:, inputs], encoder.standardization[:, inputs]
         child = leaves[:, None]
         for _ in range(depth):
             parent = nodes[nodes["parent"][child]]
@@ -89,26 +100,34 @@ class _Trials:
             np.minimum(high, parent["threshold"], out=high, where=is_cut & went_left)
             np.maximum(low, parent["threshold"], out=low, where=is_cut & ~went_left)
             child = nodes["parent"][child]
-        return cls(leaves, inputs, (low + rng.random(low.shape) * (high - low)).astype(np.float32))
-
-    def tally(self, nodes: np.ndarray, depth: int, matrices: Iterable[np.ndarray]) -> np.ndarray:
-        """One shard's row counts and target sums, by leaf, trial and side."""
-        router, width = _Router(nodes, depth), 2 * self.inputs.shape[1]
-        slot_of = np.full(len(nodes), -1)
-        slot_of[self.leaves] = np.arange(len(self.leaves))
-        totals = np.zeros((2, len(self.leaves) * width))
-        spans = np.transpose(np.unique(nodes["tree"][self.leaves], return_index=True, return_counts=True))
+        first, last = np.tanh((np.stack([low, high]) - centre) / scale)
+        with np.errstate(divide="ignore"):
+            thresholds = centre + scale * np.arctanh(first + rng.random(first.shape) * (last - first))
+        return cls(nodes["tree"][leaves], leaves, inputs, thresholds.clip(low, high).astype(np.float32))
+
+    def tally(self, router: _Router, matrices: Iterable[np.ndarray]) -> np.ndarray:
+        """One shard's row counts and target sums per leaf: right of each trial and, last, in all."""
+        # An extra trial, with every row on its right, gives the leaf's totals.
+        inputs = np.pad(self.inputs.T, ((0, 1), (0, 0))).astype(np.intp, order="C")
+        thresholds = np.pad(self.thresholds.T, ((0, 1), (0, 0)), constant_values=-np.inf).copy(order="C")
+        totals = np.zeros((2, *inputs.shape))
+        trees, firsts, widths = np.unique(self.trees, return_index=True, return_counts=True)
+        # A leaf's place among its tree's leaves under trial; any other node comes after them all.
+        place = np.full(len(router.left), widths.max(), np.min_scalar_type(widths.max()))
+        place[self.leaves] = np.arange(len(self.leaves)) - firsts.repeat(widths)
         for matrix in matrices:
-            for tree, first, count in spans:
-                slots = slot_of.take(router.leaves(matrix, tree))
-                rows = np.flatnonzero(slots >= 0)
-                slots = slots.take(rows)
-                values = matrix.take(self.inputs.take(slots, axis=0) + (rows * matrix.shape[1])[:, None])
-                cells = ((slots - first) * width)[:, None] + np.arange(0, width, 2)
-                cells += values > self.thresholds.take(slots, axis=0)
-                own = totals[:, first * width : (first + count) * width]
-                own[0] += np.bincount(cells.ravel(), minlength=count * width)
-                own[1] += np.bincount(cells.ravel(), matrix[rows, -1].repeat(width // 2), count * width)
+            targets = matrix[:, -1].copy()
+            for tree, first, width in zip(trees, firsts, widths, strict=True):
+                places = place[router.leaves(matrix, tree)]
+                sizes = np.bincount(places)[:width]
+                reached, sizes = first + np.flatnonzero(sizes), sizes[sizes > 0]
+                rows, starts = places.argsort(kind="stable")[: sizes.sum()], sizes.cumsum() - sizes
+                cells = inputs.take(reached, axis=1).repeat(sizes, axis=1)
+                cells += rows * matrix.shape[1]
+                right = (matrix.ravel()[cells] > thresholds.take(reached, axis=1).repeat(sizes, axis=1)).astype("f4")
+                totals[0][:, reached] += np.add.reduceat(right, starts, axis=1)
+                right *= targets[rows]
+                totals[1][:, reached] += np.add.reduceat(right, starts, axis=1)
         return totals
 
 
@@ -119,40 +138,49 @@ def _new_leaves(first: int, trees: np.ndarray, parents: np.ndarray, values: np.n
     return leaves
 
 
-def _best_trials(shards: Shards, nodes: np.ndarray, depth: int, trials: _Trials, min_leaf_rows: int) -> tuple:
-    """The winning trials, as an index into `trials`, with their gains and their sides' rows and means."""
-    counts, sums = shards.total(partial(trials.tally, nodes, depth)).reshape(2, *trials.inputs.shape, 2)
+def _split(
+    nodes: np.ndarray, trials: _Trials, totals: np.ndarray, min_leaf_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Split each leaf at its best trial. Returns all nodes, and the leaves that can still be split."""
+    totals = totals.reshape(2, -1, len(trials.leaves)).swapaxes(1, 2)
+    right, both = totals[..., :-1], totals[..., -1:]
+    counts, sums = np.stack([both - right, right], axis=-1)
     means = sums / np.maximum(counts, 1)
     gains = counts.prod(axis=2) / counts.sum(axis=2) * (means[..., 0] - means[..., 1]) ** 2
     gains[counts.min(axis=2) < min_leaf_rows] = 0
-    improved = np.flatnonzero(gains.max(axis=1) > 0)
-    winners = improved, gains[improved].argmax(axis=1)
-    return winners, gains[winners], counts[winners].ravel(), means[winners].ravel()
+
+    improved = gains.max(axis=1) > 0
+    best = np.flatnonzero(improved), gains[improved].argmax(axis=1)
+    parents, first = trials.leaves[improved], len(nodes)
+    twice = parents.repeat(2)
+    nodes = np.concatenate([nodes, _new_leaves(first, nodes["tree"][twice], twice, means[best].ravel())])
+    nodes["input"][parents], nodes["threshold"][parents] = trials.inputs[best], trials.thresholds[best]
+    nodes["left"][parents], nodes["gain"][parents] = np.arange(first, len(nodes), 2), gains[best]
+    # A leaf whose trials all missed its rows draws again at the next level.
+    large_children = first + np.flatnonzero(counts[best].ravel() >= 2 * min_leaf_rows)
+    return nodes, np.concatenate([trials.leaves[~improved], large_children])
 
 
 def fit_extra_trees(
     design: Design, trees: int, max_depth: int | None, min_leaf_rows: int, inputs_per_split: str | float
 ) -> ExtraTrees:
     """Grow the forest on all training rows. `inputs_per_split` is `"sqrt"` or a share of the inputs."""
-    rng, target, extents = np.random.default_rng(SEED), design.encoder.target, design.encoder.extents
-    width = extents.shape[1]
+    rng, target, width = np.random.default_rng(SEED), design.encoder.target, len(design.encoder.input_names)
     tried = isqrt(width) if inputs_per_split == "sqrt" else max(1, int(width * inputs_per_split))
-    growing, gains, depth = np.arange(trees), np.zeros(width), 0
+    growing, depth = np.arange(trees), 0
     nodes = _new_leaves(0, growing, growing, target.mean)
 
     with design.mixed_shards().cached() as shards:
         while len(growing) and depth < (DEEPEST if max_depth is None else max_depth):
             next_level = []
-            for leaves in np.array_split(growing, ceil(len(growing) * tried / TRIALS_PER_PASS)):
-                trials = _Trials.draw(nodes, depth, leaves, extents, tried, rng)
-                winners, gained, counts, means = _best_trials(shards, nodes, depth, trials, min_leaf_rows)
-                parents, first = leaves[winners[0]], len(nodes)
-                nodes["input"][parents], nodes["threshold"][parents] = trials.inputs[winners], trials.thresholds[winners]
-                nodes["left"][parents] = first + 2 * np.arange(len(parents))
-                np.add.at(gains, trials.inputs[winners], gained)
-                parents = parents.repeat(2)
-                children = _new_leaves(first, nodes["tree"][parents], parents, means.clip(target.low, target.high))
-                nodes = np.concatenate([nodes, children])
-                next_level.append(first + np.flatnonzero(counts >= 2 * min_leaf_rows))
+            by_tree = growing[nodes["tree"][growing].argsort(kind="stable")]
+            for leaves in np.array_split(by_tree, ceil(len(growing) * tried / TRIALS_PER_PASS)):
+                trials = _Trials.draw(nodes, depth, leaves, design.encoder, tried, rng)
+                totals = shards.total(partial(trials.tally, _Router(nodes, depth)))
+                nodes, splittable = _split(nodes, trials, totals, min_leaf_rows)
+                next_level.append(splittable)
             growing, depth = np.concatenate(next_level), depth + 1
-    return ExtraTrees(nodes, trees, depth, gains)
+
+    # Rows are cached in single precision, which could put a mean just outside the targets' range.
+    nodes["value"] = nodes["value"].clip(target.low, target.high)
+    return ExtraTrees(nodes, trees, depth, width)

@@ -82,3 +82,15 @@ QUICK_GRIDS: Grids = {
     STOCHASTIC_BOOSTING.name: [{**STOCHASTIC_BOOSTING.defaults, "trees": 10, "learning_rate": 0.5}],
     NETWORK.name: [{**NETWORK.defaults, "max_passes": 15}],
 }
+
+# In between: small candidates that differ in the setting to which each family is most sensitive.
+SHORT_GRIDS: Grids = {
+    **LINEAR_GRIDS,
+    RANDOM_FOREST.name: grid(trees=[30], max_depth=[8], min_leaf_rows=[3], inputs_per_split=["sqrt", 0.8]),
+    EXTRA_TREES.name: grid(trees=[30], max_depth=[8, 12], min_leaf_rows=[3], inputs_per_split=["sqrt", 0.8]),
+    GRADIENT_BOOSTING.name: grid(max_depth=[3, 6], learning_rate=[0.3], trees=[15], min_leaf_rows=[20]),
+    STOCHASTIC_BOOSTING.name: grid(trees=[15], max_depth=[3, 6], learning_rate=[0.3], sampled_share=[0.8]),
+    NETWORK.name: grid(hidden_layers=[(64, 32), (128, 64)], l2_strength=[0.0005], learning_rate=[0.01], max_passes=[30]),
+}
+
+GRID_PRESETS = {"full": FULL_GRIDS, "short": SHORT_GRIDS, "quick": QUICK_GRIDS}

@@ -10,16 +10,44 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from galeray.domain import TARGET
+from galeray.domain import ASSET_MONTH, TARGET
 from galeray.errors import InputError
-from galeray.operators.features import feature_set
+from galeray.functions.matrices import doubles
+from galeray.operators.features import LARGEST_SET, feature_set
 from galeray.operators.medians import Summary, summarize
 from galeray.session import concurrently
+from galeray.sources.workspace import checkpointed
+
+ROW_COLUMNS = ("line_id", *ASSET_MONTH, TARGET)
 
 # Vectors are dense and every model holds something per input, which limits their width.
 MAX_INDICATORS = 4_000
 
 
+@dataclass(frozen=True)
+class FeatureTable:
+    """Feature rows, computed once for the many passes that fitting takes.
+
+    The numeric features lie in one array, `numbers`. That keeps every later plan narrow, and
+    narrow plans are much quicker to optimise and compile than ones of eighty columns.
+    """
+
+    rows: DataFrame
+    numeric: Sequence[str]
+    categorical: Sequence[str]
+
+    @classmethod
+    def store(cls, featured: DataFrame) -> "FeatureTable":
+        """Checkpoint a panel that has its features."""
+        numeric, categorical = feature_set(LARGEST_SET, featured.columns)
+        numbers = f"CAST(array({', '.join(numeric)}) AS array<double>) AS numbers"
+        return cls(checkpointed(featured.selectExpr(*ROW_COLUMNS, *categorical, numbers)), numeric, categorical)
+
+    def features_of(self, feature_spec: str) -> tuple[list[str], list[str]]:
+        """The numeric and the categorical features of a set, each in name order."""
+        return feature_set(feature_spec, [*self.numeric, *self.categorical])
+
+
 @dataclass(frozen=True)
 class TrainingRows:
     """The panel's rows through a last day, of one technology or of all."""
@@ -36,9 +64,10 @@ class TrainingRows:
 
 @dataclass(frozen=True)
 class NumericInput:
-    """A numeric feature's fill value, its centre and scale once filled, and its range."""
+    """A feature's place in `numbers`, its fill value, its centre and scale once filled, and its range."""
 
     feature: str
+    position: int
     missing: int
     median: float
     mean: float
@@ -46,14 +75,15 @@ class NumericInput:
     extent: tuple[float, float]
 
     @classmethod
-    def learn(cls, feature: str, values: Summary, rows: int) -> "NumericInput":
+    def learn(cls, feature: str, position: int, values: Summary, rows: int) -> "NumericInput":
         """Filling adds copies of the median, whose effect on the moments needs no further pass."""
         missing, extent = rows - values.count, (values.low, values.high)
         if values.low == values.high:
-            return cls(feature, missing, values.median, values.median, 1.0, extent)
+            return cls(feature, position, missing, values.median, values.median, 1.0, extent)
         filled, shift = missing / rows, values.median - values.mean
         variance = (1 - filled) * (values.variance + filled * shift**2)
-        return cls(feature, missing, values.median, values.mean + filled * shift, sqrt(variance) or 1.0, extent)
+        mean = values.mean + filled * shift
+        return cls(feature, position, missing, values.median, mean, sqrt(variance) or 1.0, extent)
 
 
 @dataclass(frozen=True)
@@ -99,12 +129,12 @@ class Encoder:
 
     def vector(self, standardized: bool = False) -> Column:
         """A row's inputs as an array without nulls: numeric features first, then indicators."""
-
-        def entry(each: NumericInput) -> str:
-            filled = f"coalesce({each.feature}, {each.median!r}D)"
-            return f"({filled} - {each.mean!r}D) / {each.scale!r}D" if standardized else filled
-
-        numbers = F.expr(f"array({', '.join(map(entry, self.numeric))})")
+        positions = ", ".join(str(each.position) for each in self.numeric)
+        entry = f"coalesce(numbers[position], {doubles(each.median for each in self.numeric)}[i])"
+        if standardized:
+            centres, scales = self.standardization
+            entry = f"({entry} - {doubles(centres)}[i]) / {doubles(scales)}[i]"
+        numbers = F.expr(f"transform(array({positions}), (position, i) -> {entry})")
         return F.concat(numbers, *(each.indicators() for each in self.categorical))
 
 
@@ -137,34 +167,37 @@ def _collect_categories(table: DataFrame, features: Sequence[str], row_sets: Seq
 
 
 def learn_encoders(
-    table: DataFrame, wanted: Iterable[tuple[TrainingRows, str]]
+    table: FeatureTable, wanted: Iterable[tuple[TrainingRows, str]]
 ) -> dict[tuple[TrainingRows, str], Encoder]:
     """An encoder for each pair of training rows and feature set, all from the same few passes."""
     wanted = list(dict.fromkeys(wanted))
     row_sets = list(dict.fromkeys(rows for rows, _ in wanted))
     predicates = [rows.predicate() for rows in row_sets]
-    features = {spec: feature_set(spec, table.columns) for _, spec in wanted}
-    numeric, categorical = (sorted(set().union(*names)) for names in zip(*features.values(), strict=True))
+    numbers_and_target = F.array_append("numbers", F.col(TARGET))
     summaries, categories = concurrently(
-        table.sparkSession,
+        table.rows.sparkSession,
         [
-            partial(summarize, table, [TARGET, *numeric], predicates),
-            partial(_collect_categories, table, categorical, predicates),
+            partial(summarize, table.rows, numbers_and_target, predicates),
+            partial(_collect_categories, table.rows, table.categorical, predicates),
         ],
     )
 
     def encoder(rows: TrainingRows, spec: str) -> Encoder:
         index = row_sets.index(rows)
         values = summaries[index]
-        if TARGET not in values:
+        if not (target := values.get(len(table.numeric))):
             raise InputError(f"there are no rows to learn from through {rows.last_day}")
-        numeric_names, categorical_names = features[spec]
-        numbers = [NumericInput.learn(name, values[name], values[TARGET].count) for name in numeric_names if name in values]
+        numeric_names, categorical_names = table.features_of(spec)
+        numbers = [
+            NumericInput.learn(name, position, values[position], target.count)
+            for position, name in enumerate(table.numeric)
+            if name in numeric_names and position in values
+        ]
         indicators = []
         for name in categorical_names:
             if seen := [each for each in categories if (each.row_set, each.feature) == (index, name)]:
                 fill = next(each.category for each in seen if each.is_fill)
                 indicators.append(CategoricalInput(name, tuple(each.category for each in seen), fill))
-        return Encoder(values[TARGET], tuple(numbers), tuple(indicators))
+        return Encoder(target, tuple(numbers), tuple(indicators))
 
     return {key: encoder(*key) for key in wanted}

@@ -8,14 +8,11 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, cloudpickle
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import galeray
-
-# The few functions that run inside tasks travel with them, so executors need not have this package.
-cloudpickle.register_pickle_by_value(galeray)
+from galeray.functions.matrices import as_matrix
 
 # A shard is large enough to be worth a task, and small enough to be cached as one piece.
 FEWEST_ROWS, MOST_ROWS = 4_000, 250_000
@@ -26,11 +23,6 @@ FETCHED_ARRAYS = 16
 Kernel = Callable[[Iterable[np.ndarray]], np.ndarray]
 
 
-def as_matrix(lists: pa.Array) -> np.ndarray:
-    """A non-empty Arrow column of equally long lists as a matrix."""
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
-
-
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for matrix in _matrices(batches):
         yield pa.record_batch({"rows": [len(matrix)], "cells": [matrix.astype(np.float32).tobytes()]})

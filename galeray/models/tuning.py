@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from galeray.domain import TEST, VALIDATION
 from galeray.errors import InputError
 from galeray.functions.metrics import MEASURES
-from galeray.models.design import ROW_COLUMNS, Design, Holdout, prepare, stage_holdouts
+from galeray.models.design import Design, Holdout, prepare, stage_holdouts
 from galeray.models.families import FAMILIES, Family, Grids, Params
+from galeray.models.preprocessing import ROW_COLUMNS, FeatureTable
 from galeray.operators.evaluation import accuracy
 from galeray.operators.scenarios import Scenario, cohort_folds
 from galeray.session import concurrently
@@ -43,13 +44,13 @@ class Schedule:
 
 
 def schedules(
-    table: DataFrame,
+    table: FeatureTable,
     scenarios: Sequence[Scenario],
     stages: Sequence[str] = (VALIDATION, TEST),
     cross_validate: bool = False,
 ) -> list[Schedule]:
     """The designs of each scenario. Each learns its own preprocessing, in passes that all share."""
-    folds = sorted(cohort_folds(table).collect(), key=lambda each: each.fold) if cross_validate else []
+    folds = sorted(cohort_folds(table.rows).collect(), key=lambda each: each.fold) if cross_validate else []
     holdouts = {}
     for scenario in scenarios:
         holdouts |= {(scenario, stage): stage_holdouts(scenario)[stage] for stage in stages}
@@ -75,7 +76,10 @@ class Score:
 
 
 def score_candidates(design: Design, family: Family, candidates: Sequence[Params], keep: bool = False) -> list[Score]:
-    """Fit candidates and score them in one pass. The models are let go; `keep` stores their forecasts."""
+    """Fit candidates, measure their RMSE in one pass, and let the models go.
+
+    With `keep` their forecasts are stored, and all error measures are taken.
+    """
     names = [f"candidate_{index}" for index in range(len(candidates))]
     rows = design.scoring
     for name, params in zip(names, candidates, strict=True):
@@ -83,7 +87,8 @@ def score_candidates(design: Design, family: Family, candidates: Sequence[Params
     forecasts = rows.unpivot(list(ROW_COLUMNS), names, "candidate", "prediction")
     if keep:
         forecasts = checkpointed(forecasts)
-    errors = {row.candidate: row.asDict() for row in accuracy(forecasts, ["candidate"]).collect()}
+    measured = accuracy(forecasts, ["candidate"], MEASURES if keep else ["rmse"])
+    errors = {row.candidate: row.asDict() for row in measured.collect()}
     if not errors:
         raise InputError(f"there are no rows to score after {design.holdout.training.last_day}")
     return [
@@ -131,7 +136,7 @@ def search(schedule: Schedule, grids: Grids) -> list[Candidate]:
         return {(design, name, index): score for index, score in zip(indices, found, strict=True)}
 
     scores = {}
-    for found in concurrently(validation.table.sparkSession, (partial(run, *batch) for batch in batches)):
+    for found in concurrently(validation.spark, (partial(run, *batch) for batch in batches)):
         scores |= found
     return [
         Candidate(
@@ -180,4 +185,4 @@ def refit(schedule: Schedule, best: Sequence[Candidate]) -> list[Refit]:
         forecasts = model.predict(design.scoring, "prediction").select(*ROW_COLUMNS, "prediction")
         return Refit(winner, checkpointed(forecasts), design.named_weights(model))
 
-    return concurrently(design.table.sparkSession, (partial(run, winner) for winner in best))
+    return concurrently(design.spark, (partial(run, winner) for winner in best))

@@ -121,8 +121,8 @@ def select_cells(assets: DataFrame, cells: DataFrame, max_steps: int = MAX_FALLB
     reach = f"if(is_valid OR source_dataset = '{GENERAL}', 0, {max_steps})"
     candidates = (
         with_validity(_home_cells(assets, cells, max_steps), "grid_lat", "grid_lon")
-        .selectExpr("*", f"inline(filter(around_lat, near -> near.lat_steps <= {reach}))")
-        .selectExpr("*", f"inline(filter(around_lon, near -> near.lon_steps <= {reach}))")
+        .selectExpr("*", f"inline_outer(filter(around_lat, near -> near.lat_steps <= {reach}))")
+        .selectExpr("*", f"inline_outer(filter(around_lon, near -> near.lon_steps <= {reach}))")
         .selectExpr(
             "asset_id",
             "source_dataset",
@@ -135,7 +135,7 @@ def select_cells(assets: DataFrame, cells: DataFrame, max_steps: int = MAX_FALLB
     preference = "struct(is_valid IS NULL AS is_empty, ring, distance, -near_lat AS southward, near_lon, near_lat)"
     return (
         with_validity(candidates, "near_lat", "near_lon")
-        .where("is_valid OR ring = 0")
+        .where("is_valid OR nvl(ring, 0) = 0")
         .groupBy("asset_id", "source_dataset")
         .agg(F.expr(f"min({preference}) AS best"))
         .selectExpr(

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galeray.domain import ASSET_MONTH, STUDY_WINDOW, Period
@@ -48,56 +48,53 @@ def in_model_units(grid: DataFrame) -> DataFrame:
     )
 
 
+def occupied_cells(selection: DataFrame) -> DataFrame:
+    """The selected cells, each with its number of `assets`."""
+    return selection.groupBy(*SELECTED_CELL).agg(F.expr("count(*) AS assets"))
+
+
 def selected_rows(grid_rows: DataFrame, selection: DataFrame, period: Period = STUDY_WINDOW) -> DataFrame:
-    """The rows of a grid, batch or stream, that some asset needs."""
+    """The rows of a grid, batch or stream, that some asset needs, with their cell's `assets`."""
     end = period.last_day + timedelta(days=1)
     in_period = grid_rows.where(
         f"valid_time >= TIMESTAMP_NTZ'{period.first_day}' AND valid_time < TIMESTAMP_NTZ'{end}'"
     )
     by_selected_cell = in_period.withColumnsRenamed(dict(zip(CELL, SELECTED_CELL, strict=True)))
-    return balanced_join(by_selected_cell, selection.select(*SELECTED_CELL).distinct(), SELECTED_CELL)
+    return balanced_join(by_selected_cell, occupied_cells(selection), SELECTED_CELL)
 
 
 def cell_weather(grid_rows: DataFrame, selection: DataFrame, period: Period = STUDY_WINDOW) -> DataFrame:
     """Weather per selected cell and time. Unused cells are dropped before grid parts are merged."""
     needed = selected_rows(grid_rows, selection, period)
-    return in_model_units(_merge_parts(needed, [*SELECTED_CELL, "valid_time"]))
+    return in_model_units(_merge_parts(needed, [*SELECTED_CELL, "assets", "valid_time"]))
 
 
-def monthly_means(weather: DataFrame, keys: Sequence[str], columns: Sequence[str] = tuple(MEASUREMENTS)) -> DataFrame:
-    """Average each weather column on its own per `keys` and month; `source_rows` counts the rows."""
-    means = (F.expr(f"avg({name}) AS {name}") for name in columns)
-    return weather.groupBy(*keys, "date").agg(*means, F.expr("count(*) AS source_rows"))
+def _means(columns: Sequence[str]) -> list[Column]:
+    return [*(F.expr(f"avg({name}) AS {name}") for name in columns), F.expr("count(*) AS source_rows")]
 
 
-def for_each_asset(by_cell: DataFrame, selection: DataFrame, assets_per_salt: int = ASSETS_PER_SALT) -> DataFrame:
-    """Copy each cell's rows to every asset in that cell.
+def cell_months(weather: DataFrame, columns: Sequence[str] = tuple(MEASUREMENTS)) -> DataFrame:
+    """Average each column of `cell_weather` per month: once per cell, however many assets share it."""
+    return weather.groupBy(*SELECTED_CELL, "date").agg(F.expr("max(assets) AS assets"), *_means(columns))
 
-    A crowded cell multiplies few input rows into many output rows, which adaptive execution
-    cannot see coming. So a cell is salted in proportion to its assets.
-    """
-    cell = list(SELECTED_CELL)
-    salts = selection.groupBy(*cell).agg(F.expr(f"int(ceil(count(*) / {assets_per_salt})) AS salts"))
-    assets = balanced_join(selection, salts, cell).withColumn("salt", F.expr("pmod(hash(asset_id), salts)"))
-    copies = balanced_join(by_cell, salts, cell).withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
-    return copies.drop("salts").join(assets.drop("salts"), [*cell, "salt"]).drop("salt")
 
+def asset_months(weather: DataFrame) -> DataFrame:
+    """The same means for weather that is already stored per asset, keeping its provenance."""
+    provenance = (F.expr(f"min({name}) AS {name}") for name in PROVENANCE)
+    return weather.groupBy(*ASSET_MONTH).agg(*_means(MEASUREMENTS), *provenance)
 
-def asset_weather(grid_rows: DataFrame, selection: DataFrame, period: Period = STUDY_WINDOW) -> DataFrame:
-    """Each asset's weather at every time step of its cell, with provenance."""
-    weather = for_each_asset(cell_weather(grid_rows, selection, period), selection)
-    return weather.select("asset_id", "valid_time", "date", *MEASUREMENTS, *PROVENANCE)
-
-
-def monthly_asset_weather(grid_rows: DataFrame, selection: DataFrame, period: Period = STUDY_WINDOW) -> DataFrame:
-    """Each asset's mean weather per month. A cell is averaged once, however many assets share it."""
-    monthly = monthly_means(cell_weather(grid_rows, selection, period), SELECTED_CELL)
-    return for_each_asset(monthly, selection).select(*ASSET_MONTH, *MEASUREMENTS, *PROVENANCE, "source_rows")
 
+def for_each_asset(by_cell: DataFrame, selection: DataFrame, assets_per_salt: int = ASSETS_PER_SALT) -> DataFrame:
+    """Copy the rows of each occupied cell to every asset in it.
 
-def collapse_months(weather: DataFrame) -> DataFrame:
-    """Monthly means of weather that is already stored per asset and time step."""
-    return monthly_means(weather, ["asset_id", *PROVENANCE])
+    A crowded cell multiplies few input rows into many output rows, which adaptive execution
+    cannot see coming. So a cell is salted in proportion to its assets.
+    """
+    salts = f"int(ceil(assets / {assets_per_salt}))"
+    assets = balanced_join(selection, occupied_cells(selection), SELECTED_CELL)
+    assets = assets.withColumn("salt", F.expr(f"pmod(hash(asset_id), {salts})")).drop("assets")
+    copies = by_cell.withColumn("salt", F.expr(f"explode(sequence(0, {salts} - 1))")).drop("assets")
+    return copies.join(assets, [*SELECTED_CELL, "salt"]).drop("salt")
 
 
 def extraction_summary(selection: DataFrame, weather: DataFrame) -> DataFrame:

@@ -72,6 +72,7 @@ _EXTENDED = (
     *NONLINEAR_TERMS,
 )
 NUMERIC_FEATURES = {"core": _CORE, "extended": _EXTENDED, "autoreg": (*_EXTENDED, *_RECENT_OUTPUT)}
+LARGEST_SET = "autoreg"
 CATEGORICAL_FEATURES = ("country", "operational_status", "technology")
 
 

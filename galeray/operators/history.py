@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galeray.operators.joins import balanced_join
+from galeray.operators.joins import balanced_join, spread_by
 from galeray.sources.workspace import checkpointed
 
 # An asset with more rows than this is spread over several tasks.
@@ -93,6 +93,8 @@ def with_history(
     """
     if in_pieces is None:
         in_pieces = has_long_series(panel)
+    if not in_pieces:
+        panel = spread_by(panel, "asset_id")
     if trailing := [feature for feature in features if not isinstance(feature, Anomaly)]:
         panel = (_trailing_in_pieces if in_pieces else _trailing)(panel, trailing, order)
     if anomalies := [feature for feature in features if isinstance(feature, Anomaly)]:

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Shuffles and joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 _DIGEST = "_key_digest"
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` into the session's full number of partitions.
+
+    Adaptive execution merges partitions that hold few bytes, which starves a step that does much
+    work per byte, such as one that derives dozens of columns.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always able to split.
 
@@ -34,9 +43,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
 
 def unique_on(rows: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
     """The same rows, but computing them fails if a key repeats. The check needs no job of its own."""
+    values = (F.expr(f"first({name}) AS {name}") for name in rows.columns if name not in keys)
     key_text = ", ".join(f"string({key})" for key in keys)
     refusal = f"raise_error(concat('{table} repeats the key ', concat_ws(', ', {key_text})))"
-    return first_per_key(rows, keys, keys, "_copies").where(f"if(_copies = 1, true, {refusal})").drop("_copies")
+    counted = rows.groupBy(*keys).agg(F.expr("count(*) AS _copies"), *values)
+    return counted.where(f"if(_copies = 1, true, {refusal})").drop("_copies")
 
 
 def many_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str], table: str = "lookup") -> DataFrame:

@@ -1,30 +1,34 @@
-"""Exact medians of many columns over several row sets, in bounded memory.
+"""Exact medians of many features over several row sets, in bounded memory.
 
-Spark's `median` gathers all of a group's values in one task. Here each pass counts the values
-in equal-width buckets, keeps the bucket that holds the middle, and looks only at that bucket
-next time. Counts combine before the shuffle, and a bucket is a thousandth of the range, so a
-billion rows take about three passes more than a thousand do.
+Spark's `median` gathers all of a group's values in one task. Here each pass counts the values in
+equal-width buckets, keeps the bucket that holds the middle, and looks only at that bucket next
+time; a hundred times the rows cost about one pass more. Tasks tally whole Arrow batches, which is
+several times faster than exploding every value for every row set, and Spark merges the tallies.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galeray.sources.tables import small_table
+from galeray.functions.matrices import as_matrix
 
-BUCKETS = 1_024
+BUCKETS = 128
 
-# A sketch's rank error is at most one part in this many of its column.
-SKETCH_ACCURACY = 2_500
+# In a range with no more values than this, each value is a bucket of its own, which settles it.
+FEW_VALUES = 8_192
 
-type Series = tuple[int, str]
+# A sketch's rank error is at most one part in this many of its feature's values.
+SKETCH_ACCURACY = 2_500
 
 
 @dataclass(frozen=True)
 class Summary:
-    """The non-null values of one column in one row set."""
+    """The non-null values of one feature in one row set."""
 
     count: int
     mean: float
@@ -36,88 +40,119 @@ class Summary:
 
 @dataclass(frozen=True)
 class _Bracket:
-    """A range of `size` values around the middle one or two of `count`, with `below` values under it."""
+    """A range of `size` values that holds the middle one or two of `total`."""
 
     low: float
     high: float
     size: int
-    below: int
-    count: int
+    total: int
 
     @property
     def is_settled(self) -> bool:
-        return self.low == self.high or self.size == 2 - self.count % 2
-
-
-def _values(rows: DataFrame, columns: Sequence[str], row_sets: Sequence[Column]) -> DataFrame:
-    """One row per value and row set that it is in, both identified by position."""
-    members = rows.select(F.posexplode(F.array(*row_sets)).alias("row_set", "is_member"), "*").where("is_member")
-    values = f"posexplode(array({', '.join(f'double({name})' for name in columns)})) AS (position, value)"
-    return members.selectExpr("row_set", values).where("value IS NOT NULL")
-
-
-def _narrow(
-    rows: DataFrame, row_sets: Sequence[Column], brackets: dict[Series, _Bracket], buckets: int
-) -> dict[Series, _Bracket]:
-    """One pass that shrinks each bracket, reading only the columns still in question."""
-    columns = sorted({name for _, name in brackets})
-    bounds = small_table(
-        rows.sparkSession,
-        ({"row_set": index, "position": columns.index(name), **vars(each)} for (index, name), each in brackets.items()),
-        "row_set int, position int, low double, high double, size bigint, below bigint, count bigint",
-    )
-    # Once a bracket is small, each of its values is a bucket of its own, which settles it.
-    bucket = f"if(size <= {4 * buckets}, value, floor((value - low) / (high - low) * {buckets}))"
+        return self.low == self.high or self.size == 2 - self.total % 2
+
+
+def _series(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """The non-null values of each pair of row set and feature, with the pair's number."""
+    features, row_sets = as_matrix(batch["values"]).T, as_matrix(batch["memberships"]).T
+    for row_set, members in enumerate(row_sets):
+        for position, values in enumerate(features.compress(members, axis=1)):
+            if len(present := values[~np.isnan(values)]):
+                yield position * len(row_sets) + row_set, present
+
+
+def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if found := [(series, len(x), x.min(), x.max(), x.mean(), x.var()) for series, x in _series(batch)]:
+            names = ["series", "size", "low", "high", "mean", "variance"]
+            yield pa.record_batch(list(zip(*found, strict=True)), names)
+
+
+def _tallies(
+    brackets: Mapping[int, _Bracket], buckets: int, few_values: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Size and extremes of each bucket. The values under a bracket make up a bucket of their own."""
+    for batch in batches:
+        parts = []
+        for series, values in _series(batch):
+            if (bracket := brackets.get(series)) and len(values := np.sort(values[values <= bracket.high])):
+                steps = np.floor((values - bracket.low) / (bracket.high - bracket.low) * buckets)
+                bucket = np.where(values < bracket.low, -np.inf, values if bracket.size <= few_values else steps)
+                starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+                ends = np.append(starts[1:], len(values))
+                parts.append((np.full(len(ends), series), bucket[starts], ends - starts, values[starts], values[ends - 1]))
+        if parts:
+            columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
+            yield pa.record_batch(columns, ["series", "bucket", "size", "low", "high"])
+
+
+def _narrow(rows: DataFrame, brackets: Mapping[int, _Bracket], buckets: int, few_values: int) -> dict[int, _Bracket]:
+    """One pass that shrinks the bracket of each series."""
+    totals = ", ".join(f"{brackets[series].total if series in brackets else 0}L" for series in range(max(brackets) + 1))
     middle = (
-        _values(rows, columns, row_sets)
-        .join(F.broadcast(bounds), ["row_set", "position"])
-        .where("value BETWEEN low AND high")
-        .groupBy("row_set", "position", "below", "count", F.expr(bucket).alias("bucket"))
-        .agg(F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
-        .selectExpr("*", "below + sum(size) OVER (PARTITION BY row_set, position ORDER BY bucket) AS through")
-        .where("through >= (count + 1) DIV 2 AND through - size <= count DIV 2")
+        rows.mapInArrow(
+            partial(_tallies, brackets, buckets, few_values),
+            "series bigint, bucket double, size bigint, low double, high double",
+        )
+        .groupBy("series", "bucket")
+        .agg(F.expr("sum(size) AS size"), F.expr("min(low) AS low"), F.expr("max(high) AS high"))
+        .selectExpr("*", "sum(size) OVER (PARTITION BY series ORDER BY bucket) AS through", f"array({totals})[series] AS total")
+        .where("through >= (total + 1) DIV 2 AND through - size <= total DIV 2")
     )
     narrowed = {}
     for found in sorted(middle.collect(), key=lambda found: found.bucket):
-        series, count = (found.row_set, columns[found.position]), found["count"]
-        if series in narrowed:
+        if lower := narrowed.get(found.series):
             # The two middle values end one bucket and start the next.
-            narrowed[series] = _Bracket(narrowed[series].high, found.low, 2, count // 2 - 1, count)
+            narrowed[found.series] = _Bracket(lower.high, found.low, 2, found.total)
         else:
-            narrowed[series] = _Bracket(found.low, found.high, found.size, found.through - found.size, count)
+            narrowed[found.series] = _Bracket(found.low, found.high, found.size, found.total)
     return narrowed
 
 
 def summarize(
-    rows: DataFrame, columns: Sequence[str], row_sets: Sequence[Column], buckets: int = BUCKETS
-) -> list[dict[str, Summary]]:
-    """For each row set, given as a predicate, the summary of every column that has a value in it.
+    table: DataFrame, values: Column, row_sets: Sequence[Column], buckets: int = BUCKETS, few_values: int = FEW_VALUES
+) -> list[dict[int, Summary]]:
+    """For each row set, the summary of every position of the array `values` that has a value in it.
 
-    All row sets share the passes. `rows` is read once per pass, so it should be stored.
+    Row sets are given as predicates and share the passes. `table` is read once per pass, so it
+    should be stored.
     """
-    moments = _values(rows, columns, row_sets).groupBy("row_set", "position").agg(
-        F.expr("count(*) AS size"),
-        F.expr("min(value) AS low"),
-        F.expr("max(value) AS high"),
-        F.expr("avg(value) AS mean"),
-        F.expr("var_pop(value) AS variance"),
+    memberships = F.array(*(predicate.eqNullSafe(True) for predicate in row_sets))
+    rows = table.select(memberships.alias("memberships"), values.alias("values"))
+    rows = rows.where("array_contains(memberships, true)")
+    # Batch means are taken relative to one of them, so that a large offset costs no precision.
+    moments = (
+        rows.mapInArrow(_moments, "series bigint, size bigint, low double, high double, mean double, variance double")
+        .selectExpr("*", "mean - min(mean) OVER (PARTITION BY series) AS shift")
+        .groupBy("series")
+        .agg(
+            F.expr("sum(size) AS size"),
+            F.expr("min(low) AS low"),
+            F.expr("max(high) AS high"),
+            F.expr("sum(size * mean) / sum(size) AS mean"),
+            F.expr("(sum(size * (variance + shift * shift)) - pow(sum(size * shift), 2) / sum(size)) AS variation"),
+        )
+        .collect()
     )
-    whole = {(each.row_set, columns[each.position]): each for each in moments.collect()}
-    brackets = {series: _Bracket(each.low, each.high, each.size, 0, each.size) for series, each in whole.items()}
+    brackets = {each.series: _Bracket(each.low, each.high, each.size, each.size) for each in moments}
     while unsettled := {series: each for series, each in brackets.items() if not each.is_settled}:
-        brackets |= _narrow(rows, row_sets, unsettled, buckets)
+        brackets |= _narrow(rows, unsettled, buckets, few_values)
 
     summaries = [{} for _ in row_sets]
-    for (index, name), each in sorted(whole.items()):
-        median = (brackets[index, name].low + brackets[index, name].high) / 2
-        summaries[index][name] = Summary(each.size, each.mean, each.variance, each.low, median, each.high)
+    for each in moments:
+        position, row_set = divmod(each.series, len(row_sets))
+        median = (brackets[each.series].low + brackets[each.series].high) / 2
+        variance = max(each.variation, 0.0) / each.size
+        summaries[row_set][position] = Summary(each.size, each.mean, variance, each.low, median, each.high)
     return summaries
 
 
 def estimated_medians(rows: DataFrame, columns: Sequence[str], accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """`n` and `approx_median` of every column that has a value, from a single pass."""
-    estimates = ", ".join(
-        f"struct('{name}' AS feature, count({name}) AS n, percentile_approx(double({name}), 0.5, {accuracy}) AS approx_median)"
-        for name in columns
+    values = rows.selectExpr(f"posexplode(array({', '.join(columns)})) AS (position, value)")
+    return (
+        values.where("value IS NOT NULL")
+        .groupBy("position")
+        .agg(F.expr("count(*) AS n"), F.expr(f"percentile_approx(double(value), 0.5, {accuracy}) AS approx_median"))
+        .selectExpr(f"array({', '.join(map(repr, columns))})[position] AS feature", "n", "approx_median")
     )
-    return rows.selectExpr(f"array({estimates}) AS estimates").selectExpr("inline(estimates)").where("n > 0")

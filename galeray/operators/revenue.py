@@ -130,7 +130,7 @@ def fixed_prices(totals: DataFrame, price_history: DataFrame | None = None) -> D
     """Spot and fixed price per month of each revenue scenario that can be priced.
 
     The fixed price rests on the scenario's own forecast months, so it starts out at spot. Given
-    a `price_history` of one row per month, it rests on that instead.
+    a `price_history`, any table of dated spot prices, it rests on that table's monthly means instead.
     """
     months = (
         totals.groupBy(*SCENARIO_MONTH)

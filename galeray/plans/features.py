@@ -6,13 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from galeray.domain import ASSET_MONTH, MAIN_SPLIT, TARGET, WEATHER
-from galeray.models.preprocessing import Encoder, TrainingRows, category_counts, learn_encoders
+from galeray.models.preprocessing import Encoder, FeatureTable, TrainingRows, category_counts, learn_encoders
 from galeray.operators import features
 from galeray.operators.history import Anomaly, Trailing, with_history
 from galeray.operators.medians import estimated_medians
 from galeray.sources.schemas import ASSET_MONTHS
 from galeray.sources.tables import read_table, small_table
-from galeray.sources.workspace import staged
 
 ROW_KEY = ("line_id", *ASSET_MONTH)
 TRAINING_ROWS = TrainingRows(MAIN_SPLIT.train_end)
@@ -63,16 +62,16 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel row with its stage, its target and all features of the largest feature set."""
     table = features.with_all_features(read_table(spark, data_dir, ASSET_MONTHS))
-    numeric, categorical = features.feature_set("autoreg", table.columns)
+    numeric, categorical = features.feature_set(features.LARGEST_SET, table.columns)
     return table.selectExpr(*ROW_KEY, "stage", TARGET, *categorical, *numeric)
 
 
-def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_features(spark: SparkSession, data_dir: str) -> FeatureTable:
     """`feature_table`, computed once for the several passes that fitting takes."""
-    return staged(feature_table(spark, data_dir), "features")
+    return FeatureTable.store(features.with_all_features(read_table(spark, data_dir, ASSET_MONTHS)))
 
 
-def _training_encoder(table: DataFrame, feature_spec: str) -> Encoder:
+def _training_encoder(table: FeatureTable, feature_spec: str) -> Encoder:
     return learn_encoders(table, [(TRAINING_ROWS, feature_spec)])[TRAINING_ROWS, feature_spec]
 
 
@@ -99,4 +98,20 @@ def design_matrix(spark: SparkSession, data_dir: str, *, feature_spec: str = "ex
     """Every panel row as a complete, standardised vector, by what the training rows alone say."""
     table = stored_features(spark, data_dir)
     vector = _training_encoder(table, feature_spec).vector(standardized=True)
-    return table.select("line_id", "stage", vector.alias("features"))
+    return table.rows.select("line_id", MAIN_SPLIT.stage().alias("stage"), vector.alias("features"))
+
+
+QUERIES = (
+    short_lag_features,
+    long_climate_features,
+    target_history_features,
+    climate_anomalies,
+    climate_anomalies_to_cutoff,
+    calendar_features,
+    interaction_features,
+    feature_table,
+    numeric_preprocessing,
+    approx_training_medians,
+    category_encoding,
+    design_matrix,
+)

@@ -157,3 +157,17 @@ def build_monthly_prices(
 ) -> DataFrame:
     """Store the mean power price of each month. Fails if the feed's field names are all unknown."""
     return OutputFolder(spark, output_dir).write(PRICE_TABLE, price_rows(spark, data_dir, period))
+
+
+QUERIES = (
+    register_assets,
+    load_generation_assets,
+    convert_percent_columns,
+    pending_assets,
+    check_generation_payloads,
+    parse_generation_payloads,
+    build_generation,
+    resume_generation,
+    parse_price_ticks,
+    build_monthly_prices,
+)

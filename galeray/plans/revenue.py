@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from galeray.session import concurrently
 from galeray.sources.output import OutputFolder
 from galeray.sources.schemas import ASSET_MONTHS, FORECASTS, REVENUE_SCENARIOS
 from galeray.sources.tables import read_table, read_tables
-from galeray.sources.workspace import checkpointed
+from galeray.sources.workspace import checkpointed, staged
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,7 @@ class Pricing:
     listings: DataFrame
     panel: DataFrame
     shares: Sequence[float] = FIXED_SHARES
+    capacity: str = "owned_capacity_mw"
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, shares: Sequence[float] = FIXED_SHARES) -> "Pricing":
@@ -61,11 +62,11 @@ class Pricing:
     @cached_property
     def energy(self) -> DataFrame:
         panel = revenue.pricing_panel(self.panel.drop("technology", "country"))
-        return revenue.owned_energy(revenue.listed_forecasts(self.forecasts, self.listings), panel)
+        return revenue.owned_energy(revenue.listed_forecasts(self.forecasts, self.listings), panel, self.capacity)
 
     @cached_property
     def totals(self) -> DataFrame:
-        return checkpointed(revenue.monthly_totals(self.energy))
+        return staged(revenue.monthly_totals(self.energy), "totals")
 
     @property
     def status(self) -> DataFrame:
@@ -129,6 +130,26 @@ def portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.risk_profile(risk.case_statistics(portfolio_revenue(spark, data_dir)))
 
 
+def revenue_assumption_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each case's total revenue rests on two simplifications of the standard pricing.
+
+    `ownership_once` stops a part-owned plant's share from being applied twice, and
+    `full_price_history` bases the fixed price on the panel's earlier months too.
+    """
+    pricing = Pricing.read(spark, data_dir)
+    once = replace(pricing, capacity="capacity_mw")
+    totals, totals_once = concurrently(spark, [lambda: pricing.totals, lambda: once.totals])
+    variants = {
+        "standard": (totals, pricing.prices),
+        "ownership_once": (totals_once, pricing.prices),
+        "full_price_history": (totals, revenue.fixed_prices(totals, price_history=pricing.panel)),
+    }
+    by_month = (
+        revenue.revenue_by_month(*inputs).withColumn("assumption", F.lit(name)) for name, inputs in variants.items()
+    )
+    return risk.totals_against(reduce(DataFrame.union, by_month), "assumption", "standard")
+
+
 def run_revenue_risk(
     spark: SparkSession,
     data_dir: str,
@@ -198,12 +219,28 @@ def seasonal_revenue_risk(
         MAIN_SPLIT.stage().alias("stage"),
         *("asset_id", "date", "generation_per_mw", "power_price_gbp_mwh", "capacity_mw", "ownership_fraction"),
     )
-    panel = checkpointed(panel)
+    panel = staged(panel, "panel")
     forecasts = with_baselines(panel).selectExpr(
         "*", "'portfolio' AS revenue_scenario", f"'{SEASONAL}' AS model", f"{SEASONAL} AS prediction"
     )
-    totals = checkpointed(revenue.monthly_totals(revenue.owned_energy(forecasts, revenue.pricing_panel(panel))))
+    totals = staged(revenue.monthly_totals(revenue.owned_energy(forecasts, revenue.pricing_panel(panel))), "totals")
     by_month = revenue.revenue_by_month(totals, revenue.fixed_prices(totals), [share])
     return risk.case_statistics(by_month).select(
         "stage", "months", *risk.DOWNSIDE_MEASURES, *risk.DOWNSIDE_COLUMNS, "actual_p10", "predicted_p10"
     )
+
+
+QUERIES = (
+    revenue_panel,
+    revenue_scenario_status,
+    reference_price,
+    asset_revenue,
+    asset_revenue_metrics,
+    approx_asset_revenue_tails,
+    portfolio_revenue,
+    portfolio_metrics,
+    portfolio_risk,
+    revenue_assumption_sensitivity,
+    run_revenue_risk,
+    seasonal_revenue_risk,
+)

@@ -72,3 +72,12 @@ def stream_forecast_error(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep the error of every model run current while its predictions are still landing."""
     history = read_table(spark, data_dir, FORECASTS)
     return _backfilled(OutputFolder(spark, output_dir), FORECASTS, history, "date", loads.forecast_error_load)
+
+
+QUERIES = (
+    stream_generation,
+    stream_monthly_prices,
+    stream_prices_bounded_state,
+    stream_asset_climate,
+    stream_forecast_error,
+)

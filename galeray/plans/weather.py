@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from galeray.domain import STUDY_WINDOW, Period
 from galeray.operators import cells, climate
+from galeray.operators.climate import MEASUREMENTS, PROVENANCE
 from galeray.plans.ingest import register_assets
 from galeray.session import concurrently
 from galeray.sources.grids import Grids, canonical_grid, read_grids
 from galeray.sources.output import OutputFolder
 from galeray.sources.schemas import GENERAL_GRID_PARTS, LAND_GRID
 from galeray.sources.tables import read_table, read_tables
-from galeray.sources.workspace import checkpointed
+from galeray.sources.workspace import checkpointed, staged
 
 CLIMATE_TABLE = "climate_asset_monthly"
 NOTES_TABLE = "extraction_notes"
@@ -35,7 +36,10 @@ class Siting:
     @cached_property
     def selection(self) -> DataFrame:
         """Each asset's cell, from one scan of the grids."""
-        return checkpointed(cells.select_cells(self.assets, checkpointed(cells.grid_cells(self.grid_rows))))
+        return staged(cells.select_cells(self.assets, checkpointed(cells.grid_cells(self.grid_rows))), "cells")
+
+    def cell_weather(self, period: Period = STUDY_WINDOW) -> DataFrame:
+        return climate.cell_weather(self.grid_rows, self.selection, period)
 
     @property
     def unresolved(self) -> DataFrame:
@@ -75,16 +79,21 @@ def build_asset_climate(
 ) -> DataFrame:
     """Store each asset's weather series, the rows per extraction note and the unresolved assets."""
     output, siting = OutputFolder(spark, output_dir), Siting.read(spark, data_dir)
-    stored = output.write(CLIMATE_TABLE, climate.asset_weather(siting.grid_rows, siting.selection, period))
-    notes = climate.extraction_summary(siting.selection, stored)
-    output.write_all({NOTES_TABLE: notes, UNRESOLVED_TABLE: siting.unresolved})
-    return stored
+    by_cell = staged(siting.cell_weather(period), "weather")
+    by_asset = climate.for_each_asset(by_cell, siting.selection)
+    tables = {
+        CLIMATE_TABLE: by_asset.selectExpr("asset_id", "valid_time", "date", *MEASUREMENTS, *PROVENANCE),
+        NOTES_TABLE: climate.extraction_summary(siting.selection, by_cell),
+        UNRESOLVED_TABLE: siting.unresolved,
+    }
+    return output.write_all(tables)[CLIMATE_TABLE]
 
 
 def monthly_asset_climate(spark: SparkSession, data_dir: str, *, period: Period = STUDY_WINDOW) -> DataFrame:
     """Each asset's weather with the time steps of a month averaged into one row."""
     siting = Siting.read(spark, data_dir)
-    return climate.monthly_asset_weather(siting.grid_rows, siting.selection, period)
+    by_asset = climate.for_each_asset(climate.cell_months(siting.cell_weather(period)), siting.selection)
+    return by_asset.selectExpr("asset_id", "date", *MEASUREMENTS, *PROVENANCE, "source_rows")
 
 
 def extraction_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,3 +101,15 @@ def extraction_audit(spark: SparkSession, data_dir: str, output_dir: str | None
     siting = Siting.read(spark, data_dir)
     OutputFolder(spark, output_dir).write(UNRESOLVED_TABLE, siting.unresolved)
     return climate.extraction_summary(siting.selection, climate.selected_rows(siting.grid_rows, siting.selection))
+
+
+QUERIES = (
+    standardize_land_grid,
+    combine_general_grid,
+    grid_cell_validity,
+    nearest_grid_cell,
+    nearest_valid_cell,
+    build_asset_climate,
+    monthly_asset_climate,
+    extraction_audit,
+)

@@ -12,6 +12,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job compiles several hundred classes; by default only a hundred are kept for reuse.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each column expression was written costs a dozen calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 CONCURRENT_JOBS = 8

@@ -25,8 +25,12 @@ LINE_END = "\n"
 
 
 def write_csv(rows: DataFrame, path: str, order: Sequence[str] = ()) -> None:
-    """Replace the export at `path`. Its files, taken in name order, are sorted by `order`."""
-    ordered = rows.orderBy(*order) if order else rows
+    """Replace the export at `path`. Its files, taken in name order, are sorted by `order`.
+
+    Arrays, maps and structs are written as JSON.
+    """
+    nested = {name: F.to_json(quoted(name)) for name, data_type in rows.dtypes if data_type.endswith(">")}
+    ordered = (rows.orderBy(*order) if order else rows).withColumns(nested)
     options = {"quoteAll": True, "lineSep": LINE_END, "maxRecordsPerFile": ROWS_PER_FILE}
     ordered.write.options(**_DIALECT, **options).csv(path, mode="overwrite")
 

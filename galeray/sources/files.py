@@ -27,11 +27,15 @@ def is_committed(spark: SparkSession, table: str) -> bool:
     return exists(spark, f"{table}/{COMMIT_MARKER}")
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
+
+
 def committed_tables(spark: SparkSession, folder: str) -> list[str]:
     """The paths of the finished tables directly inside a folder."""
-    file_system, pattern = _locate(spark, f"{folder}/*/{COMMIT_MARKER}")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().toString() for marker in markers)
+    return [marker.removesuffix(f"/{COMMIT_MARKER}") for marker in matching(spark, f"{folder}/*/{COMMIT_MARKER}")]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

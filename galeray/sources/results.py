@@ -13,6 +13,9 @@ from galeray.sources.schemas import FORECASTS, ddl
 
 RUN = ("scenario", "feature_spec", "subset")
 
+# What Spark calls the folder of an empty name.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class ResultTree:
     """One result table of many runs, partitioned by run.
@@ -44,8 +47,10 @@ class ResultTree:
     def read(self, scenarios: Sequence[str] | None = None) -> DataFrame:
         """Everything stored, or the given scenarios without listing the others' folders."""
         folders = [self.root] if scenarios is None else [self._folder(name) for name in scenarios]
-        if absent := [folder for folder in folders if not files.exists(self.spark, folder)]:
-            raise MissingTableError(f"no results are stored in {', '.join(absent)}")
+        if not files.exists(self.spark, self.root):
+            raise MissingTableError(f"{self.root} holds no results")
+        if absent := [name for name in scenarios or () if not files.matching(self.spark, f"{self._folder(name)}/*=*")]:
+            raise MissingTableError(f"{self.root} holds no results of {', '.join(absent)}")
         stored = self.spark.read.schema(ddl(self.columns)).option("basePath", self.root).parquet(*folders)
         return stored.withColumns({level: F.expr(f"url_decode(nvl({level}, ''))") for level in self.levels})
 
@@ -72,4 +77,4 @@ class PredictionTree(ResultTree):
 
 def folder_name(name: str) -> str:
     """A name as it appears in a path: through `url_encode`, then Spark's partition escaping."""
-    return quote(quote_plus(name, safe="*").replace("~", "%7E"), safe="+")
+    return quote(quote_plus(name, safe="*").replace("~", "%7E"), safe="+") or EMPTY_PARTITION

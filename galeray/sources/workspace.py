@@ -49,8 +49,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame, label: str) -> DataFrame:
-    """Like `checkpointed`, but as Parquet: for wide tables whose readers need only a part."""
+    """Like `checkpointed`, but as a Parquet table, for the result of a join that is joined again.
+
+    A checkpoint keeps the size estimate of its plan, which after a join is far too high. A table
+    has its true size, so the next join is planned well, and its readers can skip columns.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -121,7 +121,7 @@ def weather_load(land_rows: DataFrame, selection: DataFrame, output: OutputFolde
     changes are copied out to the assets.
     """
     needed = climate.selected_rows(Grids(canonical_grid(land_rows)).stacked(), selection, period)
-    by_cell = climate.monthly_means(climate.in_model_units(needed), climate.SELECTED_CELL, WEATHER)
+    by_cell = climate.cell_months(climate.in_model_units(needed), WEATHER)
 
     def rows_of(cell_months: DataFrame) -> DataFrame:
         by_asset = climate.for_each_asset(cell_months, selection)

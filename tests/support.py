@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping
@@ -41,6 +42,23 @@ def store(folder: Path, table: Table, records: Iterable[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(list(records), schema), folder / f"{table.name}.parquet")
 
 
+def plant(line_id: int, asset_id: str | None, **cells: str) -> dict:
+    """A line of the register: a made-up 10 MW solar plant, but for the given cells."""
+    usual = {"technology": "solar", "latitude": "55", "longitude": "-1", "capacity_mw": "10"}
+    return {"line_id": line_id, "asset_id": asset_id, **usual, **cells}
+
+
+def fetch(fetch_id: int, asset_id: str, year: int, power: Mapping[str, float | None]) -> dict:
+    """A made-up answer of the yield service, from mean power by time key."""
+    payload = json.dumps({"data": {key: {"electricity": value} for key, value in power.items()}})
+    return {"fetch_id": fetch_id, "asset_id": asset_id, "year": year, "payload": payload}
+
+
+def page(fetch_id: int, content: object) -> dict:
+    """A made-up page of the price feed."""
+    return {"fetch_id": fetch_id, "payload": json.dumps(content)}
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in sorted order."""
     chosen = rows.select(*columns) if columns else rows
