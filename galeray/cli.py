@@ -15,7 +15,6 @@ from galeray.operators.scenarios import MAIN_SCENARIO
 from galeray.plans import dataset, experiments, reports, revenue, study
 from galeray.plans.catalog import queries
 from galeray.session import build_session
-from galeray.sources.csv import write_csv
 from galeray.sources.output import OutputFolder
 
 SHOWN_ROWS = 40
@@ -77,10 +76,11 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
     result = queries()[options.name](spark, options.data_dir)
     if not options.save:
         return result
+    output = OutputFolder(spark, options.save)
     if options.format == "csv":
-        write_csv(result, f"{options.save}/{options.name}.csv")
+        output.export_csv(options.name, result)
     else:
-        OutputFolder(spark, options.save).write(options.name, result)
+        output.write(options.name, result)
     return None
 
 

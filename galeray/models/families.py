@@ -90,7 +90,9 @@ SHORT_GRIDS: Grids = {
     EXTRA_TREES.name: grid(trees=[30], max_depth=[8, 12], min_leaf_rows=[3], inputs_per_split=["sqrt", 0.8]),
     GRADIENT_BOOSTING.name: grid(max_depth=[3, 6], learning_rate=[0.3], trees=[15], min_leaf_rows=[20]),
     STOCHASTIC_BOOSTING.name: grid(trees=[15], max_depth=[3, 6], learning_rate=[0.3], sampled_share=[0.8]),
-    NETWORK.name: grid(hidden_layers=[(64, 32), (128, 64)], l2_strength=[0.0005], learning_rate=[0.01], max_passes=[30]),
+    NETWORK.name: grid(
+        hidden_layers=[(64, 32), (128, 64)], l2_strength=[0.0005], learning_rate=[0.01], max_passes=[30]
+    ),
 }
 
 GRID_PRESETS = {"full": FULL_GRIDS, "short": SHORT_GRIDS, "quick": QUICK_GRIDS}

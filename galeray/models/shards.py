@@ -8,11 +8,11 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galeray.functions.matrices import as_matrix
+from galeray.sources.workspace import cached
 
 # A shard is large enough to be worth a task, and small enough to be cached as one piece.
 FEWEST_ROWS, MOST_ROWS = 4_000, 250_000
@@ -56,16 +56,10 @@ class Shards:
         return max(min(cores, row_count // FEWEST_ROWS), ceil(row_count / MOST_ROWS))
 
     @contextmanager
-    def cached(self) -> Iterator["Shards"]:
-        """The same rows in single-precision blocks, kept on the executors for repeated passes.
-
-        The lineage stays, so Spark rebuilds the blocks of an executor that is lost.
-        """
-        blocks = self.rows.mapInArrow(_pack, "rows bigint, cells binary").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+    def packed(self) -> Iterator["Shards"]:
+        """The same rows in single-precision blocks, kept on the executors for repeated passes."""
+        with cached(self.rows.mapInArrow(_pack, "rows bigint, cells binary")) as blocks:
             yield Shards(blocks, self.count)
-        finally:
-            blocks.unpersist()
 
     def total(self, kernel: Kernel) -> np.ndarray:
         """The flat sum over shards of `kernel`, which gets a shard as a stream of matrices."""

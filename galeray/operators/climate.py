@@ -11,7 +11,7 @@ from galeray.domain import ASSET_MONTH, STUDY_WINDOW, Period
 from galeray.functions.calendar import month_start
 from galeray.operators.cells import CELL, UNRESOLVED_NOTES
 from galeray.operators.joins import balanced_join
-from galeray.sources.grids import COORDINATES, VARIABLES
+from galeray.sources.grids import COORDINATES, GENERAL, VARIABLES
 
 # The weather columns of the panel, from the grid's variables.
 MEASUREMENTS = {
@@ -64,9 +64,13 @@ def selected_rows(grid_rows: DataFrame, selection: DataFrame, period: Period = S
 
 
 def cell_weather(grid_rows: DataFrame, selection: DataFrame, period: Period = STUDY_WINDOW) -> DataFrame:
-    """Weather per selected cell and time. Unused cells are dropped before grid parts are merged."""
-    needed = selected_rows(grid_rows, selection, period)
-    return in_model_units(_merge_parts(needed, [*SELECTED_CELL, "assets", "valid_time"]))
+    """Weather per selected cell and time.
+
+    Only the general grid comes in parts, and its unused cells are dropped before those are merged.
+    """
+    needed, is_general = selected_rows(grid_rows, selection, period), F.col("source_dataset") == GENERAL
+    general = _merge_parts(needed.where(is_general), [*SELECTED_CELL, "assets", "valid_time"])
+    return in_model_units(needed.where(~is_general).unionByName(general))
 
 
 def _means(columns: Sequence[str]) -> list[Column]:

@@ -27,6 +27,7 @@ TARGET_HISTORY = (
     Rolling(TARGET, 6, min_values=3),
 )
 ANOMALIES = tuple(Anomaly(name) for name in WEATHER)
+ALL_HISTORY = (*SHORT_HISTORY, *LONG_HISTORY, *TARGET_HISTORY, *ANOMALIES)
 
 ANOMALY_SIZES = {f"{anomaly.name}_abs": f"abs({anomaly.name})" for anomaly in ANOMALIES}
 INTERACTIONS = {
@@ -101,6 +102,6 @@ def with_all_features(panel: DataFrame, split: Split = MAIN_SPLIT) -> DataFrame:
     and anomalies before it is cleaned.
     """
     present = set(require_columns(panel, ("technology", *WEATHER), "panel").columns)
-    history = [each for each in (*SHORT_HISTORY, *LONG_HISTORY, *TARGET_HISTORY, *ANOMALIES) if each.name not in present]
+    history = [feature for feature in ALL_HISTORY if feature.name not in present]
     featured = with_terms(with_history(panel, history), ANOMALY_SIZES | INTERACTIONS | NONLINEAR_TERMS)
     return with_calendar(featured).withColumn("stage", split.stage())

@@ -129,7 +129,8 @@ def _trailing_in_pieces(panel: DataFrame, features: Sequence[Trailing], order: S
 
 def _anomalies_by_window(panel: DataFrame, features: Sequence[Anomaly]) -> DataFrame:
     season = "PARTITION BY asset_id, month(date)"
-    return panel.selectExpr("*", *(f"{each.column} - {each.normal} OVER ({season}) AS {each.name}" for each in features))
+    anomalies = (f"{each.column} - {each.normal} OVER ({season}) AS {each.name}" for each in features)
+    return panel.selectExpr("*", *anomalies)
 
 
 def _anomalies_by_join(panel: DataFrame, features: Sequence[Anomaly]) -> DataFrame:

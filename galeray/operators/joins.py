@@ -14,7 +14,9 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution merges partitions that hold few bytes, which starves a step that does much
     work per byte, such as one that derives dozens of columns.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    conf = rows.sparkSession.conf
+    before_merging = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(before_merging or conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -80,7 +80,8 @@ def _tallies(
                 bucket = np.where(values < bracket.low, -np.inf, values if bracket.size <= few_values else steps)
                 starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
                 ends = np.append(starts[1:], len(values))
-                parts.append((np.full(len(ends), series), bucket[starts], ends - starts, values[starts], values[ends - 1]))
+                lows, highs = values[starts], values[ends - 1]
+                parts.append((np.full(len(ends), series), bucket[starts], ends - starts, lows, highs))
         if parts:
             columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
             yield pa.record_batch(columns, ["series", "bucket", "size", "low", "high"])
@@ -96,7 +97,8 @@ def _narrow(rows: DataFrame, brackets: Mapping[int, _Bracket], buckets: int, few
         )
         .groupBy("series", "bucket")
         .agg(F.expr("sum(size) AS size"), F.expr("min(low) AS low"), F.expr("max(high) AS high"))
-        .selectExpr("*", "sum(size) OVER (PARTITION BY series ORDER BY bucket) AS through", f"array({totals})[series] AS total")
+        .selectExpr("*", f"array({totals})[series] AS total")
+        .selectExpr("*", "sum(size) OVER (PARTITION BY series ORDER BY bucket) AS through")
         .where("through >= (total + 1) DIV 2 AND through - size <= total DIV 2")
     )
     narrowed = {}
@@ -120,17 +122,18 @@ def summarize(
     memberships = F.array(*(predicate.eqNullSafe(True) for predicate in row_sets))
     rows = table.select(memberships.alias("memberships"), values.alias("values"))
     rows = rows.where("array_contains(memberships, true)")
-    # Batch means are taken relative to one of them, so that a large offset costs no precision.
+    mean = "sum(size * mean) / sum(size)"
+    # The weighted spread of the batch means, by way of covariances: a large offset costs no precision.
+    between = f"count(*) * (covar_pop(size * mean, mean) - {mean} * covar_pop(size, mean))"
     moments = (
         rows.mapInArrow(_moments, "series bigint, size bigint, low double, high double, mean double, variance double")
-        .selectExpr("*", "mean - min(mean) OVER (PARTITION BY series) AS shift")
         .groupBy("series")
         .agg(
             F.expr("sum(size) AS size"),
             F.expr("min(low) AS low"),
             F.expr("max(high) AS high"),
-            F.expr("sum(size * mean) / sum(size) AS mean"),
-            F.expr("(sum(size * (variance + shift * shift)) - pow(sum(size * shift), 2) / sum(size)) AS variation"),
+            F.expr(f"{mean} AS mean"),
+            F.expr(f"greatest(sum(size * variance) + {between}, 0) / sum(size) AS variance"),
         )
         .collect()
     )
@@ -142,8 +145,7 @@ def summarize(
     for each in moments:
         position, row_set = divmod(each.series, len(row_sets))
         median = (brackets[each.series].low + brackets[each.series].high) / 2
-        variance = max(each.variation, 0.0) / each.size
-        summaries[row_set][position] = Summary(each.size, each.mean, variance, each.low, median, each.high)
+        summaries[row_set][position] = Summary(each.size, each.mean, each.variance, each.low, median, each.high)
     return summaries
 
 

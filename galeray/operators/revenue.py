@@ -8,13 +8,13 @@ shares multiply its rows rather than the forecasts'.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galeray.domain import ASSET_MONTH, PRICE, TARGET
 from galeray.errors import MissingColumnsError
 from galeray.functions.parsing import percent_to_fraction
-from galeray.operators.joins import balanced_join, first_per_key
+from galeray.operators.joins import balanced_join, first_per_key, spread_by
 from galeray.sources.schemas import require_columns
 
 FIXED_SHARES = (0.7, 0.8, 0.9)
@@ -118,39 +118,50 @@ def scenario_status(listings: DataFrame, forecasts: DataFrame, totals: DataFrame
     )
 
 
-def trailing_prices(prices: DataFrame, by: Sequence[str] = (), months: int = TRAILING_MONTHS) -> DataFrame:
-    """Add the fixed price to a table of one spot price per month: the mean of its last `months` rows."""
-    trailing = Window.partitionBy(*by).orderBy("date").rowsBetween(1 - months, 0)
-    return prices.withColumns(
-        {FIXED_PRICE: F.avg(PRICE).over(trailing), "months_used": F.count(PRICE).over(trailing).cast("int")}
+def priced_totals(totals: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
+    """The monthly totals of the scenarios that can be priced, with the month's spot and fixed price.
+
+    The fixed price is the mean over the scenario's own last `months` forecast months, of any model
+    or stage, so it starts out at spot. A scenario has one row here per model, stage and month,
+    whatever the size of its fleet, so all of this takes one small shuffle.
+    """
+    scenario = "PARTITION BY revenue_scenario"
+    in_month = f"{scenario}, date ORDER BY first_line_id"
+    trailing = f"(if(opens_month, {PRICE}, NULL)) OVER ({scenario} ORDER BY month_number RANGE {months - 1} PRECEDING)"
+    return (
+        spread_by(totals, "revenue_scenario")
+        .selectExpr(
+            "*",
+            f"sum(unmatched_rows) OVER ({scenario}) = 0 AS can_be_priced",
+            f"dense_rank() OVER ({scenario} ORDER BY date) AS month_number",
+            f"row_number() OVER ({in_month}) = 1 AS opens_month",
+            f"first(first_price) OVER ({in_month}) AS {PRICE}",
+        )
+        .where("can_be_priced")
+        .selectExpr("*", f"avg{trailing} AS {FIXED_PRICE}", f"int(count{trailing}) AS months_used")
     )
 
 
-def fixed_prices(totals: DataFrame, price_history: DataFrame | None = None) -> DataFrame:
-    """Spot and fixed price per month of each revenue scenario that can be priced.
+def fixed_prices(priced: DataFrame) -> DataFrame:
+    """Spot and fixed price per revenue scenario and month, from `priced_totals`."""
+    return priced.where("opens_month").select(*SCENARIO_MONTH, PRICE, FIXED_PRICE, "months_used")
 
-    The fixed price rests on the scenario's own forecast months, so it starts out at spot. Given
-    a `price_history`, any table of dated spot prices, it rests on that table's monthly means instead.
-    """
-    months = (
-        totals.groupBy(*SCENARIO_MONTH)
-        .agg(F.expr(f"min_by(first_price, first_line_id) AS {PRICE}"), F.expr("sum(unmatched_rows) AS unmatched"))
-        .withColumn("unmatched", F.expr("sum(unmatched) OVER (PARTITION BY revenue_scenario)"))
-        .where("unmatched = 0")
-        .drop("unmatched")
-    )
-    if price_history is None:
-        return trailing_prices(months, by=["revenue_scenario"])
-    history = trailing_prices(price_history.groupBy("date").agg(F.avg(PRICE).alias(PRICE)))
-    return months.join(F.broadcast(history.drop(PRICE)), "date", "left").select(*months.columns, FIXED_PRICE, "months_used")
+
+def repriced(priced: DataFrame, price_history: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
+    """`priced_totals` with a fixed price that rests on any table of dated spot prices instead."""
+    # One row per month, which bounds both the window and the broadcast.
+    monthly = price_history.groupBy("date").agg(F.avg(PRICE).alias(PRICE))
+    trailing = f"ORDER BY date ROWS {months - 1} PRECEDING"
+    fixed = monthly.selectExpr("date", f"avg({PRICE}) OVER ({trailing}) AS {FIXED_PRICE}")
+    return priced.drop(FIXED_PRICE, "months_used").join(F.broadcast(fixed), "date", "left")
 
 
-def _blend(rows: DataFrame, prices: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """Repeat rows that have energy and spot revenue for each share, adding fixed and blended revenue."""
-    priced = balanced_join(rows, prices.select(*SCENARIO_MONTH, FIXED_PRICE), SCENARIO_MONTH)
+def _blend(priced: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """Repeat rows that have energy, spot revenue and a fixed price for each share, and blend the two."""
     fixed = (f"{side}_generation_owned_mwh_proxy * {FIXED_PRICE} AS {side}_revenue_gbp_fixed" for side in SIDES)
     blended = (
-        f"{SHARE} * {side}_revenue_gbp_fixed + (1 - {SHARE}) * {side}_revenue_gbp_merchant AS {side}_revenue_gbp_blended"
+        f"{SHARE} * {side}_revenue_gbp_fixed + (1 - {SHARE}) * {side}_revenue_gbp_merchant"
+        f" AS {side}_revenue_gbp_blended"
         for side in SIDES
     )
     each_share = F.explode(F.lit([float(share) for share in shares]))
@@ -160,7 +171,9 @@ def _blend(rows: DataFrame, prices: DataFrame, shares: Sequence[float]) -> DataF
 def revenue_by_asset(energy: DataFrame, prices: DataFrame, shares: Sequence[float] = FIXED_SHARES) -> DataFrame:
     """Merchant, fixed and blended revenue of every forecast and its actual, for each share."""
     merchant = (f"{side}_generation_owned_mwh_proxy * {PRICE} AS {side}_revenue_gbp_merchant" for side in SIDES)
-    return _blend(energy.selectExpr("*", *merchant), prices, shares).selectExpr(
+    fixed = prices.select(*SCENARIO_MONTH, FIXED_PRICE)
+    priced = balanced_join(energy.selectExpr("*", *merchant), fixed, SCENARIO_MONTH)
+    return _blend(priced, shares).selectExpr(
         *CASE,
         *ASSET_MONTH,
         *(f"{side}_generation_owned_mwh_proxy" for side in SIDES),
@@ -171,9 +184,9 @@ def revenue_by_asset(energy: DataFrame, prices: DataFrame, shares: Sequence[floa
     )
 
 
-def revenue_by_month(totals: DataFrame, prices: DataFrame, shares: Sequence[float] = FIXED_SHARES) -> DataFrame:
+def revenue_by_month(priced: DataFrame, shares: Sequence[float] = FIXED_SHARES) -> DataFrame:
     """The portfolio's blended revenue per month, in which errors of different assets offset."""
-    return _blend(totals, prices, shares).selectExpr(
+    return _blend(priced, shares).selectExpr(
         *CASE,
         "date",
         "asset_rows",

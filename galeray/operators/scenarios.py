@@ -80,8 +80,9 @@ def by_scenario(per_cohort: DataFrame) -> DataFrame:
         return ", ".join(f"struct('{each.name}' AS scenario, '{each.feature_spec}' AS feature_spec)" for each in own)
 
     name = f"'{TECHNOLOGY_SCENARIO}' || substr(subset, {len(TECHNOLOGY_SUBSET) + 1})"
+    own_technology = f"struct({name} AS scenario, '{Scenario.feature_spec}' AS feature_spec)"
     cases = [
-        f"WHEN subset != '{ALL_ASSETS}' THEN array(struct({name} AS scenario, '{Scenario.feature_spec}' AS feature_spec))",
+        f"WHEN subset != '{ALL_ASSETS}' THEN array({own_technology})",
         *(f"WHEN split = '{split.name}' THEN array({runs(split)})" for split in _FLEET_SPLITS),
     ]
     return per_cohort.selectExpr(f"inline(CASE {' '.join(cases)} END)", "*").drop("split")

@@ -42,7 +42,9 @@ def climate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_terms(_history(spark, data_dir, features.ANOMALIES), features.ANOMALY_SIZES)
 
 
-def climate_anomalies_to_cutoff(spark: SparkSession, data_dir: str, *, cutoff: date = MAIN_SPLIT.train_end) -> DataFrame:
+def climate_anomalies_to_cutoff(
+    spark: SparkSession, data_dir: str, *, cutoff: date = MAIN_SPLIT.train_end
+) -> DataFrame:
     """Anomalies against normals from the training years only, so that later weather cannot leak in."""
     return _history(spark, data_dir, [Anomaly(name, normals_until=cutoff) for name in WEATHER])
 

@@ -9,20 +9,26 @@ from pyspark.sql import functions as F
 from galeray.domain import STUDY_WINDOW, Period
 from galeray.errors import InputError
 from galeray.functions.calendar import utc_clock
+from galeray.functions.parsing import trimmed
 from galeray.operators import assets, generation, prices
 from galeray.operators.panel import sanitized
 from galeray.session import concurrently
 from galeray.sources import files
 from galeray.sources.output import OutputFolder
-from galeray.sources.schemas import ASSET_REGISTER, GENERATION_PAYLOADS, GENERATION_PROGRESS, PRICE_PAYLOADS
+from galeray.sources.schemas import (
+    ASSET_REGISTER,
+    GENERATION_MONTHLY,
+    GENERATION_PAYLOADS,
+    GENERATION_PROGRESS,
+    PRICE_PAYLOADS,
+    PRICES_MONTHLY,
+)
 from galeray.sources.tables import read_optional, read_payloads, read_table
 from galeray.sources.workspace import checkpointed
 
-GENERATION_TABLE = "generation_monthly"
 REJECTED_TABLE = "rejected_payloads"
 DONE_TABLE = "generation_done_assets"
 CHECKPOINT_FOLDER = "generation_checkpoint"
-PRICE_TABLE = "prices_monthly"
 
 
 def register_assets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +46,15 @@ def convert_percent_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return assets.percent_cells(read_table(spark, data_dir, ASSET_REGISTER))
 
 
-def pending_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assets that a restarted generation load still has to process."""
-    progress = read_optional(spark, data_dir, GENERATION_PROGRESS)
-    pending = assets.pending(load_generation_assets(spark, data_dir), progress)
+def pending_assets(spark: SparkSession, data_dir: str, *, built_in: str | None = None) -> DataFrame:
+    """The assets that a restarted generation load still has to process.
+
+    Done are those in the checkpoint, and those that `build_generation` recorded in `built_in`.
+    """
+    done = read_optional(spark, data_dir, GENERATION_PROGRESS).select("asset_id")
+    if built_in and (output := OutputFolder(spark, built_in)).has(DONE_TABLE):
+        done = done.union(output.read(DONE_TABLE).select("asset_id"))
+    pending = assets.pending(load_generation_assets(spark, data_dir), done)
     return pending.select("asset_id", "technology", "latitude", "longitude", "capacity_mw")
 
 
@@ -93,7 +104,7 @@ def build_generation(
 
     def load() -> DataFrame:
         rows = generation.monthly_generation(generation.latest_fetches(inspected), eligible, period)
-        stored = output.write(GENERATION_TABLE, rows.drop("year"))
+        stored = output.write(GENERATION_MONTHLY.name, rows.drop("year"))
         output.write(DONE_TABLE, stored.groupBy("asset_id").agg(F.expr("count(*) AS row_count")))
         return stored
 
@@ -124,11 +135,18 @@ def resume_generation(
             progress.select(*columns).write.parquet(f"{folder}/initial", mode="overwrite")
         return read_segments(*files.committed_tables(spark, folder))
 
-    done, eligible, inspected = concurrently(
+    done, eligible, payloads = concurrently(
         spark,
-        [adopt_checkpoint, *(partial(read, spark, data_dir) for read in (load_generation_assets, inspected_payloads))],
+        [
+            adopt_checkpoint,
+            partial(load_generation_assets, spark, data_dir),
+            partial(read_payloads, spark, data_dir, GENERATION_PAYLOADS),
+        ],
     )
-    loaded = generation.monthly_generation(generation.latest_fetches(inspected), assets.pending(eligible, done), period)
+    # Parsing is the costly step, so the payloads of finished assets are dropped before it.
+    still_needed = assets.pending(payloads.withColumn("asset_id", trimmed("asset_id")), done)
+    fetches = generation.latest_fetches(generation.inspect_payloads(still_needed))
+    loaded = generation.monthly_generation(fetches, eligible, period)
     segment = f"{folder}/run-{uuid.uuid4().hex}"
     loaded.select(*columns).write.parquet(segment)
 
@@ -156,7 +174,7 @@ def build_monthly_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, period: Period = STUDY_WINDOW
 ) -> DataFrame:
     """Store the mean power price of each month. Fails if the feed's field names are all unknown."""
-    return OutputFolder(spark, output_dir).write(PRICE_TABLE, price_rows(spark, data_dir, period))
+    return OutputFolder(spark, output_dir).write(PRICES_MONTHLY.name, price_rows(spark, data_dir, period))
 
 
 QUERIES = (

@@ -42,17 +42,21 @@ CENTRAL_CASE = Case()
 
 @dataclass(frozen=True)
 class Pricing:
-    """The inputs of a revenue run, and the tables that its results share."""
+    """The inputs of a revenue run, and the steps from them to revenue.
+
+    With `reuses_totals` the monthly totals are computed once, for a caller that wants several results.
+    """
 
     forecasts: DataFrame
     listings: DataFrame
     panel: DataFrame
     shares: Sequence[float] = FIXED_SHARES
     capacity: str = "owned_capacity_mw"
+    reuses_totals: bool = False
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, shares: Sequence[float] = FIXED_SHARES) -> "Pricing":
-        return cls(*read_tables(spark, data_dir, FORECASTS, REVENUE_SCENARIOS, ASSET_MONTHS), shares)
+    def read(cls, spark: SparkSession, data_dir: str, **options: object) -> "Pricing":
+        return cls(*read_tables(spark, data_dir, FORECASTS, REVENUE_SCENARIOS, ASSET_MONTHS), **options)
 
     def narrowed_to(self, case: Case) -> "Pricing":
         """Only what `case` depends on. Its fixed price rests on all its scenario's models and stages."""
@@ -66,23 +70,28 @@ class Pricing:
 
     @cached_property
     def totals(self) -> DataFrame:
-        return staged(revenue.monthly_totals(self.energy), "totals")
+        totals = revenue.monthly_totals(self.energy)
+        return staged(totals, "totals") if self.reuses_totals else totals
 
     @property
     def status(self) -> DataFrame:
         return revenue.scenario_status(self.listings, self.forecasts, self.totals)
 
-    @cached_property
+    @property
+    def priced(self) -> DataFrame:
+        return revenue.priced_totals(self.totals)
+
+    @property
     def prices(self) -> DataFrame:
-        return revenue.fixed_prices(self.totals)
+        return revenue.fixed_prices(self.priced)
 
     @property
     def by_asset(self) -> DataFrame:
-        return revenue.revenue_by_asset(self.energy, self.prices, self.shares)
+        return revenue.revenue_by_asset(self.energy, staged(self.prices, "prices"), self.shares)
 
     @property
     def by_month(self) -> DataFrame:
-        return revenue.revenue_by_month(self.totals, self.prices, self.shares)
+        return revenue.revenue_by_month(self.priced, self.shares)
 
 
 def revenue_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,16 +145,14 @@ def revenue_assumption_sensitivity(spark: SparkSession, data_dir: str) -> DataFr
     `ownership_once` stops a part-owned plant's share from being applied twice, and
     `full_price_history` bases the fixed price on the panel's earlier months too.
     """
-    pricing = Pricing.read(spark, data_dir)
-    once = replace(pricing, capacity="capacity_mw")
-    totals, totals_once = concurrently(spark, [lambda: pricing.totals, lambda: once.totals])
+    pricing = Pricing.read(spark, data_dir, reuses_totals=True)
     variants = {
-        "standard": (totals, pricing.prices),
-        "ownership_once": (totals_once, pricing.prices),
-        "full_price_history": (totals, revenue.fixed_prices(totals, price_history=pricing.panel)),
+        "standard": pricing.priced,
+        "ownership_once": replace(pricing, capacity="capacity_mw", reuses_totals=False).priced,
+        "full_price_history": revenue.repriced(pricing.priced, price_history=pricing.panel),
     }
     by_month = (
-        revenue.revenue_by_month(*inputs).withColumn("assumption", F.lit(name)) for name, inputs in variants.items()
+        revenue.revenue_by_month(priced).withColumn("assumption", F.lit(name)) for name, priced in variants.items()
     )
     return risk.totals_against(reduce(DataFrame.union, by_month), "assumption", "standard")
 
@@ -163,14 +170,9 @@ def run_revenue_risk(
     A scenario that cannot be priced is recorded in the status table and the others go on; the
     job fails only if none is left. Without `include_validation` only test forecasts are priced.
     """
-    pricing = Pricing.read(spark, data_dir, shares)
+    output, pricing = OutputFolder(spark, output_dir), Pricing.read(spark, data_dir, shares=shares, reuses_totals=True)
     if not include_validation:
         pricing = replace(pricing, forecasts=pricing.forecasts.where(F.col("stage") == TEST))
-    return store_revenue_tables(pricing, OutputFolder(spark, output_dir))
-
-
-def store_revenue_tables(pricing: Pricing, output: OutputFolder) -> DataFrame:
-    """The work of `run_revenue_risk`, for inputs that are already at hand."""
     status = output.write("revenue_scenario_status", pricing.status)
     scenarios = status.selectExpr("count_if(status = 'ok') AS priced", "count_if(status != 'ok') AS failed").first()
     if not scenarios.priced:
@@ -197,9 +199,7 @@ def store_revenue_tables(pricing: Pricing, output: OutputFolder) -> DataFrame:
         pricing.listings.distinct().write.json(path, mode="overwrite")
         return path
 
-    asset_rows, (month_rows, summary), listed_in = concurrently(
-        output.spark, [asset_tables, portfolio_tables, scenario_list]
-    )
+    asset_rows, (month_rows, summary), listed_in = concurrently(spark, [asset_tables, portfolio_tables, scenario_list])
     metadata = {
         "scenarios": {**scenarios.asDict(), "listed_in": listed_in},
         "fixed_shares": list(pricing.shares),
@@ -220,11 +220,11 @@ def seasonal_revenue_risk(
         *("asset_id", "date", "generation_per_mw", "power_price_gbp_mwh", "capacity_mw", "ownership_fraction"),
     )
     panel = staged(panel, "panel")
-    forecasts = with_baselines(panel).selectExpr(
+    forecasts = with_baselines(panel, [SEASONAL]).selectExpr(
         "*", "'portfolio' AS revenue_scenario", f"'{SEASONAL}' AS model", f"{SEASONAL} AS prediction"
     )
-    totals = staged(revenue.monthly_totals(revenue.owned_energy(forecasts, revenue.pricing_panel(panel))), "totals")
-    by_month = revenue.revenue_by_month(totals, revenue.fixed_prices(totals), [share])
+    totals = revenue.monthly_totals(revenue.owned_energy(forecasts, revenue.pricing_panel(panel)))
+    by_month = revenue.revenue_by_month(revenue.priced_totals(checkpointed(totals)), [share])
     return risk.case_statistics(by_month).select(
         "stage", "months", *risk.DOWNSIDE_MEASURES, *risk.DOWNSIDE_COLUMNS, "actual_p10", "predicted_p10"
     )

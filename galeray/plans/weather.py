@@ -12,11 +12,10 @@ from galeray.plans.ingest import register_assets
 from galeray.session import concurrently
 from galeray.sources.grids import Grids, canonical_grid, read_grids
 from galeray.sources.output import OutputFolder
-from galeray.sources.schemas import GENERAL_GRID_PARTS, LAND_GRID
+from galeray.sources.schemas import CLIMATE_MONTHLY, GENERAL_GRID_PARTS, LAND_GRID
 from galeray.sources.tables import read_table, read_tables
 from galeray.sources.workspace import checkpointed, staged
 
-CLIMATE_TABLE = "climate_asset_monthly"
 NOTES_TABLE = "extraction_notes"
 UNRESOLVED_TABLE = "unresolved_assets"
 
@@ -82,11 +81,11 @@ def build_asset_climate(
     by_cell = staged(siting.cell_weather(period), "weather")
     by_asset = climate.for_each_asset(by_cell, siting.selection)
     tables = {
-        CLIMATE_TABLE: by_asset.selectExpr("asset_id", "valid_time", "date", *MEASUREMENTS, *PROVENANCE),
+        CLIMATE_MONTHLY.name: by_asset.selectExpr(*CLIMATE_MONTHLY.columns),
         NOTES_TABLE: climate.extraction_summary(siting.selection, by_cell),
         UNRESOLVED_TABLE: siting.unresolved,
     }
-    return output.write_all(tables)[CLIMATE_TABLE]
+    return output.write_all(tables)[CLIMATE_MONTHLY.name]
 
 
 def monthly_asset_climate(spark: SparkSession, data_dir: str, *, period: Period = STUDY_WINDOW) -> DataFrame:

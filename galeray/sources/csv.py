@@ -3,11 +3,11 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from galeray.functions.parsing import quoted
-from galeray.sources.schemas import Table
+from galeray.sources.schemas import Table, ddl
 
 # A file with quoted line breaks cannot be split between tasks, so files are kept moderate.
 ROWS_PER_FILE = 1_000_000
@@ -24,15 +24,12 @@ _DIALECT = {
 LINE_END = "\n"
 
 
-def write_csv(rows: DataFrame, path: str, order: Sequence[str] = ()) -> None:
-    """Replace the export at `path`. Its files, taken in name order, are sorted by `order`.
-
-    Arrays, maps and structs are written as JSON.
-    """
+def csv_writer(rows: DataFrame, order: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer whose files, taken in name order, are sorted by `order`. Nested values become JSON."""
     nested = {name: F.to_json(quoted(name)) for name, data_type in rows.dtypes if data_type.endswith(">")}
     ordered = (rows.orderBy(*order) if order else rows).withColumns(nested)
     options = {"quoteAll": True, "lineSep": LINE_END, "maxRecordsPerFile": ROWS_PER_FILE}
-    ordered.write.options(**_DIALECT, **options).csv(path, mode="overwrite")
+    return ordered.write.format("csv").options(**_DIALECT, **options)
 
 
 def read_csv(spark: SparkSession, path: str, table: Table, line_end: str | None = None) -> DataFrame:
@@ -42,14 +39,10 @@ def read_csv(spark: SparkSession, path: str, table: Table, line_end: str | None
     the table has a `line_id` and the file does not, lines are numbered in file order. Line ends
     are detected unless given; giving them keeps carriage returns inside cells as they are.
     """
-    cells = spark.read.options(**_DIALECT).csv(path, multiLine=True, lineSep=line_end)
-    rows = cells.selectExpr(
-        *(
-            f"try_cast({quoted(name)} AS {table.columns.get(name, 'string')}) AS {quoted(name)}"
-            for name in cells.columns
-            if not _UNNAMED.fullmatch(name)
-        )
-    )
+    options = {**_DIALECT, "multiLine": True, **({"lineSep": line_end} if line_end else {})}
+    header = spark.read.options(**options).csv(path).columns
+    schema = ddl({quoted(name): table.columns.get(name, "string") for name in header})
+    rows = spark.read.options(**options).schema(schema).csv(path).drop(*filter(_UNNAMED.fullmatch, header))
     if "line_id" in table.columns and "line_id" not in rows.columns:
         rows = rows.select((F.monotonically_increasing_id() + 1).alias("line_id"), "*")
     return table.check(rows)

@@ -1,14 +1,15 @@
 """The folder that a job writes its tables and audit documents to."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from galeray.errors import MissingTableError
 from galeray.session import concurrently
 from galeray.sources import files
+from galeray.sources.csv import csv_writer
 from galeray.sources.workspace import new_folder
 
 
@@ -29,7 +30,7 @@ class OutputFolder:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table and return it as stored, so that later steps do not compute it again."""
-        rows.write.parquet(self.path(name), mode="overwrite")
+        self._replace(self.path(name), rows.write.format("parquet"))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -37,6 +38,18 @@ class OutputFolder:
         stored = concurrently(self.spark, (partial(self.write, *table) for table in tables.items()))
         return dict(zip(tables, stored, strict=True))
 
+    def export_csv(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> str:
+        """Store a table as `<name>.csv`, a folder of files with headers, and return its path."""
+        path = f"{self.root}/{name}.csv"
+        self._replace(path, csv_writer(rows, order))
+        return path
+
+    def _replace(self, path: str, writer: DataFrameWriter) -> None:
+        # Spark writes folders, so a single file in the way is somebody's input, not an earlier result.
+        if files.is_file(self.spark, path):
+            raise FileExistsError(f"{path} was not written by a job and will not be replaced")
+        writer.save(path, mode="overwrite")
+
     def has(self, name: str) -> bool:
         """Whether an earlier run stored this table in full."""
         return files.is_committed(self.spark, self.path(name))

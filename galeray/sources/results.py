@@ -1,9 +1,10 @@
 """Experiment results, stored in a folder per scenario, feature set and subset."""
 
+import hashlib
+import re
 from collections.abc import Mapping, Sequence
-from urllib.parse import quote, quote_plus
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galeray.errors import MissingTableError
@@ -13,15 +14,28 @@ from galeray.sources.schemas import FORECASTS, ddl
 
 RUN = ("scenario", "feature_spec", "subset")
 
-# What Spark calls the folder of an empty name.
-EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A plain name is its own folder name. Any other gives a readable stem and a digest.
+PLAIN_NAME = "[a-z][a-z0-9_]{0,99}"
+NOT_IN_STEM, STEM_LENGTH = "[^A-Za-z0-9_]", 40
+
+
+def folder_name(name: str) -> str:
+    """What a name is called in a path."""
+    if re.fullmatch(PLAIN_NAME, name):
+        return name
+    return f"{re.sub(NOT_IN_STEM, '', name)[:STEM_LENGTH]}-{hashlib.sha1(name.encode()).hexdigest()}"
+
+
+def _folder_names(names: Column) -> Column:
+    stem = F.substring(F.regexp_replace(names, NOT_IN_STEM, ""), 1, STEM_LENGTH)
+    return F.when(names.rlike(rf"\A{PLAIN_NAME}\z"), names).otherwise(F.concat_ws("-", stem, F.sha1(names)))
 
 
 class ResultTree:
     """One result table of many runs, partitioned by run.
 
-    Names are URL-encoded in folder names and read back as text, so that any name survives on
-    any file system: `007` stays `007` and `a/b` is one folder.
+    The exact names are stored with the rows, so any name survives on any file system: one that
+    is empty, very long, holds a slash or differs from another only in case.
     """
 
     levels = RUN
@@ -51,13 +65,14 @@ class ResultTree:
             raise MissingTableError(f"{self.root} holds no results")
         if absent := [name for name in scenarios or () if not files.matching(self.spark, f"{self._folder(name)}/*=*")]:
             raise MissingTableError(f"{self.root} holds no results of {', '.join(absent)}")
-        stored = self.spark.read.schema(ddl(self.columns)).option("basePath", self.root).parquet(*folders)
-        return stored.withColumns({level: F.expr(f"url_decode(nvl({level}, ''))") for level in self.levels})
+        schema = ddl({**self.columns, **{f"exact_{name}": "string" for name in RUN}})
+        stored = self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders)
+        return stored.selectExpr(*(f"exact_{name} AS {name}" if name in RUN else name for name in self.columns))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
+        named = rows.selectExpr(*self.columns, *(f"{name} AS exact_{name}" for name in RUN))
         # Rebalancing gives a small run one file and spreads a large run over many tasks.
-        encoded = rows.select(*self.columns).withColumns({level: F.url_encode(level) for level in self.levels})
-        return encoded.hint("rebalance", *self.levels)
+        return named.hint("rebalance", *self.levels).withColumns({name: _folder_names(F.col(name)) for name in RUN})
 
     def _folder(self, scenario: str) -> str:
         return f"{self.root}/scenario={folder_name(scenario)}"
@@ -73,8 +88,3 @@ class PredictionTree(ResultTree):
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return super()._arranged(rows.withColumn("kind", model_kind(F.col("model"))))
-
-
-def folder_name(name: str) -> str:
-    """A name as it appears in a path: through `url_encode`, then Spark's partition escaping."""
-    return quote(quote_plus(name, safe="*").replace("~", "%7E"), safe="+") or EMPTY_PARTITION

@@ -116,6 +116,35 @@ PRICE_PAYLOADS = Table(
     required=("fetch_id", "payload"),
 )
 
+# The stage tables of the data build. They are inputs where a stage was done elsewhere.
+CLIMATE_MONTHLY = Table(
+    "climate_asset_monthly",
+    {
+        "asset_id": "string",
+        "valid_time": "timestamp_ntz",
+        "date": "date",
+        "temp_2m_k": "double",
+        "temp_2m_c": "double",
+        "precip_m": "double",
+        "precip_mm": "double",
+        "solar_radiation_j_m2": "double",
+        "wind_u10": "double",
+        "wind_v10": "double",
+        "wind_speed_10m": "double",
+        "source_dataset": "string",
+        "selected_grid_lat": "double",
+        "selected_grid_lon": "double",
+        "extraction_note": "string",
+    },
+    required=("asset_id", "date", "temp_2m_c", "precip_mm", "solar_radiation_j_m2", "wind_speed_10m"),
+)
+GENERATION_MONTHLY = Table(
+    "generation_monthly",
+    {"fetch_id": "bigint", "time_key": "string", **GENERATION_PROGRESS.columns},
+    required=tuple(GENERATION_PROGRESS.columns),
+)
+PRICES_MONTHLY = Table("prices_monthly", {"date": "date", "power_price_gbp_mwh": "double"})
+
 ASSET_MONTHS = Table(
     "asset_months",
     {

@@ -1,9 +1,11 @@
-"""Intermediate results, kept where they outlive any executor."""
+"""Intermediate results, kept so that the loss of an executor costs only recomputation."""
 
 import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +44,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a while. Their lineage stays, so lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows now and cut their lineage, for a result that is read more than once."""
     shared_folder(rows.sparkSession)

@@ -38,10 +38,8 @@ class Landing:
         each, which keeps its batches and any watermark much as they would have been live.
         """
         day = F.unix_date(F.to_date(arrival))
-        first, last = history.select(F.min(day), F.max(day)).first()
-        if first is None:
-            return
-        span = F.floor((day - first) * deliveries / (last - first + 1))
+        first, last = (bound or 0 for bound in history.select(F.min(day), F.max(day)).first())
+        span = F.floor((F.coalesce(day, F.lit(first)) - first) * deliveries / (last - first + 1))
         for index in range(deliveries):
             is_new = self.deliver(f"history-{index + 1}-of-{deliveries}", history.where(span == index))
             if is_new or index == deliveries - 1:

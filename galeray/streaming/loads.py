@@ -4,25 +4,29 @@ Each takes a streaming DataFrame from any source. Its checkpoint lies in the out
 every sink can take a batch twice, so a restart neither repeats nor loses rows.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from galeray.domain import ASSET_MONTH, STUDY_WINDOW, WEATHER, Period
 from galeray.operators import climate, generation, prices
 from galeray.operators.evaluation import MODEL_STAGE, accuracy
-from galeray.operators.joins import balanced_join
 from galeray.session import concurrently
 from galeray.sources.grids import Grids, canonical_grid
 from galeray.sources.output import OutputFolder
 from galeray.sources.tables import nan_as_null, small_table
+from galeray.sources.workspace import cached
 from galeray.streaming.upsert import UpsertTable
 
-# The error table grows with the number of runs. A batch rewrites only its scenarios' buckets.
-SCENARIO_BUCKETS = 8
+log = logging.getLogger(__name__)
+
+# Tables without a time column are partitioned by a hash, and a batch rewrites the shards that it
+# touches. Choose enough that a shard stays below a gigabyte or so, and keep that number for good.
+SHARDS = 8
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,9 @@ class Load:
             query.awaitTermination()
         finally:
             query.stop()
+        operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+            log.warning("dropped %d rows that arrived behind the watermark", dropped)
         return query
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
@@ -61,7 +68,13 @@ def _upsert_table(output: OutputFolder, name: str, like: DataFrame, **layout: ob
     return UpsertTable(output.spark, output.path(name), staging, like.schema.toNullable(), **layout)
 
 
-def generation_load(payloads: DataFrame, assets: DataFrame, output: OutputFolder, period: Period = STUDY_WINDOW) -> Load:
+def _shard(column: str, shards: int) -> Column:
+    return F.pmod(F.hash(column), shards)
+
+
+def generation_load(
+    payloads: DataFrame, assets: DataFrame, output: OutputFolder, period: Period = STUDY_WINDOW, shards: int = SHARDS
+) -> Load:
     """Monthly generation, in which a higher usable fetch replaces its asset's whole requested year.
 
     The stream holds no state: the stored fetch ids decide what is newer. Each fetch therefore
@@ -71,28 +84,30 @@ def generation_load(payloads: DataFrame, assets: DataFrame, output: OutputFolder
 
     def rows_of(inspected: DataFrame) -> DataFrame:
         fetches = generation.latest_fetches(inspected)
-        receipts = balanced_join(fetches, assets, ["asset_id"]).select("fetch_id", *generation.REQUEST)
-        return generation.monthly_generation(fetches, assets, period).unionByName(receipts, allowMissingColumns=True)
+        receipts = fetches.where("asset_id IS NOT NULL").select("fetch_id", *generation.REQUEST)
+        rows = generation.monthly_generation(fetches, assets, period).unionByName(receipts, allowMissingColumns=True)
+        return rows.withColumn("shard", _shard("asset_id", shards))
 
     name, inspected = "generation_current", generation.inspect_payloads(payloads)
-    table = _upsert_table(output, name, rows_of(inspected), keys=generation.REQUEST, partition="year", version="fetch_id")
+    table = _upsert_table(
+        output, name, rows_of(inspected), keys=generation.REQUEST, partition="shard", version="fetch_id"
+    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         def set_aside() -> None:
             path = f"{output.path('rejected_deliveries')}/batch={batch_id}"
             generation.rejected(batch).write.parquet(path, mode="overwrite")
 
-        batch.persist()
-        try:
+        with cached(batch):
             concurrently(output.spark, [set_aside, lambda: table.merge(rows_of(batch), batch_id)])
-        finally:
-            batch.unpersist()
 
     writer = _writer(inspected, "append", _checkpoint(output, name), store)
-    return Load(writer, lambda: table.read().where("time_key IS NOT NULL").drop("year"))
+    return Load(writer, lambda: table.read().where("time_key IS NOT NULL").drop("year", "shard"))
 
 
-def price_load(pages: DataFrame, output: OutputFolder, period: Period = STUDY_WINDOW, max_delay: str | None = None) -> Load:
+def price_load(
+    pages: DataFrame, output: OutputFolder, period: Period = STUDY_WINDOW, max_delay: str | None = None
+) -> Load:
     """Monthly prices, counting each record once however often it is delivered.
 
     Every record's digest is remembered, so a tick of any age still counts. With `max_delay`, such
@@ -114,7 +129,9 @@ def price_load(pages: DataFrame, output: OutputFolder, period: Period = STUDY_WI
     return Load(_writer(monthly, "complete", _checkpoint(output, name), store), read)
 
 
-def weather_load(land_rows: DataFrame, selection: DataFrame, output: OutputFolder, period: Period = STUDY_WINDOW) -> Load:
+def weather_load(
+    land_rows: DataFrame, selection: DataFrame, output: OutputFolder, period: Period = STUDY_WINDOW
+) -> Load:
     """Monthly weather of the land assets, whose cells `selection` fixes.
 
     State is kept per selected cell and month rather than per asset; only the months that a batch
@@ -124,19 +141,22 @@ def weather_load(land_rows: DataFrame, selection: DataFrame, output: OutputFolde
     by_cell = climate.cell_months(climate.in_model_units(needed), WEATHER)
 
     def rows_of(cell_months: DataFrame) -> DataFrame:
-        by_asset = climate.for_each_asset(cell_months, selection)
-        return by_asset.selectExpr(*ASSET_MONTH, *WEATHER, "source_rows", "year(date) AS year")
+        return climate.for_each_asset(cell_months, selection).select(*ASSET_MONTH, *WEATHER, "source_rows")
 
     name = "climate_current"
-    table = _upsert_table(output, name, rows_of(by_cell), keys=ASSET_MONTH, partition="year")
-    writer = _writer(by_cell, "update", _checkpoint(output, name), lambda batch, n: table.merge(rows_of(batch), n))
-    return Load(writer, lambda: table.read().drop("year"))
+    table = _upsert_table(output, name, rows_of(by_cell), keys=ASSET_MONTH, partition="date")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            table.merge(rows_of(batch), batch_id)
+
+    return Load(_writer(by_cell, "update", _checkpoint(output, name), store), table.read)
 
 
-def forecast_error_load(forecasts: DataFrame, output: OutputFolder) -> Load:
+def forecast_error_load(forecasts: DataFrame, output: OutputFolder, shards: int = SHARDS) -> Load:
     """The running error of each scenario, model and stage. State is a few sums per such group."""
     errors = accuracy(nan_as_null(forecasts), measures=["mae", "rmse", "mean_bias"])
-    errors = errors.withColumn("bucket", F.expr(f"pmod(hash(scenario), {SCENARIO_BUCKETS})"))
+    errors = errors.withColumn("shard", _shard("scenario", shards))
     name = "forecast_errors_current"
-    table = _upsert_table(output, name, errors, keys=MODEL_STAGE, partition="bucket")
-    return Load(_writer(errors, "update", _checkpoint(output, name), table.merge), lambda: table.read().drop("bucket"))
+    table = _upsert_table(output, name, errors, keys=MODEL_STAGE, partition="shard")
+    return Load(_writer(errors, "update", _checkpoint(output, name), table.merge), lambda: table.read().drop("shard"))

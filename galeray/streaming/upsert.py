@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from galeray.operators.joins import balanced_join
 from galeray.sources import files
 from galeray.sources.tables import small_table
+from galeray.sources.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -40,25 +41,22 @@ class UpsertTable:
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch. Applying it again changes nothing."""
-        changes.persist()
-        try:
+        staged = f"{self.staging}/batch={batch_id}"
+        with cached(changes):
             touched = [value for (value,) in changes.select(self.partition).distinct().collect()]
             if not touched:
                 return
-            staged = f"{self.staging}/batch={batch_id}"
             if not (files.is_committed(self.spark, self.staging) and files.exists(self.spark, staged)):
                 merged = self._merged(self.read().where(F.col(self.partition).isin(touched)), changes)
                 writer = merged.hint("rebalance", self.partition).withColumn("batch", F.lit(batch_id)).write
                 writer.option("partitionOverwriteMode", "static").parquet(self.staging, "overwrite", "batch")
-        finally:
-            changes.unpersist()
         writer = self.spark.read.schema(self.schema).parquet(staged).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", self.partition)
 
     def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         if self.version:
             known = stored.groupBy(*self.keys).agg(F.max(self.version).alias("_stored"))
-            newer = balanced_join(changes, known, self.keys, "left").where(f"_stored IS NULL OR {self.version} > _stored")
-            changes = newer.drop("_stored")
+            compared = balanced_join(changes, known, self.keys, "left")
+            changes = compared.where(f"_stored IS NULL OR {self.version} > _stored").drop("_stored")
         kept = balanced_join(stored, changes.select(*self.keys).distinct(), self.keys, "left_anti")
         return kept.unionByName(changes)

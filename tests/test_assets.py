@@ -14,7 +14,8 @@ def test_the_first_line_of_an_id_wins_whatever_it_holds(spark, tmp_path):
     lines = [plant(5, "A"), plant(2, " A\t", capacity_mw="n/a"), plant(3, "a"), plant(1, "  "), plant(4, None)]
     store(tmp_path, ASSET_REGISTER, lines)
     registered = ingest.register_assets(spark, tmp_path)
-    assert tuples(registered, "asset_id", "line_id", "line_count", "capacity_mw") == [("A", 2, 2, None), ("a", 3, 1, 10)]
+    found = tuples(registered, "asset_id", "line_id", "line_count", "capacity_mw")
+    assert found == [("A", 2, 2, None), ("a", 3, 1, 10)]
 
 
 def test_generation_needs_an_exact_technology_and_defaults_to_full_ownership(spark, tmp_path):

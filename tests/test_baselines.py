@@ -15,7 +15,8 @@ def forecast(spark, rows):
 
 
 def test_baselines_fall_back_from_month_to_asset_to_fleet(spark):
-    history = [("A", date(2021, 1, 1), 1), ("A", date(2022, 1, 1), 3), ("A", date(2021, 2, 1), 8), ("B", date(2021, 1, 1), 12)]
+    history = [("A", date(2021, 1, 1), 1), ("A", date(2022, 1, 1), 3), ("A", date(2021, 2, 1), 8)]
+    history += [("B", date(2021, 1, 1), 12)]
     targets = [("A", date(2023, 1, 1), 0), ("A", date(2023, 3, 1), 0), ("new", date(2023, 1, 1), 0)]
     assert forecast(spark, history + targets) == [
         ("A", date(2023, 1, 1), 4, 2, 3),

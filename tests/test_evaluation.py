@@ -6,7 +6,8 @@ from galeray.functions.metrics import MEASURES
 from galeray.operators import evaluation, importance
 from tests.support import frame, keyed, month, tuples
 
-FORECASTS = "scenario string, model string, stage string, asset_id string, date date, generation_per_mw double, prediction double"
+FORECASTS = """scenario string, model string, stage string, asset_id string, date date,
+               generation_per_mw double, prediction double"""
 
 
 def measures(spark, pairs):
@@ -43,10 +44,12 @@ def test_rounding_noise_does_not_break_a_tie(spark):
 def test_the_ensemble_weighs_members_equally_and_needs_them_all(spark):
     errors = {"Baseline_X": 0, "Ensemble_Old": 0, "A": 1, "B": 2, "C": 3, "D": 4}
     rows = [("s", model, "validation", "x", month(60), 0, error) for model, error in errors.items()]
-    rows += [("s", model, "test", "x", month(72), None, p) for model, p in [("A", 0), ("A", 6), ("B", 6), ("C", 9), ("D", 0)]]
+    votes = [("A", 0), ("A", 6), ("B", 6), ("C", 9), ("D", 0)]
+    rows += [("s", model, "test", "x", month(72), None, vote) for model, vote in votes]
     rows += [("s", model, "test", "y", month(72), 1, p) for model, p in [("A", 1), ("B", 1), ("C", None)]]
     rows += [("alone", "A", "validation", "x", month(60), 0, 1)]
-    assert tuples(evaluation.ensemble(frame(spark, FORECASTS, rows)), "stage", "members", "generation_per_mw", "prediction") == [
+    ensemble = evaluation.ensemble(frame(spark, FORECASTS, rows))
+    assert tuples(ensemble, "stage", "members", "generation_per_mw", "prediction") == [
         ("test", 3, None, 6),
         ("validation", 3, 0, 2),
     ]
@@ -56,7 +59,8 @@ def test_headline_models_follow_their_priority_and_end_with_a_baseline(spark):
     models = ["Zeta", "Alpha", "Beta", "Ridge", "Ensemble_X", "Baseline_A", "Baseline_AssetMean"]
     rows = frame(spark, FORECASTS, [("s", model, "test", "x", month(72), 1, 2) for model in models])
     headline = evaluation.headline_errors(evaluation.monthly_errors(rows))
-    assert tuples(headline, "display_order", "model") == [(1, "Ridge"), (2, "Alpha"), (3, "Beta"), (4, "Baseline_AssetMean")]
+    shown = tuples(headline, "display_order", "model")
+    assert shown == [(1, "Ridge"), (2, "Alpha"), (3, "Beta"), (4, "Baseline_AssetMean")]
 
 
 def test_the_weight_column_is_chosen_per_model(spark):
@@ -69,7 +73,8 @@ def test_the_weight_column_is_chosen_per_model(spark):
         ("s", "flat", "a", 0, 5),
         ("s", "blank", "a", None, None),
     ]
-    assert tuples(importance.weight_shares(frame(spark, schema, rows)), "model", "feature", "source_column", "share") == [
+    shares = importance.weight_shares(frame(spark, schema, rows))
+    assert tuples(shares, "model", "feature", "source_column", "share") == [
         ("flat", "a", "importance", 0),
         ("linear", "a", "coefficient", 0.75),
         ("linear", "b", "coefficient", 0.25),
@@ -83,7 +88,8 @@ def test_an_unknown_numeric_column_serves_as_the_weight(spark):
 
 
 def test_labels_prefer_the_fullest_name_then_the_exact_spelling(spark):
-    entries = [("NUM__a", "full"), ("a", "bare"), ("b", "z exact"), ("B", "other case"), ("Cc", "2"), ("CC", "1"), ("d x e", "pair")]
+    entries = [("NUM__a", "full"), ("a", "bare"), ("b", "z exact"), ("B", "other case")]
+    entries += [("Cc", "2"), ("CC", "1"), ("d x e", "pair")]
     expected = {
         "num__a": ("full", True),
         "num__b": ("z exact", True),

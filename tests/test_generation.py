@@ -86,12 +86,13 @@ def test_the_last_usable_fetch_is_scaled_by_hours_capacity_and_ownership(spark,
     output = OutputFolder(spark, landed / "out")
     assert tuples(output.read(ingest.REJECTED_TABLE), "fetch_id", "reason") == [(3, "no_data")]
     assert tuples(output.read(ingest.DONE_TABLE)) == [("A", 2), ("B", 2)]
+    assert ingest.pending_assets(spark, landed, built_in=output.root).isEmpty()
 
 
 def test_strict_mode_stops_before_writing_generation(spark, landed):
     with pytest.raises(InputError, match=r"fetch 3 is unusable \(no_data\)"):
         ingest.build_generation(spark, landed, landed / "out", strict=True)
-    assert not OutputFolder(spark, landed / "out").has(ingest.GENERATION_TABLE)
+    assert not OutputFolder(spark, landed / "out").has("generation_monthly")
 
 
 def test_resuming_without_a_checkpoint_loads_everything(spark, landed):

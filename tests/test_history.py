@@ -16,7 +16,8 @@ def rows():
     rng = np.random.default_rng(3)
     owners = ["hot"] * 100 + [f"A{rng.integers(12)}" for _ in range(199)] + ["single"]
     values = [None if rng.random() < 0.2 else rng.normal() for _ in owners]
-    return [(int(line), owners[i], month(int(rng.integers(40))), values[i]) for i, line in enumerate(rng.permutation(300))]
+    months = [month(index) for index in rng.integers(40, size=300).tolist()]
+    return list(zip(rng.permutation(300).tolist(), owners, months, values, strict=True))
 
 
 @pytest.mark.parametrize(("in_pieces", "partitions"), [(False, 4), (True, 4), (True, 64)])
@@ -33,7 +34,8 @@ def test_features_agree_with_pandas(spark, configured, rows, in_pieces, partitio
         "x_anomaly": table.x - table.groupby(["asset_id", table.date.map(lambda day: day.month)]).x.transform("mean"),
     }
     # With 64 partitions a piece is shorter than the longest window.
-    with configured({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(settings):
         found = with_history(frame(spark, SERIES, rows), FEATURES, in_pieces=in_pieces).toPandas()
     found = found.sort_values(["date", "line_id"])
     for name, values in expected.items():
@@ -53,7 +55,9 @@ def test_all_features_share_one_shuffle(spark, rows):
 def test_later_rows_change_no_trailing_feature_or_normal_with_a_cutoff(spark, rows):
     wanted = [*FEATURES[:-1], Anomaly("x", normals_until=month(23))]
     changed = [(line, owner, day, 1e6 if day > month(23) else x) for line, owner, day, x in rows]
-    before, after = (with_history(frame(spark, SERIES, each), wanted).where("year(date) < 2020") for each in (rows, changed))
+    before, after = (
+        with_history(frame(spark, SERIES, each), wanted).where("year(date) < 2020") for each in (rows, changed)
+    )
     assert_same_rows(before, after)
 
 

@@ -22,7 +22,8 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, configured):
         return joined.groupBy("key").agg(F.max("value"), F.sum("count"))
 
     with configured(TINY_CLUSTER):
-        plain, balanced = summed(facts.join(lookup, "key", "left")), summed(balanced_join(facts, lookup, ["key"], "left"))
+        plain = summed(facts.join(lookup, "key", "left"))
+        balanced = summed(balanced_join(facts, lookup, ["key"], "left"))
         assert "skew=true" not in final_plan(plain)
         assert "skew=true" in final_plan(balanced)
         assert tuples(balanced) == tuples(plain)
@@ -42,7 +43,8 @@ def test_all_values_come_from_the_first_row(spark):
 def test_a_checked_join_refuses_a_repeated_key(spark):
     left = frame(spark, "key string", [("a",), ("a",), ("c",)])
     unique, repeated = [("a", 1), ("b", 2)], [("a", 1), ("a", 1)]
-    assert tuples(many_to_one(left, frame(spark, "key string, x int", unique), ["key"])) == [("a", 1), ("a", 1), ("c", None)]
+    joined = many_to_one(left, frame(spark, "key string, x int", unique), ["key"])
+    assert tuples(joined) == [("a", 1), ("a", 1), ("c", None)]
     with pytest.raises(SparkRuntimeException, match="prices repeats the key a"):
         many_to_one(left, frame(spark, "key string, x int", repeated), ["key"], "prices").collect()
 

@@ -33,7 +33,8 @@ def test_summaries_are_exact_for_awkward_distributions(spark):
         assert set(summaries) == {position for position, x in columns.items() if len(x)}
         for position, summary in summaries.items():
             x = columns[position]
-            assert (summary.count, summary.low, summary.median, summary.high) == (len(x), x.min(), np.median(x), x.max())
+            assert summary.count == len(x)
+            assert (summary.low, summary.median, summary.high) == (x.min(), np.median(x), x.max())
             assert (summary.mean, summary.variance) == pytest.approx((x.mean(), x.var()), rel=1e-6)
 
 

@@ -9,7 +9,7 @@ from galeray.plans import evaluation, features, forecasting, ingest, reports, re
 from tests.support import assert_same_rows, final_plan, run_sql
 
 
-def test_the_longest_plan_is_right_without_automatic_broadcasts_and_pairs_no_rows(spark, configured, sample, monkeypatch):
+def test_the_longest_plan_needs_no_automatic_broadcast_and_pairs_no_rows(spark, configured, sample, monkeypatch):
     plans, checkpoint, write = [], DataFrame.checkpoint, DataFrame.write.fget
 
     def recorded(rows):

@@ -52,7 +52,9 @@ def test_months_follow_utc_and_corrections_count(spark, tmp_path):
     assert tuples(ingest.build_monthly_prices(spark, tmp_path)) == [(date(2024, 1, 1), 10, 1), (date(2024, 2, 1), 5, 2)]
 
 
-@pytest.mark.parametrize(("record", "role"), [({"when": NOON, "price": 1}, "time"), ({"date": NOON, "cost": 1}, "price")])
+@pytest.mark.parametrize(
+    ("record", "role"), [({"when": NOON, "price": 1}, "time"), ({"date": NOON, "cost": 1}, "price")]
+)
 def test_a_feed_without_known_fields_fails(spark, tmp_path, record, role):
     store(tmp_path, PRICE_PAYLOADS, [page(1, [record])])
     with pytest.raises(InputError, match=f"has a {role} field"):

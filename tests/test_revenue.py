@@ -27,7 +27,8 @@ def folder(tmp_path):
     store(tmp_path, ASSET_MONTHS, [{**panel[1], "line_id": 9, "capacity_mw": 999}, *panel])
 
     run = {"asset_id": "A", "scenario": "run", "model": "Ridge", "generation_per_mw": 7, "prediction": 0.55}
-    forecasts = [{**run, "date": month(index), "stage": "test" if index > 71 else "validation"} for index in (71, 72, 73)]
+    stages = {71: "validation", 72: "test", 73: "test"}
+    forecasts = [{**run, "date": month(index), "stage": stage} for index, stage in stages.items()]
     forecasts += [
         {**run, "date": month(74), "stage": "test", "prediction": math.nan},
         {**run, "date": month(72), "stage": "test", "model": "Stray", "asset_id": "unknown"},
@@ -135,11 +136,14 @@ def monthly(spark, actuals, stage="test"):
 
 def test_risk_figures_and_their_gaps(spark):
     profile = keyed(risk.risk_profile(risk.case_statistics(monthly(spark, [1, 2, 3, 10]))), "series")
-    assert [profile["actual"][name] for name in risk.RISK_STATISTICS] == pytest.approx([4, 4.082483, 1.020621, 1.3, 1.15, 1, 10])
+    actual = [profile["actual"][name] for name in risk.RISK_STATISTICS]
+    assert actual == pytest.approx([4, 4.082483, 1.020621, 1.3, 1.15, 1, 10])
     assert (profile["gap_pred_minus_actual"].p10, profile["gap_pred_minus_actual"].cv) == pytest.approx((1.3, 0))
 
 
-@pytest.mark.parametrize(("actuals", "count"), [([5], 1), ([1, 2, 3, 10], 1), ([1, 1, 1, 4], 3), (range(11), 2), (range(31), 4)])
+@pytest.mark.parametrize(
+    ("actuals", "count"), [([5], 1), ([1, 2, 3, 10], 1), ([1, 1, 1, 4], 3), (range(11), 2), (range(31), 4)]
+)
 def test_downside_months_lie_at_or_below_the_tenth_percentile(spark, actuals, count):
     assert risk.case_statistics(monthly(spark, actuals)).first().downside_month_count == count
 
@@ -150,7 +154,8 @@ def test_the_summary_falls_back_on_validation(spark):
 
 def test_a_whisker_never_ends_inside_the_box(spark):
     box = keyed(risk.box_statistics(monthly(spark, [1, 2, 3, 10])), "series")["actual"]
-    assert (box.q1, box["median"], box.q3, box.whisker_low, box.whisker_high, box.outliers) == (1.75, 2.5, 4.75, 1, 4.75, 1)
+    assert (box.q1, box["median"], box.q3) == (1.75, 2.5, 4.75)
+    assert (box.whisker_low, box.whisker_high, box.outliers) == (1, 4.75, 1)
 
 
 def test_estimated_tails_stay_within_their_rank_error(spark, sample):

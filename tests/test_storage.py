@@ -14,13 +14,18 @@ from galeray.sources.schemas import ASSET_MONTHS, FORECASTS
 from galeray.sources.tables import small_table
 from tests.support import keyed, store, tuples
 
-AWKWARD_TEXTS = ['a,"b"', " padded\t", "two\nlines", "crlf\r\nand\rcr", "back\\slash\\", '\\"', "Ølsund", "#x", "null", '""']
+AWKWARD_TEXTS = [
+    *('a,"b"', '""', "back\\slash\\", '\\"'),
+    *(" padded\t", "two\nlines", "crlf\r\nand\rcr"),
+    *("Ølsund", "#x", "null"),
+]
 
 
 def test_csv_export_keeps_awkward_text_and_every_digit(spark, tmp_path):
     row = {"asset_id": "A", "date": date(2020, 3, 1), "generation_per_mw": 0.1 + 0.2, "latitude": 5e-324}
     texts = [*AWKWARD_TEXTS, "", None]
-    store(tmp_path, ASSET_MONTHS, [{**row, "line_id": i, "country": x, "precip_mm": math.nan} for i, x in enumerate(texts)])
+    lines = [{**row, "line_id": i, "country": text, "precip_mm": math.nan} for i, text in enumerate(texts)]
+    store(tmp_path, ASSET_MONTHS, lines)
     dataset.export_panel_csv(spark, tmp_path, tmp_path / "out")
     exported = dataset.export_panel_csv(spark, tmp_path, tmp_path / "out")
     assert tuples(exported, "line_id", "country") == list(enumerate([*AWKWARD_TEXTS, None, None]))
@@ -50,6 +55,7 @@ def predictions(spark, *runs):
 
 def test_any_scenario_name_survives_publishing_and_replacing(spark, tmp_path):
     names = ["007", "7", "Main", "main", "a/b", "..", "x=1 & y+2", "100%", "Ø~*?[", "_hidden", "2020-01-01", ""]
+    names += ["é" * 300, "__HIVE_DEFAULT_PARTITION__", "main\n"]
     tree = PredictionTree(spark, f"{tmp_path}/tree")
     tree.publish(predictions(spark, *((name, "Old") for name in names)))
     assert tuples(tree.read(), "scenario", "feature_spec", "subset") == sorted((name, "1", "") for name in names)
@@ -75,6 +81,7 @@ def test_reading_a_scenario_without_predictions_fails(spark, tmp_path):
     tree = PredictionTree(spark, f"{tmp_path}/tree")
     tree.publish(predictions(spark, ("a", "Ridge")))
     tree.replace_scenario("empty", predictions(spark))
+    assert tuples(tree.read(), "scenario") == [("a",)]
     for name in ("never", "empty"):
         with pytest.raises(MissingTableError, match=name):
             tree.read(["a", name])
@@ -86,6 +93,13 @@ def test_an_unfinished_table_is_not_reused(spark, tmp_path):
         OutputFolder(spark, tmp_path).read("half")
 
 
+def test_a_file_that_no_job_wrote_is_never_replaced(spark, tmp_path):
+    (tmp_path / "prices.csv").write_text("kept")
+    with pytest.raises(FileExistsError):
+        OutputFolder(spark, tmp_path).export_csv("prices", spark.range(1))
+    assert (tmp_path / "prices.csv").read_text() == "kept"
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(workspace.CHECKPOINT_SETTING)
     assert all(shared in path for path in workspace.staged(spark.range(3), "numbers").inputFiles())

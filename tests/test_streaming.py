@@ -44,7 +44,8 @@ def test_only_a_higher_usable_fetch_replaces_a_year(spark, tmp_path, feed):
     def stored_after(*fetches):
         return tuples(deliver(*fetches), "asset_id", "fetch_id")
 
-    assert stored_after(fetch(4, "A", 2020, two_months), fetch(5, "B", 2020, two_months)) == [("A", 4)] * 2 + [("B", 5)] * 2
+    first = stored_after(fetch(4, "A", 2020, two_months), fetch(5, "B", 2020, two_months))
+    assert first == [("A", 4)] * 2 + [("B", 5)] * 2
     assert stored_after(shorter, fetch(8, "B", 2020, {"1999-01-01": 0.1})) == [("A", 6)]
     assert stored_after(shorter, fetch(7, "B", 2020, two_months), fetch(9, "A", 2020, {})) == [("A", 6)]
     rejected = spark.read.parquet(f"{tmp_path}/out/rejected_deliveries.parquet")

@@ -16,7 +16,8 @@ JANUARY = datetime(2020, 1, 1)
 
 
 def test_other_names_give_the_same_grid(spark):
-    short = frame(spark, "valid_time timestamp_ntz, latitude double, longitude double, t2m double", [(JANUARY, 1, 2, 280)])
+    schema = "valid_time timestamp_ntz, latitude double, longitude double, t2m double"
+    short = frame(spark, schema, [(JANUARY, 1, 2, 280)])
     long = frame(
         spark,
         "Time timestamp, lat int, lon int, `old 2m_temperature` double, `Mean.2M_Temperature` float, tp double",
@@ -70,7 +71,7 @@ def test_choice_of_cells_agrees_with_an_exhaustive_search(spark):
     grid += [(GENERAL, y, x, draw.random() < 0.7) for y, x in product([-3, 0, 0.5, 4], [0, 1, 3.5, 357, 359.5])]
     technologies = ["solar", "onshore_wind", None, "Floating OFFSHORE wind"]
     # Eighths of a degree put many sites exactly between two points.
-    sites = [(f"A{i}", draw.choice(technologies), draw.randint(-50, 50) / 8, draw.randint(-50, 50) / 8) for i in range(600)]
+    sites = [(f"A{i}", draw.choice(technologies), *(draw.randint(-50, 50) / 8 for _ in range(2))) for i in range(600)]
     sites += [("far", "solar", 1e6, -1e6), ("turns", "offshore_wind", 0, -722.0), ("zero", "offshore_wind", -0.0, -0.0)]
 
     selection = tuples(cells.select_cells(frame(spark, ASSETS, sites), frame(spark, CELLS, grid)))
