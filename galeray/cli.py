@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import os
 import sys
 from collections.abc import Sequence
 
@@ -23,7 +24,8 @@ SHOWN_ROWS = 40
 def parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     root = argparse.ArgumentParser(prog="galeray", description=__doc__)
-    root.add_argument("--master", help="Spark master; leave unset under spark-submit")
+    root.add_argument("--master", help="Spark master (default: the one given to spark-submit, or all local cores)")
+    root.add_argument("--conf", action="append", default=[], metavar="key=value", help="a Spark setting")
     commands = root.add_subparsers(dest="command", required=True)
 
     def job(name: str, summary: str) -> argparse.ArgumentParser:
@@ -114,7 +116,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("galeray").setLevel(logging.INFO)
-    with build_session(options.master) as spark:
+    settings = dict(setting.partition("=")[::2] for setting in options.conf)
+    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    with build_session(options.master or (None if is_submitted else "local[*]"), settings) as spark:
         try:
             if (result := run(spark, options)) is not None:
                 result.show(SHOWN_ROWS, truncate=False)

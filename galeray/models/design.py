@@ -15,6 +15,7 @@ from galeray.domain import TARGET, TEST, VALIDATION
 from galeray.models.preprocessing import ROW_COLUMNS, Encoder, FeatureTable, TrainingRows, learn_encoders
 from galeray.models.shards import Shards
 from galeray.operators.scenarios import Scenario
+from galeray.session import partitions_for
 
 SEED = 42
 
@@ -67,7 +68,7 @@ class Design:
         self.table = table
         self.holdout = holdout
         self.encoder = encoder
-        self.shard_count = Shards.count_for(table.rows, encoder.target.count)
+        self.shard_count = partitions_for(self.spark, encoder.target.count)
         self._moments = None
         self._moments_lock = threading.Lock()
 
@@ -93,11 +94,15 @@ class Design:
         names = self.encoder.input_names if weights else []
         return [{"feature": name, **{kind: weights[kind][i] for kind in weights}} for i, name in enumerate(names)]
 
-    def mixed_shards(self, *extra: Column) -> Shards:
-        """Training rows as inputs, target and `extra`, dealt out in a repeatable random order."""
+    def mixed(self, partitions: int) -> DataFrame:
+        """The training rows dealt out at random, but the same way each time that a task is retried."""
         rows = self.training.withColumn("lot", F.xxhash64("line_id"))
-        mixed = rows.repartition(self.shard_count, "lot").sortWithinPartitions("lot")
-        return Shards(mixed.select(F.concat("inputs", F.array(TARGET, *extra)).alias("row")), self.shard_count)
+        return rows.repartition(partitions, "lot").sortWithinPartitions("lot").drop("lot")
+
+    def mixed_shards(self, *extra: Column) -> Shards:
+        """The mixed training rows as numbers: inputs, target and `extra`."""
+        row = F.concat("inputs", F.array(TARGET, *extra))
+        return Shards(self.mixed(self.shard_count).select(row.alias("row")), self.shard_count)
 
     def moments(self) -> tuple[np.ndarray, np.ndarray]:
         """Means and covariances of the standardised inputs and, last, the target.

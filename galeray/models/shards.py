@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +13,6 @@ from pyspark.sql import functions as F
 from galeray.functions.matrices import as_matrix
 from galeray.sources.workspace import cached
 
-# A shard is large enough to be worth a task, and small enough to be cached as one piece.
-FEWEST_ROWS, MOST_ROWS = 4_000, 250_000
-
 # The arrays of up to this many tasks are fetched and added up; more are added up by a shuffle.
 FETCHED_ARRAYS = 16
 
@@ -49,12 +45,6 @@ class Shards:
     rows: DataFrame
     count: int
 
-    @staticmethod
-    def count_for(rows: DataFrame, row_count: int) -> int:
-        """Enough shards to use the cluster, within the limits on a shard's size."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        return max(min(cores, row_count // FEWEST_ROWS), ceil(row_count / MOST_ROWS))
-
     @contextmanager
     def packed(self) -> Iterator["Shards"]:
         """The same rows in single-precision blocks, kept on the executors for repeated passes."""

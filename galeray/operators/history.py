@@ -10,12 +10,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galeray.operators.joins import balanced_join, spread_by
+from galeray.operators.joins import balanced_join
+from galeray.session import partitions_for
 from galeray.sources.workspace import checkpointed
 
 # An asset with more rows than this is spread over several tasks.
 LONGEST_WHOLE_SERIES = 50_000
 
+# Pieces go to tasks by hash, which evens out only if there are more pieces than tasks.
+PIECES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Lag:
@@ -75,55 +79,67 @@ class Anomaly:
 type Trailing = Lag | Rolling
 
 
-def has_long_series(rows: DataFrame, longest: int = LONGEST_WHOLE_SERIES) -> bool:
-    """Whether some asset has too many rows for one task. Reads only `asset_id`."""
-    return not rows.groupBy("asset_id").count().where(f"count > {longest}").isEmpty()
+@dataclass(frozen=True)
+class Layout:
+    """How a panel is spread over tasks: whole assets, or pieces if some asset is too long for one task."""
+
+    partitions: int
+    in_pieces: bool
+
+    @classmethod
+    def suiting(cls, rows: DataFrame, longest_whole: int = LONGEST_WHOLE_SERIES) -> "Layout":
+        """Count the rows of each asset, reading only `asset_id`."""
+        lengths = rows.groupBy("asset_id").count()
+        total, longest = lengths.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+        # With two partitions or more, a small panel gets the same plan as a large one.
+        return cls(max(partitions_for(rows.sparkSession, total), 2), in_pieces=longest > longest_whole)
 
 
 def with_history(
     panel: DataFrame,
     features: Sequence[Trailing | Anomaly],
     order: Sequence[str] = ("date", "line_id"),
-    in_pieces: bool | None = None,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """Add the given features. `order` must be unique within an asset.
 
-    Ordinarily one shuffle by asset serves all features. With `in_pieces` the same values are
-    computed without any task holding a whole asset; unless given, a row count decides.
+    Ordinarily one shuffle by asset serves all features. In pieces, the same values are computed
+    without any task holding a whole asset. Unless a `layout` is given, the panel is counted first.
     """
-    if in_pieces is None:
-        in_pieces = has_long_series(panel)
-    if not in_pieces:
-        panel = spread_by(panel, "asset_id")
-    if trailing := [feature for feature in features if not isinstance(feature, Anomaly)]:
-        panel = (_trailing_in_pieces if in_pieces else _trailing)(panel, trailing, order)
-    if anomalies := [feature for feature in features if isinstance(feature, Anomaly)]:
-        panel = (_anomalies_by_join if in_pieces else _anomalies_by_window)(panel, anomalies)
-    return panel
-
-
-def _trailing(rows: DataFrame, features: Sequence[Trailing], order: Sequence[str], keys: str = "asset_id") -> DataFrame:
+    layout = layout or Layout.suiting(panel)
+    trailing = [feature for feature in features if not isinstance(feature, Anomaly)]
+    anomalies = [feature for feature in features if isinstance(feature, Anomaly)]
+    if not layout.in_pieces:
+        by_asset = panel.repartition(layout.partitions, "asset_id")
+        return _anomalies_by_window(_trailing(by_asset, trailing, "asset_id", order), anomalies)
+    if trailing:
+        panel = _trailing_in_pieces(panel, trailing, order, layout.partitions)
+    return _anomalies_by_join(panel, anomalies) if anomalies else panel
+
+
+def _trailing(rows: DataFrame, features: Sequence[Trailing], keys: str, order: Sequence[str]) -> DataFrame:
     series = f"PARTITION BY {keys} ORDER BY {', '.join(order)}"
     return rows.selectExpr("*", *(feature.over(series) for feature in features))
 
 
-def _trailing_in_pieces(panel: DataFrame, features: Sequence[Trailing], order: Sequence[str]) -> DataFrame:
+def _trailing_in_pieces(panel: DataFrame, features: Sequence[Trailing], order: Sequence[str], tasks: int) -> DataFrame:
     """Cut the sorted panel into even pieces, and lend each the rows that it must look back on.
 
     Only the last few rows of a piece can matter to later ones. They go to as many following
     pieces as the longest window has rows, which is enough even if those hold one row each.
     """
     reach = max(feature.rows for feature in features)
+    in_order = panel.repartitionByRange(tasks * PIECES_PER_TASK, "asset_id", *order)
     # Range bounds are drawn anew whenever the shuffle is planned; the checkpoint fixes them.
-    pieces = checkpointed(panel.repartitionByRange("asset_id", *order).withColumn("_piece", F.spark_partition_id()))
+    pieces = checkpointed(in_order.withColumn("_piece", F.spark_partition_id()))
     backwards = ", ".join(f"{name} DESC" for name in ("asset_id", *order))
     lent = (
         pieces.selectExpr("*", f"row_number() OVER (PARTITION BY _piece ORDER BY {backwards}) AS _from_end")
         .where(f"_from_end <= {reach}")
         .withColumn("_piece", F.expr(f"explode(sequence(_piece + 1, _piece + {reach}))"))
     )
-    padded = pieces.unionByName(lent, allowMissingColumns=True)
-    result = _trailing(padded, features, order, keys="asset_id, _piece")
+    padded = pieces.unionByName(lent, allowMissingColumns=True).repartition(tasks, "asset_id", "_piece")
+    result = _trailing(padded, features, "asset_id, _piece", order)
     return result.where("_from_end IS NULL").drop("_piece", "_from_end")
 
 

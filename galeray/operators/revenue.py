@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from galeray.domain import ASSET_MONTH, PRICE, TARGET
 from galeray.errors import MissingColumnsError
 from galeray.functions.parsing import percent_to_fraction
-from galeray.operators.joins import balanced_join, first_per_key, spread_by
+from galeray.operators.joins import balanced_join, first_per_key
 from galeray.sources.schemas import require_columns
 
 FIXED_SHARES = (0.7, 0.8, 0.9)
@@ -129,7 +129,7 @@ def priced_totals(totals: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame
     in_month = f"{scenario}, date ORDER BY first_line_id"
     trailing = f"(if(opens_month, {PRICE}, NULL)) OVER ({scenario} ORDER BY month_number RANGE {months - 1} PRECEDING)"
     return (
-        spread_by(totals, "revenue_scenario")
+        totals.repartition(totals.sparkSession.sparkContext.defaultParallelism, "revenue_scenario")
         .selectExpr(
             "*",
             f"sum(unmatched_rows) OVER ({scenario}) = 0 AS can_be_priced",

@@ -1,7 +1,9 @@
-"""Creating a session, and submitting independent jobs to it side by side."""
+"""Creating a session, and keeping its cores busy."""
 
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,17 +20,37 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LOCAL_SETTINGS = {"spark.driver.memory": "8g", "spark.sql.shuffle.partitions": "8"}
+
 CONCURRENT_JOBS = 8
 
+# A partition of wide rows should be worth a task, and small enough to be sorted or cached whole.
+FEWEST_ROWS, MOST_ROWS = 4_000, 250_000
+
+
+def is_local(master: str) -> bool:
+    """Whether a master runs everything in one process."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave `master` unset under `spark-submit`."""
     builder = SparkSession.builder.appName("galeray")
     if master:
         builder = builder.master(master)
+        if is_local(master):
+            builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """How many partitions suit a step that does much work per row.
+
+    Adaptive execution goes by bytes read, and would give such a step too few tasks.
+    """
+    return max(min(spark.sparkContext.defaultParallelism, rows // FEWEST_ROWS), ceil(rows / MOST_ROWS), 1)
+
+
 def concurrently[T](spark: SparkSession, steps: Iterable[Callable[[], T]], limit: int = CONCURRENT_JOBS) -> list[T]:
     """Run steps that each submit Spark jobs at the same time, and return their results in order.
 

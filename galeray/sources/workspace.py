@@ -1,6 +1,5 @@
 """Intermediate results, kept so that the loss of an executor costs only recomputation."""
 
-import re
 import tempfile
 import threading
 import uuid
@@ -10,6 +9,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from galeray.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
@@ -31,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
         if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not is_local(context.master):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
             folder = _local_folder().name
         if not in_use:

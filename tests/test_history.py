@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from galeray.operators import features
-from galeray.operators.history import Anomaly, Lag, Rolling, has_long_series, with_history
+from galeray.operators.history import Anomaly, Lag, Layout, Rolling, with_history
 from tests.support import assert_same_rows, final_plan, frame, month
 
 SERIES = "line_id bigint, asset_id string, date date, x double"
@@ -20,8 +20,9 @@ def rows():
     return list(zip(rng.permutation(300).tolist(), owners, months, values, strict=True))
 
 
-@pytest.mark.parametrize(("in_pieces", "partitions"), [(False, 4), (True, 4), (True, 64)])
-def test_features_agree_with_pandas(spark, configured, rows, in_pieces, partitions):
+# With 16 tasks a piece is shorter than the longest window.
+@pytest.mark.parametrize("layout", [Layout(4, in_pieces=False), Layout(2, in_pieces=True), Layout(16, in_pieces=True)])
+def test_features_agree_with_pandas(spark, rows, layout):
     table = pd.DataFrame(rows, columns=["line_id", "asset_id", "date", "x"]).sort_values(["date", "line_id"])
     earlier = pd.concat([table.groupby("asset_id").x.shift(steps) for steps in range(1, 13)], axis=1)
     six = earlier.iloc[:, :6]
@@ -33,10 +34,7 @@ def test_features_agree_with_pandas(spark, configured, rows, in_pieces, partitio
         "x_roll12_mean": earlier.mean(axis=1).where(earlier.count(axis=1) >= 4),
         "x_anomaly": table.x - table.groupby(["asset_id", table.date.map(lambda day: day.month)]).x.transform("mean"),
     }
-    # With 64 partitions a piece is shorter than the longest window.
-    settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with configured(settings):
-        found = with_history(frame(spark, SERIES, rows), FEATURES, in_pieces=in_pieces).toPandas()
+    found = with_history(frame(spark, SERIES, rows), FEATURES, layout=layout).toPandas()
     found = found.sort_values(["date", "line_id"])
     for name, values in expected.items():
         np.testing.assert_allclose(found[name], values, atol=1e-12, err_msg=name)
@@ -44,8 +42,8 @@ def test_features_agree_with_pandas(spark, configured, rows, in_pieces, partitio
 
 def test_a_long_series_is_noticed(spark, rows):
     panel = frame(spark, SERIES, rows)
-    assert has_long_series(panel, longest=99)
-    assert not has_long_series(panel, longest=100)
+    assert Layout.suiting(panel, longest_whole=99).in_pieces
+    assert not Layout.suiting(panel, longest_whole=100).in_pieces
 
 
 def test_all_features_share_one_shuffle(spark, rows):

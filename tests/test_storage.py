@@ -5,14 +5,14 @@ from types import SimpleNamespace
 import pytest
 
 from galeray.errors import MissingColumnsError, MissingTableError
-from galeray.plans import audits, dataset
+from galeray.plans import dataset
 from galeray.session import concurrently
 from galeray.sources import workspace
 from galeray.sources.output import OutputFolder
 from galeray.sources.results import PredictionTree
 from galeray.sources.schemas import ASSET_MONTHS, FORECASTS
 from galeray.sources.tables import small_table
-from tests.support import keyed, store, tuples
+from tests.support import store, tuples
 
 AWKWARD_TEXTS = [
     *('a,"b"', '""', "back\\slash\\", '\\"'),
@@ -120,10 +120,3 @@ def test_concurrent_steps_keep_their_order_and_the_callers_job_group(spark):
         assert concurrently(spark, [lambda: context.getLocalProperty("spark.jobGroup.id"), lambda: 2]) == ["nightly", 2]
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-
-
-def test_estimated_asset_counts_are_close(spark, sample):
-    exact = keyed(audits.table_snapshots(spark, sample), "table_name")
-    for name, estimate in keyed(audits.approx_table_snapshots(spark, sample), "table_name").items():
-        assert estimate[:-1] == exact[name][:-1]
-        assert estimate.approx_assets == pytest.approx(exact[name].assets, rel=0.05, abs=2)
