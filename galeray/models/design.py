@@ -1,7 +1,8 @@
 """A fitting problem: encoded training rows, and the later rows that the fit is to forecast."""
 
 import threading
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
@@ -52,6 +53,10 @@ def stage_holdouts(scenario: Scenario) -> dict[str, Holdout]:
     }
 
 
+def _with_target() -> Column:
+    return F.array_append("inputs", F.col(TARGET)).alias("row")
+
+
 def _cross_products(centres: np.ndarray, scales: np.ndarray, matrices: Iterable[np.ndarray]) -> np.ndarray:
     products = np.zeros((len(centres) + 1,) * 2)
     for matrix in matrices:
@@ -69,8 +74,8 @@ class Design:
         self.holdout = holdout
         self.encoder = encoder
         self.shard_count = partitions_for(self.spark, encoder.target.count)
-        self._moments = None
-        self._moments_lock = threading.Lock()
+        self._moments, self._moments_lock = None, threading.Lock()
+        self._cache, self._cache_users, self._cache_lock = None, 0, threading.Lock()
 
     @cached_property
     def _encoded(self) -> DataFrame:
@@ -99,10 +104,26 @@ class Design:
         rows = self.training.withColumn("lot", F.xxhash64("line_id"))
         return rows.repartition(partitions, "lot").sortWithinPartitions("lot").drop("lot")
 
-    def mixed_shards(self, *extra: Column) -> Shards:
-        """The mixed training rows as numbers: inputs, target and `extra`."""
-        row = F.concat("inputs", F.array(TARGET, *extra))
-        return Shards(self.mixed(self.shard_count).select(row.alias("row")), self.shard_count)
+    @contextmanager
+    def cached_shards(self) -> Iterator[Shards]:
+        """The mixed training rows as inputs followed by the target, for a fit that takes many passes.
+
+        Fits that run at the same time share one cached copy, which is released after the last.
+        Its lineage stays, so Spark rebuilds what a lost executor held.
+        """
+        with self._cache_lock:
+            if not self._cache_users:
+                rows = self.mixed(self.shard_count).select(_with_target())
+                self._cache = Shards(rows, self.shard_count).packed()
+                self._cache.rows.persist()
+            self._cache_users += 1
+        try:
+            yield self._cache
+        finally:
+            with self._cache_lock:
+                self._cache_users -= 1
+                if not self._cache_users:
+                    self._cache.rows.unpersist()
 
     def moments(self) -> tuple[np.ndarray, np.ndarray]:
         """Means and covariances of the standardised inputs and, last, the target.
@@ -116,8 +137,7 @@ class Design:
 
     def _measure_moments(self) -> tuple[np.ndarray, np.ndarray]:
         centres, scales = self.encoder.standardization
-        rows = self.training.select(F.array_append("inputs", F.col(TARGET)).alias("row"))
-        shards = Shards(rows.coalesce(self.shard_count), self.shard_count)
+        shards = Shards(self.training.select(_with_target()).coalesce(self.shard_count), self.shard_count)
         sums = shards.total(partial(_cross_products, np.append(centres, 0), np.append(scales, 1)))
         products = sums.reshape(len(centres) + 2, -1) / self.encoder.target.count
         means = products[0, 1:]

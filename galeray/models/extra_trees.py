@@ -170,7 +170,7 @@ def fit_extra_trees(
     growing, depth = np.arange(trees), 0
     nodes = _new_leaves(0, growing, growing, target.mean)
 
-    with design.mixed_shards().packed() as shards:
+    with design.cached_shards() as shards:
         while len(growing) and depth < (DEEPEST if max_depth is None else max_depth):
             next_level = []
             by_tree = growing[nodes["tree"][growing].argsort(kind="stable")]

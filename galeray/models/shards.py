@@ -1,7 +1,6 @@
 """Passes over training rows in which each task reduces its rows to one array of fixed size."""
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galeray.functions.matrices import as_matrix
-from galeray.sources.workspace import cached
 
 # The arrays of up to this many tasks are fetched and added up; more are added up by a shuffle.
 FETCHED_ARRAYS = 16
@@ -45,11 +43,9 @@ class Shards:
     rows: DataFrame
     count: int
 
-    @contextmanager
-    def packed(self) -> Iterator["Shards"]:
-        """The same rows in single-precision blocks, kept on the executors for repeated passes."""
-        with cached(self.rows.mapInArrow(_pack, "rows bigint, cells binary")) as blocks:
-            yield Shards(blocks, self.count)
+    def packed(self) -> "Shards":
+        """The same rows in single-precision blocks, which are compact to cache and cheap to read again."""
+        return Shards(self.rows.mapInArrow(_pack, "rows bigint, cells binary"), self.count)
 
     def total(self, kernel: Kernel) -> np.ndarray:
         """The flat sum over shards of `kernel`, which gets a shard as a stream of matrices."""

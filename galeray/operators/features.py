@@ -56,13 +56,15 @@ def names(features: Iterable[Trailing | Anomaly]) -> list[str]:
     return [feature.name for feature in features]
 
 
+_PLANT = ("remaining_asset_life_years", "commissioning_year", "latitude", "longitude")
+_SEASON_AND_TREND = ("month_sin", "month_cos", "winter_flag", "summer_flag", "time_index")
 _RECENT_OUTPUT = (f"{TARGET}_lag1", f"{TARGET}_roll3_mean")
 _CORE = (
     *WEATHER,
     *(feature.name for feature in SHORT_HISTORY if feature.column != PRICE),
     *names(ANOMALIES),
-    *("remaining_asset_life_years", "commissioning_year", "latitude", "longitude"),
-    *("month_sin", "month_cos", "winter_flag", "summer_flag", "time_index"),
+    *_PLANT,
+    *_SEASON_AND_TREND,
 )
 _EXTENDED = (
     *_CORE,

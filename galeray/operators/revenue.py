@@ -24,9 +24,17 @@ SHARE = "fixed_share_assumption"
 FIXED_PRICE = "fixed_reference_price_gbp_mwh"
 CASE = ("revenue_scenario", SHARE, "model", "stage")
 SCENARIO_MONTH = ("revenue_scenario", "date")
+LISTED_MODEL = ("scenario", "model")
 SIDES = ("actual", "predicted")
 ACTUAL_REVENUE, PREDICTED_REVENUE = (f"{side}_revenue_gbp_blended" for side in SIDES)
 
+_ADDITIVE = (
+    "asset_rows",
+    "unmatched_rows",
+    *(f"{side}_generation_owned_mwh_proxy" for side in SIDES),
+    *(f"{side}_revenue_gbp_merchant" for side in SIDES),
+)
+
 
 def owned_capacity(panel: DataFrame) -> Column:
     """Owned MW: as stored, or else capacity times whichever ownership column the panel has."""
@@ -50,46 +58,62 @@ def pricing_panel(panel: DataFrame) -> DataFrame:
     return first_per_key(narrow, ASSET_MONTH, ["line_id"])
 
 
-def listed_forecasts(forecasts: DataFrame, listings: DataFrame) -> DataFrame:
-    """The predictions of each revenue scenario's listed models."""
-    wanted = listings.select("revenue_scenario", "scenario", "model").distinct()
-    return balanced_join(forecasts.where("prediction IS NOT NULL"), wanted, ["scenario", "model"])
+def for_each_listing(rows: DataFrame, listings: DataFrame) -> DataFrame:
+    """Rows of a scenario and model, once for each `revenue_scenario` that lists them."""
+    return balanced_join(rows, listings.select("revenue_scenario", *LISTED_MODEL).distinct(), LISTED_MODEL)
 
 
-def owned_energy(selected: DataFrame, panel: DataFrame, capacity: str = "owned_capacity_mw") -> DataFrame:
-    """Actual and predicted energy of each selected forecast, with the month's spot price.
+def owned_energy(forecasts: DataFrame, panel: DataFrame, capacity: str = "owned_capacity_mw") -> DataFrame:
+    """Actual and predicted energy of each forecast that has a prediction, with the month's spot price.
 
     The actual comes from the pricing panel, as a stored run's copy may be outdated. The target
     already reflects ownership, so scaling it by owned capacity counts a part-owned plant's share
     twice; hence "proxy". Pass `capacity="capacity_mw"` to count it once.
     """
-    keys = ["revenue_scenario", "model", "stage", *ASSET_MONTH]
-    return balanced_join(selected.select(*keys, "prediction"), panel, ASSET_MONTH, "left").selectExpr(
-        *keys,
-        "line_id",
-        PRICE,
+    inputs = panel.select(*ASSET_MONTH, "line_id", TARGET, PRICE, capacity)
+    predictions = forecasts.where("prediction IS NOT NULL").drop("line_id", TARGET, PRICE, capacity)
+    return balanced_join(predictions, inputs, ASSET_MONTH, "left").selectExpr(
+        "*",
         f"{TARGET} * {capacity} AS actual_generation_owned_mwh_proxy",
         f"prediction * {capacity} AS predicted_generation_owned_mwh_proxy",
     )
 
 
-def monthly_totals(energy: DataFrame) -> DataFrame:
-    """Energy and spot revenue summed over assets, per revenue scenario, model, stage and month."""
-    sums = [
-        F.expr(total)
-        for side in SIDES
-        for total in (
-            f"sum({side}_generation_owned_mwh_proxy) AS {side}_generation_owned_mwh_proxy",
-            f"sum({side}_generation_owned_mwh_proxy * {PRICE}) AS {side}_revenue_gbp_merchant",
-        )
-    ]
-    return energy.groupBy("revenue_scenario", "model", "stage", "date").agg(
-        F.expr("count(*) AS asset_rows"),
-        F.expr(f"count_if(predicted_generation_owned_mwh_proxy IS NULL OR {PRICE} IS NULL) AS unmatched_rows"),
-        F.expr("min(line_id) AS first_line_id"),
-        F.expr(f"min_by({PRICE}, line_id) AS first_price"),
-        *sums,
+def _with_spot_revenue(energy: DataFrame) -> DataFrame:
+    at_spot = (f"{side}_generation_owned_mwh_proxy * {PRICE} AS {side}_revenue_gbp_merchant" for side in SIDES)
+    return energy.selectExpr("*", *at_spot)
+
+
+def _summed(totals: DataFrame, scenario: str) -> DataFrame:
+    return totals.groupBy(scenario, "model", "stage", "date").agg(
+        F.expr("min(first_line_id) AS first_line_id"),
+        F.expr("min_by(first_price, first_line_id) AS first_price"),
+        *(F.expr(f"sum({name}) AS {name}") for name in _ADDITIVE),
+    )
+
+
+def monthly_totals(energy: DataFrame, scenario: str = "revenue_scenario") -> DataFrame:
+    """Energy and spot revenue summed over assets, per `scenario`, model, stage and month.
+
+    `first_price` is the spot price on the earliest panel line among those rows.
+    """
+    single_rows = _with_spot_revenue(energy).selectExpr(
+        "*",
+        "1 AS asset_rows",
+        "int(predicted_revenue_gbp_merchant IS NULL) AS unmatched_rows",
+        "line_id AS first_line_id",
+        f"{PRICE} AS first_price",
     )
+    return _summed(single_rows, scenario)
+
+
+def listed_totals(
+    forecasts: DataFrame, listings: DataFrame, panel: DataFrame, capacity: str = "owned_capacity_mw"
+) -> DataFrame:
+    """The monthly totals of every revenue scenario. A run is summed once, however many list it."""
+    listed = balanced_join(forecasts, listings.select(*LISTED_MODEL).distinct(), LISTED_MODEL, "left_semi")
+    by_run = monthly_totals(owned_energy(listed, panel, capacity), "scenario")
+    return _summed(for_each_listing(by_run, listings), "revenue_scenario")
 
 
 def scenario_status(listings: DataFrame, forecasts: DataFrame, totals: DataFrame) -> DataFrame:
@@ -170,9 +194,8 @@ def _blend(priced: DataFrame, shares: Sequence[float]) -> DataFrame:
 
 def revenue_by_asset(energy: DataFrame, prices: DataFrame, shares: Sequence[float] = FIXED_SHARES) -> DataFrame:
     """Merchant, fixed and blended revenue of every forecast and its actual, for each share."""
-    merchant = (f"{side}_generation_owned_mwh_proxy * {PRICE} AS {side}_revenue_gbp_merchant" for side in SIDES)
     fixed = prices.select(*SCENARIO_MONTH, FIXED_PRICE)
-    priced = balanced_join(energy.selectExpr("*", *merchant), fixed, SCENARIO_MONTH)
+    priced = balanced_join(_with_spot_revenue(energy), fixed, SCENARIO_MONTH)
     return _blend(priced, shares).selectExpr(
         *CASE,
         *ASSET_MONTH,

@@ -22,9 +22,19 @@ from galeray.plans import (
 
 # In the order in which data flows through them.
 MODULES = (
-    *(ingest, weather, dataset, audits),
-    *(features, forecasting, selection, experiments, evaluation),
-    *(revenue, reports, study, streams),
+    ingest,
+    weather,
+    dataset,
+    audits,
+    features,
+    forecasting,
+    selection,
+    experiments,
+    evaluation,
+    revenue,
+    reports,
+    study,
+    streams,
 )
 
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galeray.domain import MAIN_SPLIT, TEST
+from galeray.domain import ASSET_MONTH, MAIN_SPLIT, PRICE, TARGET, TEST
 from galeray.errors import InputError
 from galeray.operators import revenue, risk
 from galeray.operators.baselines import SEASONAL, with_baselines
@@ -42,56 +42,35 @@ CENTRAL_CASE = Case()
 
 @dataclass(frozen=True)
 class Pricing:
-    """The inputs of a revenue run, and the steps from them to revenue.
-
-    With `reuses_totals` the monthly totals are computed once, for a caller that wants several results.
-    """
+    """The inputs of a revenue run: forecasts, which of them to price, and the pricing panel."""
 
     forecasts: DataFrame
     listings: DataFrame
     panel: DataFrame
-    shares: Sequence[float] = FIXED_SHARES
-    capacity: str = "owned_capacity_mw"
-    reuses_totals: bool = False
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, **options: object) -> "Pricing":
-        return cls(*read_tables(spark, data_dir, FORECASTS, REVENUE_SCENARIOS, ASSET_MONTHS), **options)
-
-    def narrowed_to(self, case: Case) -> "Pricing":
-        """Only what `case` depends on. Its fixed price rests on all its scenario's models and stages."""
-        listings = self.listings.where(F.col("revenue_scenario") == case.revenue_scenario)
-        return replace(self, listings=listings, shares=[case.fixed_share_assumption])
-
-    @cached_property
-    def energy(self) -> DataFrame:
-        panel = revenue.pricing_panel(self.panel.drop("technology", "country"))
-        return revenue.owned_energy(revenue.listed_forecasts(self.forecasts, self.listings), panel, self.capacity)
+    def read(cls, spark: SparkSession, data_dir: str) -> "Pricing":
+        forecasts, listings, panel = read_tables(spark, data_dir, FORECASTS, REVENUE_SCENARIOS, ASSET_MONTHS)
+        return cls(forecasts, listings, revenue.pricing_panel(panel.drop("technology", "country")))
 
-    @cached_property
-    def totals(self) -> DataFrame:
-        totals = revenue.monthly_totals(self.energy)
-        return staged(totals, "totals") if self.reuses_totals else totals
+    def totals(self, capacity: str = "owned_capacity_mw") -> DataFrame:
+        """The monthly totals, from which every result but `by_asset` follows."""
+        return revenue.listed_totals(self.forecasts, self.listings, self.panel, capacity)
 
-    @property
-    def status(self) -> DataFrame:
-        return revenue.scenario_status(self.listings, self.forecasts, self.totals)
+    def status(self, totals: DataFrame) -> DataFrame:
+        """Whether each revenue scenario can be priced."""
+        return revenue.scenario_status(self.listings, self.forecasts, totals)
 
-    @property
-    def priced(self) -> DataFrame:
-        return revenue.priced_totals(self.totals)
+    def by_asset(self, totals: DataFrame, shares: Sequence[float] = FIXED_SHARES) -> DataFrame:
+        """Revenue of each forecast, from a second pass once the fixed prices are known."""
+        prices = staged(revenue.fixed_prices(revenue.priced_totals(totals)), "prices")
+        energy = revenue.owned_energy(revenue.for_each_listing(self.forecasts, self.listings), self.panel)
+        return revenue.revenue_by_asset(energy, prices, shares)
 
-    @property
-    def prices(self) -> DataFrame:
-        return revenue.fixed_prices(self.priced)
-
-    @property
-    def by_asset(self) -> DataFrame:
-        return revenue.revenue_by_asset(self.energy, staged(self.prices, "prices"), self.shares)
-
-    @property
-    def by_month(self) -> DataFrame:
-        return revenue.revenue_by_month(self.priced, self.shares)
+    def case_by_month(self, case: Case) -> DataFrame:
+        """Portfolio revenue of one case. Its fixed price rests on all its scenario's models and stages."""
+        own = replace(self, listings=self.listings.where(F.col("revenue_scenario") == case.revenue_scenario))
+        return case.of(revenue.revenue_by_month(revenue.priced_totals(own.totals()), [case.fixed_share_assumption]))
 
 
 def revenue_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,17 +80,19 @@ def revenue_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_scenario_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each revenue scenario has predictions, and a capacity and price for all of them."""
-    return Pricing.read(spark, data_dir).status
+    pricing = Pricing.read(spark, data_dir)
+    return pricing.status(pricing.totals())
 
 
 def reference_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixed price of each scenario's months: the trailing twelve-month mean of spot."""
-    return Pricing.read(spark, data_dir).prices
+    return revenue.fixed_prices(revenue.priced_totals(Pricing.read(spark, data_dir).totals()))
 
 
 def asset_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant, fixed and blended revenue of every listed forecast and its actual, for each share."""
-    return Pricing.read(spark, data_dir).by_asset
+    pricing = Pricing.read(spark, data_dir)
+    return pricing.by_asset(pricing.totals())
 
 
 def asset_revenue_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +107,7 @@ def approx_asset_revenue_tails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted blended revenue of the whole portfolio, month by month."""
-    return Pricing.read(spark, data_dir).by_month
+    return revenue.revenue_by_month(revenue.priced_totals(Pricing.read(spark, data_dir).totals()))
 
 
 def portfolio_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,11 +126,18 @@ def revenue_assumption_sensitivity(spark: SparkSession, data_dir: str) -> DataFr
     `ownership_once` stops a part-owned plant's share from being applied twice, and
     `full_price_history` bases the fixed price on the panel's earlier months too.
     """
-    pricing = Pricing.read(spark, data_dir, reuses_totals=True)
+    pricing = Pricing.read(spark, data_dir)
+    standard, ownership_once = concurrently(
+        spark,
+        (
+            partial(checkpointed, revenue.priced_totals(pricing.totals(capacity)))
+            for capacity in ("owned_capacity_mw", "capacity_mw")
+        ),
+    )
     variants = {
-        "standard": pricing.priced,
-        "ownership_once": replace(pricing, capacity="capacity_mw", reuses_totals=False).priced,
-        "full_price_history": revenue.repriced(pricing.priced, price_history=pricing.panel),
+        "standard": standard,
+        "ownership_once": ownership_once,
+        "full_price_history": revenue.repriced(standard, price_history=pricing.panel),
     }
     by_month = (
         revenue.revenue_by_month(priced).withColumn("assumption", F.lit(name)) for name, priced in variants.items()
@@ -170,21 +158,22 @@ def run_revenue_risk(
     A scenario that cannot be priced is recorded in the status table and the others go on; the
     job fails only if none is left. Without `include_validation` only test forecasts are priced.
     """
-    output, pricing = OutputFolder(spark, output_dir), Pricing.read(spark, data_dir, shares=shares, reuses_totals=True)
+    output, pricing = OutputFolder(spark, output_dir), Pricing.read(spark, data_dir)
     if not include_validation:
         pricing = replace(pricing, forecasts=pricing.forecasts.where(F.col("stage") == TEST))
-    status = output.write("revenue_scenario_status", pricing.status)
+    totals = checkpointed(pricing.totals())
+    status = output.write("revenue_scenario_status", pricing.status(totals))
     scenarios = status.selectExpr("count_if(status = 'ok') AS priced", "count_if(status != 'ok') AS failed").first()
     if not scenarios.priced:
         raise InputError(f"no revenue scenario can be priced; see {output.path('revenue_scenario_status')}")
 
     def asset_tables() -> int:
-        by_asset = output.write("asset_revenue", pricing.by_asset)
+        by_asset = output.write("asset_revenue", pricing.by_asset(totals, shares))
         output.write("asset_revenue_metrics", risk.pooled_accuracy(by_asset))
         return by_asset.count()
 
     def portfolio_tables() -> tuple[int, DataFrame]:
-        by_month = output.write("portfolio_revenue", pricing.by_month)
+        by_month = output.write("portfolio_revenue", revenue.revenue_by_month(revenue.priced_totals(totals), shares))
         statistics = checkpointed(risk.case_statistics(by_month))
         tables = {
             "portfolio_metrics": risk.portfolio_accuracy(statistics),
@@ -202,7 +191,7 @@ def run_revenue_risk(
     asset_rows, (month_rows, summary), listed_in = concurrently(spark, [asset_tables, portfolio_tables, scenario_list])
     metadata = {
         "scenarios": {**scenarios.asDict(), "listed_in": listed_in},
-        "fixed_shares": list(pricing.shares),
+        "fixed_shares": list(shares),
         "asset_revenue_rows": asset_rows,
         "portfolio_revenue_rows": month_rows,
     }
@@ -217,7 +206,11 @@ def seasonal_revenue_risk(
     panel = clean_panel(panel_rows(spark, data_dir)).select(
         F.struct("fetch_id", "time_key").alias("line_id"),
         MAIN_SPLIT.stage().alias("stage"),
-        *("asset_id", "date", "generation_per_mw", "power_price_gbp_mwh", "capacity_mw", "ownership_fraction"),
+        *ASSET_MONTH,
+        TARGET,
+        PRICE,
+        "capacity_mw",
+        "ownership_fraction",
     )
     panel = staged(panel, "panel")
     forecasts = with_baselines(panel, [SEASONAL]).selectExpr(

@@ -1,6 +1,6 @@
 WITH history AS (
     SELECT date, avg(spot) OVER (ORDER BY date ROWS 11 PRECEDING) AS historical_price
-    FROM (SELECT date, avg(power_price_gbp_mwh) AS spot FROM asset_months GROUP BY date)
+    FROM (SELECT date, avg(power_price_gbp_mwh) AS spot FROM revenue_panel GROUP BY date)
 ), variants AS (
     SELECT f.*, unnest([
         {assumption: 'standard', mw: owned_capacity_mw, fixed: fixed_reference_price_gbp_mwh},

@@ -64,6 +64,14 @@ def test_blended_revenue_mixes_the_trailing_mean_with_spot(spark, folder):
     np.testing.assert_allclose(found, [(30, 300, 30), (45, 480, 48), (60, 660, 66)])
 
 
+def test_runs_are_pooled_within_a_revenue_scenario_and_shared_between_them(spark, folder):
+    row = {"asset_id": "A", "date": month(72), "model": "Ridge", "stage": "test", "prediction": 0.5}
+    store(folder, FORECASTS, [{**row, "scenario": name} for name in ("one", "one", "two")])
+    store(folder, REVENUE_SCENARIOS, listings(("x", "one", "Ridge"), ("x", "two", "Ridge"), ("y", "two", "Ridge")))
+    found = tuples(plans.portfolio_revenue(spark, folder), "revenue_scenario", "asset_rows", revenue.PREDICTED_REVENUE)
+    assert found == [("x", 3, pytest.approx(1800))] * 3 + [("y", 1, pytest.approx(600))] * 3
+
+
 def test_alternative_assumptions_are_priced_side_by_side(spark, folder):
     rows = CASE.of(plans.revenue_assumption_sensitivity(spark, folder))
     found = {name: row.actual_revenue_gbp_blended for name, row in keyed(rows, "assumption").items()}
