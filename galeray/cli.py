@@ -110,8 +110,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Entry point. Returns the exit status."""
     options = parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in queries().items():
-            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+        print("\n".join(f"{name:32}{inspect.getdoc(query).splitlines()[0]}" for name, query in queries().items()))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -1,8 +1,8 @@
 """Extremely randomised trees (Geurts, Ernst and Wehenkel 2006), which MLlib lacks.
 
-A node tries a few random inputs, each at one random threshold, and keeps the best. All trees grow
-together, a level at a time: tasks count the rows and sum the targets on either side of each trial
-split, Spark adds those up, and the totals decide. Every tree sees every row; no task has to.
+A leaf tries a few random inputs, each at one random threshold, and is split at the best. All trees
+grow together, a level at a time: tasks count the rows and sum the targets on either side of each
+trial, Spark adds those up, and the totals decide. Every tree sees every row; no task has to.
 """
 
 from collections.abc import Iterable, Mapping
@@ -23,164 +23,159 @@ from galeray.models.trees import DEEPEST
 # A level with more trial splits than this takes several passes, which bounds a task's result.
 TRIALS_PER_PASS = 1_000_000
 
-# The nodes of all trees lie in one array, roots first. The right child follows the left one. A
-# leaf is its own `left` with an infinite threshold, and a root is its own `parent`.
-NODE = np.dtype(
-    {
-        "names": ["tree", "parent", "left", "input", "threshold", "gain", "value"],
-        "formats": ["i4", "i4", "i4", "i4", "f4", "f4", "f8"],
-    }
-)
 
-
-class _Router:
-    """Finds the leaf of a tree that each row of a matrix ends in."""
-
-    def __init__(self, nodes: np.ndarray, depth: int):
-        self.depth = depth
-        self.left, self.input = nodes["left"].astype(np.intp), nodes["input"].astype(np.intp)
-        self.threshold = nodes["threshold"].copy()
-
-    def leaves(self, matrix: np.ndarray, tree: int) -> np.ndarray:
-        cells, starts = matrix.ravel(), np.arange(0, matrix.size, matrix.shape[1])
-        node = np.full(len(matrix), tree, np.intp)
+class Forest:
+    """The nodes of all trees in parallel arrays, roots first.
+
+    A right child follows its left sibling. A leaf is its own `left` and has an infinite threshold,
+    so a row that has reached one stays there. A root is its own `parent`.
+    """
+
+    def __init__(self, trees: int, inputs: int, mean: float):
+        self.trees, self.depth = trees, 0
+        self.tree, self.parent, self.left = np.arange(trees), np.arange(trees), np.arange(trees)
+        self.input, self.threshold = np.zeros(trees, int), np.full(trees, np.inf, np.float32)
+        self.value = np.full(trees, mean)
+        self.gain_by_input = np.zeros(inputs)
+
+    def split(self, leaves: np.ndarray, inputs: np.ndarray, thresholds: np.ndarray, means: np.ndarray) -> np.ndarray:
+        """Give each leaf two children with a pair of `means`, and return the children."""
+        parents = leaves.repeat(2)
+        children = len(self.value) + np.arange(len(parents))
+        self.left[leaves], self.input[leaves], self.threshold[leaves] = children[::2], inputs, thresholds
+        self.tree = np.append(self.tree, self.tree[parents])
+        self.parent = np.append(self.parent, parents)
+        self.left = np.append(self.left, children)
+        self.input = np.append(self.input, np.zeros_like(children))
+        self.threshold = np.append(self.threshold, np.full(len(children), np.inf, np.float32))
+        self.value = np.append(self.value, means)
+        return children
+
+    def leaves_of(self, matrix: np.ndarray, tree: int) -> np.ndarray:
+        """The leaf of one tree that each row ends in."""
+        cells, row_starts = matrix.ravel(), np.arange(0, matrix.size, matrix.shape[1])
+        node = np.full(len(matrix), tree)
         for _ in range(self.depth):
-            node = self.left[node] + (cells[starts + self.input[node]] > self.threshold[node])
+            node = self.left[node] + (cells[row_starts + self.input[node]] > self.threshold[node])
         return node
 
-
-@dataclass(frozen=True)
-class ExtraTrees:
-    """A fitted forest."""
-
-    nodes: np.ndarray
-    trees: int
-    depth: int
-    inputs: int
+    def ranges(self, leaves: np.ndarray, inputs: np.ndarray, extents: np.ndarray) -> np.ndarray:
+        """What each leaf's ancestors have left of the range of each of its `inputs`, as lows and highs."""
+        low, high = extents[:, inputs]
+        node = leaves[:, None]
+        for _ in range(self.depth):
+            parent = self.parent[node]
+            is_cut, went_left = (parent != node) & (self.input[parent] == inputs), self.left[parent] == node
+            np.minimum(high, self.threshold[parent], out=high, where=is_cut & went_left)
+            np.maximum(low, self.threshold[parent], out=low, where=is_cut & ~went_left)
+            node = parent
+        return np.stack([low, high])
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         @F.arrow_udf("double")
         def mean_of_trees(inputs: pa.Array) -> pa.Array:
-            router, matrix = _Router(self.nodes, self.depth), as_matrix(inputs).astype(np.float32)
-            values = self.nodes["value"]
-            return pa.array(sum(values[router.leaves(matrix, tree)] for tree in range(self.trees)) / self.trees)
+            matrix = as_matrix(inputs).astype(np.float32)
+            return pa.array(sum(self.value[self.leaves_of(matrix, tree)] for tree in range(self.trees)) / self.trees)
 
         return rows.withColumn(name, mean_of_trees("inputs"))
 
     def weights(self) -> Mapping[str, np.ndarray]:
-        gains = np.bincount(self.nodes["input"], self.nodes["gain"], self.inputs)
-        return {"importance": gains / (gains.sum() or 1)}
+        return {"importance": self.gain_by_input / (self.gain_by_input.sum() or 1)}
 
 
 @dataclass(frozen=True)
-class _Trials:
-    """Trial splits: for each of some leaves, in order of their trees, a row of inputs and a row of thresholds."""
+class Trials:
+    """Trial splits. `leaves` are in order of their trees; the others have a row per leaf."""
 
-    trees: np.ndarray
     leaves: np.ndarray
     inputs: np.ndarray
     thresholds: np.ndarray
 
-    @classmethod
-    def draw(
-        cls, nodes: np.ndarray, depth: int, leaves: np.ndarray, encoder: Encoder, tried: int, rng: np.random.Generator
-    ) -> "_Trials":
-        """A threshold falls within what the leaf's ancestors have left of the input's range.
-
-        It follows a logistic curve with the input's mean and spread, so that a few outliers do
-        not send most draws where there are no rows.
-        """
-        every_input = np.tile(np.arange(len(encoder.input_names), dtype=np.int16), (len(leaves), 1))
-        inputs = rng.permuted(every_input, axis=1)[:, :tried]
-        (low, high), (centre, scale) = encoder.extents[:, inputs], encoder.standardization[:, inputs]
-        child = leaves[:, None]
-        for _ in range(depth):
-            parent = nodes[nodes["parent"][child]]
-            is_cut, went_left = inputs == parent["input"], child == parent["left"]
-            np.minimum(high, parent["threshold"], out=high, where=is_cut & went_left)
-            np.maximum(low, parent["threshold"], out=low, where=is_cut & ~went_left)
-            child = nodes["parent"][child]
-        first, last = np.tanh((np.stack([low, high]) - centre) / scale)
-        with np.errstate(divide="ignore"):
-            thresholds = centre + scale * np.arctanh(first + rng.random(first.shape) * (last - first))
-        return cls(nodes["tree"][leaves], leaves, inputs, thresholds.clip(low, high).astype(np.float32))
-
-    def tally(self, router: _Router, matrices: Iterable[np.ndarray]) -> np.ndarray:
-        """One shard's row counts and target sums per leaf: right of each trial and, last, in all."""
-        # An extra trial, with every row on its right, gives the leaf's totals.
-        inputs = np.pad(self.inputs.T, ((0, 1), (0, 0))).astype(np.intp, order="C")
-        thresholds = np.pad(self.thresholds.T, ((0, 1), (0, 0)), constant_values=-np.inf).copy(order="C")
-        totals = np.zeros((2, *inputs.shape))
-        trees, firsts, widths = np.unique(self.trees, return_index=True, return_counts=True)
-        # A leaf's place among its tree's leaves under trial; any other node comes after them all.
-        place = np.full(len(router.left), widths.max(), np.min_scalar_type(widths.max()))
-        place[self.leaves] = np.arange(len(self.leaves)) - firsts.repeat(widths)
-        for matrix in matrices:
-            targets = matrix[:, -1].copy()
-            for tree, first, width in zip(trees, firsts, widths, strict=True):
-                places = place[router.leaves(matrix, tree)]
-                sizes = np.bincount(places)[:width]
-                reached, sizes = first + np.flatnonzero(sizes), sizes[sizes > 0]
-                rows, starts = places.argsort(kind="stable")[: sizes.sum()], sizes.cumsum() - sizes
-                cells = inputs.take(reached, axis=1).repeat(sizes, axis=1)
-                cells += rows * matrix.shape[1]
-                right = (matrix.ravel()[cells] > thresholds.take(reached, axis=1).repeat(sizes, axis=1)).astype("f4")
-                totals[0][:, reached] += np.add.reduceat(right, starts, axis=1)
-                right *= targets[rows]
-                totals[1][:, reached] += np.add.reduceat(right, starts, axis=1)
-        return totals
-
-
-def _new_leaves(first: int, trees: np.ndarray, parents: np.ndarray, values: np.ndarray | float) -> np.ndarray:
-    leaves = np.zeros(len(trees), NODE)
-    leaves["tree"], leaves["parent"], leaves["value"] = trees, parents, values
-    leaves["left"], leaves["threshold"] = first + np.arange(len(trees)), np.inf
-    return leaves
-
-
-def _split(
-    nodes: np.ndarray, trials: _Trials, totals: np.ndarray, min_leaf_rows: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Split each leaf at its best trial. Returns all nodes, and the leaves that can still be split."""
-    totals = totals.reshape(2, -1, len(trials.leaves)).swapaxes(1, 2)
+
+def _draw_trials(forest: Forest, leaves: np.ndarray, count: int, encoder: Encoder, rng: np.random.Generator) -> Trials:
+    """`count` different inputs per leaf, each with a threshold in the range that the leaf can hold.
+
+    Thresholds follow a logistic curve with the input's mean and spread, so that a few outliers do
+    not send most of them where there are no rows.
+    """
+    every_input = np.tile(np.arange(len(encoder.input_names), dtype=np.int16), (len(leaves), 1))
+    inputs = rng.permuted(every_input, axis=1)[:, :count]
+    bounds = forest.ranges(leaves, inputs, encoder.extents)
+    centre, scale = encoder.standardization[:, inputs]
+    start, end = np.tanh((bounds - centre) / scale)
+    with np.errstate(divide="ignore"):
+        thresholds = centre + scale * np.arctanh(start + rng.random(inputs.shape) * (end - start))
+    return Trials(leaves, inputs, thresholds.clip(*bounds).astype(np.float32))
+
+
+def _tally_leaves(matrix: np.ndarray, rows: np.ndarray, sizes: np.ndarray, trials: Trials) -> np.ndarray:
+    """`_tally` for `rows` of a matrix that are grouped by leaf, `sizes` to each."""
+    starts, targets = sizes.cumsum() - sizes, matrix[:, -1][rows]
+    # These have a row per trial and a column per training row.
+    cells = trials.inputs.T.astype(np.intp, order="C").repeat(sizes, axis=1)
+    cells += rows * matrix.shape[1]
+    goes_right = (matrix.ravel()[cells] > trials.thresholds.T.repeat(sizes, axis=1)).astype(np.float32)
+
+    counts = np.vstack([np.add.reduceat(goes_right, starts, axis=1), sizes])
+    goes_right *= targets
+    sums = np.vstack([np.add.reduceat(goes_right, starts, axis=1), np.add.reduceat(targets, starts)])
+    return np.stack([counts.T, sums.T])
+
+
+def _tally(forest: Forest, trials: Trials, matrices: Iterable[np.ndarray]) -> np.ndarray:
+    """One shard's row counts and target sums per leaf: right of each trial and, last, in all."""
+    totals = np.zeros((2, len(trials.leaves), trials.inputs.shape[1] + 1))
+    trees, firsts, widths = np.unique(forest.tree[trials.leaves], return_index=True, return_counts=True)
+    # A leaf's place among its tree's leaves under trial; any other node comes after them all.
+    place = np.full(len(forest.value), widths.max(), np.min_scalar_type(widths.max()))
+    place[trials.leaves] = np.arange(len(trials.leaves)) - firsts.repeat(widths)
+    for matrix in matrices:
+        for tree, first, width in zip(trees, firsts, widths, strict=True):
+            places = place[forest.leaves_of(matrix, tree)]
+            sizes = np.bincount(places)[:width]
+            rows, reached = places.argsort(kind="stable")[: sizes.sum()], first + np.flatnonzero(sizes)
+            own = Trials(trials.leaves[reached], trials.inputs[reached], trials.thresholds[reached])
+            totals[:, reached] += _tally_leaves(matrix, rows, sizes[sizes > 0], own)
+    return totals
+
+
+def _split_at_best(forest: Forest, trials: Trials, totals: np.ndarray, min_leaf_rows: int) -> np.ndarray:
+    """Split each leaf at the trial that most reduces the squared error. Returns the leaves to try next."""
+    totals = totals.reshape(2, len(trials.leaves), -1)
     right, both = totals[..., :-1], totals[..., -1:]
+    # These are indexed by leaf, trial and side.
     counts, sums = np.stack([both - right, right], axis=-1)
     means = sums / np.maximum(counts, 1)
     gains = counts.prod(axis=2) / counts.sum(axis=2) * (means[..., 0] - means[..., 1]) ** 2
     gains[counts.min(axis=2) < min_leaf_rows] = 0
 
-    improved = gains.max(axis=1) > 0
-    best = np.flatnonzero(improved), gains[improved].argmax(axis=1)
-    parents, first = trials.leaves[improved], len(nodes)
-    twice = parents.repeat(2)
-    nodes = np.concatenate([nodes, _new_leaves(first, nodes["tree"][twice], twice, means[best].ravel())])
-    nodes["input"][parents], nodes["threshold"][parents] = trials.inputs[best], trials.thresholds[best]
-    nodes["left"][parents], nodes["gain"][parents] = np.arange(first, len(nodes), 2), gains[best]
+    improves = gains.max(axis=1) > 0
+    best = np.flatnonzero(improves), gains[improves].argmax(axis=1)
+    children = forest.split(trials.leaves[improves], trials.inputs[best], trials.thresholds[best], means[best])
+    np.add.at(forest.gain_by_input, trials.inputs[best], gains[best])
     # A leaf whose trials all missed its rows draws again at the next level.
-    large_children = first + np.flatnonzero(counts[best].ravel() >= 2 * min_leaf_rows)
-    return nodes, np.concatenate([trials.leaves[~improved], large_children])
+    return np.append(trials.leaves[~improves], children[counts[best].ravel() >= 2 * min_leaf_rows])
 
 
 def fit_extra_trees(
     design: Design, trees: int, max_depth: int | None, min_leaf_rows: int, inputs_per_split: str | float
-) -> ExtraTrees:
+) -> Forest:
     """Grow the forest on all training rows. `inputs_per_split` is `"sqrt"` or a share of the inputs."""
-    rng, target, width = np.random.default_rng(SEED), design.encoder.target, len(design.encoder.input_names)
-    tried = isqrt(width) if inputs_per_split == "sqrt" else max(1, int(width * inputs_per_split))
-    growing, depth = np.arange(trees), 0
-    nodes = _new_leaves(0, growing, growing, target.mean)
+    encoder, rng = design.encoder, np.random.default_rng(SEED)
+    inputs = len(encoder.input_names)
+    per_leaf = isqrt(inputs) if inputs_per_split == "sqrt" else max(1, int(inputs * inputs_per_split))
+    forest, growing = Forest(trees, inputs, encoder.target.mean), np.arange(trees)
 
     with design.cached_shards() as shards:
-        while len(growing) and depth < (DEEPEST if max_depth is None else max_depth):
-            next_level = []
-            by_tree = growing[nodes["tree"][growing].argsort(kind="stable")]
-            for leaves in np.array_split(by_tree, ceil(len(growing) * tried / TRIALS_PER_PASS)):
-                trials = _Trials.draw(nodes, depth, leaves, design.encoder, tried, rng)
-                totals = shards.total(partial(trials.tally, _Router(nodes, depth)))
-                nodes, splittable = _split(nodes, trials, totals, min_leaf_rows)
-                next_level.append(splittable)
-            growing, depth = np.concatenate(next_level), depth + 1
+        while len(growing) and forest.depth < (DEEPEST if max_depth is None else max_depth):
+            by_tree, next_level = growing[forest.tree[growing].argsort(kind="stable")], []
+            for leaves in np.array_split(by_tree, ceil(len(growing) * per_leaf / TRIALS_PER_PASS)):
+                trials = _draw_trials(forest, leaves, per_leaf, encoder, rng)
+                totals = shards.total(partial(_tally, forest, trials))
+                next_level.append(_split_at_best(forest, trials, totals, min_leaf_rows))
+            growing = np.concatenate(next_level)
+            forest.depth += 1
 
     # Rows are cached in single precision, which could put a mean just outside the targets' range.
-    nodes["value"] = nodes["value"].clip(target.low, target.high)
-    return ExtraTrees(nodes, trees, depth, width)
+    forest.value = forest.value.clip(encoder.target.low, encoder.target.high)
+    return forest

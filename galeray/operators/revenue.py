@@ -2,7 +2,7 @@
 
 A share of output is sold at a fixed price, taken as the trailing mean of spot prices, and the
 rest at spot. Revenue is linear in energy, so forecasts are summed per month first: scenario
-status, fixed prices and the portfolio series all come from that one small table, and contract
+status, fixed prices and the portfolio series all come from that one small table, and the fixed
 shares multiply its rows rather than the forecasts'.
 """
 

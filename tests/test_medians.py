@@ -5,7 +5,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from galeray.operators.medians import estimated_medians, summarize
-from tests.support import frame, keyed
+from galeray.plans import sql
+from galeray.plans.features import approx_training_medians
+from tests.support import frame, keyed, run_sql
 
 
 def test_summaries_are_exact_for_awkward_distributions(spark):
@@ -53,3 +55,13 @@ def test_estimates_stay_within_their_rank_error(spark):
     assert list(found) == ["shuffled"]
     assert found["shuffled"].n == size
     assert abs(found["shuffled"].approx_median / size - 0.5) <= 0.001
+
+
+def test_estimated_fill_values_lie_next_to_the_exact_ones(spark, sample):
+    values = run_sql(sample, sql.statement("extended_values")).to_pandas().query("stage == 'train'").dropna()
+    found = keyed(approx_training_medians(spark, sample), "feature")
+    assert set(found) == set(values.feature)
+    for name, own in values.groupby("feature"):
+        below, _, above = np.sort(own.value)[len(own) // 2 - 1 :][:3]
+        assert found[name].n == len(own)
+        assert found[name].approx_median == pytest.approx(np.clip(found[name].approx_median, below, above))
