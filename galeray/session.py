@@ -43,12 +43,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
-def partitions_for(spark: SparkSession, rows: int) -> int:
+def partitions_for(spark: SparkSession, rows: int, fewest_rows: int = FEWEST_ROWS) -> int:
     """How many partitions suit a step that does much work per row.
 
     Adaptive execution goes by bytes read, and would give such a step too few tasks.
     """
-    return max(min(spark.sparkContext.defaultParallelism, rows // FEWEST_ROWS), ceil(rows / MOST_ROWS), 1)
+    return max(min(spark.sparkContext.defaultParallelism, rows // fewest_rows), ceil(rows / MOST_ROWS), 1)
 
 
 def concurrently[T](spark: SparkSession, steps: Iterable[Callable[[], T]], limit: int = CONCURRENT_JOBS) -> list[T]:
