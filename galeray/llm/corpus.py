@@ -12,12 +12,24 @@ from galeray.sources.workspace import new_folder
 # A stored table of up to this many compressed bytes is sent to every executor instead of shuffled.
 BROADCAST_BYTES = 8 << 20
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table `<name>.parquet` of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows, in a session that hands them to Python a few megabytes at a time unless told otherwise.
+
+    Spark's own limit of 64 MB is held several times over outside the heap, by each task and its worker.
+    """
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return docs
+
+
 def whole_text() -> Column:
     """The text, with null as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -5,11 +5,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galeray.llm import language, packing, secrets, sharding
+from galeray.llm import (
+    decontamination,
+    language,
+    licenses,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    secrets,
+    sharding,
+    suffix_tree,
+)
 from galeray.llm.corpus import read_corpus_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 2048, 1
+PASSAGE_BYTES = 50
 SHARDS = 8
 FOLDS, LANGUAGE_TEST_FOLD, SCORING_TEST_FOLD = 5, 0, 1
 
@@ -32,6 +44,29 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_groups(read_corpus_table(spark, data_dir))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the table `benchmark`, as it is or with other parameters."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.flag_contamination(read_corpus_table(spark, data_dir), benchmark)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document earlier ones already have, with a digest of what remains."""
+    removed = "aggregate(removed, 0L, (bytes, span) -> bytes + span.end - span.start)"
+    return repeats.remove_repeated_passages(read_corpus_table(spark, data_dir), PASSAGE_BYTES).selectExpr(
+        "doc_id",
+        f"length(kept) + {removed} AS n_bytes",
+        f"{removed} AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of each document, with a checksum of its text.
 
@@ -73,3 +108,32 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("findings")).alias("spans"),
         (F.size("findings") - F.size(plain)).cast("long").alias("n_encoded"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document, by a suffix tree that is learned from four fifths of them."""
+    docs = read_corpus_table(spark, data_dir)
+    is_held_out = held_out(SCORING_TEST_FOLD)
+    tree = suffix_tree.fit_suffix_tree(docs.where(~is_held_out))
+    train_tokens = F.lit(tree.train_tokens).cast("long").alias("train_tokens")
+    return suffix_tree.score_documents(docs, tree).select(
+        "doc_id", is_held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main measures of each document, whether it is kept, and its probability of being good."""
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality.judge_quality(read_corpus_table(spark, data_dir))
+    return judged.select("doc_id", *measures, "base_failed", "kept", "quality")
+
+
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and the best contained one with its containment."""
+    return licenses.scan_licenses(read_corpus_table(spark, data_dir)).selectExpr(
+        "doc_id",
+        "bigint(size(licenses)) AS n_licenses",
+        "array_join(licenses, ',') AS licenses",
+        "get(matches, 0).license AS license",
+        "get(matches, 0).containment AS containment",
+    )
