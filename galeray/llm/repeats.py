@@ -237,6 +237,9 @@ def _remove(layout: _Layout, docs: pa.Table, answers: pa.Table) -> pa.Table:
     chunk = _Chunk(docs, layout)
     contexts = _Contexts(chunk, answers)
     first, stop = (_unpacked(answers.sort_by("bucket"), name, np.uint8)[contexts.of_run] for name in ("first", "stop"))
+    # The answers are about a context's earliest document in this chunk; the later ones lose all of it.
+    is_copy = contexts.id_of_run > contexts.id_of_run[contexts.first_runs][contexts.of_run]
+    first, stop = np.where(is_copy, 0, first), np.where(is_copy, contexts.runs.sizes, stop)
     starts = (contexts.runs.starts + first)[stop > 0]
     ends = (contexts.runs.starts + stop + layout.length - 1)[stop > 0]
 

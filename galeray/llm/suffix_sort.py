@@ -50,8 +50,9 @@ def _merge_sort(hashes: PrefixHashes, suffixes: np.ndarray, buckets: np.ndarray,
     bucket_start, bucket_size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
     order, slots, width = np.arange(len(suffixes)), np.arange(len(suffixes)), 1
     while len(slots := slots[bucket_size[slots] > width]):
-        right_start = slots - (slots - bucket_start[slots]) % (2 * width) + width
-        right_end = np.minimum(right_start + width, bucket_start[slots] + bucket_size[slots])
+        bucket_end = bucket_start[slots] + bucket_size[slots]
+        right_start = np.minimum(slots - (slots - bucket_start[slots]) % (2 * width) + width, bucket_end)
+        right_end = np.minimum(right_start + width, bucket_end)
         in_left = slots < right_start
         lefts, rights = order[slots[in_left]], order[slots[~in_left]]
 
@@ -63,8 +64,9 @@ def _merge_sort(hashes: PrefixHashes, suffixes: np.ndarray, buckets: np.ndarray,
             before = hashes.precede(suffixes[order[middle]], suffixes[lefts[searching]], depth)
             low[searching[before]], high[searching[~before]] = middle[before] + 1, middle[~before]
 
+        # The running maximum keeps the places distinct even if a collision misled a search.
         order[slots] = -1
-        order[slots[in_left] + low - right_start[in_left]] = lefts
+        order[slots[in_left] + np.maximum.accumulate(low) - right_start[in_left]] = lefts
         order[slots[order[slots] < 0]] = rights
         width *= 2
     return order
