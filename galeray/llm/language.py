@@ -123,12 +123,12 @@ def learn_profiles(docs: DataFrame, size: int = LANGUAGE_PROFILE_SIZE) -> dict[s
 
 def _document_profiles(grams: _Grams, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, n-gram and rank of each text's `size` commonest n-grams."""
-    span, kinds = int(grams.counts.max(initial=0)) + 1, max(len(grams.distinct), 1)
-    keys = np.sort((grams.groups * span + (span - 1 - grams.counts)) * kinds + grams.indices)
+    span, entries = int(grams.counts.max(initial=0)) + 1, len(grams.counts)
+    keys = np.sort((grams.groups * span + (span - 1 - grams.counts)) * entries + np.arange(entries))
     starts = run_starts(grams.groups)
-    ranks = np.arange(len(keys)) - np.repeat(starts, np.diff(starts, append=len(keys)))
+    ranks = np.arange(entries) - np.repeat(starts, np.diff(starts, append=entries))
     top = ranks < size
-    return grams.groups[top], keys[top] % kinds, ranks[top]
+    return grams.groups[top], grams.indices[keys[top] % entries], ranks[top]
 
 
 def _closest(profiles: dict[str, np.ndarray], size: int, texts: list[str]) -> pa.StructArray:
