@@ -15,6 +15,8 @@ import zstandard
 
 PERCENT_ESCAPE = r"%[0-9A-Fa-f]{2}"
 _HEX_ESCAPE = r"\\x[0-9A-Fa-f]{2}|[\\%]u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\}|&#[xX][0-9A-Fa-f]{1,6};"
+
+# The soft hyphen and the zero-width characters, and the full-width forms of ASCII.
 _INVISIBLE = "­​‌‍⁠﻿"
 _FULL_WIDTH, _FULL_WIDTH_SHIFT = "！-～", 0xFEE0
 UNICODE_ESCAPE = rf"""{_HEX_ESCAPE}|&#[0-9]{{1,7}};|\\[\\/"']|[{_INVISIBLE}{_FULL_WIDTH}]"""
@@ -57,7 +59,7 @@ def _unicode_character(escape: str) -> str:
         return escape[1]
     is_decimal = escape[0] == "&" and escape[2] not in "xX"
     point = int(escape[2:].strip("xX{};"), 10 if is_decimal else 16)
-    return chr(point) if point <= sys.maxunicode else "�"
+    return chr(point) if point <= sys.maxunicode else "\N{REPLACEMENT CHARACTER}"
 
 
 def _between(starts: np.ndarray, ends: np.ndarray, start: int, end: int) -> tuple[int, int]:

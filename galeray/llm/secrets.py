@@ -59,7 +59,8 @@ _FINDINGS = pa.list_(
 )
 
 
-def _scan(text: str, allowance: int) -> list[Finding]:
+def find_in_text(text: str, allowance: int = DECODED_CHARACTERS) -> list[Finding]:
+    """The findings in one text, as `scan_secrets` describes them."""
     found: dict[tuple[int, int, int], tuple[str, ...]] = {}
 
     def report(kind: str, layer: Layer, start: int, end: int) -> None:
@@ -94,7 +95,7 @@ def _scan_all(texts: pa.Array, allowance: int) -> Iterator[tuple[int, str, list[
     suspects = pc.match_substring_regex(texts, _WORTH_SCANNING).to_numpy(zero_copy_only=False)
     for row in np.flatnonzero(suspects).tolist():
         text = texts[row].as_py()
-        if findings := _scan(text, allowance):
+        if findings := find_in_text(text, allowance):
             yield row, text, findings
 
 
