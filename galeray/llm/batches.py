@@ -1,7 +1,6 @@
 """Array helpers for the steps that work on Arrow batches of texts inside tasks."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -9,40 +8,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from galeray.functions.arrays import offsets_of, portions
+
 # Texts are worked on in slices of about this many bytes, which bounds the temporary arrays.
 SLICE_BYTES = 2 << 20
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where each of some consecutive segments starts, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers of many ranges, one range after the other."""
-    offsets = offsets_of(lengths)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
-
-
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """The positions at which a run of equal values begins."""
-    begins = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=begins[1:])
-    return np.flatnonzero(begins)
-
-
-def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in order, and how often each occurs."""
-    ordered = np.sort(values)
-    starts = run_starts(ordered)
-    return ordered[starts], np.diff(starts, append=len(ordered))
-
-
-def portions(weights: np.ndarray, size: int) -> Iterable[tuple[int, int]]:
-    """Consecutive (start, stop) ranges that each weigh at most `size`, but for their last item."""
-    return pairwise([*run_starts(offsets_of(weights)[:-1] // size).tolist(), len(weights)])
-
-
 def text_portions(texts: pa.Array, size: int = SLICE_BYTES, row_weight: int = 16) -> Iterable[tuple[int, int]]:
     """Ranges of about `size` bytes of text. A row weighs at least `row_weight`, and is never cut."""
     return portions(np.maximum(pc.binary_length(texts).to_numpy(), row_weight), size)
@@ -74,13 +45,6 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Unsigned 64-bit numbers with their bits stirred by the SplitMix64 finaliser, a bijection."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
 class Words(NamedTuple):
     """The words of some texts: each distinct word once, the texts as indices, and words per text."""
 

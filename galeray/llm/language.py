@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galeray.errors import InputError
-from galeray.llm.batches import offsets_of, run_starts, tally, text_portions
+from galeray.functions.arrays import offsets_of, run_starts, tally
+from galeray.llm.batches import text_portions
 from galeray.llm.corpus import whole_text
 
 UNDETERMINED = "und"

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from galeray.llm.batches import mixed, offsets_of, ranges, run_starts, split_words
+from galeray.functions.arrays import mixed, offsets_of, ranges, run_starts
+from galeray.llm.batches import split_words
 
 _WORD_WEIGHT = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 2048

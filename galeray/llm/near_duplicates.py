@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from galeray.llm.batches import as_binaries, as_lists, bytes_of, run_starts, text_slices
+from galeray.functions.arrays import run_starts
+from galeray.llm.batches import as_binaries, as_lists, bytes_of, text_slices
 from galeray.llm.components import LINKS, connected_components
 from galeray.llm.corpus import in_small_batches, whole_text
 from galeray.llm.minhash import InvertedLists, Resemblance, ShingleSets, shingle_sets, signatures

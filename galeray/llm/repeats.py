@@ -26,7 +26,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galeray.llm.batches import as_binaries, as_lists, bytes_of, mixed, offsets_of, portions, ranges, run_starts, tally
+from galeray.functions.arrays import mixed, offsets_of, portions, ranges, run_starts, tally
+from galeray.llm.batches import as_binaries, as_lists, bytes_of
 from galeray.llm.corpus import id_and_text
 from galeray.llm.suffix_sort import GREATEST_DEPTH, sort_suffixes
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galeray.llm.batches import offsets_of
+from galeray.functions.arrays import offsets_of
 from galeray.llm.corpus import whole_text
 from galeray.sources.tables import small_table
 from galeray.sources.workspace import staged

@@ -10,7 +10,7 @@ from itertools import count
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from galeray.llm.batches import mixed, run_starts
+from galeray.functions.arrays import mixed, run_starts
 
 # Beyond this length there are strings whose polynomial hashes modulo 2**64 collide for every base.
 GREATEST_DEPTH = 512

@@ -27,7 +27,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galeray.llm.batches import as_lists, offsets_of, run_starts, split_words, tally, text_slices
+from galeray.functions.arrays import offsets_of, run_starts, tally
+from galeray.llm.batches import as_lists, split_words, text_slices
 from galeray.llm.corpus import id_and_text, in_small_batches
 from galeray.sources.workspace import staged
 

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from galeray.llm.batches import bytes_of, offsets_of, split_words
+from galeray.functions.arrays import offsets_of
+from galeray.llm.batches import bytes_of, split_words
 
 TOKEN_TYPE = np.dtype("<u4")
 
