@@ -63,15 +63,21 @@ def whole_json(text: Column, data_type: str) -> Column:
     """Text parsed as `data_type`, or null unless all of it is JSON of that shape.
 
     On its own `from_json` returns the readable part of a damaged document and ignores anything
-    after the first value. Inside an envelope both show: the closing member is never reached.
+    after the first value. So the text is made the first of an object's two members, which are named
+    by its own hash. Only exactly one whole value leaves both in place, with nothing between them.
     """
+    digest = F.xxhash64(text).cast("string")
+    first, last = F.concat(F.lit("first "), digest), F.concat(F.lit("last "), digest)
     envelope = F.from_json(
-        F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}')),
-        f"document {data_type}, closed boolean, mismatch string",
+        F.concat(F.lit('{"members":{"'), first, F.lit('":'), text, F.lit(',"'), last, F.lit('":null}}')),
+        f"members map<string, {data_type}>, mismatch string",
         _STRICT_JSON,
     )
-    intact = F.filter(F.array(envelope), lambda parsed: parsed.closed & parsed.mismatch.isNull())
-    return F.get(intact, 0).document
+
+    def is_intact(parsed: Column) -> Column:
+        return (F.map_keys(parsed.members) == F.array(first, last)) & parsed.mismatch.isNull()
+
+    return F.get(F.map_values(F.get(F.filter(F.array(envelope), is_intact), 0).members), 0)
 
 
 def computed_once(value: Column) -> Column:

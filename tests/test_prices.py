@@ -64,3 +64,10 @@ def test_a_feed_without_known_fields_fails(spark, tmp_path, record, role):
 def test_known_fields_outside_the_window_give_an_empty_table(spark, tmp_path):
     store(tmp_path, PRICE_PAYLOADS, [page(1, [{"date": "2001-01-01", "price": 1}])])
     assert ingest.build_monthly_prices(spark, tmp_path).count() == 0
+
+
+def test_a_page_with_text_after_its_document_holds_no_ticks(spark, tmp_path):
+    whole = page(1, [{"startTime": "2020-01-01", "price": 1}])
+    # The damage is made up for this test.
+    store(tmp_path, PRICE_PAYLOADS, [{"fetch_id": 0, "payload": whole["payload"] + ', "next": 2'}, whole])
+    assert tuples(ingest.parse_price_ticks(spark, tmp_path), "first_fetch_id") == [(1,)]
