@@ -1,34 +1,57 @@
 """A fitting problem: encoded training rows, and the later rows that the fit is to forecast."""
 
 import threading
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
+from math import ceil
 from typing import Protocol
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galeray.domain import TARGET, TEST, VALIDATION
+from galeray.models.binning import ValueCounts
+from galeray.models.moments import Moments
 from galeray.models.preprocessing import ROW_COLUMNS, Encoder, FeatureTable, TrainingRows, learn_encoders
-from galeray.models.shards import Shards
+from galeray.models.shards import Layout, Shards, to_bytes, total
 from galeray.operators.scenarios import Scenario
 from galeray.session import partitions_for
 
 SEED = 42
 
+# In rows times inputs: the size of a shard, and the most that a task holds at once.
+SHARD_CELLS, TASK_CELLS = 2 << 20, 8 << 20
+FEWEST_SHARDS, MOST_TASK_ROWS = 2, 250_000
+
+type Params = Mapping[str, object]
+
 
 class Model(Protocol):
-    """A fitted model of any family."""
+    """One or more fitted candidates of any family."""
 
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add a column `name` with the forecast for each row's `inputs`."""
+    def predict(self, rows: DataFrame, *names: str) -> DataFrame:
+        """Add one named column per candidate, with its forecast for each row's `inputs`."""
 
     def weights(self) -> Mapping[str, np.ndarray]:
-        """`importance` or `coefficient` per input, or nothing if the family has neither."""
+        """The first candidate's `importance` or `coefficient` per input, or nothing if the family has neither."""
+
+
+def with_forecasts(
+    rows: DataFrame, names: Sequence[str], layout: Layout, forecasts: Callable[[np.ndarray], Sequence[np.ndarray]]
+) -> DataFrame:
+    """Add the columns `names`, which `forecasts` computes from a matrix of inputs."""
+    step = max(SHARD_CELLS // layout.width, 1)
+
+    @F.arrow_udf(", ".join(f"{name} double" for name in names))
+    def forecast(inputs: pa.Array) -> pa.Array:
+        parts = (layout.shard(layout.records(inputs[start : start + step])) for start in range(0, len(inputs), step))
+        return pa.StructArray.from_arrays(list(np.hstack([forecasts(part.inputs) for part in parts])), names)
+
+    return rows.withColumn("forecasts", forecast("inputs")).select("*", "forecasts.*").drop("forecasts")
 
 
 @dataclass(frozen=True)
@@ -53,16 +76,10 @@ def stage_holdouts(scenario: Scenario) -> dict[str, Holdout]:
     }
 
 
-def _with_target() -> Column:
-    return F.array_append("inputs", F.col(TARGET)).alias("row")
-
-
-def _cross_products(centres: np.ndarray, scales: np.ndarray, matrices: Iterable[np.ndarray]) -> np.ndarray:
-    products = np.zeros((len(centres) + 1,) * 2)
-    for matrix in matrices:
-        terms = np.column_stack([np.ones(len(matrix)), (matrix - centres) / scales])
-        products += terms.T @ terms
-    return products
+def _pack(layout: Layout, rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by([("key", "ascending"), ("target", "ascending")])
+    records = layout.records(rows["inputs"].combine_chunks(), rows["key"].to_numpy(), rows["target"].to_numpy())
+    return pa.table({"cells": [to_bytes(records)]})
 
 
 class Design:
@@ -73,17 +90,22 @@ class Design:
         self.table = table
         self.holdout = holdout
         self.encoder = encoder
-        self.shard_count = partitions_for(self.spark, encoder.target.count)
-        self._moments, self._moments_lock = None, threading.Lock()
-        self._cache, self._cache_users, self._cache_lock = None, 0, threading.Lock()
+        self._width = len(encoder.input_names)
+        self._tasks = partitions_for(self.spark, encoder.target.count)
+        self._measured, self._locks = {}, {Moments: threading.Lock(), ValueCounts: threading.Lock()}
+
+    @property
+    def task_rows(self) -> int:
+        """The most training rows that a task may hold at once."""
+        return min(max(TASK_CELLS // self._width, 1), MOST_TASK_ROWS)
 
     @cached_property
     def _encoded(self) -> DataFrame:
-        return self.table.rows.select(*ROW_COLUMNS, "technology", self.encoder.vector().alias("inputs"))
+        return self.table.rows.select(*ROW_COLUMNS, "technology", self.encoder.compact_vector().alias("inputs"))
 
     @cached_property
     def training(self) -> DataFrame:
-        """The rows to learn from, with their filled but unscaled `inputs`."""
+        """The rows to learn from, with their `inputs` as compact vectors."""
         return self._encoded.where(self.holdout.training.predicate())
 
     @cached_property
@@ -99,49 +121,27 @@ class Design:
         names = self.encoder.input_names if weights else []
         return [{"feature": name, **{kind: weights[kind][i] for kind in weights}} for i, name in enumerate(names)]
 
-    def mixed(self, partitions: int) -> DataFrame:
-        """The training rows dealt out at random, but the same way each time that a task is retried."""
-        rows = self.training.withColumn("lot", F.xxhash64("line_id"))
-        return rows.repartition(partitions, "lot").sortWithinPartitions("lot").drop("lot")
-
-    @contextmanager
-    def cached_shards(self) -> Iterator[Shards]:
-        """The mixed training rows as inputs followed by the target, for a fit that takes many passes.
-
-        Fits that run at the same time share one cached copy, which is released after the last.
-        Its lineage stays, so Spark rebuilds what a lost executor held.
-        """
-        with self._cache_lock:
-            if not self._cache_users:
-                rows = self.mixed(self.shard_count).select(_with_target())
-                self._cache = Shards(rows, self.shard_count).packed()
-                self._cache.rows.persist()
-            self._cache_users += 1
-        try:
-            yield self._cache
-        finally:
-            with self._cache_lock:
-                self._cache_users -= 1
-                if not self._cache_users:
-                    self._cache.rows.unpersist()
-
-    def moments(self) -> tuple[np.ndarray, np.ndarray]:
-        """Means and covariances of the standardised inputs and, last, the target.
-
-        They take one pass, and hold all that any linear model needs to know of the rows.
-        """
-        with self._moments_lock:
-            if self._moments is None:
-                self._moments = self._measure_moments()
-        return self._moments
-
-    def _measure_moments(self) -> tuple[np.ndarray, np.ndarray]:
-        centres, scales = self.encoder.standardization
-        shards = Shards(self.training.select(_with_target()).coalesce(self.shard_count), self.shard_count)
-        sums = shards.total(partial(_cross_products, np.append(centres, 0), np.append(scales, 1)))
-        products = sums.reshape(len(centres) + 2, -1) / self.encoder.target.count
-        means = products[0, 1:]
-        return means, products[1:, 1:] - np.outer(means, means)
+    def shards(self, bins: int | None = None, target: Callable[[Column], Column] = lambda value: value) -> Shards:
+        """The training rows dealt out by a hash of their line, optionally with binned inputs and a rescaled target."""
+        edges = self._measure(ValueCounts).edges(bins) if bins else None
+        layout, size = Layout(len(self.encoder.numeric), self._width, edges), self.encoder.target.count
+        count = max(ceil(size * self._width / SHARD_CELLS), FEWEST_SHARDS)
+        keyed = self.training.select(F.xxhash64("line_id").alias("key"), target(F.col(TARGET)).alias("target"), "inputs")
+        dealt = keyed.withColumn("shard", F.pmod("key", count)).repartition(self._tasks, "shard")
+        packed = dealt.groupBy("shard").applyInArrow(lambda rows: _pack(layout, rows), "cells binary")
+        return Shards(packed, layout, self._tasks, suit_one_task=size <= self.task_rows)
+
+    def moments(self) -> Moments:
+        """All that any linear model needs to know of the training rows."""
+        return self._measure(Moments)
+
+    def _measure[T: (Moments, ValueCounts)](self, kind: type[T]) -> T:
+        """The result of a pass that all fits of this design share."""
+        with self._locks[kind]:
+            if kind not in self._measured:
+                rows = self.training.select("inputs", F.col(TARGET).alias("target")).coalesce(self._tasks)
+                self._measured[kind] = kind.measure(self.encoder, partial(total, rows, self._tasks))
+        return self._measured[kind]
 
 
 def prepare[K](table: FeatureTable, holdouts: Mapping[K, Holdout]) -> dict[K, Design]:

@@ -2,15 +2,15 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
-from galeray.models.design import Model
-from galeray.models.extra_trees import fit_extra_trees
-from galeray.models.linear import fit_elastic_net, fit_ridge
-from galeray.models.network import fit_network
-from galeray.models.trees import fit_boosting, fit_random_forest
+from galeray.models.boosting import fit_boosters
+from galeray.models.design import Design, Model, Params
+from galeray.models.forests import Forests
+from galeray.models.linear import LinearModels, fit_elastic_net, fit_ridge
+from galeray.models.network import fit_networks
 
-type Params = Mapping[str, object]
 type Grids = Mapping[str, Sequence[Params]]
 
 
@@ -21,47 +21,52 @@ def grid(**choices: Sequence) -> list[Params]:
 
 @dataclass(frozen=True)
 class Family:
-    """`fit` takes a design and one candidate's settings as keywords.
-
-    Candidates of a family that `shares_pass` cost next to nothing once one is fitted, so they are
-    fitted and scored together.
-    """
+    """`fit_all` takes a design and a list of candidates, which share whatever work they can."""
 
     name: str
-    fit: Callable[..., Model]
+    fit_all: Callable[[Design, Sequence[Params]], Model]
     defaults: Params
     grid: Sequence[Params]
-    shares_pass: bool = False
+
+    def fit(self, design: Design, **settings: object) -> Model:
+        """Fit one candidate."""
+        return self.fit_all(design, [settings])
 
 
 _FOREST_DEFAULTS = {"trees": 300, "max_depth": 8, "min_leaf_rows": 3, "inputs_per_split": "sqrt"}
 _FOREST_GRID = grid(trees=[300, 600], max_depth=[8, 12, None], min_leaf_rows=[1, 3], inputs_per_split=["sqrt", 0.8])
 
-RIDGE = Family("Ridge", fit_ridge, {"alpha": 1.0}, grid(alpha=[0.1, 1.0, 5.0, 10.0]), shares_pass=True)
+RIDGE = Family("Ridge", partial(LinearModels.fit, fit_ridge), {"alpha": 1.0}, grid(alpha=[0.1, 1.0, 5.0, 10.0]))
 ELASTIC_NET = Family(
     "ElasticNet",
-    fit_elastic_net,
+    partial(LinearModels.fit, fit_elastic_net),
     {"alpha": 0.001, "l1_ratio": 0.5},
     grid(alpha=[0.001, 0.01, 0.1], l1_ratio=[0.2, 0.5, 0.8]),
-    shares_pass=True,
 )
-RANDOM_FOREST = Family("RandomForest", fit_random_forest, _FOREST_DEFAULTS, _FOREST_GRID)
-EXTRA_TREES = Family("ExtraTrees", fit_extra_trees, _FOREST_DEFAULTS, _FOREST_GRID)
+RANDOM_FOREST = Family("RandomForest", partial(Forests, randomised=False), _FOREST_DEFAULTS, _FOREST_GRID)
+EXTRA_TREES = Family("ExtraTrees", partial(Forests, randomised=True), _FOREST_DEFAULTS, _FOREST_GRID)
 GRADIENT_BOOSTING = Family(
     "HistGradientBoosting",
-    fit_boosting,
+    fit_boosters,
     {"max_depth": 3, "learning_rate": 0.08, "trees": 200, "min_leaf_rows": 20},
     grid(max_depth=[3, 6], learning_rate=[0.03, 0.08], trees=[200, 400], min_leaf_rows=[10, 20]),
 )
 STOCHASTIC_BOOSTING = Family(
     "StochasticBoosting",
-    fit_boosting,
-    {"trees": 200, "max_depth": 3, "learning_rate": 0.08, "sampled_share": 0.8},
-    grid(trees=[200, 400], max_depth=[3, 6], learning_rate=[0.03, 0.08], sampled_share=[0.8]),
+    fit_boosters,
+    {"trees": 200, "max_depth": 3, "learning_rate": 0.08, "sampled_share": 0.8, "l1_penalty": 0.0, "l2_penalty": 1.0},
+    grid(
+        trees=[200, 400],
+        max_depth=[3, 6],
+        learning_rate=[0.03, 0.08],
+        sampled_share=[0.8],
+        l1_penalty=[0.0, 0.1],
+        l2_penalty=[1.0, 3.0],
+    ),
 )
 NETWORK = Family(
     "MLP",
-    fit_network,
+    fit_networks,
     {"hidden_layers": (64, 32), "l2_strength": 0.0005, "learning_rate": 0.01},
     grid(hidden_layers=[(64, 32), (128, 64)], l2_strength=[0.0005, 0.005], learning_rate=[0.001, 0.01]),
 )
@@ -73,7 +78,7 @@ FAMILIES = {family.name: family for family in (*LINEAR_FAMILIES, *NONLINEAR_FAMI
 FULL_GRIDS: Grids = {name: family.grid for name, family in FAMILIES.items()}
 LINEAR_GRIDS: Grids = {family.name: family.grid for family in LINEAR_FAMILIES}
 
-# For routine runs: the linear families in full, and one small candidate of each costly family.
+# For a first look: the linear families in full, and one small candidate of each costly family.
 QUICK_GRIDS: Grids = {
     **LINEAR_GRIDS,
     RANDOM_FOREST.name: [{**_FOREST_DEFAULTS, "trees": 20}],

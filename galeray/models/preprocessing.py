@@ -1,9 +1,12 @@
 """Turning feature rows into complete numeric vectors, by what the training rows alone say."""
 
-from collections.abc import Iterable, Sequence
+import json
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import accumulate, product
 from math import sqrt
 
 import numpy as np
@@ -20,9 +23,6 @@ from galeray.sources.workspace import checkpointed
 
 ROW_COLUMNS = ("line_id", *ASSET_MONTH, TARGET)
 
-# Vectors are dense and every model holds something per input, which limits their width.
-MAX_INDICATORS = 4_000
-
 
 @dataclass(frozen=True)
 class FeatureTable:
@@ -64,7 +64,7 @@ class TrainingRows:
 
 @dataclass(frozen=True)
 class NumericInput:
-    """A feature's place in `numbers`, its fill value, its centre and scale once filled, and its range."""
+    """A feature's place in `numbers`, its fill value, and its centre and scale once filled."""
 
     feature: str
     position: int
@@ -72,18 +72,17 @@ class NumericInput:
     median: float
     mean: float
     scale: float
-    extent: tuple[float, float]
 
     @classmethod
     def learn(cls, feature: str, position: int, values: Summary, rows: int) -> "NumericInput":
         """Filling adds copies of the median, whose effect on the moments needs no further pass."""
-        missing, extent = rows - values.count, (values.low, values.high)
+        missing = rows - values.count
         if values.low == values.high:
-            return cls(feature, position, missing, values.median, values.median, 1.0, extent)
+            return cls(feature, position, missing, values.median, values.median, 1.0)
         filled, shift = missing / rows, values.median - values.mean
         variance = (1 - filled) * (values.variance + filled * shift**2)
         mean = values.mean + filled * shift
-        return cls(feature, position, missing, values.median, mean, sqrt(variance) or 1.0, extent)
+        return cls(feature, position, missing, values.median, mean, sqrt(variance) or 1.0)
 
 
 @dataclass(frozen=True)
@@ -94,19 +93,33 @@ class CategoricalInput:
     categories: tuple[str, ...]
     fill: str
 
-    def indicators(self) -> Column:
-        """One 0/1 value per category; all zeros for a category that training did not see."""
-        value = F.coalesce(F.col(self.feature), F.lit(self.fill))
-        return F.transform(F.lit(list(self.categories)), lambda category: (category == value).cast("double"))
+    @classmethod
+    def learn(cls, feature: str, combinations: Sequence[Row]) -> "CategoricalInput | None":
+        """From the row count of each combination of categories; nothing if the feature is always null."""
+        counts = Counter()
+        for each in combinations:
+            counts[each[feature]] += each["count"]
+        categories = tuple(sorted(counts.keys() - {None}))
+        return cls(feature, categories, max(categories, key=counts.get)) if categories else None
+
+    def position(self) -> Column:
+        """The number of a row's category, from 0; null for a category that training did not see."""
+        categories = F.from_json(F.lit(json.dumps(self.categories)), "array<string>")
+        return F.nullif(F.array_position(categories, F.coalesce(F.col(self.feature), F.lit(self.fill))), F.lit(0)) - 1
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """All that was learned from one set of training rows."""
+    """All that was learned from one set of training rows.
+
+    A model's inputs are the numeric features and then one 0/1 indicator per category. `together`
+    counts the training rows in which two inputs that are indicators are both 1.
+    """
 
     target: Summary
     numeric: tuple[NumericInput, ...]
     categorical: tuple[CategoricalInput, ...]
+    together: Mapping[tuple[int, int], int]
 
     @property
     def input_names(self) -> list[str]:
@@ -117,53 +130,71 @@ class Encoder:
     @property
     def standardization(self) -> np.ndarray:
         """Two rows: the centre and the scale of each entry. Indicators are left as they are."""
-        return self._padded([(each.mean, each.scale) for each in self.numeric])
+        indicators = [(0.0, 1.0)] * (len(self.input_names) - len(self.numeric))
+        return np.array([(each.mean, each.scale) for each in self.numeric] + indicators).T
 
-    @property
-    def extents(self) -> np.ndarray:
-        """Two rows: the lowest and the highest training value of each entry."""
-        return self._padded([each.extent for each in self.numeric])
+    def _numbers(self, formula: str = "{}") -> Column:
+        positions = ", ".join(str(each.position) for each in self.numeric)
+        filled = f"coalesce(numbers[position], {doubles(each.median for each in self.numeric)}[i])"
+        return F.expr(f"transform(array({positions}), (position, i) -> {formula.format(filled)})")
 
-    def _padded(self, numeric: list[tuple[float, float]]) -> np.ndarray:
-        return np.array(numeric + [(0.0, 1.0)] * (len(self.input_names) - len(numeric))).T
+    def compact_vector(self) -> Column:
+        """A row's filled numeric inputs, and then for each categorical feature the input that is 1, or -1.
 
-    def vector(self, standardized: bool = False) -> Column:
-        """A row's inputs as an array without nulls: numeric features first, then indicators."""
-        positions = ", ".join(str(each.position) for each in self.numeric)
-        entry = f"coalesce(numbers[position], {doubles(each.median for each in self.numeric)}[i])"
-        if standardized:
-            centres, scales = self.standardization
-            entry = f"({entry} - {doubles(centres)}[i]) / {doubles(scales)}[i]"
-        numbers = F.expr(f"transform(array({positions}), (position, i) -> {entry})")
-        return F.concat(numbers, *(each.indicators() for each in self.categorical))
+        Its length does not grow with the number of categories.
+        """
+        starts = _indicator_starts(len(self.numeric), self.categorical)
+        places = (F.coalesce(start + each.position(), F.lit(-1)) for start, each in zip(starts, self.categorical, strict=False))
+        return F.concat(self._numbers(), F.array(*places).cast("array<double>"))
+
+    def standardized_vector(self) -> Column:
+        """All of a row's inputs, with the numeric ones centred and scaled."""
+        centres, scales = (doubles(values[: len(self.numeric)]) for values in self.standardization)
+        return F.concat(self._numbers(f"({{}} - {centres}[i]) / {scales}[i]"), *map(_indicators, self.categorical))
+
+
+def _indicator_starts(numeric: int, categorical: Sequence[CategoricalInput]) -> Iterable[int]:
+    return accumulate((len(each.categories) for each in categorical), initial=numeric)
+
+
+def _indicators(feature: CategoricalInput) -> Column:
+    positions = F.array_repeat(feature.position(), len(feature.categories))
+    return F.transform(positions, lambda position, index: position.eqNullSafe(index).cast("double"))
+
+
+def _combinations(table: DataFrame, features: Sequence[str], row_sets: Sequence[Column]) -> DataFrame:
+    """The `count` of each combination of categories that occurs in each `row_set`."""
+    members = table.select(F.posexplode(F.array(*row_sets)).alias("row_set", "is_member"), *features).where("is_member")
+    return members.groupBy("row_set", *features).count()
 
 
-def category_counts(table: DataFrame, features: Sequence[str], row_sets: Sequence[Column]) -> DataFrame:
-    """The categories of each feature in each row set, with their rows, position and the fill category."""
+def category_counts(table: DataFrame, features: Sequence[str], rows: Column) -> DataFrame:
+    """The categories of each feature among some rows, with their count, position and the fill category."""
     by_name = ", ".join(f"'{name}', {name}" for name in features)
-    feature = "PARTITION BY row_set, feature"
     return (
-        table.select(F.posexplode(F.array(*row_sets)).alias("row_set", "is_member"), *features)
-        .where("is_member")
-        .groupBy("row_set", *features)
-        .count()
-        .selectExpr("row_set", "count", f"explode(map({by_name})) AS (feature, category)")
+        _combinations(table, features, [rows])
+        .selectExpr("count", f"explode(map({by_name})) AS (feature, category)")
         .where("category IS NOT NULL")
-        .groupBy("row_set", "feature", "category")
+        .groupBy("feature", "category")
         .agg(F.expr("sum(count) AS train_rows"))
         .selectExpr(
             "*",
-            f"row_number() OVER ({feature} ORDER BY train_rows DESC, category) = 1 AS is_fill",
-            f"row_number() OVER ({feature} ORDER BY category) - 1 AS position",
+            "row_number() OVER (PARTITION BY feature ORDER BY train_rows DESC, category) = 1 AS is_fill",
+            "row_number() OVER (PARTITION BY feature ORDER BY category) - 1 AS position",
         )
     )
 
 
-def _collect_categories(table: DataFrame, features: Sequence[str], row_sets: Sequence[Column]) -> list[Row]:
-    found = category_counts(table, features, row_sets).where(f"position <= {MAX_INDICATORS}").collect()
-    if crowded := {each.feature for each in found if each.position == MAX_INDICATORS}:
-        raise InputError(f"{', '.join(sorted(crowded))}: over {MAX_INDICATORS} categories are too many to encode")
-    return sorted(found, key=lambda each: each.position)
+def _together(numeric: int, categorical: Sequence[CategoricalInput], combinations: Sequence[Row]) -> Counter:
+    places = {}
+    for start, each in zip(_indicator_starts(numeric, categorical), categorical, strict=False):
+        places[each.feature] = {category: place for place, category in enumerate(each.categories, start)}
+        places[each.feature][None] = places[each.feature][each.fill]
+    counts = Counter()
+    for combination in combinations:
+        ones = [of_category[combination[feature]] for feature, of_category in places.items()]
+        counts.update(dict.fromkeys(product(ones, ones), combination["count"]))
+    return counts
 
 
 def learn_encoders(
@@ -174,11 +205,11 @@ def learn_encoders(
     row_sets = list(dict.fromkeys(rows for rows, _ in wanted))
     predicates = [rows.predicate() for rows in row_sets]
     numbers_and_target = F.array_append("numbers", F.col(TARGET))
-    summaries, categories = concurrently(
+    summaries, combinations = concurrently(
         table.rows.sparkSession,
         [
             partial(summarize, table.rows, numbers_and_target, predicates),
-            partial(_collect_categories, table.rows, table.categorical, predicates),
+            _combinations(table.rows, table.categorical, predicates).collect,
         ],
     )
 
@@ -193,11 +224,8 @@ def learn_encoders(
             for position, name in enumerate(table.numeric)
             if name in numeric_names and position in values
         ]
-        indicators = []
-        for name in categorical_names:
-            if seen := [each for each in categories if (each.row_set, each.feature) == (index, name)]:
-                fill = next(each.category for each in seen if each.is_fill)
-                indicators.append(CategoricalInput(name, tuple(each.category for each in seen), fill))
-        return Encoder(target, tuple(numbers), tuple(indicators))
+        seen = [each for each in combinations if each.row_set == index]
+        indicators = tuple(filter(None, (CategoricalInput.learn(name, seen) for name in categorical_names)))
+        return Encoder(target, tuple(numbers), indicators, _together(len(numbers), indicators, seen))
 
     return {key: encoder(*key) for key in wanted}

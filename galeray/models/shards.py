@@ -1,8 +1,16 @@
-"""Passes over training rows in which each task reduces its rows to one array of fixed size."""
+"""Training rows in shards, and passes over them in which each shard is reduced to one array.
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+Which shard a row is in follows from its `line_id` and the size of the training set, never from the
+cluster. A fit is written once, as a series of passes, and gives the same model in either of two
+ways. Ordinarily each pass is a Spark job. But if the rows take less memory than one task may use,
+the jobs would be all scheduling, and each candidate instead gets a task of its own to make its passes in.
+"""
+
+import io
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -10,47 +18,166 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galeray.functions.matrices import as_matrix
+from galeray.session import concurrently
+from galeray.sources.workspace import cached, checkpointed
 
 # The arrays of up to this many tasks are fetched and added up; more are added up by a shuffle.
 FETCHED_ARRAYS = 16
 
-Kernel = Callable[[Iterable[np.ndarray]], np.ndarray]
+# Changes to the targets are applied anew in each pass until this many are due, and are then stored.
+PENDING_UPDATES = 20
+
+
+def to_bytes(array: np.ndarray) -> bytes:
+    """An array with its type and shape, as one binary value."""
+    buffer = io.BytesIO()
+    np.save(buffer, array)
+    return buffer.getvalue()
+
+
+def from_bytes(value: bytes) -> np.ndarray:
+    """The inverse of `to_bytes`."""
+    return np.load(io.BytesIO(value))
+
+
+@dataclass(frozen=True)
+class Shard:
+    """Some rows inside a task: their compact `records`, and their `inputs` with the indicators spelled out."""
+
+    records: np.ndarray
+    targets: np.ndarray
+    inputs: np.ndarray
+
+    @property
+    def keys(self) -> np.ndarray:
+        """A hash of each row, from which all its random draws are derived."""
+        return self.records["key"]
+
+    def packed(self, rows: np.ndarray | slice = slice(None)) -> bytes:
+        """Some or all of its rows, with their current targets."""
+        records = self.records[rows].copy()
+        records["target"] = self.targets[rows]
+        return to_bytes(records)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How rows are held in tasks: `numeric` values, as bin numbers if there are `edges`, among `width` inputs."""
+
+    numeric: int
+    width: int
+    edges: Sequence[np.ndarray] | None = None
+
+    def records(self, inputs: pa.Array, keys: np.ndarray | int = 0, targets: np.ndarray | float = 0.0) -> np.ndarray:
+        """One record per row of a design's `inputs`. A category takes one number, however many there are."""
+        numbers, places = np.hsplit(as_matrix(inputs), [self.numeric])
+        kind = "f4" if self.edges is None else "u1"
+        fields = [("key", "u8"), ("target", "f8"), ("numbers", kind, (self.numeric,)), ("places", "i4", places.shape[1:])]
+        records = np.zeros(len(inputs), fields)
+        records["key"], records["target"], records["places"] = keys, targets, places
+        records["numbers"] = numbers if self.edges is None else np.transpose([*map(np.searchsorted, self.edges, numbers.T)])
+        return records
+
+    def shard(self, records: np.ndarray) -> Shard:
+        """Spell out the indicators of some records."""
+        inputs = np.zeros((len(records), self.width), records["numbers"].dtype)
+        inputs[:, : self.numeric] = records["numbers"]
+        is_known = records["places"] >= 0
+        inputs[np.nonzero(is_known)[0], records["places"][is_known]] = 1
+        return Shard(records, records["target"].copy(), inputs)
+
 
+type Kernel = Callable[[Shard], np.ndarray]
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for matrix in _matrices(batches):
-        yield pa.record_batch({"rows": [len(matrix)], "cells": [matrix.astype(np.float32).tobytes()]})
 
+class Passes(Protocol):
+    """All that a fit can do with its training rows."""
 
-def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def total(self, kernel: Kernel) -> np.ndarray:
+        """The flat sum of `kernel` over all shards."""
+
+    def updated(self, new_targets: Kernel) -> Self:
+        """The same rows with other targets."""
+
+
+def _reduce(kernel: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    values = sum(kernel(batch) for batch in batches if batch.num_rows)
+    if isinstance(values, np.ndarray):
+        yield pa.record_batch({"values": pa.ListArray.from_arrays([0, values.size], values.astype(np.float64).ravel())})
+
+
+def total(rows: DataFrame, tasks: int, kernel: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The flat sum of `kernel` over all batches of some rows that lie in at most `tasks` partitions."""
+    partials = rows.mapInArrow(partial(_reduce, kernel), "values array<double>")
+    if tasks <= FETCHED_ARRAYS:
+        return as_matrix(partials.toArrow()["values"].combine_chunks()).sum(axis=0)
+    sums = partials.select(F.posexplode("values")).groupBy("pos").agg(F.sum("col").alias("total"))
+    return sums.toArrow().sort_by("pos")["total"].to_numpy()
+
+
+@dataclass(frozen=True)
+class HeldShards:
+    """`Passes` over shards that one task holds."""
+
+    shards: Sequence[Shard]
+
+    def total(self, kernel: Kernel) -> np.ndarray:
+        first, *others = map(kernel, self.shards)
+        return sum(others, first).ravel()
+
+    def updated(self, new_targets: Kernel) -> Self:
+        return HeldShards([replace(shard, targets=new_targets(shard)) for shard in self.shards])
+
+
+def _unpacked(layout: Layout, updates: Sequence[Kernel], batch: pa.RecordBatch) -> Iterator[Shard]:
+    for cells in batch["cells"]:
+        shard = layout.shard(from_bytes(cells.as_py()))
+        for new_targets in updates:
+            shard = replace(shard, targets=new_targets(shard))
+        yield shard
+
+
+def _repack(unpack: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if "cells" in batch.schema.names:
-            for rows, cells in zip(batch["rows"], batch["cells"], strict=True):
-                yield np.frombuffer(cells.as_buffer(), np.float32).reshape(rows.as_py(), -1)
-        elif batch.num_rows:
-            yield as_matrix(batch.column(0))
+        yield pa.record_batch({"cells": [shard.packed() for shard in unpack(batch)]})
 
 
-def _reduce(kernel: Kernel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    values = kernel(_matrices(batches)).astype(np.float64).ravel()
-    yield pa.record_batch({"values": pa.ListArray.from_arrays([0, len(values)], values)})
+def _fit_in_task(
+    layout: Layout, fits: Sequence[Callable], merge: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    rows = pa.Table.from_batches(list(batches))
+    parts = sorted(map(from_bytes, rows["cells"].to_pylist()), key=lambda records: records["key"][0])
+    held = HeldShards([layout.shard(records) for records in ([np.concatenate(parts)] if merge else parts)])
+    yield pa.record_batch({"fit": [rows["fit"][0]], "result": [to_bytes(fits[rows["fit"][0].as_py()](held))]})
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Numeric rows, as a DataFrame with one array column, in at most `count` partitions."""
+    """`Passes` over a DataFrame in `tasks` partitions, with the packed `cells` of one shard per row."""
 
     rows: DataFrame
-    count: int
-
-    def packed(self) -> "Shards":
-        """The same rows in single-precision blocks, which are compact to cache and cheap to read again."""
-        return Shards(self.rows.mapInArrow(_pack, "rows bigint, cells binary"), self.count)
+    layout: Layout
+    tasks: int
+    suit_one_task: bool
+    updates: Sequence[Kernel] = ()
 
     def total(self, kernel: Kernel) -> np.ndarray:
-        """The flat sum over shards of `kernel`, which gets a shard as a stream of matrices."""
-        partials = self.rows.mapInArrow(partial(_reduce, kernel), "values array<double>")
-        if self.count <= FETCHED_ARRAYS:
-            return as_matrix(partials.toArrow()["values"].combine_chunks()).sum(axis=0)
-        sums = partials.select(F.posexplode("values")).groupBy("pos").agg(F.sum("col").alias("total"))
-        return sums.toArrow().sort_by("pos")["total"].to_numpy()
+        unpack = partial(_unpacked, self.layout, self.updates)
+        return total(self.rows, self.tasks, lambda batch: sum(map(kernel, unpack(batch))))
+
+    def updated(self, new_targets: Kernel) -> Self:
+        updates = (*self.updates, new_targets)
+        if len(updates) < PENDING_UPDATES:
+            return replace(self, updates=updates)
+        changed = self.rows.mapInArrow(partial(_repack, partial(_unpacked, self.layout, updates)), "cells binary")
+        return replace(self, rows=checkpointed(changed), updates=())
+
+    def fit_each(self, fits: Sequence[Callable[[Passes], np.ndarray]], additive: bool) -> list[np.ndarray]:
+        """Run fits side by side. `additive` says that their kernels do not care where a shard ends."""
+        if not self.suit_one_task:
+            with cached(self.rows):
+                return concurrently(self.rows.sparkSession, (partial(fit, self) for fit in fits))
+        copies = self.rows.selectExpr("cells", f"explode(sequence(0, {len(fits) - 1})) AS fit")
+        run = partial(_fit_in_task, self.layout, fits, additive)
+        results = copies.repartitionById(len(fits), "fit").mapInArrow(run, "fit int, result binary")
+        return [from_bytes(value) for value in results.toArrow().sort_by("fit")["result"].to_pylist()]

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from galeray.domain import TEST, VALIDATION
 from galeray.errors import InputError
 from galeray.functions.metrics import MEASURES
-from galeray.models.design import Design, Holdout, prepare, stage_holdouts
-from galeray.models.families import FAMILIES, Family, Grids, Params
+from galeray.models.design import Design, Holdout, Params, prepare, stage_holdouts
+from galeray.models.families import FAMILIES, Family, Grids
 from galeray.models.preprocessing import ROW_COLUMNS, FeatureTable
 from galeray.operators.evaluation import accuracy
 from galeray.operators.scenarios import Scenario, cohort_folds
@@ -76,14 +76,12 @@ class Score:
 
 
 def score_candidates(design: Design, family: Family, candidates: Sequence[Params], keep: bool = False) -> list[Score]:
-    """Fit candidates, measure their RMSE in one pass, and let the models go.
+    """Fit candidates together, measure their RMSE in one pass, and let the models go.
 
     With `keep` their forecasts are stored, and all error measures are taken.
     """
     names = [f"candidate_{index}" for index in range(len(candidates))]
-    rows = design.scoring
-    for name, params in zip(names, candidates, strict=True):
-        rows = family.fit(design, **params).predict(rows, name)
+    rows = family.fit_all(design, candidates).predict(design.scoring, *names)
     forecasts = rows.unpivot(list(ROW_COLUMNS), names, "candidate", "prediction")
     if keep:
         forecasts = checkpointed(forecasts)
@@ -125,26 +123,20 @@ def search(schedule: Schedule, grids: Grids) -> list[Candidate]:
     """Score every candidate on the validation period and on each fold, several fits at a time."""
     validation = schedule.stages[VALIDATION]
     designs = [validation, *schedule.folds]
-    batches = []
-    for name, candidates in grids.items():
-        indices = range(len(candidates))
-        groups = [indices] if FAMILIES[name].shares_pass and indices else [[index] for index in indices]
-        batches += [(design, name, group) for group in groups for design in designs]
-
-    def run(design: Design, name: str, indices: Sequence[int]) -> dict:
-        found = score_candidates(design, FAMILIES[name], [grids[name][i] for i in indices], keep=design is validation)
-        return {(design, name, index): score for index, score in zip(indices, found, strict=True)}
-
-    scores = {}
-    for found in concurrently(validation.spark, (partial(run, *batch) for batch in batches)):
-        scores |= found
+    fits = {
+        (name, design): partial(score_candidates, design, FAMILIES[name], candidates, keep=design is validation)
+        for name, candidates in grids.items()
+        for design in designs
+        if candidates
+    }
+    scores = dict(zip(fits, concurrently(validation.spark, fits.values()), strict=True))
     return [
         Candidate(
             FAMILIES[name],
             index,
             params,
-            scores[validation, name, index],
-            [scores[fold, name, index] for fold in schedule.folds],
+            scores[name, validation][index],
+            [scores[name, fold][index] for fold in schedule.folds],
         )
         for name, candidates in grids.items()
         for index, params in enumerate(candidates)

@@ -93,13 +93,13 @@ def approx_training_medians(spark: SparkSession, data_dir: str, *, feature_spec:
 def category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator columns and the fill value that the training rows give each categorical feature."""
     panel = read_table(spark, data_dir, ASSET_MONTHS)
-    return category_counts(panel, features.CATEGORICAL_FEATURES, [TRAINING_ROWS.predicate()]).drop("row_set")
+    return category_counts(panel, features.CATEGORICAL_FEATURES, TRAINING_ROWS.predicate())
 
 
 def design_matrix(spark: SparkSession, data_dir: str, *, feature_spec: str = "extended") -> DataFrame:
     """Every panel row as a complete, standardised vector, by what the training rows alone say."""
     table = stored_features(spark, data_dir)
-    vector = _training_encoder(table, feature_spec).vector(standardized=True)
+    vector = _training_encoder(table, feature_spec).standardized_vector()
     return table.rows.select("line_id", MAIN_SPLIT.stage().alias("stage"), vector.alias("features"))
 
 
