@@ -45,5 +45,6 @@ class Split:
 
 
 STUDY_WINDOW = Period(date(2018, 1, 1), date(2024, 12, 31))
+ONGOING = Period(STUDY_WINDOW.first_day, date.max)
 MAIN_SPLIT = Split("main", train_end=date(2022, 12, 31), valid_end=date(2023, 12, 31))
 EARLY_SPLIT = Split("early", train_end=date(2021, 12, 31), valid_end=date(2022, 12, 31))

@@ -1,7 +1,9 @@
 """Start each stream from the stored history of its input, and return its table once caught up.
 
-Input lands in `<output_dir>/landing/<table>/<delivery>`. Calling a function again with the same
-output folder delivers no history twice and picks up whatever else has landed there since.
+A table that is a folder of Parquet files is streamed where it lies. A single file cannot be cut into
+batches, so it is landed in a few deliveries. Further input lands in
+`<output_dir>/landing/<table>/<delivery>`. Calling a function again with the same output folder delivers
+no history twice and picks up whatever has been added since.
 """
 
 from collections.abc import Callable
@@ -10,15 +12,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galeray.domain import ONGOING, STUDY_WINDOW, Period
 from galeray.plans.ingest import load_generation_assets, register_assets
 from galeray.plans.weather import Siting
+from galeray.sources import files
 from galeray.sources.grids import LAND, Grids, canonical_grid
 from galeray.sources.output import OutputFolder
 from galeray.sources.schemas import FORECASTS, GENERATION_PAYLOADS, LAND_GRID, PRICE_PAYLOADS, Table
-from galeray.sources.tables import read_payloads, read_table
+from galeray.sources.tables import locate, nan_as_null, read_payloads, read_table
 from galeray.sources.workspace import checkpointed
 from galeray.streaming import loads
-from galeray.streaming.landing import Landing
+from galeray.streaming.landing import Landing, file_stream
 
 DELIVERIES = 3
 
@@ -26,33 +30,56 @@ DELIVERIES = 3
 MAX_TICK_DELAY = "35 days"
 
 
-def _backfilled(
-    output: OutputFolder, table: Table, history: DataFrame, arrival: str, define: Callable[..., loads.Load]
+def _caught_up(
+    output: OutputFolder,
+    data_dir: str,
+    table: Table,
+    arrival: str,
+    define: Callable[..., loads.Load],
+    prepare: Callable[[DataFrame], DataFrame] = nan_as_null,
 ) -> DataFrame:
-    landing = Landing(output.spark, f"{output.root}/landing/{table.name}", table.schema)
-    load = define(landing.stream(), output=output)
-    landing.backfill(table.conform(history), arrival, load, DELIVERIES)
+    spark, path = output.spark, locate(output.spark, data_dir, table)
+    landing = Landing(spark, f"{output.root}/landing/{table.name}", table.schema)
+    if path.endswith(".parquet") and not files.is_file(spark, path):
+        stored = file_stream(spark, path, spark.read.parquet(path).schema, files.size_in_bytes(spark, path) // DELIVERIES)
+        load = define(table.conform(prepare(stored)).union(landing.stream()), output=output)
+        load.catch_up()
+    else:
+        history = (read_payloads if "payload" in table.columns else read_table)(spark, data_dir, table)
+        load = define(landing.stream(), output=output)
+        landing.backfill(table.conform(prepare(history)), arrival, load, DELIVERIES)
     return load.read()
 
 
 def stream_generation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load yield payloads as they land; a newer usable fetch replaces an older one."""
     define = partial(loads.generation_load, assets=checkpointed(load_generation_assets(spark, data_dir)))
-    history = read_payloads(spark, data_dir, GENERATION_PAYLOADS)
-    return _backfilled(OutputFolder(spark, output_dir), GENERATION_PAYLOADS, history, "fetched_at", define)
+    return _caught_up(OutputFolder(spark, output_dir), data_dir, GENERATION_PAYLOADS, "fetched_at", define)
 
 
 def stream_monthly_prices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_delay: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    period: Period = STUDY_WINDOW,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Keep monthly prices current as pages land, counting each tick once however late it comes."""
-    history, define = read_payloads(spark, data_dir, PRICE_PAYLOADS), partial(loads.price_load, max_delay=max_delay)
-    return _backfilled(OutputFolder(spark, output_dir), PRICE_PAYLOADS, history, "fetched_at", define)
+    define = partial(loads.price_load, period=period, max_delay=max_delay)
+    return _caught_up(OutputFolder(spark, output_dir), data_dir, PRICE_PAYLOADS, "fetched_at", define)
 
 
-def stream_prices_bounded_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_prices_bounded_state(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    period: Period = ONGOING,
+    max_delay: str = MAX_TICK_DELAY,
+) -> DataFrame:
     """The price stream for running indefinitely: old ticks are forgotten and very late ones dropped."""
-    return stream_monthly_prices(spark, data_dir, output_dir, max_delay=MAX_TICK_DELAY)
+    return stream_monthly_prices(spark, data_dir, output_dir, period=period, max_delay=max_delay)
 
 
 def stream_asset_climate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,13 +92,12 @@ def stream_asset_climate(spark: SparkSession, data_dir: str, output_dir: str | N
         selection = Siting(register_assets(spark, data_dir), Grids(grid).stacked()).selection
         output.write("asset_cells", selection.where(F.col("source_dataset") == LAND))
     define = partial(loads.weather_load, selection=output.read("asset_cells"))
-    return _backfilled(output, LAND_GRID, grid, "valid_time", define)
+    return _caught_up(output, data_dir, LAND_GRID, "valid_time", define, canonical_grid)
 
 
 def stream_forecast_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the error of every model run current while its predictions are still landing."""
-    history = read_table(spark, data_dir, FORECASTS)
-    return _backfilled(OutputFolder(spark, output_dir), FORECASTS, history, "date", loads.forecast_error_load)
+    return _caught_up(OutputFolder(spark, output_dir), data_dir, FORECASTS, "date", loads.forecast_error_load)
 
 
 QUERIES = (

@@ -9,6 +9,14 @@ from pyspark.sql.types import StructType
 from galeray.sources import files
 from galeray.streaming.loads import Load
 
+MOST_BYTES_PER_BATCH = 64 * 1024**3
+
+
+def file_stream(spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int) -> DataFrame:
+    """Parquet files as a stream, in batches of about `batch_bytes` but never of more than `MOST_BYTES_PER_BATCH`."""
+    limit = min(max(batch_bytes, 1), MOST_BYTES_PER_BATCH)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(path)
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -18,10 +26,9 @@ class Landing:
     folder: str
     schema: StructType | str
 
-    def stream(self, max_bytes_per_batch: int = 64 * 1024**3) -> DataFrame:
+    def stream(self, max_bytes_per_batch: int = MOST_BYTES_PER_BATCH) -> DataFrame:
         """The deliveries as a stream, in batches of bounded size."""
-        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", max_bytes_per_batch)
-        return reader.parquet(f"{self.folder}/*")
+        return file_stream(self.spark, f"{self.folder}/*", self.schema, max_bytes_per_batch)
 
     def deliver(self, name: str, rows: DataFrame) -> bool:
         """Land rows under a name, unless that delivery was made before. Says whether it was new."""

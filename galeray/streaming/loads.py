@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -21,13 +21,22 @@ from galeray.sources.output import OutputFolder
 from galeray.sources.tables import nan_as_null, small_table
 from galeray.sources.workspace import cached
 from galeray.streaming.upsert import UpsertTable
+from galeray.streaming.versions import BATCHES_PER_SNAPSHOT, VersionedTable
 
 log = logging.getLogger(__name__)
 
-# Tables without a time column are partitioned by a hash, and a batch rewrites the shards that it
-# touches. Choose enough that a shard stays below a gigabyte or so, and keep that number for good.
+# The running errors are partitioned by a hash, and a batch rewrites the shards that it touches.
+# Choose enough that a shard stays below a gigabyte or so, and keep that number for good.
 SHARDS = 8
 
+# State lies on the executors' disks instead of their heap, and a batch uploads only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Load:
@@ -68,12 +77,19 @@ def _upsert_table(output: OutputFolder, name: str, like: DataFrame, **layout: ob
     return UpsertTable(output.spark, output.path(name), staging, like.schema.toNullable(), **layout)
 
 
-def _shard(column: str, shards: int) -> Column:
-    return F.pmod(F.hash(column), shards)
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """Make that the choice for new streams, unless the session has made its own. A checkpoint keeps its first one."""
+    for setting, value in STATE_ON_DISK.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def generation_load(
-    payloads: DataFrame, assets: DataFrame, output: OutputFolder, period: Period = STUDY_WINDOW, shards: int = SHARDS
+    payloads: DataFrame,
+    assets: DataFrame,
+    output: OutputFolder,
+    period: Period = STUDY_WINDOW,
+    batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
 ) -> Load:
     """Monthly generation, in which a higher usable fetch replaces its asset's whole requested year.
 
@@ -85,12 +101,12 @@ def generation_load(
     def rows_of(inspected: DataFrame) -> DataFrame:
         fetches = generation.latest_fetches(inspected)
         receipts = fetches.where("asset_id IS NOT NULL").select("fetch_id", *generation.REQUEST)
-        rows = generation.monthly_generation(fetches, assets, period).unionByName(receipts, allowMissingColumns=True)
-        return rows.withColumn("shard", _shard("asset_id", shards))
+        return generation.monthly_generation(fetches, assets, period).unionByName(receipts, allowMissingColumns=True)
 
     name, inspected = "generation_current", generation.inspect_payloads(payloads)
-    table = _upsert_table(
-        output, name, rows_of(inspected), keys=generation.REQUEST, partition="shard", version="fetch_id"
+    schema = rows_of(inspected).schema.toNullable()
+    table = VersionedTable(
+        output.spark, f"{output.root}/{name}", schema, generation.REQUEST, "fetch_id", batches_per_snapshot
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -99,10 +115,10 @@ def generation_load(
             generation.rejected(batch).write.parquet(path, mode="overwrite")
 
         with cached(batch):
-            concurrently(output.spark, [set_aside, lambda: table.merge(rows_of(batch), batch_id)])
+            concurrently(output.spark, [set_aside, lambda: table.append(rows_of(batch), batch_id)])
 
     writer = _writer(inspected, "append", _checkpoint(output, name), store)
-    return Load(writer, lambda: table.read().where("time_key IS NOT NULL").drop("year", "shard"))
+    return Load(writer, lambda: table.read().where("time_key IS NOT NULL").drop("year"))
 
 
 def price_load(
@@ -110,10 +126,11 @@ def price_load(
 ) -> Load:
     """Monthly prices, counting each record once however often it is delivered.
 
-    Every record's digest is remembered, so a tick of any age still counts. With `max_delay`, such
-    as `"35 days"`, ticks that far behind the newest one are forgotten and later arrivals that old
+    Every record's digest is remembered, on disk, so a tick of any age still counts. With `max_delay`,
+    such as `"35 days"`, ticks that far behind the newest one are forgotten and later arrivals that old
     are dropped, which bounds the state.
     """
+    _keep_state_on_disk(pages.sparkSession)
     ticks = prices.in_period(prices.readable_ticks(pages), period)
     if max_delay:
         ticks = ticks.withWatermark("instant", max_delay)
@@ -137,6 +154,7 @@ def weather_load(
     State is kept per selected cell and month rather than per asset; only the months that a batch
     changes are copied out to the assets.
     """
+    _keep_state_on_disk(land_rows.sparkSession)
     needed = climate.selected_rows(Grids(canonical_grid(land_rows)).stacked(), selection, period)
     by_cell = climate.cell_months(climate.in_model_units(needed), WEATHER)
 
@@ -156,7 +174,7 @@ def weather_load(
 def forecast_error_load(forecasts: DataFrame, output: OutputFolder, shards: int = SHARDS) -> Load:
     """The running error of each scenario, model and stage. State is a few sums per such group."""
     errors = accuracy(nan_as_null(forecasts), measures=["mae", "rmse", "mean_bias"])
-    errors = errors.withColumn("shard", _shard("scenario", shards))
+    errors = errors.withColumn("shard", F.pmod(F.hash("scenario"), shards))
     name = "forecast_errors_current"
     table = _upsert_table(output, name, errors, keys=MODEL_STAGE, partition="shard")
     return Load(_writer(errors, "update", _checkpoint(output, name), table.merge), lambda: table.read().drop("shard"))

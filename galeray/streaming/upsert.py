@@ -21,8 +21,7 @@ class UpsertTable:
     `staging`, which belongs in the stream's checkpoint folder. If the stream stops while the
     partitions are being swapped, the replayed batch finds that content and finishes the swap.
 
-    A batch's rows for a key replace all stored rows of that key. With a `version` column they do
-    so only if their version is higher.
+    A batch's rows for a key replace all stored rows of that key.
     """
 
     spark: SparkSession
@@ -31,7 +30,6 @@ class UpsertTable:
     schema: StructType
     keys: Sequence[str]
     partition: str
-    version: str | None = None
 
     def read(self) -> DataFrame:
         """The current rows; none before the first batch."""
@@ -54,9 +52,5 @@ class UpsertTable:
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", self.partition)
 
     def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        if self.version:
-            known = stored.groupBy(*self.keys).agg(F.max(self.version).alias("_stored"))
-            compared = balanced_join(changes, known, self.keys, "left")
-            changes = compared.where(f"_stored IS NULL OR {self.version} > _stored").drop("_stored")
         kept = balanced_join(stored, changes.select(*self.keys).distinct(), self.keys, "left_anti")
         return kept.unionByName(changes)

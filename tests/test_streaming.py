@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from galeray.domain import STUDY_WINDOW
 from galeray.plans import ingest, sql, streams
 from galeray.sources.grids import LAND
 from galeray.sources.output import OutputFolder
@@ -75,7 +76,7 @@ def test_a_bounded_price_stream_forgets_old_ticks_and_drops_late_ones(spark, tmp
 
 def test_bounding_the_state_never_adds_ticks(spark, sample):
     complete = keyed(ingest.build_monthly_prices(spark, sample), "date")
-    bounded = keyed(streams.stream_prices_bounded_state(spark, sample), "date")
+    bounded = keyed(streams.stream_prices_bounded_state(spark, sample, period=STUDY_WINDOW), "date")
     assert all(row.ticks <= complete[day].ticks for day, row in bounded.items())
     assert sum(row.ticks for row in bounded.values()) > 0.9 * sum(row.ticks for row in complete.values())
 
@@ -145,3 +146,35 @@ def test_a_second_backfill_delivers_nothing_twice(spark, sample, tmp_path):
     assert len(list((tmp_path / "checkpoints" / "forecast_errors_current" / "commits").glob("[0-9]*"))) > 1
     again = streams.stream_forecast_error(spark, sample, tmp_path)
     assert_same_rows(again, run_sql(sample, sql.statement("stream_forecast_error")))
+
+
+def test_a_batch_of_one_asset_rewrites_no_earlier_file_and_snapshots_change_nothing(spark, tmp_path, feed):
+    store(tmp_path, ASSET_REGISTER, [plant(1, "A"), plant(2, "B")])
+    assets = ingest.load_generation_assets(spark, tmp_path)
+    deliver = feed(GENERATION_PAYLOADS, loads.generation_load, assets=assets, batches_per_snapshot=3)
+    table, power = tmp_path / "out" / "generation_current", {"2020-01-01": 0.1}
+
+    def data_files():
+        return {(path, path.stat().st_mtime_ns) for path in table.rglob("*.parquet")}
+
+    deliver(fetch(1, "A", 2020, power), fetch(2, "B", 2020, power))
+    before = data_files()
+    deliver(fetch(5, "A", 2020, power))
+    assert before < data_files()
+    assert tuples(spark.read.parquet(f"{table}/batch-1").select("asset_id").distinct()) == [("A",)]
+
+    deliver(fetch(5, "A", 2020, power))
+    current = deliver(fetch(3, "A", 2020, power), fetch(4, "B", 2020, power))
+    assert tuples(current, "asset_id", "fetch_id") == [("A", 5), ("B", 4)]
+    assert {path.split("/")[-2] for path in current.inputFiles()} == {"snapshot-2", "batch-3"}
+
+
+def test_a_table_folder_is_streamed_in_place_with_its_state_on_disk_and_without_an_end(spark, tmp_path):
+    def add(*pages):
+        small_table(spark, pages, PRICE_PAYLOADS.schema).write.parquet(f"{tmp_path}/price_payloads.parquet", "append")
+        return tuples(streams.stream_prices_bounded_state(spark, tmp_path, tmp_path / "out"))
+
+    assert add(ticks(1, ("2031-01-01", 10))) == [(date(2031, 1, 1), 10, 1)]
+    assert add(ticks(2, ("2031-01-01", 10), ("2031-01-02", 20))) == [(date(2031, 1, 1), 15, 2)]
+    assert not (tmp_path / "out" / "landing").exists()
+    assert "RocksDB" in (tmp_path / "out" / "checkpoints" / "prices_current" / "offsets" / "0").read_text()
