@@ -13,7 +13,7 @@ from galeray.errors import InputError
 from galeray.models.families import FAMILIES, GRID_PRESETS
 from galeray.operators.revenue import FIXED_SHARES
 from galeray.operators.scenarios import MAIN_SCENARIO
-from galeray.plans import dataset, experiments, reports, revenue, study
+from galeray.plans import dataset, experiments, handover, reports, revenue, study
 from galeray.plans.catalog import queries
 from galeray.session import build_session
 from galeray.sources.output import OutputFolder
@@ -43,6 +43,13 @@ def parser() -> argparse.ArgumentParser:
     command = job("dataset", "build the stage tables, the panel and the audit")
     command.add_argument("--skip", nargs="+", choices=dataset.STAGES, default=[], help="stages to reuse as stored")
     command.add_argument("--strict", action="store_true", help="stop at a repeated asset id or an unusable payload")
+    command.add_argument("--csv", action="store_true", help="export the tables as CSV as well")
+
+    command = job("prepare", "turn the folder's model_panel_clean into modelling input")
+    command.add_argument("--strict", action="store_true", help="stop at a percentage that cannot be read")
+
+    job("forecast", "forecast the test period with the boosted model that is stored in the output folder")
+    job("publish", "fit a boosted model and store it")
 
     command = with_model_options(job("experiments", "tune, fit and rank the models of every scenario"))
     command.add_argument("--scenarios", nargs="+", help="run only these")
@@ -50,6 +57,7 @@ def parser() -> argparse.ArgumentParser:
     command = job("revenue", "price stored forecasts and measure their risk")
     command.add_argument("--shares", nargs="+", type=float, default=FIXED_SHARES, help="shares sold at the fixed price")
     command.add_argument("--test-only", action="store_true", help="leave validation forecasts out")
+    command.add_argument("--csv", action="store_true", help="export the tables as CSV as well")
 
     command = job("reports", "write the tables behind the charts")
     command.add_argument("--scenario", default=MAIN_SCENARIO.name)
@@ -94,11 +102,18 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     match options.command:
         case "dataset":
             stages = [stage for stage in dataset.STAGES if stage not in options.skip]
-            return dataset.build_dataset(*folders, stages=stages, strict=options.strict)
+            return dataset.build_dataset(*folders, stages=stages, strict=options.strict, csv=options.csv)
+        case "prepare":
+            return handover.prepare_stored_panel(*folders, strict=options.strict)
+        case "publish":
+            return handover.publish_boosted_model(*folders)
+        case "forecast":
+            return handover.forecast_with_stored_model(*folders)
         case "experiments":
             return experiments.run_scenario_matrix(*folders, scenarios=options.scenarios, **_model_options(options))
         case "revenue":
-            return revenue.run_revenue_risk(*folders, shares=options.shares, include_validation=not options.test_only)
+            settings = {"shares": options.shares, "include_validation": not options.test_only, "csv": options.csv}
+            return revenue.run_revenue_risk(*folders, **settings)
         case "reports":
             chosen = revenue.Case(options.revenue_scenario, options.share, options.model)
             return reports.build_report_tables(*folders, scenario=options.scenario, case=chosen)

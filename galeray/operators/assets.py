@@ -1,5 +1,7 @@
 """From the hand-kept register to typed assets."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from galeray.functions.parsing import (
     trimmed,
     without_percent_sign,
 )
-from galeray.operators.joins import balanced_join, first_per_key
+from galeray.operators.joins import first_per_key
 from galeray.sources.schemas import ASSET_REGISTER
 
 
@@ -53,10 +55,14 @@ def generating(assets: DataFrame) -> DataFrame:
     )
 
 
+def done_assets(progress: DataFrame) -> DataFrame:
+    """The ids that have any row in the checkpoint of a generation load."""
+    return progress.select(trimmed("asset_id").alias("asset_id")).distinct()
+
+
 def pending(assets: DataFrame, progress: DataFrame) -> DataFrame:
-    """The assets without any row in the checkpoint of a generation load."""
-    done = progress.select(trimmed("asset_id").alias("asset_id")).distinct()
-    return balanced_join(assets, done, ["asset_id"], "left_anti")
+    """The assets that are not among `done_assets`."""
+    return assets.join(done_assets(progress), "asset_id", "left_anti")
 
 
 def percent_columns(rows: DataFrame) -> list[str]:
@@ -73,23 +79,24 @@ def _percent_status(cell: Column) -> Column:
     return F.when(is_missing, "missing").when(percent_to_fraction(cell).isNull(), "invalid").otherwise("ok")
 
 
-def percent_cells(rows: DataFrame, key: str = "line_id") -> DataFrame:
-    """Every cell of every percent column as a fraction, with status `ok`, `missing` or `invalid`."""
-    by_name = [part for name in percent_columns(rows) for part in (F.lit(name), F.col(quoted(name)))]
+def percent_cells(rows: DataFrame, keys: Sequence[str] = ("line_id",), columns: Sequence[str] | None = None) -> DataFrame:
+    """Every cell of the given or of all percent columns as a fraction, with status `ok`, `missing` or `invalid`."""
+    columns = percent_columns(rows) if columns is None else columns
+    by_name = [part for name in columns for part in (F.lit(name), F.col(quoted(name)))]
     cells = F.explode(F.create_map(*by_name).cast("map<string, string>")).alias("column_name", "cell")
-    return rows.select(key, cells).select(
-        key,
+    return rows.select(*keys, cells).select(
+        *keys,
         "column_name",
         percent_to_fraction(F.col("cell")).alias("fraction"),
         _percent_status(F.col("cell")).alias("status"),
     )
 
 
-def with_fractions(rows: DataFrame) -> DataFrame:
-    """The table with its percent columns as fractions. Computing it fails at an invalid cell."""
+def with_fractions(rows: DataFrame, columns: Sequence[str] | None = None, strict: bool = True) -> DataFrame:
+    """The table with the given or all percent columns as fractions. An invalid cell is null, or with `strict` an error."""
     fractions = {}
-    for name in percent_columns(rows):
+    for name in percent_columns(rows) if columns is None else columns:
         cell = F.col(quoted(name))
-        refusal = F.raise_error(F.concat(F.lit(f"{name} holds no percentage: "), cell))
+        refusal = F.raise_error(F.concat(F.lit(f"{name} holds no percentage: "), cell)) if strict else None
         fractions[name] = F.when(_percent_status(cell) == "invalid", refusal).otherwise(percent_to_fraction(cell))
     return rows.withColumns(fractions)

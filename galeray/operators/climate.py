@@ -53,13 +53,20 @@ def occupied_cells(selection: DataFrame) -> DataFrame:
     return selection.groupBy(*SELECTED_CELL).agg(F.expr("count(*) AS assets"))
 
 
+def _tile(source: str, latitude: str, longitude: str) -> Column:
+    return F.xxhash64(source, F.floor(latitude) % 360, F.floor(longitude) % 360).alias("tile")
+
+
 def selected_rows(grid_rows: DataFrame, selection: DataFrame, period: Period = STUDY_WINDOW) -> DataFrame:
     """The rows of a grid, batch or stream, that some asset needs, with their cell's `assets`."""
     end = period.last_day + timedelta(days=1)
     in_period = grid_rows.where(
         f"valid_time >= TIMESTAMP_NTZ'{period.first_day}' AND valid_time < TIMESTAMP_NTZ'{end}'"
     )
-    by_selected_cell = in_period.withColumnsRenamed(dict(zip(CELL, SELECTED_CELL, strict=True)))
+    # The globe has only so many one-degree tiles. Those without an asset go before the grid is shuffled.
+    tiles = F.broadcast(selection.select(_tile(*SELECTED_CELL)).distinct())
+    nearby = in_period.select("*", _tile(*CELL)).join(tiles, "tile", "left_semi").drop("tile")
+    by_selected_cell = nearby.withColumnsRenamed(dict(zip(CELL, SELECTED_CELL, strict=True)))
     return balanced_join(by_selected_cell, occupied_cells(selection), SELECTED_CELL)
 
 

@@ -4,15 +4,16 @@ Capacity, ownership and price are in no set: the target is already per MW, and t
 learn how weather drives output rather than how large a plant is.
 """
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galeray.domain import MAIN_SPLIT, PRICE, TARGET, TECHNOLOGIES, WEATHER, Split
+from galeray.errors import InputError
 from galeray.functions.calendar import SUMMER_MONTHS, WINTER_MONTHS
 from galeray.operators.history import Anomaly, Lag, Rolling, Trailing, with_history
-from galeray.sources.schemas import require_columns
 
 SHORT_HISTORY = (*(Lag(name, 1) for name in (*WEATHER, PRICE)), *(Rolling(name, 3) for name in WEATHER))
 LONG_HISTORY = (
@@ -29,17 +30,40 @@ TARGET_HISTORY = (
 ANOMALIES = tuple(Anomaly(name) for name in WEATHER)
 ALL_HISTORY = (*SHORT_HISTORY, *LONG_HISTORY, *TARGET_HISTORY, *ANOMALIES)
 
-ANOMALY_SIZES = {f"{anomaly.name}_abs": f"abs({anomaly.name})" for anomaly in ANOMALIES}
-INTERACTIONS = {
-    f"{name}__x__tech_{technology}": f"CASE WHEN technology = '{technology}' OR {name} IS NULL THEN {name} ELSE 0 END"
-    for technology in TECHNOLOGIES
-    for name in WEATHER
-}
-NONLINEAR_TERMS = {
-    "log_solar_radiation": "log1p(if(solar_radiation_j_m2 < 0, 0, solar_radiation_j_m2))",
-    "wind_speed_sq": "wind_speed_10m * wind_speed_10m",
-    "temp_sq": "temp_2m_c * temp_2m_c",
+# A panel has a handful of technologies. Far more distinct values mean that the column holds something else.
+MOST_TECHNOLOGIES = 1000
+
+_BY_TECHNOLOGY = "__x__tech_"
+_CURVES = {
+    "solar_radiation_j_m2": ("log_solar_radiation", "log1p(if({0} < 0, 0, {0}))"),
+    "wind_speed_10m": ("wind_speed_sq", "{0} * {0}"),
+    "temp_2m_c": ("temp_sq", "{0} * {0}"),
 }
+
+
+def anomaly_sizes(weather: Sequence[str]) -> dict[str, str]:
+    """The formula for the size of each weather column's anomaly."""
+    return {f"{Anomaly(name).name}_abs": f"abs({Anomaly(name).name})" for name in weather}
+
+
+def interactions(weather: Sequence[str], technologies: Sequence[str]) -> dict[str, str]:
+    """The formula for each weather column in the rows of each technology, and 0 in the others."""
+    terms = {}
+    for technology in technologies:
+        suffix, literal = re.sub(r"\W", "_", technology, flags=re.ASCII), re.sub(r"['\\]", r"\\\g<0>", technology)
+        for name in weather:
+            terms[f"{name}{_BY_TECHNOLOGY}{suffix}"] = f"if(technology = '{literal}' OR {name} IS NULL, {name}, 0)"
+    return terms
+
+
+def nonlinear_terms(weather: Sequence[str]) -> dict[str, str]:
+    """The formulas for the logarithm and the squares of weather columns."""
+    return {term: formula.format(name) for name, (term, formula) in _CURVES.items() if name in weather}
+
+
+ANOMALY_SIZES = anomaly_sizes(WEATHER)
+INTERACTIONS = interactions(WEATHER, TECHNOLOGIES)
+NONLINEAR_TERMS = nonlinear_terms(WEATHER)
 CALENDAR_TERMS = {
     "year_num": "year(date)",
     "month_num": "month(date)",
@@ -81,29 +105,49 @@ CATEGORICAL_FEATURES = ("country", "operational_status", "technology")
 
 def feature_set(feature_spec: str, columns: Sequence[str]) -> tuple[list[str], list[str]]:
     """The numeric and the categorical features of a set that a table has, each in name order."""
-    present = set(columns)
-    return sorted(present.intersection(NUMERIC_FEATURES[feature_spec])), sorted(present & set(CATEGORICAL_FEATURES))
+    present, numeric = set(columns), set(NUMERIC_FEATURES[feature_spec])
+    if numeric.issuperset(INTERACTIONS):
+        numeric |= {name for name in present if _BY_TECHNOLOGY in name}
+    return sorted(present & numeric), sorted(present & set(CATEGORICAL_FEATURES))
+
+
+def technologies_in(panel: DataFrame) -> list[str]:
+    """The technologies that a panel's rows have, in order."""
+    if "technology" not in panel.columns:
+        return []
+    found = panel.select("technology").dropna().distinct().take(MOST_TECHNOLOGIES + 1)
+    if len(found) > MOST_TECHNOLOGIES:
+        raise InputError(f"technology has over {MOST_TECHNOLOGIES} values, and each would get features of its own")
+    return sorted(technology for (technology,) in found)
 
 
 def with_terms(panel: DataFrame, terms: Mapping[str, str]) -> DataFrame:
-    """Add columns that are formulas over a single row."""
-    return panel.selectExpr("*", *(f"{formula} AS {name}" for name, formula in terms.items()))
+    """Add columns that are formulas over a single row, unless the panel has them."""
+    present = set(panel.columns)
+    return panel.selectExpr("*", *(f"{formula} AS {name}" for name, formula in terms.items() if name not in present))
 
 
 def with_calendar(panel: DataFrame) -> DataFrame:
     """Add the season, and `time_index`: months counted from the start of the panel's first year."""
     first_year = panel.select(F.year(F.min("date"))).scalar()
     time_index = (F.col("year_num") - first_year) * 12 + F.col("month_num")
-    return with_terms(panel, CALENDAR_TERMS).withColumn("time_index", time_index)
+    return with_terms(panel, CALENDAR_TERMS).withColumns({} if "time_index" in panel.columns else {"time_index": time_index})
 
 
-def with_all_features(panel: DataFrame, split: Split = MAIN_SPLIT) -> DataFrame:
-    """The panel with every feature of every set, and its `stage`.
+def with_all_features(
+    panel: DataFrame,
+    order: Sequence[str] = ("date", "line_id"),
+    technologies: Sequence[str] = TECHNOLOGIES,
+    split: Split = MAIN_SPLIT,
+) -> DataFrame:
+    """The panel with every feature that its columns allow, and its `stage`.
 
-    History features that the panel already has are kept: a built panel derives its short lags
-    and anomalies before it is cleaned.
+    Features that the panel already has are kept: a built panel derives its short lags and
+    anomalies before it is cleaned.
     """
-    present = set(require_columns(panel, ("technology", *WEATHER), "panel").columns)
-    history = [feature for feature in ALL_HISTORY if feature.name not in present]
-    featured = with_terms(with_history(panel, history), ANOMALY_SIZES | INTERACTIONS | NONLINEAR_TERMS)
+    present = set(panel.columns)
+    weather = [name for name in WEATHER if name in present]
+    history = [feature for feature in ALL_HISTORY if feature.column in present and feature.name not in present]
+    by_technology = interactions(weather, technologies if "technology" in present else ())
+    featured = with_terms(with_history(panel, history, order), anomaly_sizes(weather) | by_technology | nonlinear_terms(weather))
     return with_calendar(featured).withColumn("stage", split.stage())

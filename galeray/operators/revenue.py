@@ -110,9 +110,12 @@ def monthly_totals(energy: DataFrame, scenario: str = "revenue_scenario") -> Dat
 def listed_totals(
     forecasts: DataFrame, listings: DataFrame, panel: DataFrame, capacity: str = "owned_capacity_mw"
 ) -> DataFrame:
-    """The monthly totals of every revenue scenario. A run is summed once, however many list it."""
-    listed = balanced_join(forecasts, listings.select(*LISTED_MODEL).distinct(), LISTED_MODEL, "left_semi")
-    by_run = monthly_totals(owned_energy(listed, panel, capacity), "scenario")
+    """The monthly totals of every revenue scenario.
+
+    A run is summed once, however many list it. Runs that none lists are dropped from the sums, which
+    is cheaper than another shuffle of the forecasts.
+    """
+    by_run = monthly_totals(owned_energy(forecasts, panel, capacity), "scenario")
     return _summed(for_each_listing(by_run, listings), "revenue_scenario")
 
 

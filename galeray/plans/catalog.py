@@ -11,6 +11,7 @@ from galeray.plans import (
     experiments,
     features,
     forecasting,
+    handover,
     ingest,
     reports,
     revenue,
@@ -33,6 +34,7 @@ MODULES = (
     evaluation,
     revenue,
     reports,
+    handover,
     study,
     streams,
 )

@@ -11,6 +11,7 @@ from galeray.errors import InputError
 from galeray.functions.calendar import utc_clock
 from galeray.functions.parsing import trimmed
 from galeray.operators import assets, generation, prices
+from galeray.operators.joins import balanced_join
 from galeray.operators.panel import sanitized
 from galeray.session import concurrently
 from galeray.sources import files
@@ -115,13 +116,20 @@ def build_generation(
 
 
 def resume_generation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, period: Period = STUDY_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    period: Period = STUDY_WINDOW,
+    built_in: str | None = None,
 ) -> DataFrame:
     """Finish an interrupted generation load, and store the merged table with each row's `origin`.
 
     Assets in the checkpoint stay exactly as they were loaded. The extended checkpoint lies in the
     output folder: a copy of the input's, plus one segment per run. A segment counts only once it
     is committed, so after a stop an asset is whole or absent, and the next run picks up from there.
+    The assets that `build_generation` recorded as done in `built_in`, by default the output folder,
+    are taken over with their rows, unless the checkpoint has them.
     """
     output = OutputFolder(spark, output_dir)
     folder, columns = f"{output.root}/{CHECKPOINT_FOLDER}", list(GENERATION_PROGRESS.columns)
@@ -133,6 +141,10 @@ def resume_generation(
         if not files.is_committed(spark, f"{folder}/initial"):
             progress = read_optional(spark, data_dir, GENERATION_PROGRESS)
             progress.select(*columns).write.parquet(f"{folder}/initial", mode="overwrite")
+        if (built := OutputFolder(spark, built_in or output.root)).has(DONE_TABLE):
+            missing = assets.pending(built.read(DONE_TABLE), read_segments(*files.committed_tables(spark, folder)))
+            rows = balanced_join(built.read(GENERATION_MONTHLY.name), missing, ["asset_id"], "left_semi")
+            rows.select(*columns).write.parquet(f"{folder}/built-{uuid.uuid4().hex}")
         return read_segments(*files.committed_tables(spark, folder))
 
     done, eligible, payloads = concurrently(
@@ -144,7 +156,8 @@ def resume_generation(
         ],
     )
     # Parsing is the costly step, so the payloads of finished assets are dropped before it.
-    still_needed = assets.pending(payloads.withColumn("asset_id", trimmed("asset_id")), done)
+    payloads = payloads.withColumn("asset_id", trimmed("asset_id"))
+    still_needed = balanced_join(payloads, assets.done_assets(done), ["asset_id"], "left_anti")
     fetches = generation.latest_fetches(generation.inspect_payloads(still_needed))
     loaded = generation.monthly_generation(fetches, eligible, period)
     segment = f"{folder}/run-{uuid.uuid4().hex}"

@@ -15,11 +15,24 @@ from galeray.operators.panel import clean_panel
 from galeray.operators.revenue import FIXED_SHARES
 from galeray.plans.dataset import panel_rows
 from galeray.session import concurrently
-from galeray.sources.output import OutputFolder
+from galeray.sources.output import Export, OutputFolder
 from galeray.sources.schemas import ASSET_MONTHS, FORECASTS, REVENUE_SCENARIOS
 from galeray.sources.tables import read_table, read_tables
 from galeray.sources.workspace import checkpointed, staged
 
+# Up to this many scenario names are handed to the scan of the forecasts. More are left to the join.
+PUSHED_SCENARIOS = 1000
+
+EXPORTS = (
+    Export("financial_scenario_status", "revenue_scenario_status"),
+    Export("asset_level_revenue_predictions", "asset_revenue"),
+    Export("asset_level_financial_metrics", "asset_revenue_metrics"),
+    Export("portfolio_monthly_revenue", "portfolio_revenue"),
+    Export("portfolio_financial_metrics", "portfolio_metrics"),
+    Export("portfolio_risk_metrics", "portfolio_risk"),
+    Export("financial_model_comparison_summary", "financial_summary", ["revenue_scenario", revenue.SHARE, "rank"]),
+)
+
 
 @dataclass(frozen=True)
 class Case:
@@ -70,6 +83,9 @@ class Pricing:
     def case_by_month(self, case: Case) -> DataFrame:
         """Portfolio revenue of one case. Its fixed price rests on all its scenario's models and stages."""
         own = replace(self, listings=self.listings.where(F.col("revenue_scenario") == case.revenue_scenario))
+        listed = [name for (name,) in own.listings.select("scenario").distinct().take(PUSHED_SCENARIOS + 1)]
+        if len(listed) <= PUSHED_SCENARIOS:
+            own = replace(own, forecasts=own.forecasts.where(F.col("scenario").isin(listed)))
         return case.of(revenue.revenue_by_month(revenue.priced_totals(own.totals()), [case.fixed_share_assumption]))
 
 
@@ -120,6 +136,14 @@ def portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.risk_profile(risk.case_statistics(portfolio_revenue(spark, data_dir)))
 
 
+def asset_risk_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the portfolio's revenue error, volatility and worst months is due to each asset."""
+    pricing = Pricing.read(spark, data_dir)
+    totals = checkpointed(pricing.totals())
+    by_month = staged(revenue.revenue_by_month(revenue.priced_totals(totals)), "months")
+    return risk.asset_contributions(pricing.by_asset(totals), by_month)
+
+
 def revenue_assumption_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each case's total revenue rests on two simplifications of the standard pricing.
 
@@ -152,11 +176,13 @@ def run_revenue_risk(
     *,
     shares: Sequence[float] = FIXED_SHARES,
     include_validation: bool = True,
+    csv: bool = False,
 ) -> DataFrame:
     """Price every revenue scenario, store all revenue and risk tables, and return the model ranking.
 
     A scenario that cannot be priced is recorded in the status table and the others go on; the
     job fails only if none is left. Without `include_validation` only test forecasts are priced.
+    With `csv` the tables are exported as well.
     """
     output, pricing = OutputFolder(spark, output_dir), Pricing.read(spark, data_dir)
     if not include_validation:
@@ -189,6 +215,8 @@ def run_revenue_risk(
         return path
 
     asset_rows, (month_rows, summary), listed_in = concurrently(spark, [asset_tables, portfolio_tables, scenario_list])
+    if csv:
+        output.export_all(EXPORTS)
     metadata = {
         "scenarios": {**scenarios.asDict(), "listed_in": listed_in},
         "fixed_shares": list(shares),
@@ -233,6 +261,7 @@ QUERIES = (
     portfolio_revenue,
     portfolio_metrics,
     portfolio_risk,
+    asset_risk_contributions,
     revenue_assumption_sensitivity,
     run_revenue_risk,
     seasonal_revenue_risk,

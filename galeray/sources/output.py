@@ -1,8 +1,9 @@
 """The folder that a job writes its tables and audit documents to."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -10,9 +11,18 @@ from galeray.errors import MissingTableError
 from galeray.session import concurrently
 from galeray.sources import files
 from galeray.sources.csv import csv_writer
+from galeray.sources.tables import nan_as_null
 from galeray.sources.workspace import new_folder
 
 
+class Export(NamedTuple):
+    """The name under which a stored table is delivered as CSV, and the order of its rows."""
+
+    name: str
+    table: str
+    order: Sequence[str] = ()
+
+
 class OutputFolder:
     """Named Parquet tables under one root, laid out so that it can be another job's data folder.
 
@@ -28,6 +38,10 @@ class OutputFolder:
         """Where the table of this name lies."""
         return f"{self.root}/{name}.parquet"
 
+    def csv_path(self, name: str) -> str:
+        """Where the export of this name lies."""
+        return f"{self.root}/{name}.csv"
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table and return it as stored, so that later steps do not compute it again."""
         self._replace(self.path(name), rows.write.format("parquet"))
@@ -40,10 +54,18 @@ class OutputFolder:
 
     def export_csv(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> str:
         """Store a table as `<name>.csv`, a folder of files with headers, and return its path."""
-        path = f"{self.root}/{name}.csv"
+        path = self.csv_path(name)
         self._replace(path, csv_writer(rows, order))
         return path
 
+    def export_all(self, exports: Iterable[Export]) -> None:
+        """Export stored tables side by side, with NaN as an empty cell."""
+
+        def export(name: str, table: str, order: Sequence[str]) -> None:
+            self.export_csv(name, nan_as_null(self.read(table)), order)
+
+        concurrently(self.spark, (partial(export, *each) for each in exports))
+
     def _replace(self, path: str, writer: DataFrameWriter) -> None:
         # Spark writes folders, so a single file in the way is somebody's input, not an earlier result.
         if files.is_file(self.spark, path):

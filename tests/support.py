@@ -22,7 +22,9 @@ from galeray.sources.tables import small_table
 
 def data_folder(scale: str) -> str:
     """One of the folders of sample tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.")
+    return f"{root}/{scale}"
 
 
 def month(index: int) -> date:

@@ -120,3 +120,23 @@ def test_a_half_written_segment_of_the_checkpoint_is_ignored(spark, landed):
     unfinished.mkdir(parents=True)
     store(unfinished, GENERATION_PROGRESS, [{"asset_id": "B", "date": date(2018, 1, 1)}])
     assert tuples(ingest.resume_generation(spark, landed, landed / "out"), "origin") == [("loaded",)] * 4
+
+
+def test_a_fetch_with_text_after_its_document_is_unreadable_and_displaces_nothing(spark, tmp_path):
+    good, damaged = (fetch(number, "A", 2020, {"2020-01-01": 0.1}) for number in (1, 2))
+    # The damage is made up for this test.
+    damaged["payload"] += ', "metadata": {"a": 1}'
+    store(tmp_path, ASSET_REGISTER, [plant(1, "A")])
+    store(tmp_path, GENERATION_PAYLOADS, [good, damaged])
+    assert tuples(ingest.check_generation_payloads(spark, tmp_path), "fetch_id", "status") == [(1, "ok"), (2, "unreadable")]
+    assert tuples(ingest.generation_rows(spark, tmp_path), "fetch_id") == [(1,)]
+
+
+def test_a_restart_takes_over_the_assets_that_a_build_recorded(spark, tmp_path):
+    store(tmp_path, ASSET_REGISTER, [plant(1, "A"), plant(2, "B")])
+    store(tmp_path, GENERATION_PAYLOADS, [fetch(1, "A", 2020, {"2020-01-01": 0.1})])
+    ingest.build_generation(spark, tmp_path, tmp_path / "out")
+    store(tmp_path, GENERATION_PAYLOADS, [fetch(n, name, 2020, {"2020-02-01": 0.2}) for n, name in enumerate("AB", 2)])
+    for origin in ("loaded", "checkpoint"):
+        resumed = tuples(ingest.resume_generation(spark, tmp_path, tmp_path / "out"), "asset_id", "date", "origin")
+        assert resumed == [("A", date(2020, 1, 1), "checkpoint"), ("B", date(2020, 2, 1), origin)]

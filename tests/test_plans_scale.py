@@ -1,11 +1,12 @@
 """Properties of physical plans that decide whether a query survives large inputs."""
 
 import re
+from itertools import takewhile
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from galeray.plans import evaluation, features, forecasting, ingest, reports, revenue, sql
+from galeray.plans import dataset, evaluation, features, forecasting, ingest, reports, revenue, sql
 from tests.support import assert_same_rows, final_plan, run_sql
 
 
@@ -47,3 +48,30 @@ def test_unbounded_groups_are_aggregated_before_the_shuffle(spark, sample, query
 
 def test_top_features_are_cut_before_the_shuffle(spark, sample):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(reports.top_features(spark, sample)))
+
+
+def steps_above(rows, column):
+    """The operators that the rows of the scan of `column` pass, from the scan to the result."""
+    lines = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+    steps = [(len(line) - len(line.lstrip(" :+-")), line.lstrip(" :+-")) for line in lines]
+    (place,) = (number for number, (_, step) in enumerate(steps) if re.match(rf"FileScan \w+ \[[^]]*\b{column}#", step))
+    path = [steps[place]]
+    for indent, step in reversed(steps[:place]):
+        path += [(indent, step)] * (indent < path[-1][0])
+    return [step for _, step in path]
+
+
+def test_large_tables_are_cut_down_early_and_shuffled_little(spark, configured, sample):
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}):
+        panel = dataset.panel_rows(spark, sample)
+        grid_steps, panel_steps = steps_above(panel, "ssrd"), steps_above(panel, "time_key")
+        forecast_steps = steps_above(revenue.portfolio_risk(spark, sample), "prediction")
+        series_scan = steps_above(reports.revenue_series(spark, sample), "prediction")[0]
+
+    def shuffles(steps, until):
+        return sum(step.startswith("Exchange") for step in takewhile(lambda step: until not in step, steps))
+
+    assert shuffles(grid_steps, until="BroadcastHashJoin [tile") == 0
+    assert shuffles(panel_steps, until="AdaptiveSparkPlan") == 2
+    assert shuffles(forecast_steps, until="partial_sum") == 1
+    assert re.search(r"PushedFilters: [^]]*(EqualTo|In)\(scenario", series_scan)

@@ -176,3 +176,15 @@ def test_estimated_tails_stay_within_their_rank_error(spark, sample):
         for share, estimate in ((0.05, row.p05), (0.1, row.p10)):
             places = np.clip([math.floor((share - 0.001) * row.n), math.ceil((share + 0.001) * row.n + 1)], 1, row.n)
             assert values[places[0] - 1] - 1e-9 <= estimate <= values[places[1] - 1] + 1e-9
+
+
+def test_pooled_revenue_errors_of_a_forecast_that_is_a_tenth_too_high(spark, folder):
+    found = CASE.of(plans.asset_revenue_metrics(spark, folder)).first()
+    measures = [found[name] for name in ("n", "mae", "rmse", "mape_pct", "smape_pct", "mean_bias", "corr")]
+    assert measures == pytest.approx([2, 57, math.sqrt((48**2 + 66**2) / 2), 10, 10 / 1.05, 57, 1])
+
+
+def test_a_sole_asset_carries_all_of_the_risk(spark, folder):
+    found = keyed(plans.asset_risk_contributions(spark, folder).where("fixed_share_assumption = 0.8D"), "stage")
+    assert found["test"][-4:] == pytest.approx((57, math.sqrt((48**2 + 66**2) / 2), 180 / math.sqrt(2), 90))
+    assert found["validation"][-4:] == pytest.approx((30, 30, None, 0))
