@@ -126,8 +126,9 @@ class Design:
         edges = self._measure(ValueCounts).edges(bins) if bins else None
         layout, size = Layout(len(self.encoder.numeric), self._width, edges), self.encoder.target.count
         count = max(ceil(size * self._width / SHARD_CELLS), FEWEST_SHARDS)
-        keyed = self.training.select(F.xxhash64("line_id").alias("key"), target(F.col(TARGET)).alias("target"), "inputs")
-        dealt = keyed.withColumn("shard", F.pmod("key", count)).repartition(self._tasks, "shard")
+        keyed = self.training.withColumns({"key": F.xxhash64("line_id"), "target": target(F.col(TARGET))})
+        dealt = keyed.select("key", "target", "inputs", F.pmod("key", count).alias("shard"))
+        dealt = dealt.repartition(self._tasks, "shard")
         packed = dealt.groupBy("shard").applyInArrow(lambda rows: _pack(layout, rows), "cells binary")
         return Shards(packed, layout, self._tasks, suit_one_task=size <= self.task_rows)
 

@@ -143,8 +143,8 @@ class Encoder:
 
         Its length does not grow with the number of categories.
         """
-        starts = _indicator_starts(len(self.numeric), self.categorical)
-        places = (F.coalesce(start + each.position(), F.lit(-1)) for start, each in zip(starts, self.categorical, strict=False))
+        features = _with_first_indicator(len(self.numeric), self.categorical)
+        places = (F.coalesce(start + each.position(), F.lit(-1)) for start, each in features)
         return F.concat(self._numbers(), F.array(*places).cast("array<double>"))
 
     def standardized_vector(self) -> Column:
@@ -153,8 +153,8 @@ class Encoder:
         return F.concat(self._numbers(f"({{}} - {centres}[i]) / {scales}[i]"), *map(_indicators, self.categorical))
 
 
-def _indicator_starts(numeric: int, categorical: Sequence[CategoricalInput]) -> Iterable[int]:
-    return accumulate((len(each.categories) for each in categorical), initial=numeric)
+def _with_first_indicator(numeric: int, features: Sequence[CategoricalInput]) -> Iterable[tuple[int, CategoricalInput]]:
+    return zip(accumulate((len(each.categories) for each in features), initial=numeric), features, strict=False)
 
 
 def _indicators(feature: CategoricalInput) -> Column:
@@ -187,7 +187,7 @@ def category_counts(table: DataFrame, features: Sequence[str], rows: Column) ->
 
 def _together(numeric: int, categorical: Sequence[CategoricalInput], combinations: Sequence[Row]) -> Counter:
     places = {}
-    for start, each in zip(_indicator_starts(numeric, categorical), categorical, strict=False):
+    for start, each in _with_first_indicator(numeric, categorical):
         places[each.feature] = {category: place for place, category in enumerate(each.categories, start)}
         places[each.feature][None] = places[each.feature][each.fill]
     counts = Counter()

@@ -71,11 +71,12 @@ class Layout:
     def records(self, inputs: pa.Array, keys: np.ndarray | int = 0, targets: np.ndarray | float = 0.0) -> np.ndarray:
         """One record per row of a design's `inputs`. A category takes one number, however many there are."""
         numbers, places = np.hsplit(as_matrix(inputs), [self.numeric])
+        if self.edges is not None:
+            numbers = np.transpose([*map(np.searchsorted, self.edges, numbers.T)])
         kind = "f4" if self.edges is None else "u1"
-        fields = [("key", "u8"), ("target", "f8"), ("numbers", kind, (self.numeric,)), ("places", "i4", places.shape[1:])]
-        records = np.zeros(len(inputs), fields)
-        records["key"], records["target"], records["places"] = keys, targets, places
-        records["numbers"] = numbers if self.edges is None else np.transpose([*map(np.searchsorted, self.edges, numbers.T)])
+        values = [("numbers", kind, numbers.shape[1:]), ("places", "i4", places.shape[1:])]
+        records = np.zeros(len(inputs), [("key", "u8"), ("target", "f8"), *values])
+        records["key"], records["target"], records["numbers"], records["places"] = keys, targets, numbers, places
         return records
 
     def shard(self, records: np.ndarray) -> Shard:

@@ -79,7 +79,9 @@ def _percent_status(cell: Column) -> Column:
     return F.when(is_missing, "missing").when(percent_to_fraction(cell).isNull(), "invalid").otherwise("ok")
 
 
-def percent_cells(rows: DataFrame, keys: Sequence[str] = ("line_id",), columns: Sequence[str] | None = None) -> DataFrame:
+def percent_cells(
+    rows: DataFrame, keys: Sequence[str] = ("line_id",), columns: Sequence[str] | None = None
+) -> DataFrame:
     """Every cell of the given or of all percent columns as a fraction, with status `ok`, `missing` or `invalid`."""
     columns = percent_columns(rows) if columns is None else columns
     by_name = [part for name in columns for part in (F.lit(name), F.col(quoted(name)))]
@@ -93,7 +95,7 @@ def percent_cells(rows: DataFrame, keys: Sequence[str] = ("line_id",), columns:
 
 
 def with_fractions(rows: DataFrame, columns: Sequence[str] | None = None, strict: bool = True) -> DataFrame:
-    """The table with the given or all percent columns as fractions. An invalid cell is null, or with `strict` an error."""
+    """Turn the given or all percent columns into fractions. An invalid cell is null, or with `strict` an error."""
     fractions = {}
     for name in percent_columns(rows) if columns is None else columns:
         cell = F.col(quoted(name))

@@ -131,7 +131,8 @@ def with_calendar(panel: DataFrame) -> DataFrame:
     """Add the season, and `time_index`: months counted from the start of the panel's first year."""
     first_year = panel.select(F.year(F.min("date"))).scalar()
     time_index = (F.col("year_num") - first_year) * 12 + F.col("month_num")
-    return with_terms(panel, CALENDAR_TERMS).withColumns({} if "time_index" in panel.columns else {"time_index": time_index})
+    dated = with_terms(panel, CALENDAR_TERMS)
+    return dated if "time_index" in panel.columns else dated.withColumn("time_index", time_index)
 
 
 def with_all_features(
@@ -149,5 +150,6 @@ def with_all_features(
     weather = [name for name in WEATHER if name in present]
     history = [feature for feature in ALL_HISTORY if feature.column in present and feature.name not in present]
     by_technology = interactions(weather, technologies if "technology" in present else ())
-    featured = with_terms(with_history(panel, history, order), anomaly_sizes(weather) | by_technology | nonlinear_terms(weather))
+    terms = anomaly_sizes(weather) | by_technology | nonlinear_terms(weather)
+    featured = with_terms(with_history(panel, history, order), terms)
     return with_calendar(featured).withColumn("stage", split.stage())

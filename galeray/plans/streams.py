@@ -41,7 +41,8 @@ def _caught_up(
     spark, path = output.spark, locate(output.spark, data_dir, table)
     landing = Landing(spark, f"{output.root}/landing/{table.name}", table.schema)
     if path.endswith(".parquet") and not files.is_file(spark, path):
-        stored = file_stream(spark, path, spark.read.parquet(path).schema, files.size_in_bytes(spark, path) // DELIVERIES)
+        batch_bytes = files.size_in_bytes(spark, path) // DELIVERIES
+        stored = file_stream(spark, path, spark.read.parquet(path).schema, batch_bytes)
         load = define(table.conform(prepare(stored)).union(landing.stream()), output=output)
         load.catch_up()
     else:

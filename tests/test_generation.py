@@ -128,7 +128,8 @@ def test_a_fetch_with_text_after_its_document_is_unreadable_and_displaces_nothin
     damaged["payload"] += ', "metadata": {"a": 1}'
     store(tmp_path, ASSET_REGISTER, [plant(1, "A")])
     store(tmp_path, GENERATION_PAYLOADS, [good, damaged])
-    assert tuples(ingest.check_generation_payloads(spark, tmp_path), "fetch_id", "status") == [(1, "ok"), (2, "unreadable")]
+    rated = ingest.check_generation_payloads(spark, tmp_path)
+    assert tuples(rated, "fetch_id", "status") == [(1, "ok"), (2, "unreadable")]
     assert tuples(ingest.generation_rows(spark, tmp_path), "fetch_id") == [(1,)]
 
 

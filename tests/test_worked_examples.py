@@ -43,8 +43,8 @@ def test_the_calendar_and_the_audit_of_a_panel_of_four_lines(spark, tmp_path):
         ("a", date(2020, 6, 1), "onshore_wind", None),
         ("a", date(2021, 12, 1), "onshore_wind", 0),
     ]
-    names = ("asset_id", "date", "technology", "generation_per_mw")
-    store(tmp_path, ASSET_MONTHS, ({"line_id": n, **dict(zip(names, line, strict=True))} for n, line in enumerate(lines)))
+    names = ("line_id", "asset_id", "date", "technology", "generation_per_mw")
+    store(tmp_path, ASSET_MONTHS, (dict(zip(names, (n, *line), strict=True)) for n, line in enumerate(lines)))
 
     march, _, june, december = (row[3:] for row in tuples(features.calendar_features(spark, tmp_path)))
     assert march == pytest.approx((2019, 3, 1, 1, 0, 0, 0, 3))
