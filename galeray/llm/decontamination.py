@@ -93,13 +93,16 @@ def _within_window(name: str) -> Column:
 
 
 def _benchmark_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
-    # A copy in a single case shows no names, and one that was re-wrapped may join or split them.
+    # A copy in a single case shows no names, and one with other separators may join or split them.
+    # Such renderings are indexed too, but only the item as it was written may have its slots refilled.
     text = whole_text()
-    renderings = F.array_distinct(F.array(text, F.lower(text), F.regexp_replace(text, r"\s+", " ")))
-    items = benchmark.select("item_id", F.explode(renderings).alias("text")).distinct()
-    templated = templates(items.withColumn("rendering", F.xxhash64("text")))
+    respaced = (F.regexp_replace(text, *change) for change in ((r"\s+", " "), (r"\s+", "\n"), (r"[.,;:!?]?\s+", " ")))
+    renderings = F.array_distinct(F.array(text, F.lower(text), *respaced))
+    items = benchmark.select("item_id", F.posexplode(renderings).alias("rendering", "text"))
+    templated = templates(items).groupBy("item_id", "values", "template").agg(F.min("rendering").alias("rendering"))
     width = F.least(F.size("template"), F.lit(evidence.window))
     is_slot = F.transform(_within_window("template"), lambda token: token.isin(NUMBER, NAME, UNIT))
+    ordinary_words = F.col("width") - F.size(F.array_remove(is_slot, False))
     return (
         _windows(templated, F.array(width), evidence.window)
         .where(F.col("width") >= evidence.min_words)
@@ -111,6 +114,7 @@ def _benchmark_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
             F.col("place").alias("item_place"),
             _within_window("values").alias("item_values"),
             is_slot.alias("is_slot"),
+            ((F.col("rendering") == 0) & (ordinary_words >= evidence.min_words)).alias("refillable"),
         )
     )
 
@@ -124,14 +128,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     index = staged(_benchmark_windows(benchmark, evidence), "benchmark-windows")
     widths = [row[0] for row in index.select(F.size("item_values")).distinct().collect()] or [evidence.window]
     corpus = templates(docs.select(document_key().alias("key"), whole_text().alias("text")))
-    windows = _windows(corpus, F.lit(sorted(widths)), evidence.window)
-    hits = join_lookup(windows.select("key", "place", "window", _within_window("values").alias("values")), index, ["window"])
+    windows = _windows(corpus, F.lit(sorted(widths)), evidence.window).withColumn("values", _within_window("values"))
+    hits = join_lookup(windows.select("key", "place", "window", "values"), index, ["window"])
 
     # The windows of one passage lie on one diagonal, and there are no more of them than the item has tokens.
     slots = "filter(arrays_zip(is_slot, item_values, values), token -> token.is_slot)"
     passages = (
         hits.selectExpr("*", "place - item_place AS diagonal", "values = item_values AS verbatim", f"{slots} AS slots")
-        .where(f"verbatim OR size(values) - size(slots) >= {evidence.min_words}")
+        .where("verbatim OR refillable")
         .groupBy("key", "item_id", "rendering", "item_tokens", "diagonal")
         .agg(
             F.expr("collect_set(struct(item_place, size(values) AS width, verbatim)) AS windows"),
@@ -164,7 +168,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     """
     best = F.expr("min(struct(-share AS rank, item_id, share, reparameterised)) AS best")
     found = benchmark_matches(docs, benchmark, evidence).groupBy("key").agg(F.count("*").alias("n_items"), best)
-    return join_lookup(docs.select(document_key().alias("key")), found, ["key"], "left").selectExpr(
+    rows = docs.select(document_key().alias("key")).join(found, "key", "left")
+    return rows.selectExpr(
         "key.doc_id",
         "n_items IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",

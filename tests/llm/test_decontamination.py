@@ -5,7 +5,7 @@ from tests.llm.corpora import ODD_ROWS, corpus, prose, stored_rows
 from tests.support import data_folder, frame, keyed, tuples
 
 # Questions made up for the tests.
-QUESTION = "{a} walks {x} {unit} to the mill, and {b} walks {y} {unit} more than {c}. How far does {d} walk in all?".format
+QUESTION = "{a} walks {x} {unit} to the mill, and {b} walks {y} {unit} more than {c}. How far does {d} walk?".format
 ORIGINAL = QUESTION(a="Anna", b="Ben", c="Anna", d="Ben", x=12, y="three", unit="miles")
 LONG, SHORT = prose(50, 60), "Which gas do plants take in?"
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, LONG), (3, SHORT), (4, "What is 12 + 7 + 5?"), (5, None), (6, "Why?")]
@@ -13,6 +13,7 @@ ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, LONG), (3, SHORT), (4, "What is 12 +
 CONTAMINATED = {
     ORIGINAL: (1, False),
     ORIGINAL.lower(): (1, False),
+    ORIGINAL.replace(".", "").replace(",", ""): (1, False),
     ORIGINAL.upper().replace(" ", " |\n"): (1, False),
     QUESTION(a="Mary Ann", b="Émile", c="Mary Ann", d="Émile", x="4.5", y="1,200", unit="km"): (1, True),
     " ".join(LONG.split()[20:33]): (2, False),
