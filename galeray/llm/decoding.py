@@ -14,12 +14,13 @@ import numpy as np
 import zstandard
 
 PERCENT_ESCAPE = r"%[0-9A-Fa-f]{2}"
-_HEX_ESCAPE = r"\\x[0-9A-Fa-f]{2}|[\\%]u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\}|&#[xX][0-9A-Fa-f]{1,6};"
+_HEX_ESCAPE = r"\\x#{2}|[\\%]u#{4}|\\U#{8}|\\u\{#{1,6}\}".replace("#", "[0-9A-Fa-f]")
+_ENTITY = r"&#[xX][0-9A-Fa-f]{1,6};|&#[0-9]{1,7};"
 
 # The soft hyphen and the zero-width characters, and the full-width forms of ASCII.
-_INVISIBLE = "­​‌‍⁠﻿"
-_FULL_WIDTH, _FULL_WIDTH_SHIFT = "！-～", 0xFEE0
-UNICODE_ESCAPE = rf"""{_HEX_ESCAPE}|&#[0-9]{{1,7}};|\\[\\/"']|[{_INVISIBLE}{_FULL_WIDTH}]"""
+_INVISIBLE = "".join(map(chr, (0x00AD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF)))
+_FULL_WIDTH, _FULL_WIDTH_SHIFT = "\N{FULLWIDTH EXCLAMATION MARK}-\N{FULLWIDTH TILDE}", 0xFEE0
+UNICODE_ESCAPE = rf"""{_HEX_ESCAPE}|{_ENTITY}|\\[\\/"']|[{_INVISIBLE}{_FULL_WIDTH}]"""
 
 # Long enough to hold the shortest secret. Lines of the usual wrapping widths continue a run.
 BASE64_RUN = r"[A-Za-z0-9+/_-]{22,}"

@@ -32,6 +32,8 @@ FUNCTION_WORDS = (
     *("el", "y", "los", "del", "se", "las", "por", "con", "no"),
 )
 
+_PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{M}"
+
 
 class Rule(NamedTuple):
     """SQL conditions on the columns of `text_measures` under which a rule votes. Otherwise it abstains."""
@@ -100,7 +102,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.regexp_extract_all("text", F.lit(r"\S+"), 0).alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
         # With each run of plain words cut to one letter, the many patterns below have little to read.
-        F.regexp_replace("text", r"[a-z\p{Ll}\p{Lo}\p{M}](?:[a-z \p{Ll}\p{Lo}\p{M}]*[a-z\p{Ll}\p{Lo}\p{M}])?", "a").alias("marks"),
+        F.regexp_replace("text", f"[{_PLAIN_LETTERS}](?:[{_PLAIN_LETTERS} ]*[{_PLAIN_LETTERS}])?", "a").alias("marks"),
     )
     covered = F.flatten(F.transform("repeated", lambda place: F.array(place, place + 1, place + 2)))
     measures = {

@@ -131,7 +131,8 @@ class _Contexts:
         self.runs = runs.cut(np.where(hot, 1, runs.sizes))
         hot = np.repeat(hot, np.where(hot, runs.sizes, 1))
 
-        encoded = _substrings(chunk.data, self.runs.starts, self.runs.sizes + chunk.layout.length - 1).dictionary_encode()
+        lengths = self.runs.sizes + chunk.layout.length - 1
+        encoded = _substrings(chunk.data, self.runs.starts, lengths).dictionary_encode()
         # Contexts are numbered as they first appear, which is in their earliest document.
         first_runs = run_starts(np.maximum.accumulate(encoded.indices.to_numpy()))
         keys = self.runs.keys[first_runs]
@@ -155,6 +156,11 @@ def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa
     return pa.concat_arrays([pa.array([], pa.binary()), *parts])
 
 
+def _message(*arrays: str) -> str:
+    """The schema of what passes between a chunk and a bucket: some packed arrays with one entry per key."""
+    return ", ".join(["chunk int", "bucket int", *(f"{name} binary" for name in arrays)])
+
+
 def _unpacked(messages: pa.Table, column: str, dtype: type) -> np.ndarray:
     return bytes_of(messages[column].combine_chunks().drop_null())[0].view(dtype)
 
@@ -171,8 +177,8 @@ def _ask_frequencies(layout: _Layout, docs: pa.Table) -> pa.Table:
     chunk = _Chunk(docs, layout)
     keys, counts = tally(chunk.runs.keys)
     address, bounds = chunk.addressed(keys)
-    counts = counts.clip(max=layout.hot_count).astype(np.uint16)
-    return pa.table(address | {"keys": as_binaries(keys.astype(np.uint32), bounds), "counts": as_binaries(counts, bounds)})
+    keys, counts = keys.astype(np.uint32), counts.clip(max=layout.hot_count).astype(np.uint16)
+    return pa.table(address | {"keys": as_binaries(keys, bounds), "counts": as_binaries(counts, bounds)})
 
 
 def _tell_frequencies(layout: _Layout, questions: pa.Table) -> pa.Table:
@@ -295,11 +301,10 @@ def remove_repeated_passages(
         own = chunks.toDF(*chunks.columns).groupBy("chunk")
         return own.cogroup(answers.groupBy("chunk")).applyInArrow(lambda left, right: step(layout, left, right), schema)
 
-    message = "chunk int, bucket int, {}".format
-    questions = each(chunks, "chunk", _ask_frequencies, message("keys binary, counts binary"))
-    frequencies = each(questions, "bucket", _tell_frequencies, message("frequency binary"))
-    questions = each_chunk_with(frequencies, _ask_repeats, message("keys binary, sizes binary, ids binary, texts binary"))
-    repeats = each(questions, "bucket", _tell_repeats, message("first binary, stop binary"))
+    questions = each(chunks, "chunk", _ask_frequencies, _message("keys", "counts"))
+    frequencies = each(questions, "bucket", _tell_frequencies, _message("frequency"))
+    questions = each_chunk_with(frequencies, _ask_repeats, _message("keys", "sizes", "ids", "texts"))
+    repeats = each(questions, "bucket", _tell_repeats, _message("first", "stop"))
     results = each_chunk_with(
         frequencies.unionByName(repeats, allowMissingColumns=True),
         _remove,

@@ -185,7 +185,7 @@ def _weigh(levels: list[Level], root_mass: float, settings: TreeSettings) -> Non
 
 
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = STANDARD) -> SuffixTree:
-    """Learn a tree from every whole text of `docs`. A null or empty text is one end token; repeated rows count again."""
+    """Learn a tree from every whole text. A null or empty one is one end token; repeated rows count again."""
     texts = id_and_text(in_small_batches(docs)).select("text")
     vocabulary = staged(_counted(texts, lambda tokens: tokens[1:]), "vocabulary")
     total, distinct = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()

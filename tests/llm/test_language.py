@@ -55,7 +55,8 @@ def test_distances_equal_those_of_plain_profiles(spark, profiles):
 
 
 def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, profiles):
-    docs = corpus(spark, [(None, "the night wind"), (2, None), (3, "12 + 3"), (4, "風が強かった"), *[(5, "die Nacht")] * 2])
+    rows = [(None, "the night wind"), (2, None), (3, "12 + 3"), (4, "風が強かった"), *[(5, "die Nacht")] * 2]
+    docs = corpus(spark, rows)
     assert tuples(keep_known_languages(docs, profiles)) == [row for row in tuples(docs) if row[0] in (None, 5)]
     assert tuples(keep_known_languages(docs, {}), "doc_id") == [(None,), (4,), (5,), (5,)]
 

@@ -46,7 +46,8 @@ def test_retrieval_loses_no_match_of_a_plain_containment_search(spark, retrieval
         rows.append((number, f"{prose(1000 + number, number % 9)} {' '.join(words)} {prose(2000, number % 5)}"))
         containment = len(shingles(words) & shingles(known[name])) / len(shingles(known[name]))
         expected += [(number, name, containment)] * (containment >= 0.8)
-    templates = [*((name, " ".join(words)) for name, words in known.items()), (None, "x y z"), ("A", None), ("B", "other")]
+    unusable = [(None, "x y z"), ("A", None), ("B", "other")]
+    templates = [*((name, " ".join(words)) for name, words in known.items()), *unusable]
     found = scan_licenses(corpus(spark, rows), frame(spark, "license string, text string", templates), retrieval)
     assert 80 < len(expected) < 200
     assert tuples(found.selectExpr("doc_id", "inline(matches)"), "doc_id", "license", "containment") == expected

@@ -31,7 +31,8 @@ def plain_findings(text):
         for kind, (pattern, group, least) in PLAIN_PATTERNS.items()
         for match in re.finditer(pattern, text or "")
     )
-    return sorted(((kind, start, end) for kind, start, end, least in matches if end - start >= least), key=lambda f: f[1])
+    long_enough = ((kind, start, end) for kind, start, end, least in matches if end - start >= least)
+    return sorted(long_enough, key=lambda finding: finding[1])
 
 
 def b64(data):
@@ -67,7 +68,7 @@ def test_each_layer_is_unwrapped_and_mapped_back(spark):
         escaped(ACCESS_KEY, "%{:02X}"): ["url"],
         quote(escaped(ACCESS_KEY, "%{:02X}")): ["url", "url"],
         **{escaped(ACCESS_KEY, form): ["unicode"] for form in ("\\u{:04x}", "\\x{:02x}", "&#{};", "&#x{:x};")},
-        "​".join(ACCESS_KEY): ["unicode"],
+        "\N{ZERO WIDTH SPACE}".join(ACCESS_KEY): ["unicode"],
         "".join(chr(ord(letter) + 0xFEE0) for letter in ACCESS_KEY): ["unicode"],
         b64(ACCESS_KEY): ["base64"],
         **{b64(compress(padded)): ["base64", "compressed"] for compress in compressors},
@@ -85,7 +86,8 @@ def test_a_span_covers_only_what_encodes_the_secret(spark):
         f"https://example.invalid/a/{b64(f'just some words: {ACCESS_KEY} and more')}",
         base64.encodebytes(f"{'. ' * 25}{ACCESS_KEY}{' .' * 40}".encode()).decode(),
     ]
-    in_url, in_path, in_lines = (text[f.start : f.end] for text, (f,) in zip(texts, findings_of(spark, texts), strict=True))
+    found = zip(texts, findings_of(spark, texts), strict=True)
+    in_url, in_path, in_lines = (text[only.start : only.end] for text, (only,) in found)
     assert in_url == VALUE
     assert len(in_path) == 28 and b64(ACCESS_KEY[1:19]) in in_path
     assert len(in_lines) == 29 and "\n" in in_lines

@@ -104,7 +104,8 @@ def test_word_order_matters_to_the_tree_but_not_to_its_root(spark, tree):
 
 def test_empty_tables_give_no_rows_and_no_knowledge(spark, tree):
     assert score_documents(corpus(spark, []), tree).isEmpty()
-    ((_, n_tokens, n_known, *scores),) = tuples(score_documents(corpus(spark, [(1, "a b")]), fit_suffix_tree(corpus(spark, []))))
+    untrained = fit_suffix_tree(corpus(spark, []))
+    ((_, n_tokens, n_known, *scores),) = tuples(score_documents(corpus(spark, [(1, "a b")]), untrained))
     assert (n_tokens, n_known, scores) == (3, 0, pytest.approx([0, 0]))
 
 
