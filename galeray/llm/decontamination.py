@@ -164,7 +164,9 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
 
     `benchmark` has `item_id` and `text`. Null and empty texts match nothing, on either side, and an
     empty benchmark leaves every document clean. A repeated item counts once; of equally covered items
-    the smallest id is named. For a clean document the last three columns are null.
+    the smallest id is named. For a clean document the last three columns are null. Each row is judged by
+    its own whole text, also if its id is null or repeated. Other columns are ignored, and an empty table
+    gives no rows.
     """
     best = F.expr("min(struct(-share AS rank, item_id, share, reparameterised)) AS best")
     found = benchmark_matches(docs, benchmark, evidence).groupBy("key").agg(F.count("*").alias("n_items"), best)

@@ -21,6 +21,9 @@ from galeray.sources.workspace import staged
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
+# This bounds the vote patterns, which are fetched from the executors, at about half a million.
+MOST_RULES = 12
+
 # Texts that are too short to judge, or mostly repetition, go whatever the rules say.
 BASE_FAILURE = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
@@ -180,6 +183,8 @@ def _improved(model: LabelModel, patterns: Sequence[tuple[Sequence[int], int]])
 
 def fit_label_model(voted: DataFrame, n_rules: int) -> LabelModel:
     """Estimate the rules' accuracies from the arrays `votes` of all rows. No rows leave the prior belief."""
+    if n_rules > MOST_RULES:
+        raise ValueError(f"At most {MOST_RULES} rules can vote together.")
     patterns = sorted(voted.groupBy("votes").count().collect())
     model = LabelModel(_PRIOR_GOOD_SHARE, [(_PRIOR_ON_GOOD, _PRIOR_ON_BAD)] * n_rules)
     for _ in range(_MOST_STEPS):
@@ -194,7 +199,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabilit
 
     `quality` is the posterior probability that the text is good. The accuracies behind it are learned
     from all rows that pass the base check, repeated ones included. A text is kept if it passes that
-    check and reaches `min_probability`. Null and empty texts fail the check.
+    check and reaches `min_probability`. Null and empty texts fail the check, long ones are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     votes = F.array(*(rule.vote() for rule in rules)).alias("votes")
     voted = staged(text_measures(docs), "measures").select("*", F.expr(BASE_FAILURE).alias("base_failed"), votes)

@@ -34,7 +34,8 @@ from galeray.llm.suffix_sort import GREATEST_DEPTH, sort_suffixes
 CHUNK_BYTES = 4 << 20
 HOT_KEY_COUNT = 16_384
 
-_UNIQUE, _REPEATED, _HOT = range(3)
+# How often a key occurs, with 1 for anything in between.
+_UNIQUE, _HOT = 0, 2
 _NO_KEY, _NO_ID = np.iinfo(np.uint64).max, np.iinfo(np.int64).max
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _AT_ONCE = 1 << 16
@@ -278,6 +279,7 @@ def remove_repeated_passages(
     bytes) and `kept`, the remaining bytes, for every row. A cut may fall inside a character. Strings
     are judged on the input and never span documents. Null and empty texts have no bytes. Rows with
     the same id take nothing from each other, and a null id counts as larger than any other.
+    A long text is never split, other columns are ignored, and an empty table gives no rows.
     `chunk_bytes` and `hot_count` size the work of a task, not the result.
     """
     if not 8 <= length <= GREATEST_DEPTH or not 2 <= hot_count < 2**16:

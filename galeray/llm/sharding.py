@@ -51,7 +51,8 @@ def shard_by_bytes(docs: DataFrame, shards: int, order_by: Sequence[str | Column
     for a separator), `shard` and `slot`, the row's position in its shard from 0. A row goes where
     its middle byte falls, so a shard misses its target by at most one document, and is empty only if
     a document outweighs a shard. A null text has size 1. Null keys come first, ties are ordered by
-    a hash of the text, and repeated rows get consecutive slots.
+    a hash of the text, and repeated rows get consecutive slots. Inside the struct no column name can
+    clash, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

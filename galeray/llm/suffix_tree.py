@@ -236,7 +236,8 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 
     `score` is the tree's log10 probability of the whole text, and `base_score` that of its root alone.
     A null or empty text is one end token. Each row is scored on its own, whatever its id. A tree
-    that was fitted on nothing gives every text the score 0.
+    that was fitted on nothing gives every text the score 0. Other columns are ignored, and an empty
+    table gives no rows.
     """
     schema = "doc_id long, n_tokens long, log_counts double, gain double, rare array<long>"
     scored = id_and_text(in_small_batches(docs)).mapInArrow(partial(_score_frequent, _send(docs, tree.levels)), schema)
