@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from galeray.functions.arrays import run_starts
+from galeray.functions.arrays import run_starts, tally
 from galeray.llm.batches import as_binaries, as_lists, bytes_of, text_slices
 from galeray.llm.components import LINKS, connected_components
 from galeray.llm.corpus import in_small_batches, whole_text
@@ -55,6 +55,17 @@ def _sketch(resemblance: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iter
         )
 
 
+def _in_blocks(members: DataFrame, crowd: str, block_texts: int) -> DataFrame:
+    """Split each crowd twice over: into `block`s, and differently again. `cells` are a text's two blocks."""
+    crowded = members.withColumn("crowd", F.expr(crowd))
+    weight = f"sum(greatest(n_shingles / {SHINGLES_PER_TEXT}, 1))"
+    crowds = crowded.groupBy("crowd").agg(F.expr(f"ceil({weight} / {block_texts}) AS blocks"))
+    first, second = (f"xxhash64(crowd, pmod(xxhash64(node, {split}), blocks))" for split in (1, 2))
+    placed = balanced_join(crowded, crowds, ["crowd"])
+    cells = f"array_distinct(array({first}, {second}))"
+    return placed.selectExpr(*members.columns, f"{first} AS block", f"{cells} AS cells")
+
+
 def _members(sketches: DataFrame, distinct: DataFrame, threshold: int, block_texts: int) -> DataFrame:
     """The texts that can reach the threshold, with their shared keys, their prefix and their blocks."""
     postings = sketches.join(distinct, "node", "semi").selectExpr("node", "explode(signature) AS key")
@@ -69,13 +80,8 @@ def _members(sketches: DataFrame, distinct: DataFrame, threshold: int, block_tex
         .selectExpr("*", "lists.key AS keys", "array_min(slice(lists.leader, 1, prefix_length)) AS anchor")
     )
     members = staged(shared.drop("lists").join(distinct.drop("least_id"), "node"), "members")
-
-    weight = f"sum(greatest(n_shingles / {SHINGLES_PER_TEXT}, 1))"
-    crowds = members.groupBy("anchor").agg(F.expr(f"ceil({weight} / {block_texts}) AS blocks"))
-    # A crowd is split twice over, so that links within its blocks also connect the blocks.
-    first, second = (f"xxhash64(anchor, pmod(xxhash64(node, {split}), blocks))" for split in (1, 2))
-    placed = balanced_join(members, crowds, ["anchor"])
-    return placed.selectExpr("*", f"{first} AS block", f"array_distinct(array({first}, {second})) AS cells")
+    # With every text in two blocks, links within the blocks of a crowd also connect those blocks.
+    return _in_blocks(members, "anchor", block_texts)
 
 
 def _link_cell(resemblance: Resemblance, threshold: int, cell: pa.Table) -> pa.Table:
@@ -102,28 +108,35 @@ def _links(cells: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 
 def _search_tile(resemblance: Resemblance, threshold: int, tile: pa.Table) -> pa.Table:
-    """For each text of a tile, the other blocks in which it has a match that it is not yet connected to."""
+    """For each text of a tile, the blocks in which it has a match that is neither connected nor already compared."""
     tile = tile.sort_by("block")
-    nodes, blocks, components, sizes = (tile[name].to_numpy() for name in ("node", "block", "component", "n_shingles"))
+    columns = ("node", "block", "first_block", "component", "n_shingles")
+    nodes, blocks, first_blocks, components, sizes = (tile[name].to_numpy() for name in columns)
     collisions = np.zeros((len(nodes), len(nodes)), np.uint8)
     for marks in bytes_of(tile["marks"].combine_chunks())[0].reshape(len(nodes), -1).T.copy():
         collisions += marks[:, None] == marks
     large_enough = 100 * sizes[:, None] >= resemblance.percent * sizes
-    undecided = (blocks[:, None] != blocks) & (components[:, None] != components)
+    undecided = (first_blocks[:, None] != first_blocks) & (components[:, None] != components)
     matches = (collisions >= threshold) & large_enough & large_enough.T & undecided
     block_starts = run_starts(blocks)
     texts, other = np.nonzero(np.logical_or.reduceat(matches, block_starts, axis=1))
-    return pa.table({"node": nodes[texts], "own": blocks[texts], "other": blocks[block_starts[other]]})
+    texts, counts = tally(texts)
+    others = as_lists(blocks[block_starts[other]], counts)
+    return pa.table({"node": nodes[texts], "own": blocks[texts], "others": others})
 
 
 def _remaining_cells(members: DataFrame, resemblance: Resemblance, block_texts: int) -> DataFrame:
     """The pairs of blocks in which each text has yet to be compared."""
-    entries = members.selectExpr(
-        "explode(slice(keys, 1, prefix_length)) AS key", "node", "block", "component", "n_shingles", "marks"
+    # A large component gets blocks of its own. Mixed with stragglers, each of them would meet every other.
+    large = members.groupBy("component").count().where(F.col("count") > block_texts)
+    sized = balanced_join(members.withColumnRenamed("block", "first_block"), large, ["component"], "left")
+    placed = _in_blocks(sized, "if(count IS NULL, anchor, ~component)", block_texts).selectExpr(
+        "slice(keys, 1, prefix_length) AS prefix", "node", "block", "first_block", "component", "n_shingles", "marks"
     )
+    entries = staged(placed, "blocks").selectExpr("explode(prefix) AS key", "* EXCEPT (prefix)")
     open_lists = (
         entries.groupBy("key", "component")
-        .agg(F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high"))
+        .agg(F.count("*").alias("n"), F.min("first_block").alias("low"), F.max("first_block").alias("high"))
         .groupBy("key")
         .agg(*map(F.expr, ["sum(n) AS n", "max(struct(n, component)) AS main", "min(low) < max(high) AS spread"]))
         .where("spread AND n > main.n")
@@ -145,9 +158,10 @@ def _remaining_cells(members: DataFrame, resemblance: Resemblance, block_texts:
     return (
         tiles.selectExpr(*entries.columns, "xxhash64(key, least(strip, partner), greatest(strip, partner)) AS tile")
         .groupBy("tile")
-        .applyInArrow(lambda tile: search(tile), "node long, own long, other long")
-        .groupBy("node")
-        .agg(F.expr("collect_set(xxhash64(least(own, other), greatest(own, other))) AS cells"))
+        .applyInArrow(lambda tile: search(tile), "node long, own long, others array<long>")
+        .groupBy("node", "own")
+        .agg(F.expr("array_distinct(flatten(collect_set(others))) AS others"))
+        .selectExpr("node", "transform(others, other -> xxhash64(least(own, other), greatest(own, other))) AS cells")
     )
 
 
@@ -159,16 +173,12 @@ def _with_keepers(docs: DataFrame, resemblance: Resemblance, block_texts: int) -
     """Each row's `identity` and `n_shingles`, and the identity of the `keeper` of its group."""
     texts = in_small_batches(docs).select(_identity(), whole_text().alias("text"))
     schema = "identity struct<doc_id: long, digest: binary>, n_shingles long, signature array<long>, marks binary"
+    sketches = texts.mapInArrow(partial(_sketch, resemblance), schema)
     # Once stored, the numbers are fixed. They name texts even where ids are null or repeated.
-    numbered = texts.mapInArrow(partial(_sketch, resemblance), schema).withColumn("node", F.monotonically_increasing_id())
-    sketches = staged(numbered, "sketches")
-    distinct = staged(
-        sketches.where("n_shingles > 0")
-        .groupBy("identity.digest")
-        .agg(F.expr("min(struct(node, identity, n_shingles, marks)) AS one"), F.min("identity.doc_id").alias("least_id"))
-        .select("one.*", "least_id"),
-        "distinct-texts",
-    )
+    sketches = staged(sketches.withColumn("node", F.monotonically_increasing_id()), "sketches")
+    one = F.min(F.struct("node", "identity", "n_shingles", "marks")).alias("one")
+    copies = sketches.where("n_shingles > 0").groupBy("identity.digest")
+    distinct = staged(copies.agg(one, F.min("identity.doc_id").alias("least_id")).select("one.*", "least_id"), "texts")
     in_play = _members(sketches, distinct, resemblance.min_collisions, block_texts)
     members = staged(in_play.join(texts.dropDuplicates(["identity"]), "identity"), "member-texts")
 
@@ -203,5 +213,6 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = STANDARD) -
     """Exactly one unchanged row of each group of `near_duplicate_groups`: one with the smallest id."""
     keepers = _with_keepers(docs, resemblance, BLOCK_TEXTS).where("identity = keeper")
     rows = docs.select(F.struct("*").alias("document"), _identity()).join(keepers, "identity", "semi")
-    repetition = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(F.col("document").cast("string"))))
+    any_fixed_order = F.xxhash64(F.col("document").cast("string"))
+    repetition = F.row_number().over(Window.partitionBy("identity").orderBy(any_fixed_order))
     return rows.withColumn("repetition", repetition).where("repetition = 1").select("document.*")
