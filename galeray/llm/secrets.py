@@ -13,11 +13,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from galeray.llm.corpus import whole_text
+from galeray.llm.corpus import in_small_batches, whole_text
 from galeray.llm.decoding import BASE64_RUN, PERCENT_ESCAPE, UNICODE_ESCAPE, Layer, inner_layers
 
 
@@ -114,7 +114,8 @@ def scan_secrets(docs: DataFrame, allowance: int = DECODED_CHARACTERS) -> DataFr
         by_row = {row: findings for row, _, findings in _scan_all(texts, allowance)}
         return pa.array([by_row.get(row, []) for row in range(len(texts))], _FINDINGS)
 
-    return docs.select("doc_id", F.arrow_udf(find_secrets, from_arrow_type(_FINDINGS))(whole_text()).alias("findings"))
+    findings = F.arrow_udf(find_secrets, from_arrow_type(_FINDINGS))(whole_text())
+    return in_small_batches(docs).select("doc_id", findings.alias("findings"))
 
 
 def _masked(text: str, findings: list[Finding], marker: str) -> str:
@@ -137,7 +138,8 @@ def redact_secrets(docs: DataFrame, marker: str = REDACTED, allowance: int = DEC
         by_row = {row: _masked(text, findings, marker) for row, text, findings in _scan_all(texts, allowance)}
         return pa.array([by_row.get(row) for row in range(len(texts))], pa.string())
 
-    rows = docs.select(F.struct("*").alias("document"), F.arrow_udf(mask_secrets, "string")(whole_text()).alias("masked"))
+    masked = F.arrow_udf(mask_secrets, "string")(whole_text())
+    rows = in_small_batches(docs).select(F.struct("*").alias("document"), masked.alias("masked"))
     document = F.col("document").withField("text", F.coalesce("masked", "document.text"))
     if "n_chars" in docs.columns:
         length = F.length("masked").cast(docs.schema["n_chars"].dataType)
