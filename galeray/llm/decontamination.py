@@ -3,7 +3,7 @@
 Texts become templates: case and punctuation are dropped, and each number, name and unit is replaced
 by a placeholder of its type. Every window of a document's template is hash-joined to the windows of
 the benchmark's. A window that matches only as a template counts if the slots of its passage were
-refilled consistently, each old value by one new value and the other way round.
+refilled consistently, each old value by one new value and vice versa.
 
 Everything is a column expression or a join. With a benchmark of ordinary size no text is shuffled.
 """
@@ -131,10 +131,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     windows = _windows(corpus, F.lit(sorted(widths)), evidence.window).withColumn("values", _within_window("values"))
     hits = join_lookup(windows.select("key", "place", "window", "values"), index, ["window"])
 
+    # A name at either end of a copy may have run together with a capitalised word beside it.
+    spelled = "concat_ws(' ', '', {}, '')".format
+    verbatim = f"contains({spelled('values')}, {spelled('item_values')})"
     # The windows of one passage lie on one diagonal, and there are no more of them than the item has tokens.
     slots = "filter(arrays_zip(is_slot, item_values, values), token -> token.is_slot)"
     passages = (
-        hits.selectExpr("*", "place - item_place AS diagonal", "values = item_values AS verbatim", f"{slots} AS slots")
+        hits.selectExpr("*", "place - item_place AS diagonal", f"{verbatim} AS verbatim", f"{slots} AS slots")
         .where("verbatim OR refillable")
         .groupBy("key", "item_id", "rendering", "item_tokens", "diagonal")
         .agg(

@@ -18,6 +18,7 @@ CONTAMINATED = {
     QUESTION(a="Mary Ann", b="Émile", c="Mary Ann", d="Émile", x="4.5", y="1,200", unit="km"): (1, True),
     " ".join(LONG.split()[20:33]): (2, False),
     SHORT: (3, False),
+    f"Quiz {SHORT}": (3, False),
     "What is 12 + 7 + 5?": (4, False),
 }
 CLEAN = [
