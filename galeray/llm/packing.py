@@ -24,8 +24,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from galeray.llm.batches import text_slices
-from galeray.llm.corpus import id_and_text
-from galeray.llm.tokens import TOKEN_TYPE, encode_texts
+from galeray.llm.corpus import id_and_text, in_small_batches
+from galeray.llm.tokens import TOKEN_TYPE, TextEncoder
 
 POOL_TOKENS = 8 << 20
 _WINDOWS_PER_BATCH = 256
@@ -77,7 +77,8 @@ class Piece(NamedTuple):
 
     def part(self, start: int, length: int) -> "Piece":
         """Up to `length` of its ids, from its `start`th on."""
-        return self._replace(start=self.start + start, token_ids=self.token_ids[start * _WIDTH : (start + length) * _WIDTH])
+        ids = self.token_ids[start * _WIDTH : (start + length) * _WIDTH]
+        return self._replace(start=self.start + start, token_ids=ids)
 
 
 class _Pool:
@@ -132,26 +133,26 @@ def fill_windows(documents: Iterable[Piece], window: int, max_slack: int) -> Ite
         yield pool.fill(window, max_slack)
 
 
-def _tokenized(encoder: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-    end = np.array(end_id, TOKEN_TYPE).tobytes()
+def _tokenized(sent: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+    encoder, end = TextEncoder(*sent.value), np.array(end_id, TOKEN_TYPE).tobytes()
     for batch in text_slices(batches):
-        ids, offsets = encode_texts(*encoder.value, batch["text"])
+        ids, offsets = encoder.encode(batch["text"])
         for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(ids, offsets[1:-1]), strict=True):
             yield Piece(doc_id, 0, len(own) + 1, own.tobytes() + end)
 
 
 def _pack_partition(
-    encoder: Broadcast, window: int, end_id: int, max_slack: int, batches: Iterator[pa.RecordBatch]
+    sent: Broadcast, window: int, end_id: int, max_slack: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    windows = fill_windows(_tokenized(encoder, end_id, batches), window, max_slack)
+    windows = fill_windows(_tokenized(sent, end_id, batches), window, max_slack)
     for group in batched(enumerate(windows, start=TaskContext.get().partitionId() << 32), _WINDOWS_PER_BATCH):
         rows = []
         for sequence_id, pieces in group:
             offset = 0
             for piece in pieces:
-                rows.append((piece.doc_id, piece.start, piece.length, piece.doc_tokens, sequence_id, offset, piece.token_ids))
+                rows.append({**piece._asdict(), "length": piece.length, "sequence_id": sequence_id, "offset": offset})
                 offset += piece.length
-        yield pa.record_batch(list(zip(*rows, strict=True)), schema=_PIECES)
+        yield pa.RecordBatch.from_pylist(rows, _PIECES)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, window: int, end_id: int, max_slack: int = 20) -> DataFrame:
@@ -169,10 +170,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int, end_id: in
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
-    encoder = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    sent = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
     # Sorted, a partition that is computed again after a failure gives the very same sequences.
-    ordered = id_and_text(docs).sortWithinPartitions("doc_id", "text")
-    return ordered.mapInArrow(partial(_pack_partition, encoder, window, end_id, max_slack), from_arrow_schema(_PIECES))
+    ordered = id_and_text(in_small_batches(docs)).sortWithinPartitions("doc_id", "text")
+    return ordered.mapInArrow(partial(_pack_partition, sent, window, end_id, max_slack), from_arrow_schema(_PIECES))
 
 
 def padded_sequences(pieces: DataFrame, window: int, pad_id: int = 0) -> DataFrame:

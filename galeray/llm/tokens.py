@@ -1,5 +1,6 @@
 """Token ids for batches of texts, from a file of the `tokenizers` library."""
 
+import re
 from array import array
 
 import numpy as np
@@ -14,49 +15,56 @@ TOKEN_TYPE = np.dtype("<u4")
 # The ids of this many short words are remembered. That only saves time; other words are encoded anew.
 REMEMBERED_WORDS, LONGEST_REMEMBERED = 700_000, 24
 
-_PROBE = " One, two\n\tthree's  45 Übung "
-
-
-def _word_ids(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    """Run the tokenizer's steps directly, which spares it the offsets and masks of a full encoding."""
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    joined = " ".join(words)
-    added = [content for content in added if content in joined]
-    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-    split, tokenize = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
-
-    def ids(word: str) -> list[int]:
-        if added and any(content in word for content in added):
-            return tokenizer.encode(word, add_special_tokens=False).ids
-        return [token.id for piece, _ in split(normalize(word)) for token in tokenize(piece)]
-
-    return [array("I", ids(word)).tobytes() for word in words]
-
-
-def _text_ids(tokenizer: Tokenizer, text: str) -> bytes:
-    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-
-def encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer drops white space, so that a text's ids are those of its words in turn."""
-    if tokenizer.pre_tokenizer is None:
-        return False
-    return _text_ids(tokenizer, _PROBE) == b"".join(_word_ids(tokenizer, _PROBE.split()))
-
-
-def encode_texts(tokenizer: Tokenizer, memo: dict[str, bytes], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of texts that are not null, end to end and without special tokens, and their offsets."""
-    if not encodes_words_alone(tokenizer):
-        data, offsets = bytes_of(pa.array([_text_ids(tokenizer, text) for text in texts.to_pylist()], pa.binary()))
+# Nearly all words are Latin-1 letters, perhaps with some of these marks after them.
+_LETTERS, _MARKS = "".join(filter(str.isalpha, map(chr, range(256)))), ".,:;!?#$%&*"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+_PROBE = f" One, two\n\tthree's  45 {_LETTERS}{_MARKS} {' '.join(f'x{mark}' for mark in _MARKS)} "
+
+
+class TextEncoder:
+    """Gives the ids that the tokenizer gives, without special tokens around them.
+
+    A tokenizer that drops white space and keeps runs of letters together is run only on the words that
+    `memo` lacks. Any other is run on whole texts.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, memo: dict[str, bytes]) -> None:
+        self._tokenizer, self._tokenize, self._memo = tokenizer, tokenizer.model.tokenize, memo
+        added = (re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+        self._has_added_token = re.compile("|".join(added) or "(?!)").search
+        self.by_word = bool(tokenizer.normalizer and tokenizer.pre_tokenizer)
+        if self.by_word:
+            self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
+            self.by_word = self._whole(_PROBE) == b"".join(map(self._new_word, _PROBE.split()))
+
+    def _as_the_model_sees(self, text: str) -> str:
+        pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str(self._tokenizer.normalizer.normalize_str(text))
+        return "".join(piece for piece, _ in pieces)
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _new_word(self, word: str) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(word)) or self._has_added_token(word):
+            ids = self._whole(word)
+        elif plain[2]:
+            ids = b"".join([self._memo.get(part) or self._new_word(part) for part in plain.groups()])
+        else:
+            # Going straight to the model spares the offsets and masks of a full encoding.
+            ids = array("I", [token.id for token in self._tokenize(word.translate(self._spelling))]).tobytes()
+        if len(self._memo) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED:
+            self._memo[word] = ids
+        return ids
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts that are not null, end to end, and their offsets."""
+        if self.by_word:
+            words = split_words(texts)
+            distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
+            remembered = zip(distinct, map(self._memo.get, distinct), strict=True)
+            ids = pa.array([known or self._new_word(word) for word, known in remembered], pa.large_binary())
+            data, offsets = bytes_of(ids.take(words.indices))
+            offsets = offsets[offsets_of(words.counts)]
+        else:
+            data, offsets = bytes_of(pa.array(map(self._whole, texts.to_pylist()), pa.large_binary()))
         return data.view(TOKEN_TYPE), offsets // TOKEN_TYPE.itemsize
-
-    words = split_words(texts)
-    distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
-    ids = list(map(memo.get, distinct))
-    unknown = [number for number, known in enumerate(ids) if known is None]
-    for number, found in zip(unknown, _word_ids(tokenizer, [distinct[number] for number in unknown]), strict=True):
-        ids[number] = found
-        if len(memo) < REMEMBERED_WORDS and len(distinct[number]) <= LONGEST_REMEMBERED:
-            memo[distinct[number]] = found
-    data, word_offsets = bytes_of(pa.array(ids, pa.large_binary()).take(words.indices))
-    return data.view(TOKEN_TYPE), word_offsets[offsets_of(words.counts)] // TOKEN_TYPE.itemsize

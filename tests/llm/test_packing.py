@@ -5,14 +5,13 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from galeray.llm import packing, queries
 from galeray.llm.packing import Piece, fill_windows, fullest_multiset, pack_documents, padded_sequences
-from galeray.llm.tokens import encode_texts, encodes_words_alone
+from galeray.llm.tokens import TextEncoder
 from tests.llm.corpora import ODD_ROWS, corpus, stored_rows
 
 WORD_FILE, BYTE_FILE = (f"{os.environ['TOKENIZER_DIR']}/{name}" for name in ("word_bpe_49k.json", "byte_bpe_50k.json"))
@@ -56,19 +55,23 @@ def test_awkward_equal_lengths_are_cut_rather_than_padded(monkeypatch):
     assert all(98 <= total <= 100 for total in totals[:-1])
 
 
+TRICKY = st.sampled_from([" ", "\n", "'s", "Σ", "\N{COMBINING CARON}", "<|endoftext|>", ".", "!,"])
+LATIN = st.text(st.characters(max_codepoint=255, categories=["L"]), max_size=6)
+
+
 @settings(deadline=None)
-@given(st.lists(st.lists(st.text(max_size=6) | st.sampled_from([" ", "\n", "'s", "Σ", "́", "<|endoftext|>"]))))
+@given(st.lists(st.lists(st.text(max_size=6) | LATIN | TRICKY)))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(parts):
     texts = ["", *map("".join, parts)]
     for tokenizer in (WORD_TOKENIZER, BYTE_TOKENIZER):
-        ids, offsets = encode_texts(tokenizer, {}, pa.array(texts))
+        ids, offsets = TextEncoder(tokenizer, {}).encode(pa.array(texts))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
 
 def test_only_a_tokenizer_that_drops_white_space_is_run_word_by_word():
-    assert encodes_words_alone(WORD_TOKENIZER)
-    assert not encodes_words_alone(BYTE_TOKENIZER)
+    assert TextEncoder(WORD_TOKENIZER, {}).by_word
+    assert not TextEncoder(BYTE_TOKENIZER, {}).by_word
 
 
 def test_odd_rows_survive_a_round_trip_through_padded_sequences(spark):
