@@ -27,7 +27,7 @@ SEED = 42
 SHARD_CELLS, TASK_CELLS = 2 << 20, 8 << 20
 FEWEST_SHARDS, MOST_TASK_ROWS = 2, 250_000
 
-type Params = Mapping[str, object]
+Params = Mapping[str, object]
 
 
 class Model(Protocol):

@@ -88,7 +88,8 @@ class Layout:
         return Shard(records, records["target"].copy(), inputs)
 
 
-type Kernel = Callable[[Shard], np.ndarray]
+# A plain alias, as a `type` statement could not travel to executors that lack this package.
+Kernel = Callable[[Shard], np.ndarray]
 
 
 class Passes(Protocol):

@@ -1,4 +1,4 @@
-from contextlib import contextmanager
+from contextlib import chdir, contextmanager
 
 import pytest
 
@@ -16,7 +16,9 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, the workers cannot import the package, just as on a cluster that lacks it.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
