@@ -29,8 +29,8 @@ from galeray.llm.minhash import InvertedLists, Resemblance, ShingleSets, shingle
 from galeray.operators.joins import balanced_join
 from galeray.sources.workspace import staged
 
-# A block, or one side of a tile, holds about this many texts; a block fewer if they are long.
-BLOCK_TEXTS, SHINGLES_PER_TEXT = 400, 1000
+# A block holds about this many texts, or fewer if they are long. A strip of a list holds only their marks.
+BLOCK_TEXTS, SHINGLES_PER_TEXT, BLOCKS_PER_STRIP = 400, 1000, 3
 
 STANDARD = Resemblance()
 
@@ -143,11 +143,12 @@ def _remaining_cells(members: DataFrame, resemblance: Resemblance, block_texts:
         .selectExpr(
             "key",
             "main.component AS main_component",
-            f"ceil(main.n / {block_texts}) AS main_strips",
-            f"ceil((n - main.n) / {block_texts}) AS other_strips",
+            f"ceil(main.n / {BLOCKS_PER_STRIP * block_texts}) AS main_strips",
+            f"ceil((n - main.n) / {BLOCKS_PER_STRIP * block_texts}) AS other_strips",
         )
     )
     # A list is cut into strips. A tile is two strips, of which at most one is of the main component.
+    # Every strip is in some tile, which also covers the pairs within it.
     in_main = "component = main_component"
     tiles = balanced_join(entries, open_lists, ["key"]).selectExpr(
         *entries.columns,
@@ -156,7 +157,8 @@ def _remaining_cells(members: DataFrame, resemblance: Resemblance, block_texts:
     )
     search = partial(_search_tile, resemblance, resemblance.min_collisions)
     return (
-        tiles.selectExpr(*entries.columns, "xxhash64(key, least(strip, partner), greatest(strip, partner)) AS tile")
+        tiles.where("strip != partner")
+        .selectExpr(*entries.columns, "xxhash64(key, least(strip, partner), greatest(strip, partner)) AS tile")
         .groupBy("tile")
         .applyInArrow(lambda tile: search(tile), "node long, own long, others array<long>")
         .groupBy("node", "own")
