@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from galeray.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _setup = threading.Lock()
 
@@ -55,6 +56,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """For a chain of `staged` steps: Spark frees each one's shuffle as it ends, not at a later garbage collection."""
+    before = spark.conf.get(CLEANUP_SETTING)
+    spark.conf.set(CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP_SETTING, before)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows now and cut their lineage, for a result that is read more than once."""
     shared_folder(rows.sparkSession)
