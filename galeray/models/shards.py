@@ -9,7 +9,7 @@ the jobs would be all scheduling, and each candidate instead gets a task of its
 import io
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from typing import Protocol, Self
 
 import numpy as np
@@ -53,6 +53,11 @@ class Shard:
         """A hash of each row, from which all its random draws are derived."""
         return self.records["key"]
 
+    @cached_property
+    def columns(self) -> np.ndarray:
+        """Its inputs, one contiguous row for each."""
+        return np.ascontiguousarray(self.inputs.T)
+
     def packed(self, rows: np.ndarray | slice = slice(None)) -> bytes:
         """Some or all of its rows, with their current targets."""
         records = self.records[rows].copy()
