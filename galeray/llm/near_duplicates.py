@@ -27,7 +27,7 @@ from galeray.llm.components import LINKS, connected_components
 from galeray.llm.corpus import in_small_batches, whole_text
 from galeray.llm.minhash import InvertedLists, Resemblance, ShingleSets, shingle_sets, signatures
 from galeray.operators.joins import balanced_join
-from galeray.sources.workspace import staged
+from galeray.sources.workspace import releasing_shuffles, staged
 
 # A block holds about this many texts, or fewer if they are long. A strip of a list holds only their marks.
 BLOCK_TEXTS, SHINGLES_PER_TEXT, BLOCKS_PER_STRIP = 400, 1000, 3
@@ -206,14 +206,17 @@ def near_duplicate_groups(
     names a component only if all its ids are null. `kept` says that `doc_id` is `component_id`, which
     holds for every repetition of such a row. `block_texts` sizes the work of a task, not the result.
     """
-    return _with_keepers(docs, resemblance, block_texts).selectExpr(
+    with releasing_shuffles(docs.sparkSession):
+        rows = _with_keepers(docs, resemblance, block_texts)
+    return rows.selectExpr(
         "identity.doc_id", "n_shingles", "keeper.doc_id AS component_id", "identity.doc_id <=> keeper.doc_id AS kept"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = STANDARD) -> DataFrame:
     """Exactly one unchanged row of each group of `near_duplicate_groups`: one with the smallest id."""
-    keepers = _with_keepers(docs, resemblance, BLOCK_TEXTS).where("identity = keeper")
+    with releasing_shuffles(docs.sparkSession):
+        keepers = _with_keepers(docs, resemblance, BLOCK_TEXTS).where("identity = keeper")
     rows = docs.select(F.struct("*").alias("document"), _identity()).join(keepers, "identity", "semi")
     any_fixed_order = F.xxhash64(F.col("document").cast("string"))
     repetition = F.row_number().over(Window.partitionBy("identity").orderBy(any_fixed_order))
