@@ -9,7 +9,7 @@ from galeray.operators.joins import balanced_join
 from galeray.sources import files
 from galeray.sources.workspace import new_folder
 
-# A stored table of up to this many compressed bytes is sent to every executor instead of shuffled.
+# A stored table of up to this many uncompressed bytes is sent to every executor instead of shuffled.
 BROADCAST_BYTES = 8 << 20
 
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
@@ -53,7 +53,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     spark = rows.sparkSession
     path = new_folder(spark, "lookup")
-    lookup.hint("rebalance").write.option("parquet.enable.dictionary", "false").parquet(path)
+    lookup.write.option("parquet.enable.dictionary", "false").parquet(path, compression="none")
     stored = spark.read.schema(lookup.schema).parquet(path)
     if files.size_in_bytes(spark, path) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(stored), list(keys), how)

@@ -17,6 +17,7 @@ from math import ceil, log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galeray.functions.parsing import computed_once
 from galeray.llm.corpus import document_key, join_lookup, whole_text
 from galeray.llm.license_templates import TEMPLATES
 from galeray.sources.workspace import staged
@@ -57,9 +58,19 @@ def _words() -> Column:
     return F.regexp_extract_all(spelling, F.lit(r"[a-z\p{L}\p{N}]+"), 0)
 
 
-def _shingles(words: str, first: str, last: str, width: int) -> str:
-    """SQL for the shingles of an array of words that start from `first` to `last`, spelled out."""
-    return f"transform(sequence({first}, {last}), i -> concat_ws(' ', slice({words}, i + 1, {width})))"
+def _shingle_at(place: Column, retrieval: Retrieval) -> Column:
+    return F.concat_ws(" ", F.slice("words", place + 1, retrieval.shingle_words))
+
+
+def _known_templates(templates: DataFrame, retrieval: Retrieval) -> DataFrame:
+    """Each usable `template` once, with its `license`, its `words` and their distinct `shingles`."""
+    places = F.sequence(F.lit(0), F.size("words") - retrieval.shingle_words)
+    usable = templates.select("license", _words().alias("words")).where(F.size("words") >= retrieval.shingle_words)
+    return usable.dropna().distinct().select(
+        "*",
+        F.xxhash64("license", "words").alias("template"),
+        F.array_distinct(F.transform(places, lambda place: _shingle_at(place, retrieval))).alias("shingles"),
+    )
 
 
 def _band_keys(rows: DataFrame, stride: int, bands: int, retrieval: Retrieval) -> DataFrame:
@@ -86,20 +97,8 @@ def _band_keys(rows: DataFrame, stride: int, bands: int, retrieval: Retrieval) -
     )
 
 
-def _proposals(docs: DataFrame, templates: DataFrame, retrieval: Retrieval) -> DataFrame:
-    """Per document `key`, the retrieved templates with their shingles and the places where each may begin."""
-    width, stride = retrieval.shingle_words, retrieval.window // 2
-    known = staged(
-        templates.select("license", _words().alias("words"))
-        .where(f"license IS NOT NULL AND size(words) >= {width}")
-        .distinct()
-        .selectExpr(
-            "*",
-            "xxhash64(license, words) AS template",
-            f"array_distinct({_shingles('words', '0', f'size(words) - {width}', width)}) AS shingles",
-        ),
-        "license-templates",
-    )
+def _proposals(docs: DataFrame, known: DataFrame, retrieval: Retrieval) -> DataFrame:
+    """Per document `key` and retrieved `template`, the places where it may begin, counted in windows."""
     sizes = known.select(F.least(F.size("shingles"), F.lit(retrieval.window))).distinct().collect()
     bands = max((retrieval.bands(size) for (size,) in sizes), default=1)
     index = (
@@ -108,34 +107,48 @@ def _proposals(docs: DataFrame, templates: DataFrame, retrieval: Retrieval) -> D
         .agg(F.min("place").alias("template_place"))
     )
 
-    windows = _band_keys(docs.select(document_key().alias("key"), _words().alias("words")), stride, bands, retrieval)
-    retrieved = (
-        join_lookup(windows, index, ["bucket"])
+    worded = docs.select(document_key().alias("key"), _words().alias("words"))
+    return (
+        join_lookup(_band_keys(worded, retrieval.window // 2, bands, retrieval), index, ["bucket"])
         .groupBy("key", "template")
         .agg(F.expr(f"collect_set(int(floor((place - template_place) / {retrieval.window}))) AS begins"))
     )
-    details = known.selectExpr("template", "license", "shingles", "size(words) AS length")
-    proposal = F.struct("license", "shingles", "length", "begins")
-    return join_lookup(retrieved, details, ["template"]).groupBy("key").agg(F.collect_list(proposal).alias("proposals"))
-
-
-def _verified(retrieval: Retrieval) -> str:
-    """SQL for the best match of each of the `proposals` in `words`, if its containment passes."""
-    width, window = retrieval.shingle_words, retrieval.window
-    # The stretch allows for the windows' own width, and for words that were put in.
-    margin = f"{2 * window} + int(p.length / 4)"
-    first = f"greatest(begin * {window} - ({margin}), 0)"
-    last = f"least(begin * {window} + p.length + {margin}, size(words) - {width})"
-    spelled = f"transform(sequence({first}, {last}), place -> struct(place, concat_ws(' ', slice(words, place + 1, {width})) AS shingle))"
-    found = f"transform(p.begins, begin -> filter({spelled}, s -> array_contains(p.shingles, s.shingle)))"
-    match = f"""struct(
-        size(array_distinct(hits.shingle)) / size(p.shingles) AS containment,
-        size(array_distinct(hits.shingle)) AS shingles,
-        p.license AS license,
-        array_min(hits.place) AS first_word,
-        array_max(hits.place) + {width} AS end_word)"""
-    best = f"transform(proposals, p -> array_max(transform({found}, hits -> {match})))"
-    return f"filter({best}, m -> m.containment >= {retrieval.min_containment})"
+
+
+def _best_match(retrieval: Retrieval) -> Column:
+    """The exact containment of a template's `shingles` in a text's `words`, at the best of its `begins`."""
+    # A stretch allows for the windows' own width, and for words that were put in.
+    margin = 2 * retrieval.window + (F.col("length") / 4).cast("int")
+
+    def hits_near(begin: Column) -> Column:
+        first = F.greatest(begin * retrieval.window - margin, F.lit(0))
+        last = F.least(begin * retrieval.window + F.col("length") + margin, F.size("words") - retrieval.shingle_words)
+        return F.filter(F.sequence(first, last), lambda at: F.array_contains("shingles", _shingle_at(at, retrieval)))
+
+    def described(hits: Column) -> Column:
+        found = F.size(F.array_distinct(F.transform(hits, lambda at: _shingle_at(at, retrieval))))
+        return F.struct(
+            (found / F.size("shingles")).alias("containment"),
+            found.alias("shingles"),
+            "license",
+            F.array_min(hits).alias("first_word"),
+            (F.array_max(hits) + retrieval.shingle_words).alias("end_word"),
+        )
+
+    return F.array_max(F.transform(F.transform("begins", hits_near), described))
+
+
+def _unbeaten(matches: Column) -> Column:
+    """The matches that no rival with more shingles found, less those missed, mostly covers."""
+
+    def merit(match: Column) -> Column:
+        return match.shingles * (2 - 1 / match.containment)
+
+    def beats(rival: Column, match: Column) -> Column:
+        overlap = F.least(match.end_word, rival.end_word) - F.greatest(match.first_word, rival.first_word)
+        return (merit(rival) > merit(match)) & (2 * overlap > match.end_word - match.first_word)
+
+    return F.filter(matches, lambda match: ~F.exists(matches, lambda rival: beats(rival, match)))
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, retrieval: Retrieval = STANDARD) -> DataFrame:
@@ -143,20 +156,25 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, retrieval
 
     `templates` has `license` and `text`, and defaults to `standard_templates`. Case, punctuation and
     line breaks do not matter. A match gives the `license`, the `containment`, the number of `shingles`
-    found, and the `first_word` and exclusive `end_word` of the best place. Where matches of different
-    licences cover mostly the same words, only those with the most shingles found less missed stay.
+    found, and the `first_word` and exclusive `end_word` of the best place. Where matches cover mostly
+    the same words, as those of related licences do, only the best stay.
 
     Null and empty texts state nothing and get empty arrays. Templates without a licence, or with fewer
     words than a shingle, are ignored.
     """
     templates = standard_templates(docs.sparkSession) if templates is None else templates
+    known = staged(_known_templates(templates, retrieval), "license-templates")
     rows = docs.select(document_key().alias("key"), "text")
-    proposed = join_lookup(rows, _proposals(docs, templates, retrieval), ["key"], "left")
-    verified = proposed.select("key.doc_id", "proposals", F.when(F.isnotnull("proposals"), _words()).alias("words"))
-    verified = verified.selectExpr("doc_id", f"coalesce({_verified(retrieval)}, array()) AS passed")
-
-    merit = "{0}.shingles * (2 - 1 / {0}.containment)".format
-    overlap = "least(m.end_word, rival.end_word) - greatest(m.first_word, rival.first_word)"
-    beaten = f"exists(passed, rival -> {merit('rival')} > {merit('m')} AND 2 * ({overlap}) > m.end_word - m.first_word)"
-    matches = verified.selectExpr("doc_id", f"sort_array(filter(passed, m -> NOT {beaten}), false) AS matches")
-    return matches.selectExpr("doc_id", "sort_array(array_distinct(matches.license)) AS licenses", "matches")
+    proposed = join_lookup(rows, _proposals(docs, known, retrieval), ["key"])
+    details = known.withColumn("length", F.size("words")).drop("words")
+    verified = (
+        join_lookup(proposed, details, ["template"])
+        .withColumn("words", _words())
+        .select("key", computed_once(_best_match(retrieval)).alias("match"))
+        .where(F.col("match.containment") >= retrieval.min_containment)
+        .groupBy("key")
+        .agg(F.collect_set("match").alias("passed"))
+    )
+    matches = F.sort_array(_unbeaten(F.coalesce("passed", F.array())), asc=False)
+    found = rows.join(verified, "key", "left").select("key.doc_id", matches.alias("matches"))
+    return found.selectExpr("doc_id", "sort_array(array_distinct(matches.license)) AS licenses", "matches")
