@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from galeray.errors import InputError
 from galeray.functions.arrays import offsets_of, run_starts, tally
 from galeray.llm.batches import text_portions
-from galeray.llm.corpus import whole_text
+from galeray.llm.corpus import in_small_batches, whole_text
 
 UNDETERMINED = "und"
 LANGUAGE_PROFILE_SIZE, DOCUMENT_PROFILE_SIZE = 1000, 300
@@ -102,7 +102,8 @@ def learn_profiles(docs: DataFrame, size: int = LANGUAGE_PROFILE_SIZE) -> dict[s
     length and then by code points.
     """
     counts = (
-        docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
+        in_small_batches(docs)
+        .select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
         .where("lang IS NOT NULL")
         .mapInArrow(_language_counts, "lang string, gram long, n long")
         .groupBy("lang", "gram")
@@ -171,7 +172,7 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray]) -> Data
     is null or has no letter is `und` with score 0, and so is every text if there are no profiles. Of
     equally close languages the first in alphabetical order wins.
     """
-    found = docs.select("doc_id", language_of(profiles).alias("found"))
+    found = in_small_batches(docs).select("doc_id", language_of(profiles).alias("found"))
     return found.selectExpr("doc_id", "found.lang AS lang_pred", "found.score")
 
 
@@ -181,6 +182,6 @@ def keep_known_languages(docs: DataFrame, profiles: dict[str, np.ndarray], min_s
     Texts without a letter go, as do those in a script that no profile knows, which score near 0.
     Without profiles nothing can be said against a text that has letters, and it stays.
     """
-    judged = docs.select(F.struct("*").alias("document"), language_of(profiles).alias("found"))
+    judged = in_small_batches(docs).select(F.struct("*").alias("document"), language_of(profiles).alias("found"))
     accepted = F.col("found.has_letter") & (F.col("found.score") >= (min_score if profiles else 0))
     return judged.where(accepted).select("document.*")
