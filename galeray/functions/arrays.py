@@ -5,6 +5,18 @@ from itertools import pairwise
 
 import numpy as np
 
+# Just under the most to which glibc's allocator raises its mapping threshold.
+_REUSED_BYTES = 31 << 20
+
+
+def reuse_freed_memory() -> None:
+    """Let this process reuse the memory of temporary arrays, instead of faulting it in for each one.
+
+    The allocator hands large blocks straight back to the system until it has seen a larger one
+    freed; see `M_MMAP_THRESHOLD` in mallopt(3). The block is never touched, so it costs nothing.
+    """
+    np.empty(_REUSED_BYTES, np.uint8)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive segments starts, and where the last one ends."""

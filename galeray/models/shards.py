@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from galeray.functions.arrays import reuse_freed_memory
 from galeray.functions.matrices import as_matrix
 from galeray.session import concurrently
 from galeray.sources.workspace import cached, checkpointed
@@ -86,6 +87,7 @@ class Layout:
 
     def shard(self, records: np.ndarray) -> Shard:
         """Spell out the indicators of some records."""
+        reuse_freed_memory()
         inputs = np.zeros((len(records), self.width), records["numbers"].dtype)
         inputs[:, : self.numeric] = records["numbers"]
         is_known = records["places"] >= 0
