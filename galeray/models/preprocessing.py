@@ -17,9 +17,10 @@ from galeray.domain import ASSET_MONTH, TARGET
 from galeray.errors import InputError
 from galeray.functions.matrices import doubles
 from galeray.operators.features import LARGEST_SET, feature_set
+from galeray.operators.joins import balanced_join
 from galeray.operators.medians import Summary, summarize
 from galeray.session import concurrently
-from galeray.sources.workspace import checkpointed
+from galeray.sources.workspace import checkpointed, staged
 
 ROW_COLUMNS = ("line_id", *ASSET_MONTH, TARGET)
 
@@ -168,20 +169,36 @@ def _combinations(table: DataFrame, features: Sequence[str], row_sets: Sequence[
     return members.groupBy("row_set", *features).count()
 
 
+def _with_positions(counts: DataFrame) -> DataFrame:
+    """Number each feature's categories from 0, range by range, so that no task has all of them."""
+    ranges = counts.repartitionByRange("feature", "category").withColumn("part", F.spark_partition_id())
+    # Range bounds are sampled anew in each run, so the ranges are stored before they are counted.
+    parts = staged(ranges, "categories")
+    starts = (
+        parts.groupBy("feature", "part")
+        .count()
+        .selectExpr("feature", "part", "sum(count) OVER (PARTITION BY feature ORDER BY part) - count AS start")
+    )
+    return (
+        parts.selectExpr("*", "row_number() OVER (PARTITION BY feature, part ORDER BY category) - 1 AS within")
+        .join(starts, ["feature", "part"])
+        .selectExpr(*counts.columns, "int(start + within) AS position")
+    )
+
+
 def category_counts(table: DataFrame, features: Sequence[str], rows: Column) -> DataFrame:
     """The categories of each feature among some rows, with their count, position and the fill category."""
     by_name = ", ".join(f"'{name}', {name}" for name in features)
-    return (
+    counts = _with_positions(
         _combinations(table, features, [rows])
         .selectExpr("count", f"explode(map({by_name})) AS (feature, category)")
         .where("category IS NOT NULL")
         .groupBy("feature", "category")
         .agg(F.expr("sum(count) AS train_rows"))
-        .selectExpr(
-            "*",
-            "row_number() OVER (PARTITION BY feature ORDER BY train_rows DESC, category) = 1 AS is_fill",
-            "row_number() OVER (PARTITION BY feature ORDER BY category) - 1 AS position",
-        )
+    )
+    fills = counts.groupBy("feature").agg(F.expr("min_by(category, struct(-train_rows, category)) AS fill"))
+    return balanced_join(counts, fills, ["feature"]).selectExpr(
+        "feature", "category", "train_rows", "category = fill AS is_fill", "position"
     )
 
 
