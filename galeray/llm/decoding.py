@@ -4,9 +4,11 @@ import base64
 import bz2
 import lzma
 import re
+import struct
 import sys
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from functools import partial
 from typing import NamedTuple
 
@@ -22,19 +24,29 @@ _INVISIBLE = "".join(map(chr, (0x00AD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF)))
 _FULL_WIDTH, _FULL_WIDTH_SHIFT = "\N{FULLWIDTH EXCLAMATION MARK}-\N{FULLWIDTH TILDE}", 0xFEE0
 UNICODE_ESCAPE = rf"""{_HEX_ESCAPE}|{_ENTITY}|\\[\\/"']|[{_INVISIBLE}{_FULL_WIDTH}]"""
 
+# A decoded layer holds bytes, one per character. These are the same disguises in UTF-8, and ASCII in UTF-16.
+_DISGUISES = (*_INVISIBLE, *(chr(point + _FULL_WIDTH_SHIFT) for point in range(ord("!"), ord("~") + 1)))
+_UTF8_DISGUISE = re.compile("|".join(character.encode().decode("latin-1") for character in _DISGUISES))
+_UTF16_RUN = re.compile(r"(?:[\t\r\n\x20-\x7e]\x00){15,}+[\t\r\n\x20-\x7e]?")
+
 # Long enough to hold the shortest secret. Lines of the usual wrapping widths continue a run.
 BASE64_RUN = r"[A-Za-z0-9+/_-]{22,}"
 _BASE64_BLOCK = re.compile(rf"(?<![A-Za-z0-9+/_-])(?:(?:[A-Za-z0-9+/]{{60,76}}\r?\n)+[A-Za-z0-9+/]+|{BASE64_RUN})=*")
-_READABLE_RUN = re.compile(rb"[\t\x20-\x7e]{16}")
-
-# Compressed streams by the bytes that they begin with: gzip, zlib, bzip2, xz and Zstandard.
-_DECOMPRESSORS = {
-    ("\x1f\x8b", "x\x01", "x\x5e", "x\x9c", "x\xda"): lambda: zlib.decompressobj(zlib.MAX_WBITS | 32),
-    ("BZh",): lambda: bz2.BZ2Decompressor(),
-    ("\xfd7zXZ\x00",): lambda: lzma.LZMADecompressor(memlimit=128 << 20),
+_READABLE_RUN = re.compile(rb"(?:[\t\x20-\x7e]|[\xc2-\xef][\x80-\xbf]{1,2}){16}")
+
+# Compression formats: a pattern for the bytes that a stream begins with, and how to read it.
+_FORMATS = {
+    "gzip": (r"\x1f\x8b\x08", lambda: zlib.decompressobj(zlib.MAX_WBITS | 16)),
+    "zlib": (r"x[\x01\x9c\xda]|\Ax\x5e", lambda: zlib.decompressobj()),
+    "zip": (r"PK\x03\x04.{4}\x08\x00.{20}", lambda: zlib.decompressobj(-zlib.MAX_WBITS)),
+    "bzip2": (r"BZh[1-9]1AY&SY", lambda: bz2.BZ2Decompressor()),
+    "xz": (r"\xfd7zXZ\x00", lambda: lzma.LZMADecompressor(memlimit=128 << 20)),
+    "zstandard": (r"\x28\xb5\x2f\xfd", lambda: zstandard.ZstdDecompressor().decompressobj()),
 }
-_ZSTANDARD = "\x28\xb5\x2f\xfd"
-_COMPRESSED = (_ZSTANDARD, *(magic for magics in _DECOMPRESSORS for magic in magics))
+_STREAM_START = re.compile("|".join(f"(?P<{name}>{start})" for name, (start, _) in _FORMATS.items()), re.DOTALL)
+
+# Streams are read in steps of this many bytes. Zstandard takes no limit, but makes at most 8 MB of one step.
+_STEP_BYTES = 256
 
 
 class Layer(NamedTuple):
@@ -63,6 +75,10 @@ def _unicode_character(escape: str) -> str:
     return chr(point) if point <= sys.maxunicode else "\N{REPLACEMENT CHARACTER}"
 
 
+def _utf8_character(encoded: str) -> str:
+    return encoded.encode("latin-1").decode()
+
+
 def _between(starts: np.ndarray, ends: np.ndarray, start: int, end: int) -> tuple[int, int]:
     return int(starts[start]), int(ends[end - 1])
 
@@ -102,33 +118,78 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
             usable = digits[shift : len(digits) - ((len(digits) - shift) % 4 == 1)]
             data = base64.urlsafe_b64decode(usable + "==")
             text = data.decode("latin-1")
-            if text.startswith(_COMPRESSED) or _READABLE_RUN.search(data):
+            if _STREAM_START.match(text) or _READABLE_RUN.search(data) or _UTF16_RUN.search(text):
                 is_digit = np.isin(np.frombuffer(block.encode(), np.uint8), list(b"\r\n="), invert=True)
                 places = first + np.flatnonzero(is_digit)[shift:]
                 yield layer.unwrapped("base64", text, partial(_digits_of_bytes, places, len(data), first + len(block)))
 
 
-def _decompress(text: str, limit: int) -> bytes:
-    data = text.encode("latin-1", "replace")
-    if text.startswith(_ZSTANDARD):
-        return zstandard.ZstdDecompressor().stream_reader(data).read(limit)
-    make = next(make for magics, make in _DECOMPRESSORS.items() if text.startswith(magics))
-    return make().decompress(data, limit)
+def _code_units(first: int, last: int, start: int, end: int) -> tuple[int, int]:
+    return first + 2 * start, min(first + 2 * end, last)
+
+
+def _from_utf16(layer: Layer) -> Iterator[Layer]:
+    """Runs of ASCII in UTF-16 of either byte order, as in encoded shell commands."""
+    for run in _UTF16_RUN.finditer(layer.text):
+        yield layer.unwrapped("utf-16", run[0][::2], partial(_code_units, *run.span()))
+
+
+class _Stream(NamedTuple):
+    """The content of a compressed stream, the stretch of its layer that was read, and whether that is all of it."""
+
+    content: str
+    start: int
+    end: int
+    is_complete: bool
+
+
+def _read_stream(header: re.Match, limit: int) -> _Stream:
+    """Read until there are `limit` bytes of content. A damaged stream gives what came before the damage."""
+    text, name, position = header.string, header.lastgroup, header.start()
+    if name == "zip":
+        # The header of an entry ends with the lengths of its name and of its extra field.
+        position = header.end() + sum(struct.unpack("<2H", header[0][-4:].encode("latin-1", "replace")))
+    reader, content = _FORMATS[name][1](), bytearray()
+    with suppress(OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+        while position < len(text) and len(content) < limit and not reader.eof:
+            step = text[position : position + _STEP_BYTES].encode("latin-1", "replace")
+            content += reader.decompress(step) if name == "zstandard" else reader.decompress(step, limit - len(content))
+            position += len(step) - len(reader.unused_data)
+    is_complete = (reader.eof or position == len(text)) and 0 < len(content) < limit
+    return _Stream(content.decode("latin-1"), header.start(), position, is_complete)
+
+
+def _streams(text: str, limit: int) -> Iterator[_Stream]:
+    """The compressed streams of a text, until they have given `limit` bytes in all."""
+    position = 0
+    while limit > 0 and (header := _STREAM_START.search(text, position)):
+        yield (stream := _read_stream(header, limit))
+        position, limit = max(stream.end, stream.start + 1), limit - len(stream.content)
+
+
+def _decompressed(layer: Layer, stream: _Stream) -> Layer:
+    """Any part of the content stems from the whole stream. One without a known end takes up the rest of its layer."""
+    span = stream.start, stream.end if stream.is_complete else len(layer.text)
+    return layer.unwrapped("compressed", stream.content, lambda *_: span)
 
 
-def _decompressed(layer: Layer, limit: int) -> Iterator[Layer]:
-    """The content of a compressed layer. Any part of it stems from the whole stream."""
-    if layer.text.startswith(_COMPRESSED):
-        try:
-            content = _decompress(layer.text, limit)
-        except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-            return
-        yield layer.unwrapped("compressed", content.decode("latin-1"), lambda *_: (0, len(layer.text)))
+def _blanked(layer: Layer, streams: Iterable[_Stream]) -> Layer:
+    """A layer with spaces in place of some streams, whose bytes look like escapes only by chance."""
+    parts, position = [], 0
+    for stream in streams:
+        parts += [layer.text[position : stream.start], " " * (stream.end - stream.start)]
+        position = stream.end
+    return layer._replace(text="".join([*parts, layer.text[position:]]))
 
 
 def inner_layers(layer: Layer, limit: int) -> Iterator[Layer]:
-    """Everything that one decoding step reveals. A compressed stream is read up to `limit` bytes."""
+    """Everything that one decoding step reveals. Its compressed streams are read up to `limit` bytes in all."""
+    if layer.encodings:
+        streams = list(_streams(layer.text, limit))
+        yield from (_decompressed(layer, stream) for stream in streams)
+        layer = _blanked(layer, (stream for stream in streams if stream.is_complete))
+        yield from _unescaped("utf-8", _UTF8_DISGUISE, _utf8_character, layer)
+        yield from _from_utf16(layer)
     yield from _unescaped("url", re.compile(PERCENT_ESCAPE), _percent_character, layer)
     yield from _unescaped("unicode", re.compile(UNICODE_ESCAPE), _unicode_character, layer)
     yield from _from_base64(layer)
-    yield from _decompressed(layer, limit)

@@ -82,6 +82,8 @@ def find_in_text(text: str, allowance: int = DECODED_CHARACTERS) -> list[Finding
                 continue
             if len(inner.text) > allowance or len(inner.encodings) > MOST_LAYERS_DEEP:
                 report(OPAQUE, inner, 0, len(inner.text))
+                # The attempt costs up to half of what is left, so many bombs take no longer than two.
+                allowance -= min(len(inner.text), allowance // 2)
                 continue
             allowance -= len(inner.text)
             seen.add(identity)
@@ -108,6 +110,9 @@ def scan_secrets(docs: DataFrame, allowance: int = DECODED_CHARACTERS) -> DataFr
 
     A text may decode to `allowance` characters plus `DECODED_PER_CHARACTER` for each of its own,
     in layers up to `MOST_LAYERS_DEEP`. A part that needs more is itself reported, as `opaque`.
+
+    Each row is scanned on its own, however long it is and also if its id is null or repeated. Other
+    columns are ignored, and an empty table gives no rows.
     """
 
     def find_secrets(texts: pa.Array) -> pa.Array:
@@ -132,6 +137,7 @@ def redact_secrets(docs: DataFrame, marker: str = REDACTED, allowance: int = DEC
 
     Findings that overlap or touch share one marker. A column `n_chars`, if there is one, is brought
     up to date where the text changed. Other rows stay exactly as they are, null texts included.
+    Repeated rows all stay, no column name can clash, and an empty table gives no rows.
     """
 
     def mask_secrets(texts: pa.Array) -> pa.Array:

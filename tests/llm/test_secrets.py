@@ -2,16 +2,20 @@ import base64
 import bz2
 import gzip
 import hashlib
+import io
 import lzma
 import re
+import zipfile
 import zlib
 from urllib.parse import quote
 
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from galeray.llm import queries, secrets
+from galeray.llm import decoding, queries, secrets
 from galeray.llm.secrets import redact_secrets, scan_secrets
-from tests.llm.corpora import ODD_ROWS, corpus, in_order, stored_rows
+from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose, stored_rows
 from tests.support import data_folder, keyed, tuples
 
 # All credentials in this file are made up for the tests.
@@ -80,6 +84,66 @@ def test_each_layer_is_unwrapped_and_mapped_back(spark):
     assert found == [[("access", 6, 6 + len(blob), encodings)] for blob, encodings in wrapped.items()]
 
 
+def test_decoded_bytes_are_also_read_as_utf8_and_utf16(spark):
+    spaced = "\N{ZERO WIDTH SPACE}".join(ACCESS_KEY)
+    wrapped = {
+        quote(spaced): ["url", "utf-8", "unicode"],
+        b64("".join(chr(ord(letter) + 0xFEE0) for letter in ACCESS_KEY)): ["base64", "utf-8", "unicode"],
+        b64(ACCESS_KEY.encode("utf-16-le")): ["base64", "utf-16"],
+        b64(gzip.compress(ACCESS_KEY.encode("utf-16-be"))): ["base64", "compressed", "utf-16"],
+    }
+    found = findings_of(spark, [f"see {blob} here" for blob in wrapped])
+    assert found == [[("access", 4, 4 + len(blob), encodings)] for blob, encodings in wrapped.items()]
+
+
+def test_compressed_streams_are_found_anywhere_in_a_layer(spark):
+    filler, leak, archive = prose(1, 300).encode(), f"{ACCESS_KEY} {prose(2, 300)}".encode(), io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as entries:
+        entries.writestr("notes.txt", filler)
+        entries.writestr("keys.txt", leak)
+    first, second = (quote(gzip.compress(content, mtime=0)) for content in (filler, leak))
+    # The last stream is cut off on purpose.
+    texts = [f"?data={first}{second}&page=2", b64(archive.getvalue()), b64(gzip.compress(leak)[:600])]
+    (member,), (entry,), (cut_off,) = findings_of(spark, texts)
+    assert texts[0][member.start : member.end] == second
+    assert len(texts[1]) / 3 < entry.start < entry.end < len(texts[1])
+    assert cut_off == ("access", 0, len(texts[2]), ["base64", "compressed"])
+
+
+WRAPPERS = (
+    b64,
+    lambda text: escaped(text, "%{:02x}"),
+    lambda text: escaped(text, "&#{};"),
+    lambda text: b64(text.encode("utf-16-le")),
+    lambda text: quote(zlib.compress(text.encode())),
+    lambda text: b64(zstandard.compress(text.encode())),
+    lambda text: b64(bz2.compress(text.encode())),
+)
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from(WRAPPERS), max_size=4))
+def test_a_secret_is_found_under_any_nesting(wrappers):
+    blob = ACCESS_KEY
+    for wrap in wrappers:
+        blob = wrap(blob)
+    assert ("access", 4, 4 + len(blob)) in [each[:3] for each in secrets.find_in_text(f"see {blob} here")]
+
+
+def test_many_bombs_cost_no_more_than_two(monkeypatch):
+    decoded = []
+
+    def measured(layer, limit):
+        for inner in decoding.inner_layers(layer, limit):
+            decoded.append(len(inner.text))
+            yield inner
+
+    monkeypatch.setattr(secrets, "inner_layers", measured)
+    text = " ".join([b64(bz2.compress(b" " * 5_000_000))] * 200)
+    assert [each.kind for each in secrets.find_in_text(text, allowance=1_000_000)] == ["opaque"] * 200
+    assert sum(decoded) <= 2 * (1_000_000 + secrets.DECODED_PER_CHARACTER * len(text))
+
+
 def test_a_span_covers_only_what_encodes_the_secret(spark):
     texts = [
         f"?q=1&{quote(ASSIGNMENT)}&page=2",
