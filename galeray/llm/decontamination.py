@@ -29,10 +29,10 @@ UNIT_NOUNS = """millimeter millimetre centimeter centimetre meter metre kilomete
     kilogram ton tonne ounce pound milliliter millilitre liter litre gallon pint cup second minute hour day week month
     year degree watt joule calorie dollar cent euro""".split()
 
-# A word in lower case; up to three capitalised words, as one name; any other word; a number; a unit sign.
+# A word in lower case; up to three capitalised words, as one name; any other word; a number or ordinal; a unit sign.
 _TOKEN = (
     r"[a-z\p{Ll}][a-z\p{L}\p{M}]*+|\p{Lu}\p{Ll}[\p{L}\p{M}]*+(?: \p{Lu}\p{Ll}[\p{L}\p{M}]*+){0,2}|\p{IsHan}"
-    r"|\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,:/]\p{N}++){0,8}|[%°\p{Sc}]"
+    r"|\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,:/]\p{N}++){0,8}(?:(?i:st|nd|rd|th)(?!\p{L}))?|[%°\p{Sc}]"
 )
 
 
@@ -62,8 +62,12 @@ def _placeholder(token: Column, value: Column) -> Column:
     listed = F.when(value.isin(units), UNIT).otherwise(NUMBER)
     return (
         F.when(value.isin(*units, *NUMBER_WORDS), listed)
-        .when(token != value, F.when(token != F.upper(token), NAME).otherwise(value))
         .when(value < ":", NUMBER)
+        .when(token != value, F.when(token != F.upper(token), NAME).otherwise(value))
+        # Patterns are tried only on the few tokens that do not begin in ASCII.
+        .when(value < "\x80", value)
+        .when(value.rlike(r"^\p{Nd}"), NUMBER)
+        .when(value.rlike(r"^\p{Sc}"), UNIT)
         .otherwise(value)
     )
 
@@ -185,7 +189,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = STANDARD) -> DataFrame:
-    """The rows, unchanged, that `flag_contamination` finds clean."""
+    """The rows, unchanged, that `flag_contamination` finds clean. Repeated ones all stay, and no name can clash."""
     found = benchmark_matches(docs, benchmark, evidence).select("key")
     rows = docs.select(F.struct("*").alias("document"), document_key().alias("key"))
     return join_lookup(rows, found, ["key"], "anti").select("document.*")

@@ -44,6 +44,15 @@ def test_numbers_names_and_units_become_placeholders(spark):
     assert " ".join(found.template) == "<name> paid <unit> <number> for <number> <unit> of rice ok"
 
 
+def test_ordinals_other_digits_and_other_currencies_fill_the_same_slots(spark):
+    question = "On the {} day of the fair a ticket costs {}, so what do {} tickets cost?".format
+    original = question("3rd", "$12", 4)
+    texts = [question("21st", "₹950", "४"), original.upper(), question("last", "little", "the")]
+    flags = flag_contamination(corpus(spark, enumerate(texts)), benchmark(spark, [(1, original)]))
+    found = tuples(flags, "doc_id", "share", "reparameterised")
+    assert found == [(0, 1, True), (1, 1, False), (2, None, None)]
+
+
 def test_copies_and_consistently_refilled_items_are_caught_and_nothing_else(spark):
     docs = planted(spark)
     flags = flag_contamination(docs, benchmark(spark))
