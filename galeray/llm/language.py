@@ -170,7 +170,8 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray]) -> Data
 
     The score is 1 less the out-of-place distance as a share of the largest possible one. A text that
     is null or has no letter is `und` with score 0, and so is every text if there are no profiles. Of
-    equally close languages the first in alphabetical order wins.
+    equally close languages the first in alphabetical order wins. Long texts are counted whole, and null or
+    repeated ids make no difference. Other columns are ignored, and an empty table gives no rows.
     """
     found = in_small_batches(docs).select("doc_id", language_of(profiles).alias("found"))
     return found.selectExpr("doc_id", "found.lang AS lang_pred", "found.score")
@@ -180,7 +181,8 @@ def keep_known_languages(docs: DataFrame, profiles: dict[str, np.ndarray], min_s
     """The rows, unchanged, whose text resembles one of the profiles.
 
     Texts without a letter go, as do those in a script that no profile knows, which score near 0.
-    Without profiles nothing can be said against a text that has letters, and it stays.
+    Without profiles nothing can be said against a text that has letters, and it stays. Repeated rows
+    stay or go together, no column name can clash, and an empty table gives no rows.
     """
     judged = in_small_batches(docs).select(F.struct("*").alias("document"), language_of(profiles).alias("found"))
     accepted = F.col("found.has_letter") & (F.col("found.score") >= (min_score if profiles else 0))

@@ -160,7 +160,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, retrieval
     the same words, as those of related licences do, only the best stay.
 
     Null and empty texts state nothing and get empty arrays. Templates without a licence, or with fewer
-    words than a shingle, are ignored.
+    words than a shingle, are ignored. Matches that are equally good all stay. Each row is judged by its own
+    whole text, also if its id is null or repeated. Other columns are ignored, and an empty table gives no rows.
     """
     templates = standard_templates(docs.sparkSession) if templates is None else templates
     known = staged(_known_templates(templates, retrieval), "license-templates")

@@ -205,6 +205,7 @@ def near_duplicate_groups(
     no word has no shingle and is linked with nothing. A null id counts as larger than any other, and
     names a component only if all its ids are null. `kept` says that `doc_id` is `component_id`, which
     holds for every repetition of such a row. `block_texts` sizes the work of a task, not the result.
+    Long texts are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     with releasing_shuffles(docs.sparkSession):
         rows = _with_keepers(docs, resemblance, block_texts)
@@ -214,7 +215,11 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = STANDARD) -> DataFrame:
-    """Exactly one unchanged row of each group of `near_duplicate_groups`: one with the smallest id."""
+    """Exactly one unchanged row of each group of `near_duplicate_groups`: one with the smallest id.
+
+    A tie in the id is settled by a hash of the text and then of the row. Texts without a word are in
+    no group, so each stays, once per id. No column name can clash, and an empty table gives no rows.
+    """
     with releasing_shuffles(docs.sparkSession):
         keepers = _with_keepers(docs, resemblance, BLOCK_TEXTS).where("identity = keeper")
     rows = docs.select(F.struct("*").alias("document"), _identity()).join(keepers, "identity", "semi")

@@ -165,6 +165,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int, end_id: in
     A document is cut at multiples of the window, and otherwise only if whole pieces would leave more
     than `max_slack` tokens of a sequence empty, as many copies of one awkward length do. A null or
     empty text is just `end_id`. Every row is packed, also if its id is null or it is repeated.
+    A long text is tokenized whole and fills many sequences. Of pieces that are equally long, the one
+    read last is placed first. Other columns are ignored, and an empty table gives no rows.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
