@@ -32,7 +32,7 @@ _UTF16_RUN = re.compile(r"(?:[\t\r\n\x20-\x7e]\x00){15,}+[\t\r\n\x20-\x7e]?")
 # Long enough to hold the shortest secret. Lines of the usual wrapping widths continue a run.
 BASE64_RUN = r"[A-Za-z0-9+/_-]{22,}"
 _BASE64_BLOCK = re.compile(rf"(?<![A-Za-z0-9+/_-])(?:(?:[A-Za-z0-9+/]{{60,76}}\r?\n)+[A-Za-z0-9+/]+|{BASE64_RUN})=*")
-_READABLE_RUN = re.compile(rb"(?:[\t\x20-\x7e]|[\xc2-\xef][\x80-\xbf]{1,2}){16}")
+_READABLE_RUN = re.compile(rb"(?:[\t\x20-\x7e]|\xc2\xad|[\xe2\xef][\x80-\xbf]{2}){16}")
 
 # Compression formats: a pattern for the bytes that a stream begins with, and how to read it.
 _FORMATS = {
