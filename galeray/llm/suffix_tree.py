@@ -1,22 +1,21 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The root holds the add-a-half distribution of all training tokens. It grows with the corpus and stays
-a table. Below it, the tree is grown one level per pass over the corpus: a context is considered if
-it is frequent, and retained if its smoothed next-token distribution diverges enough from that of its
-suffix. A token is scored by the longest retained suffix of what precedes it.
+The root holds the add-a-half distribution of all training tokens. Below it, the tree is grown one level
+per pass over the corpus: a context is considered if it occurs some number of times, and retained if its
+smoothed next-token distribution diverges enough from that of its suffix. A token is scored by the longest
+retained suffix of what precedes it. A state lists the tokens that follow it some number of times, and
+shares the rest of its mass among all others as its suffix does.
 
-A state lists the tokens that follow it with some least probability, and shares the rest of its mass
-among all others as its suffix does. A level thus has at most `1 / min_probability` entries however
-large the corpus is, so the levels travel to the tasks and no text is shuffled.
+Every level grows with the corpus and stays a table. Tasks are sent only the most frequent n-grams and
+Bloom filters, which both save shuffling and change no result: all other n-grams are scored by a join.
 
 Tokens are runs of anything but ASCII white space, with A-Z lower-cased, and then one end token, which
-is also the context of a text's first word. They are told apart by 64-bit hashes.
+is also the context of a text's first word. Tokens and n-grams are told apart by 64-bit hashes.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
 from math import ceil, log10
 
 import numpy as np
@@ -27,32 +26,40 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galeray.functions.arrays import offsets_of, run_starts, tally
-from galeray.llm.batches import as_lists, split_words, text_slices
+from galeray.functions.arrays import mixed, offsets_of, ranges, reuse_freed_memory, run_starts, tally
+from galeray.llm.batches import as_binaries, as_lists, bytes_of, split_words, text_slices
 from galeray.llm.corpus import id_and_text, in_small_batches
-from galeray.sources.workspace import staged
+from galeray.sources.workspace import releasing_shuffles, staged
 
 _END = 0
 
 # A task hands its counts to the shuffle whenever it has gathered this many.
-_GATHERED_COUNTS = 2 << 20
+_GATHERED_COUNTS = 1 << 20
+
+# A level's counts are added up in one bucket for every so many training tokens.
+BUCKET_TOKENS = 1 << 20
+
+# The most n-grams that are scored without a join, and the most 64-bit words in a Bloom filter.
+HEAD_GRAMS, FILTER_WORDS = 500_000, 2 << 20
+
+# A key sets one bit of its filter word for the six bits that it has at each of these places.
+_FILTER_SHIFTS = (46, 52, 58)
+
+_COUNT_COLUMNS = ("context", "suffix", "n")
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How a tree is grown.
 
-    A context needs `min_context_probability` and `min_context_count`; a token after it is listed if
-    the two together have `min_probability` and `min_count`. Counts are smoothed by a `discount` and
-    by `prior_weight` observations of the suffix's distribution. A context is retained if its
-    Kullback-Leibler divergence from its suffix is at least `min_divergence`, and is worth
-    `min_gain` nats of training likelihood per listed token.
+    A context needs `min_context_count`; a token after it is listed if the two together have
+    `min_count`. Counts are smoothed by a `discount` and by `prior_weight` observations of the suffix's
+    distribution. A context is retained if its Kullback-Leibler divergence from its suffix is at least
+    `min_divergence`, and is worth `min_gain` nats of training likelihood per listed token.
     """
 
     max_depth: int = 4
-    min_context_probability: float = 1e-5
     min_context_count: int = 20
-    min_probability: float = 1e-6
     min_count: int = 4
     discount: float = 0.75
     prior_weight: float = 20.0
@@ -63,170 +70,209 @@ class TreeSettings:
 STANDARD = TreeSettings()
 
 
-@dataclass
-class Level:
-    """The frequent n-grams of one length, as transitions and as contexts.
-
-    A longer n-gram is keyed by the numbers that its prefix and its suffix have on the level above.
-    `gain` is the log10 of a transition's probability over that of its suffix, and `backoff` the same
-    for the tokens that a context does not list. Both are 0 where the context is not retained.
-    """
-
-    keys: pd.Index
-    counts: np.ndarray
-    is_context: np.ndarray
-    gain: np.ndarray
-    backoff: np.ndarray
-
-
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted tree: the table of each `token` and its count `n`, their sum and number, and the levels."""
+    """A fitted tree with contexts of up to `depth` tokens.
 
-    vocabulary: DataFrame
-    train_tokens: int
-    distinct_tokens: int
-    levels: list[Level]
+    `grams` has each n-gram's `key`, its count `n`, and what an occurrence adds to a text's log10
+    probability: `root` for being a known token rather than an unknown one, and `gain` for its parts as a
+    transition and as a context. `root_mass` is what a token's count plus a half is divided by at the root.
+    """
 
-    @property
-    def root_mass(self) -> float:
-        """What a token's count plus a half is divided by at the root."""
-        return self.train_tokens + 0.5 * (self.distinct_tokens + 1)
+    grams: DataFrame
+    depth: int
+    train_tokens: int
+    root_mass: float
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts after one leading end token, and how many each text has."""
+    reuse_freed_memory()
     words = split_words(pc.ascii_lower(texts))
     hashes = words.distinct_hashes().view(np.int64)[words.indices]
     return np.insert(hashes, offsets_of(words.counts), _END), words.counts + 1
 
 
-def _extensions(level: Level, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Given the n-gram that ends at each position, or -1: the positions after a context, and their longer keys."""
-    after = np.flatnonzero(np.append(level.is_context, False)[grams[:-1]]) + 1
-    return after, np.where(grams[after] < 0, -1, grams[after - 1] * len(level.keys) + grams[after])
-
+def _longer(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of n-grams, from those of all but their last and of all but their first token."""
+    return mixed(contexts.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + suffixes.view(np.uint64) + 1).view(np.int64)
 
-def _descend(levels: list[Level], tokens: np.ndarray) -> Iterator[np.ndarray]:
-    """For each level, the number of the n-gram that ends at each position, or -1."""
-    yield (grams := levels[0].keys.get_indexer(tokens))
-    for above, level in pairwise(levels):
-        after, keys = _extensions(above, grams)
-        grams = np.full(len(tokens), -1)
-        grams[after] = level.keys.get_indexer(keys)
-        yield grams
 
+def _descend(tokens: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+    """For each level down to `depth`, the key of the n-gram that ends at each position, even if it spans texts."""
+    yield (keys := tokens)
+    for _ in range(depth):
+        yield (keys := np.append(_END, _longer(keys[:-1], keys[1:])))
 
-def _send(docs: DataFrame, levels: list[Level]) -> Broadcast:
-    """Broadcast the levels as plain dictionaries, which executors can read without having this package."""
-    return docs.sparkSession.sparkContext.broadcast([vars(level) for level in levels])
 
+def _bloom_filter(grams: DataFrame) -> np.ndarray:
+    """A filter that lets every `key` pass, and few others unless it is full."""
+    words = np.zeros(min(grams.count() // 3 + 1, FILTER_WORDS), np.int64)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS)
+    found = grams.groupBy(F.pmod("key", len(words)).alias("word")).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+    words[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return words
 
-def _receive(sent: Broadcast) -> list[Level]:
-    return [Level(**fields) for fields in sent.value]
 
+def _may_hold(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    found = words.take(keys - keys // len(words) * len(words))
+    return reduce(np.bitwise_and, (found >> (keys >> shift & 63) for shift in _FILTER_SHIFTS), 1) > 0
 
-def _candidates(sent: Broadcast, tokens: np.ndarray) -> np.ndarray:
-    levels = _receive(sent)
-    *_, grams = _descend(levels, tokens)
-    keys = _extensions(levels[-1], grams)[1]
-    return keys[keys >= 0]
 
-
-def _summed(counts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    keys, numbers = map(np.concatenate, zip(*counts, strict=True))
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One position of each distinct key, in the keys' order, and the sum of its counts."""
     order = np.argsort(keys)
     starts = run_starts(keys[order])
-    return pa.record_batch({"key": keys[order[starts]], "n": np.add.reduceat(numbers[order], starts)})
+    return order[starts], np.add.reduceat(counts[order], starts)
 
 
-def _partial_counts(keys_of: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gathered(columns_of: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The columns that `columns_of` makes of the tokens, for several slices of texts at a time."""
     gathered = []
     for batch in text_slices(batches):
-        gathered.append(tally(keys_of(_tokens(batch["text"])[0])))
-        if sum(len(keys) for keys, _ in gathered) > _GATHERED_COUNTS:
-            yield _summed(gathered)
+        gathered.append(np.stack(columns_of(*_tokens(batch["text"]))))
+        if sum(columns.shape[1] for columns in gathered) > _GATHERED_COUNTS:
+            yield np.hstack(gathered)
             gathered = []
     if gathered:
-        yield _summed(gathered)
-
+        yield np.hstack(gathered)
+
+
+def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for keys, counts in _gathered(lambda tokens, _: tally(tokens[1:]), batches):
+        distinct, sums = _summed(keys, counts)
+        yield pa.record_batch({"key": keys[distinct], "n": sums})
+
+
+def _candidates(above: Broadcast, depth: int, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The context and the suffix of each n-gram within a text, if the level above may have both."""
+    *_, keys = _descend(tokens, depth - 1)
+    ends = np.flatnonzero((ranges(1, lengths) >= depth) & _may_hold(above.value, ~keys[:-1])) + 1
+    ends = ends[_may_hold(above.value, keys[ends])]
+    return keys[ends - 1], keys[ends]
+
+
+def _deal_counts(candidates: Callable, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts as packed arrays, one row per bucket, as most n-grams prove too rare to be worth a row."""
+    for contexts, suffixes in _gathered(candidates, batches):
+        keys = _longer(contexts, suffixes)
+        distinct, counts = _summed(keys, np.ones(len(keys), np.int64))
+        owners = ((keys[distinct] >> 32) + 2**31) * buckets >> 32
+        bounds = np.append(run_starts(owners), len(owners))
+        packed = (as_binaries(column, bounds) for column in (contexts[distinct], suffixes[distinct], counts))
+        yield pa.record_batch([owners[bounds[:-1]], *packed], ["bucket", *_COUNT_COLUMNS])
+
+
+def _listed_in_bucket(min_count: int, bucket: pa.Table) -> pa.Table:
+    reuse_freed_memory()
+    contexts, suffixes, counts = (bytes_of(bucket[name].combine_chunks())[0].view(np.int64) for name in _COUNT_COLUMNS)
+    distinct, sums = _summed(keys := _longer(contexts, suffixes), counts)
+    listed, sums = distinct[sums >= min_count], sums[sums >= min_count]
+    return pa.table({"key": keys[listed], "context": contexts[listed], "suffix": suffixes[listed], "n": sums})
+
+
+def _next_level(texts: DataFrame, above: DataFrame, depth: int, buckets: int, settings: TreeSettings) -> DataFrame:
+    """The listed tokens after contexts of `depth` tokens, with their `probability` and that `inherited`."""
+    contexts = above.where(F.col("n") >= settings.min_context_count)
+    # The filter holds the contexts a second time, with their keys inverted.
+    keys = above.select("key").union(contexts.selectExpr("~key"))
+    sent = texts.sparkSession.sparkContext.broadcast(_bloom_filter(keys))
+    deal = partial(_deal_counts, partial(_candidates, sent, depth), buckets)
+    dealt = texts.mapInArrow(deal, "bucket long, context binary, suffix binary, n binary").groupBy("bucket")
+    counts = dealt.applyInArrow(
+        lambda bucket: _listed_in_bucket(settings.min_count, bucket), "key long, context long, suffix long, n long"
+    )
+    evidence = F.col("n") - settings.discount + settings.prior_weight * F.col("inherited")
+    level = (
+        counts.join(contexts.selectExpr("key AS context", "n AS context_n", "suffix AS parent"), "context")
+        .join(above.selectExpr("key AS suffix", "probability AS inherited"), "suffix")
+        .withColumn("probability", evidence / (F.col("context_n") + settings.prior_weight))
+    )
+    level = staged(level, "tree-level")
+    sent.destroy()
+    return level
 
-def _counted(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    counts = texts.mapInArrow(partial(_partial_counts, keys_of), "key long, n long")
-    return counts.groupBy("key").agg(F.sum("n").alias("n"))
 
+def _retained(level: DataFrame, deeper: DataFrame | None, settings: TreeSettings) -> DataFrame:
+    """The contexts that diverge enough or are the suffix of a `deeper` retained one.
 
-def _frequent(counts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.where(F.col("n") >= least).toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["n"].to_numpy()
+    `backoff` is the log10 of the probability of the tokens that a context does not list, over that in its suffix.
+    """
+    states = level.groupBy("context", "parent", "context_n").agg(
+        F.expr("count(*) AS listed"),
+        F.expr("1 - sum(probability) AS rest"),
+        F.expr("1 - sum(inherited) AS inherited_rest"),
+        F.expr("sum(probability * ln(probability / inherited)) AS listed_divergence"),
+    )
+    needed = F.greatest(F.lit(settings.min_divergence), settings.min_gain * F.col("listed") / F.col("context_n"))
+    is_retained = F.expr("listed_divergence + rest * ln(rest / inherited_rest)") >= needed
+    if deeper is not None:
+        states = states.join(deeper.selectExpr("parent AS context", "true AS is_suffix").distinct(), "context", "left")
+        is_retained |= F.col("is_suffix")
+    columns = ("context", "parent", "context_n", "log10(rest / inherited_rest) AS backoff")
+    return staged(states.where(is_retained).selectExpr(*columns), "tree-contexts")
 
 
-def _weigh(levels: list[Level], root_mass: float, settings: TreeSettings) -> None:
-    """Smooth each context's distribution, test its divergence, and keep the weights of the retained ones."""
-    probability, tests = (levels[0].counts + 0.5) / root_mass, []
-    for above, level in pairwise(levels):
-        contexts, suffixes = np.divmod(level.keys.to_numpy(), len(above.keys))
-        per_context = partial(np.bincount, contexts, minlength=len(above.keys))
-        inherited = probability[suffixes]
-        evidence = level.counts - settings.discount + settings.prior_weight * inherited
-        probability = evidence / (above.counts[contexts] + settings.prior_weight)
-        rest = 1 - per_context(probability)
-        level.gain, above.backoff = np.log10(probability / inherited), np.log10(rest / (1 - per_context(inherited)))
-        divergence = np.log(10) * (per_context(probability * level.gain) + rest * above.backoff)
-        needed = np.maximum(settings.min_divergence, settings.min_gain * per_context() / above.counts)
-        tests.append((contexts, suffixes, (divergence >= needed) & (per_context() > 0)))
+def _weigh(vocabulary: DataFrame, levels: list[DataFrame], settings: TreeSettings) -> DataFrame:
+    """The `grams` of a tree. The ratios of ever longer contexts multiply up to that of the longest retained one.
 
-    # The suffixes of a retained context are retained with it.
-    retained = np.zeros(len(levels[-1].keys), bool)
-    for above, level, (contexts, suffixes, passed) in reversed(list(zip(levels, levels[1:], tests, strict=False))):
-        passed[suffixes[retained]] = True
-        retained = passed
-        level.gain, above.backoff = level.gain * retained[contexts], above.backoff * retained
+    A context adds its backoff wherever it occurs, and a token that it lists takes that back.
+    """
+    parts, retained = [vocabulary.selectExpr("key", "n", "log10(2 * n + 1) AS root", "0D AS gain")], None
+    for level in reversed(levels):
+        retained = _retained(level, retained, settings)
+        listed = level.join(retained.select("context", "backoff"), "context")
+        parts.append(listed.selectExpr("key", "n", "0D", "log10(probability / inherited) - backoff"))
+        parts.append(retained.selectExpr("context", "context_n", "0D", "backoff"))
+    sums = (F.sum(name).alias(name) for name in ("root", "gain"))
+    return reduce(DataFrame.union, parts).groupBy("key").agg(F.max("n").alias("n"), *sums)
 
 
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = STANDARD) -> SuffixTree:
     """Learn a tree from every whole text. A null or empty one is one end token; repeated rows count again."""
     texts = id_and_text(in_small_batches(docs)).select("text")
-    vocabulary = staged(_counted(texts, lambda tokens: tokens[1:]), "vocabulary")
-    total, distinct = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
-    least = max(settings.min_count, ceil(settings.min_probability * total))
-    least_context = max(settings.min_context_count, settings.min_context_probability * total)
-
-    keys, counts = _frequent(vocabulary, least)
-    ends_text = keys == _END
-    levels = [Level(pd.Index(keys), counts, counts >= least_context, *np.zeros((2, len(keys))))]
-    while len(levels) <= settings.max_depth and levels[-1].is_context.any():
-        keys, counts = _frequent(_counted(texts, partial(_candidates, _send(docs, levels))), least)
-        ends_text = ends_text[keys % len(ends_text)]
-        levels.append(Level(pd.Index(keys), counts, (counts >= least_context) & ~ends_text, *np.zeros((2, len(keys)))))
-
-    tree = SuffixTree(vocabulary.withColumnRenamed("key", "token"), total, distinct, levels)
-    _weigh(levels, tree.root_mass, settings)
-    return tree
-
-
-def _score_frequent(sent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All of a text's score but the root probabilities of its rare tokens, which it hands on."""
-    levels = _receive(sent)
-    log_counts = np.append(np.log10(levels[0].counts + 0.5), 0)
+    with releasing_shuffles(docs.sparkSession):
+        counts = texts.mapInArrow(_token_counts, "key long, n long")
+        vocabulary = staged(counts.groupBy("key").agg(F.sum("n").alias("n")), "vocabulary")
+        total, distinct = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
+        root_mass = total + 0.5 * (distinct + 1)
+
+        level = vocabulary.withColumns({"suffix": F.lit(_END), "probability": (F.col("n") + 0.5) / root_mass})
+        levels = []
+        while len(levels) < settings.max_depth and not level.where(F.col("n") >= settings.min_context_count).isEmpty():
+            level = _next_level(texts, level, len(levels) + 1, ceil(total / BUCKET_TOKENS), settings)
+            levels.append(level)
+        return SuffixTree(staged(_weigh(vocabulary, levels, settings), "tree-grams"), len(levels), total, root_mass)
+
+
+def _head(grams: DataFrame) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+    """The `key`, `root` and `gain` of at most `HEAD_GRAMS` n-grams that are more frequent than all others."""
+    sizes = grams.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    left_out = sizes["n"].to_numpy()[sizes["count"].to_numpy().cumsum() > HEAD_GRAMS]
+    head = grams.where(F.col("n") > int(left_out.max(initial=0))).drop("n").toArrow()
+    return pd.Index(head["key"].to_numpy()), head["root"].to_numpy(), head["gain"].to_numpy()
+
+
+def _score_frequent(sent: Broadcast, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the head adds to a text's score. Its other n-grams that the tree may have are handed on."""
+    in_tree, head, roots, gains = sent.value
     for batch in text_slices(batches):
         tokens, lengths = _tokens(batch["text"])
-        per_text = partial(np.add.reduceat, indices=offsets_of(lengths)[:-1])
-        grams = list(_descend(levels, tokens))
-        # The ratios of ever longer contexts multiply up to the probability in the longest retained one.
-        gain = np.zeros(len(tokens) - 1)
-        for above, level, contexts, listed in zip(levels, levels[1:], grams, grams[1:], strict=False):
-            ratios = np.concatenate([level.gain, above.backoff, [0]])
-            unlisted = np.where(contexts[:-1] < 0, -1, len(level.gain) + contexts[:-1])
-            gain += ratios[np.where(listed[1:] < 0, unlisted, listed[1:])]
-        is_rare = grams[0][1:] < 0
+        reach, levels = ranges(1, lengths), [keys[1:] for keys in _descend(tokens, depth)]
+        wanted = np.column_stack([(reach >= level) & _may_hold(in_tree, keys) for level, keys in enumerate(levels)])
+        keys = np.column_stack(levels)[wanted]
+        owners = np.arange(len(lengths)).repeat(lengths)[np.flatnonzero(wanted) // len(levels)]
+        places = head.get_indexer(keys)
+        is_rare, found = places < 0, places[places >= 0]
+        per_text = partial(np.bincount, owners[~is_rare], minlength=len(lengths))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": lengths,
-                "log_counts": per_text(log_counts[grams[0][1:]]),
-                "gain": per_text(gain),
-                "rare": as_lists(tokens[1:][is_rare], per_text(is_rare.astype(np.int64))),
+                "n_known": per_text(roots[found] > 0).astype(np.int64),
+                "root": per_text(roots[found]).astype(np.float64),
+                "gain": per_text(gains[found]).astype(np.float64),
+                "rare": as_lists(keys[is_rare], np.bincount(owners[is_rare], minlength=len(lengths))),
             }
         )
 
@@ -239,25 +285,21 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     that was fitted on nothing gives every text the score 0. Other columns are ignored, and an empty
     table gives no rows.
     """
-    schema = "doc_id long, n_tokens long, log_counts double, gain double, rare array<long>"
-    scored = id_and_text(in_small_batches(docs)).mapInArrow(partial(_score_frequent, _send(docs, tree.levels)), schema)
+    sent = docs.sparkSession.sparkContext.broadcast((_bloom_filter(tree.grams), *_head(tree.grams)))
+    schema = "doc_id long, n_tokens long, n_known long, root double, gain double, rare array<long>"
+    scored = id_and_text(in_small_batches(docs)).mapInArrow(partial(_score_frequent, sent, tree.depth), schema)
     scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
 
-    # Tokens that training never saw are the only ones that can be hot here; adaptive execution splits them.
-    known = (
-        scored.selectExpr("row", "explode(rare) AS token")
-        .join(tree.vocabulary, "token")
+    # Only n-grams that were rare in training are joined; adaptive execution splits any that are hot here.
+    rare = (
+        scored.selectExpr("row", "explode(rare) AS key")
+        .join(tree.grams, "key")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare_known"), F.sum(F.log10(F.col("n") + 0.5)).alias("rare_log_counts"))
+        .agg(F.expr("struct(count_if(root > 0) AS n_known, sum(root) AS root, sum(gain) AS gain) AS rare"))
     )
-    rows = scored.selectExpr("* EXCEPT (rare)", "size(rare) AS n_rare").join(known, "row", "left")
-    unknown = F.col("n_rare") - F.coalesce("n_rare_known", F.lit(0))
-    log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0)) + unknown * log10(0.5)
-    base = log_counts - F.col("n_tokens") * log10(tree.root_mass)
+    n_known, root, gain = (F.col(name) + F.coalesce(f"rare.{name}", F.lit(0)) for name in ("n_known", "root", "gain"))
+    base = root + F.col("n_tokens") * log10(0.5 / tree.root_mass)
+    rows = scored.drop("rare").join(rare, "row", "left")
     return rows.select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_tokens") - unknown).alias("n_known"),
-        base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        "doc_id", "n_tokens", n_known.alias("n_known"), base.alias("base_score"), (base + gain).alias("score")
     )

@@ -5,7 +5,7 @@ from math import log, log10
 
 import pytest
 
-from galeray.llm import queries
+from galeray.llm import queries, suffix_tree
 from galeray.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_documents
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, stored_rows, words_of
 from tests.support import data_folder, tuples
@@ -90,6 +90,25 @@ def test_scores_equal_those_of_a_plain_tree(spark, training, tree):
     assert_same_scores(found, in_order((doc_id, *plain.scores(text)) for doc_id, text in rows))
 
 
+def test_rare_contexts_and_transitions_are_kept_however_much_other_text_there_is(spark):
+    # Among four million tokens, `p` occurs just often enough to be a context, and `r s` to be listed.
+    texts = [*["a " * 10_000] * 410, *["p q"] * 20, *["r s"] * 4, *["r t"] * 60]
+    settings = TreeSettings(max_depth=2)
+    plain, rows = PlainTree(texts, settings), [(1, "p q"), (2, "r s"), (3, "p a")]
+    assert {("p",), ("r",)} <= plain.retained
+    found = tuples(score_documents(corpus(spark, rows), fit_suffix_tree(corpus(spark, enumerate(texts)), settings)))
+    assert_same_scores(found, [(doc_id, *plain.scores(text)) for doc_id, text in rows])
+
+
+@pytest.mark.parametrize("head", [0, 10])
+def test_scores_are_the_same_if_the_tree_outgrows_what_tasks_are_sent(spark, training, monkeypatch, head):
+    for name, value in {"HEAD_GRAMS": head, "FILTER_WORDS": 1, "BUCKET_TOKENS": 500}.items():
+        monkeypatch.setattr(suffix_tree, name, value)
+    plain, rows = PlainTree([text for _, text in training], TreeSettings()), [*training, (2000, "x y unseen w y x")]
+    found = tuples(score_documents(corpus(spark, rows), fit_suffix_tree(corpus(spark, training))))
+    assert_same_scores(found, in_order((doc_id, *plain.scores(text)) for doc_id, text in rows))
+
+
 def test_every_state_is_a_distribution_over_known_tokens_and_one_unknown(training):
     plain = PlainTree([text for _, text in training], TreeSettings())
     for context in plain.retained:
