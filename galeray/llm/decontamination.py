@@ -41,8 +41,8 @@ class Evidence:
     """What it takes to call a document contaminated by an item.
 
     Windows have `window` tokens; a shorter item is one window, unless it has under `min_words` tokens
-    and so proves nothing. A window with under `min_words` ordinary words must match word for word.
-    Otherwise its passage's slots need `min_consistency`: the number of distinct values, on the side
+    and so proves nothing. In a passage with under `min_words` ordinary words, windows must match word for
+    word. Otherwise its slots need `min_consistency`: the number of distinct values, on the side
     that has fewer, over that of distinct (old, new) pairs. The windows that count must cover
     `min_tokens` of the item's tokens, or `min_share` of them if that is less.
     """
@@ -106,9 +106,11 @@ def _benchmark_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
     templated = templates(items).groupBy("item_id", "values", "template").agg(F.min("rendering").alias("rendering"))
     width = F.least(F.size("template"), F.lit(evidence.window))
     is_slot = F.transform(_within_window("template"), lambda token: token.isin(NUMBER, NAME, UNIT))
-    ordinary_words = F.col("width") - F.size(F.array_remove(is_slot, False))
+    # No passage has more ordinary words than its whole item.
+    ordinary_words = F.size(F.filter("template", lambda token: ~token.isin(NUMBER, NAME, UNIT)))
+    refillable = (F.col("rendering") == 0) & (ordinary_words >= evidence.min_words)
     return (
-        _windows(templated, F.array(width), evidence.window)
+        _windows(templated.withColumn("refillable", refillable), F.array(width), evidence.window)
         .where(F.col("width") >= evidence.min_words)
         .select(
             "window",
@@ -118,7 +120,7 @@ def _benchmark_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
             F.col("place").alias("item_place"),
             _within_window("values").alias("item_values"),
             is_slot.alias("is_slot"),
-            ((F.col("rendering") == 0) & (ordinary_words >= evidence.min_words)).alias("refillable"),
+            "refillable",
         )
     )
 
@@ -140,6 +142,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     verbatim = f"contains({spelled('values')}, {spelled('item_values')})"
     # The windows of one passage lie on one diagonal, and there are no more of them than the item has tokens.
     slots = "filter(arrays_zip(is_slot, item_values, values), token -> token.is_slot)"
+    word_places = "filter(sequence(item_place, item_place + size(is_slot) - 1), (spot, step) -> NOT is_slot[step])"
     passages = (
         hits.selectExpr("*", "place - item_place AS diagonal", f"{verbatim} AS verbatim", f"{slots} AS slots")
         .where("verbatim OR refillable")
@@ -147,13 +150,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
         .agg(
             F.expr("collect_set(struct(item_place, size(values) AS width, verbatim)) AS windows"),
             F.expr("array_distinct(flatten(collect_set(slots))) AS pairs"),
+            F.expr(f"size(array_distinct(flatten(collect_set({word_places})))) AS ordinary_words"),
         )
     )
     distinct_values = "least(size(array_distinct(pairs.item_values)), size(array_distinct(pairs.values)))"
+    consistent = f"{distinct_values} >= {evidence.min_consistency} * size(pairs)"
     counted = (
-        passages.selectExpr("*", f"{distinct_values} >= {evidence.min_consistency} * size(pairs) AS consistent")
-        .selectExpr("key", "item_id", "rendering", "item_tokens", "consistent", "inline(windows)")
-        .where("verbatim OR consistent")
+        passages.selectExpr("*", f"ordinary_words >= {evidence.min_words} AND {consistent} AS refilled")
+        .selectExpr("key", "item_id", "rendering", "item_tokens", "refilled", "inline(windows)")
+        .where("verbatim OR refilled")
     )
     covered = "flatten(collect_set(sequence(item_place, item_place + width - 1)))"
     return (

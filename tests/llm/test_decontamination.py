@@ -53,6 +53,22 @@ def test_ordinals_other_digits_and_other_currencies_fill_the_same_slots(spark):
     assert found == [(0, 1, True), (1, 1, False), (2, None, None)]
 
 
+def test_ordinary_words_are_counted_over_the_whole_passage(spark):
+    # Questions made up for the test. No window of either has over three ordinary words.
+    race = "{} ran {} {} in {} hours and {} ran {} {} in {} hours. Who is faster?".format
+    series = "sort {} {} {} {} {} and {} {} {} {} {} or {} {} {}".format
+    items = [(1, race("Anna", 12, "km", 3, "Ben", 9, "km", 2)), (2, f"{series(*range(13))} by their size")]
+    texts = [
+        race("Carl", 20, "miles", 5, "Dora", 14, "miles", 4),
+        race("Carl", 5, "miles", 5, "Carl", 5, "feet", 5),
+        series(*range(20, 33)),
+        f"{series(*range(20, 33))} by",
+    ]
+    flags = flag_contamination(corpus(spark, enumerate(texts)), benchmark(spark, items))
+    found = tuples(flags.where("contaminated"), "doc_id", "item_id", "share", "reparameterised")
+    assert found == [(0, 1, 1, True), (3, 2, 17 / 19, True)]
+
+
 def test_copies_and_consistently_refilled_items_are_caught_and_nothing_else(spark):
     docs = planted(spark)
     flags = flag_contamination(docs, benchmark(spark))
