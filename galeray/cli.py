@@ -10,15 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from galeray.errors import InputError
-from galeray.models.families import FAMILIES, GRID_PRESETS
+from galeray.models.families import FAMILIES, GRID_PRESETS, LINEAR_GRIDS
+from galeray.operators.features import NUMERIC_FEATURES
 from galeray.operators.revenue import FIXED_SHARES
 from galeray.operators.scenarios import MAIN_SCENARIO
-from galeray.plans import dataset, experiments, handover, reports, revenue, study
+from galeray.plans import dataset, experiments, handover, outlook, reports, revenue, study
 from galeray.plans.catalog import queries
 from galeray.session import build_session
 from galeray.sources.output import OutputFolder
 
 SHOWN_ROWS = 40
+RESUME_HELP = "keep the families and scenarios that an earlier run finished"
 
 
 def parser() -> argparse.ArgumentParser:
@@ -53,6 +55,16 @@ def parser() -> argparse.ArgumentParser:
 
     command = with_model_options(job("experiments", "tune, fit and rank the models of every scenario"))
     command.add_argument("--scenarios", nargs="+", help="run only these")
+    command.add_argument("--resume", action="store_true", help=RESUME_HELP)
+
+    command = with_model_options(job("subsets", "run the experiment on subsets of the fleet"))
+    command.add_argument("--subset", action="append", default=[], metavar="name=condition", help="a condition in SQL")
+    command.add_argument("--features", choices=NUMERIC_FEATURES, default=MAIN_SCENARIO.feature_spec)
+    command.add_argument("--resume", action="store_true", help=RESUME_HELP)
+    command.set_defaults(families=list(LINEAR_GRIDS))
+
+    command = job("outlook", "forecast output and fixed-price revenue beyond the end of the panel")
+    command.add_argument("--months", type=int, default=12)
 
     command = job("revenue", "price stored forecasts and measure their risk")
     command.add_argument("--shares", nargs="+", type=float, default=FIXED_SHARES, help="shares sold at the fixed price")
@@ -77,6 +89,10 @@ def parser() -> argparse.ArgumentParser:
     return root
 
 
+def _named(pairs: Sequence[str]) -> dict[str, str]:
+    return dict(pair.partition("=")[::2] for pair in pairs)
+
+
 def _model_options(options: argparse.Namespace) -> dict:
     grids = {name: GRID_PRESETS[options.grids][name] for name in options.families}
     return {"grids": grids, "cross_validate": options.cross_validate}
@@ -110,7 +126,13 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
         case "forecast":
             return handover.forecast_with_stored_model(*folders)
         case "experiments":
-            return experiments.run_scenario_matrix(*folders, scenarios=options.scenarios, **_model_options(options))
+            settings = {"scenarios": options.scenarios, "resume": options.resume}
+            return experiments.run_scenario_matrix(*folders, **settings, **_model_options(options))
+        case "subsets":
+            settings = {"subsets": _named(options.subset), "feature_spec": options.features, "resume": options.resume}
+            return experiments.run_subset_experiments(*folders, **settings, **_model_options(options))
+        case "outlook":
+            return outlook.forecast_year_ahead(*folders, months=options.months)
         case "revenue":
             settings = {"shares": options.shares, "include_validation": not options.test_only, "csv": options.csv}
             return revenue.run_revenue_risk(*folders, **settings)
@@ -130,9 +152,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("galeray").setLevel(logging.INFO)
-    settings = dict(setting.partition("=")[::2] for setting in options.conf)
     is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
-    with build_session(options.master or (None if is_submitted else "local[*]"), settings) as spark:
+    with build_session(options.master or (None if is_submitted else "local[*]"), _named(options.conf)) as spark:
         try:
             if (result := run(spark, options)) is not None:
                 result.show(SHOWN_ROWS, truncate=False)

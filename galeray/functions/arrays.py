@@ -48,8 +48,21 @@ def portions(weights: np.ndarray, size: int) -> Iterable[tuple[int, int]]:
     return pairwise([*run_starts(offsets_of(weights)[:-1] // size).tolist(), len(weights)])
 
 
+def steps(length: int, size: int) -> Iterable[slice]:
+    """Consecutive slices of `size` items, or of one if that is less."""
+    size = max(int(size), 1)
+    return (slice(start, start + size) for start in range(0, length, size))
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit numbers with their bits stirred by the SplitMix64 finaliser, a bijection."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def running_totals(values: np.ndarray) -> np.ndarray:
+    """Turn an array into its cumulative sums along a short first axis. That is several times quicker than `cumsum`."""
+    for earlier, later in pairwise(values):
+        later += earlier
+    return values

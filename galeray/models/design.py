@@ -1,70 +1,38 @@
-"""A fitting problem: encoded training rows, and the later rows that the fit is to forecast."""
+"""A fitting problem: which rows of the store to learn from, which to forecast, and how to encode them."""
 
-import threading
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date
-from functools import cached_property, partial
-from math import ceil
-from typing import Protocol
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from galeray.domain import TARGET, TEST, VALIDATION
-from galeray.models.binning import ValueCounts
-from galeray.models.moments import Moments
-from galeray.models.preprocessing import ROW_COLUMNS, Encoder, FeatureTable, TrainingRows, learn_encoders
-from galeray.models.shards import Layout, Shards, to_bytes, total
-from galeray.operators.scenarios import Scenario
-from galeray.session import partitions_for
-
-SEED = 42
-
-# In rows times inputs: the size of a shard, and the most that a task holds at once.
-SHARD_CELLS, TASK_CELLS = 2 << 20, 8 << 20
-FEWEST_SHARDS, MOST_TASK_ROWS = 2, 250_000
-
-Params = Mapping[str, object]
-
-
-class Model(Protocol):
-    """One or more fitted candidates of any family."""
-
-    def predict(self, rows: DataFrame, *names: str) -> DataFrame:
-        """Add one named column per candidate, with its forecast for each row's `inputs`."""
-
-    def weights(self) -> Mapping[str, np.ndarray]:
-        """The first candidate's `importance` or `coefficient` per input, or nothing if the family has neither."""
 
+from galeray.domain import TEST, VALIDATION
+from galeray.models.passes import Cost, Measure
+from galeray.models.preprocessing import Encoder, FeatureTable, Rows, TrainingRows, learn_statistics
+from galeray.models.store import Portion, RowStore
+from galeray.operators.medians import Summary
+from galeray.operators.scenarios import Scenario
+from galeray.session import concurrently
 
-def with_forecasts(
-    rows: DataFrame, names: Sequence[str], layout: Layout, forecasts: Callable[[np.ndarray], Sequence[np.ndarray]]
-) -> DataFrame:
-    """Add the columns `names`, which `forecasts` computes from a matrix of inputs."""
-    step = max(SHARD_CELLS // layout.width, 1)
-
-    @F.arrow_udf(", ".join(f"{name} double" for name in names))
-    def forecast(inputs: pa.Array) -> pa.Array:
-        parts = (layout.shard(layout.records(inputs[start : start + step])) for start in range(0, len(inputs), step))
-        return pa.StructArray.from_arrays(list(np.hstack([forecasts(part.inputs) for part in parts])), names)
-
-    return rows.withColumn("forecasts", forecast("inputs")).select("*", "forecasts.*").drop("forecasts")
+_EPOCH = date(1970, 1, 1)
 
 
 @dataclass(frozen=True)
 class Holdout:
-    """Learn from `training`, then forecast the same subset up to `score_end`, or to the end."""
+    """Learn from `training`, then forecast the same subset up to `score_end`, or to the end.
+
+    Forecasts begin after the training rows, unless `score_start` says otherwise.
+    """
 
     training: TrainingRows
     score_end: date | None
     feature_spec: str
+    score_start: date | None = None
 
     @classmethod
     def within(cls, scenario: Scenario, train_end: date, score_end: date | None) -> "Holdout":
-        return cls(TrainingRows(train_end, scenario.technology), score_end, scenario.feature_spec)
+        return cls(TrainingRows(train_end, scenario.subset), score_end, scenario.feature_spec)
 
 
 def stage_holdouts(scenario: Scenario) -> dict[str, Holdout]:
@@ -76,78 +44,85 @@ def stage_holdouts(scenario: Scenario) -> dict[str, Holdout]:
     }
 
 
-def _pack(layout: Layout, rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by([("key", "ascending"), ("target", "ascending")])
-    records = layout.records(rows["inputs"].combine_chunks(), rows["key"].to_numpy(), rows["target"].to_numpy())
-    return pa.table({"cells": [to_bytes(records)]})
+@dataclass(frozen=True)
+class Mask:
+    """The records of one of the store's subsets from a first to a last day, optionally only those with a target."""
+
+    subset: int
+    first_day: date
+    last_day: date
+    needs_target: bool
+
+    def holds(self, records: np.ndarray) -> np.ndarray:
+        first, last = ((day - _EPOCH).days for day in (self.first_day, self.last_day))
+        chosen = records["subsets"][:, self.subset] & (records["day"] >= first) & (records["day"] <= last)
+        return chosen & ~np.isnan(records["target"]) if self.needs_target else chosen
 
 
+@dataclass(frozen=True, eq=False)
 class Design:
-    """A holdout of the feature table, with its encoder."""
+    """A holdout as tasks know it: two masks, an encoder, and a summary of the training targets."""
 
-    def __init__(self, table: FeatureTable, holdout: Holdout, encoder: Encoder):
-        self.spark = table.rows.sparkSession
-        self.table = table
-        self.holdout = holdout
-        self.encoder = encoder
-        self._width = len(encoder.input_names)
-        self._tasks = partitions_for(self.spark, encoder.target.count)
-        self._measured, self._locks = {}, {Moments: threading.Lock(), ValueCounts: threading.Lock()}
+    learned: Mask
+    scored: Mask
+    encoder: Encoder
+    target: Summary
 
     @property
-    def task_rows(self) -> int:
-        """The most training rows that a task may hold at once."""
-        return min(max(TASK_CELLS // self._width, 1), MOST_TASK_ROWS)
-
-    @cached_property
-    def _encoded(self) -> DataFrame:
-        return self.table.rows.select(*ROW_COLUMNS, "technology", self.encoder.compact_vector().alias("inputs"))
-
-    @cached_property
-    def training(self) -> DataFrame:
-        """The rows to learn from, with their `inputs` as compact vectors."""
-        return self._encoded.where(self.holdout.training.predicate())
-
-    @cached_property
-    def scoring(self) -> DataFrame:
-        """The rows to forecast, encoded in the same way."""
-        training, score_end = self.holdout.training, self.holdout.score_end
-        later = self._encoded.where(training.in_subset()).where(f"date > DATE'{training.last_day}'")
-        return later if score_end is None else later.where(f"date <= DATE'{score_end}'")
-
-    def named_weights(self, model: Model) -> list[dict]:
-        """One record per input, with its `feature` name and whatever weights the model has."""
-        weights = {kind: values.tolist() for kind, values in model.weights().items()}
-        names = self.encoder.input_names if weights else []
-        return [{"feature": name, **{kind: weights[kind][i] for kind in weights}} for i, name in enumerate(names)]
-
-    def shards(self, bins: int | None = None, target: Callable[[Column], Column] = lambda value: value) -> Shards:
-        """The training rows dealt out by a hash of their line, optionally with binned inputs and a rescaled target."""
-        edges = self._measure(ValueCounts).edges(bins) if bins else None
-        layout, size = Layout(len(self.encoder.numeric), self._width, edges), self.encoder.target.count
-        count = max(ceil(size * self._width / SHARD_CELLS), FEWEST_SHARDS)
-        keyed = self.training.withColumns({"key": F.xxhash64("line_id"), "target": target(F.col(TARGET))})
-        dealt = keyed.select("key", "target", "inputs", F.pmod("key", count).alias("shard"))
-        dealt = dealt.repartition(self._tasks, "shard")
-        packed = dealt.groupBy("shard").applyInArrow(lambda rows: _pack(layout, rows), "cells binary")
-        return Shards(packed, layout, self._tasks, suit_one_task=size <= self.task_rows)
-
-    def moments(self) -> Moments:
-        """All that any linear model needs to know of the training rows."""
-        return self._measure(Moments)
-
-    def _measure[T: (Moments, ValueCounts)](self, kind: type[T]) -> T:
-        """The result of a pass that all fits of this design share."""
-        with self._locks[kind]:
-            if kind not in self._measured:
-                rows = self.training.select("inputs", F.col(TARGET).alias("target")).coalesce(self._tasks)
-                self._measured[kind] = kind.measure(self.encoder, partial(total, rows, self._tasks))
-        return self._measured[kind]
-
-
-def prepare[K](table: FeatureTable, holdouts: Mapping[K, Holdout]) -> dict[K, Design]:
-    """A design for each holdout."""
-    if not holdouts:
-        return {}
-    encoders = learn_encoders(table, ((each.training, each.feature_spec) for each in holdouts.values()))
-    return {key: Design(table, each, encoders[each.training, each.feature_spec]) for key, each in holdouts.items()}
+    def cells(self) -> int:
+        """The number of values in its training rows, by which the work of a pass is estimated."""
+        return self.target.count * (self.encoder.numeric + len(self.encoder.bounds))
+
+    def unscaled(self) -> "Design":
+        """The same design with numeric inputs in their own units."""
+        centres, scales = np.zeros(self.encoder.numeric), np.ones(self.encoder.numeric)
+        return replace(self, encoder=replace(self.encoder, centres=centres, scales=scales))
+
+    def encoded(self, records: np.ndarray, chosen: np.ndarray) -> Rows:
+        """The chosen records as inputs."""
+        return self.encoder.encode(records.take(np.flatnonzero(chosen)))
+
+    def _training(self, records: np.ndarray) -> Rows:
+        return self.encoded(records, self.learned.holds(records))
+
+    def _scoring(self, records: np.ndarray) -> Rows:
+        return self.encoded(records, self.scored.holds(records))
+
+    def training(self, portion: Portion) -> Rows:
+        """The rows of a portion to learn from."""
+        return portion.shared(self._training)
+
+    def scoring(self, portion: Portion) -> Rows:
+        """The rows of a portion to forecast."""
+        return portion.shared(self._scoring)
+
+
+def _code_counts(mask: Mask, codes: int, portion: Portion) -> np.ndarray:
+    return np.bincount(portion.records["codes"][mask.holds(portion.records)].ravel(), minlength=codes)
+
+
+def prepare[K](table: FeatureTable, holdouts: Mapping[K, Holdout]) -> tuple[RowStore, dict[K, Design]]:
+    """A store of the table's rows, and a design for each of one or more holdouts. They share all passes."""
+    row_sets = list(dict.fromkeys(each.training for each in holdouts.values()))
+    subsets = list(dict.fromkeys(rows.subset for rows in row_sets))
+    masks = {rows: Mask(subsets.index(rows.subset), date.min, rows.last_day, True) for rows in row_sets}
+    statistics, store = concurrently(
+        table.rows.sparkSession,
+        [partial(learn_statistics, table, row_sets), partial(RowStore, table, subsets, len(holdouts))],
+    )
+    first_codes = table.vocabulary.first_codes
+    codes = int(first_codes[-1])
+    counting = [
+        Measure(partial(_code_counts, mask, codes), Cost(codes, statistics[rows].target.count))
+        for rows, mask in masks.items()
+    ]
+    counts = dict(zip(row_sets, store.totals(counting), strict=True))
+
+    def design(holdout: Holdout) -> Design:
+        rows = holdout.training
+        start = holdout.score_start or rows.last_day + timedelta(days=1)
+        scored = Mask(masks[rows].subset, start, holdout.score_end or date.max, False)
+        encoder = Encoder.of(statistics[rows].inputs_of(holdout.feature_spec), counts[rows], first_codes)
+        return Design(masks[rows], scored, encoder, statistics[rows].target)
+
+    return store, {key: design(holdout) for key, holdout in holdouts.items()}

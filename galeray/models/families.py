@@ -1,15 +1,16 @@
 """The seven model families: how each is fitted, its default settings and its tuning grid."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
 
 from galeray.models.boosting import fit_boosters
-from galeray.models.design import Design, Model, Params
-from galeray.models.forests import Forests
-from galeray.models.linear import LinearModels, fit_elastic_net, fit_ridge
+from galeray.models.forests import fit_forests
+from galeray.models.linear import fit_linear, solve_elastic_net, solve_ridge
 from galeray.models.network import fit_networks
+from galeray.models.store import RowStore
+from galeray.models.trials import Fitted, Params, Trial
 
 type Grids = Mapping[str, Sequence[Params]]
 
@@ -21,30 +22,26 @@ def grid(**choices: Sequence) -> list[Params]:
 
 @dataclass(frozen=True)
 class Family:
-    """`fit_all` takes a design and a list of candidates, which share whatever work they can."""
+    """A kind of model. `fit` takes any number of trials on one row store, which share whatever work they can."""
 
     name: str
-    fit_all: Callable[[Design, Sequence[Params]], Model]
+    fit: Callable[[RowStore, Sequence[Trial]], Fitted]
     defaults: Params
     grid: Sequence[Params]
 
-    def fit(self, design: Design, **settings: object) -> Model:
-        """Fit one candidate."""
-        return self.fit_all(design, [settings])
-
 
 _FOREST_DEFAULTS = {"trees": 300, "max_depth": 8, "min_leaf_rows": 3, "inputs_per_split": "sqrt"}
 _FOREST_GRID = grid(trees=[300, 600], max_depth=[8, 12, None], min_leaf_rows=[1, 3], inputs_per_split=["sqrt", 0.8])
 
-RIDGE = Family("Ridge", partial(LinearModels.fit, fit_ridge), {"alpha": 1.0}, grid(alpha=[0.1, 1.0, 5.0, 10.0]))
+RIDGE = Family("Ridge", partial(fit_linear, solve_ridge), {"alpha": 1.0}, grid(alpha=[0.1, 1.0, 5.0, 10.0]))
 ELASTIC_NET = Family(
     "ElasticNet",
-    partial(LinearModels.fit, fit_elastic_net),
+    partial(fit_linear, solve_elastic_net),
     {"alpha": 0.001, "l1_ratio": 0.5},
     grid(alpha=[0.001, 0.01, 0.1], l1_ratio=[0.2, 0.5, 0.8]),
 )
-RANDOM_FOREST = Family("RandomForest", partial(Forests, randomised=False), _FOREST_DEFAULTS, _FOREST_GRID)
-EXTRA_TREES = Family("ExtraTrees", partial(Forests, randomised=True), _FOREST_DEFAULTS, _FOREST_GRID)
+RANDOM_FOREST = Family("RandomForest", partial(fit_forests, randomised=False), _FOREST_DEFAULTS, _FOREST_GRID)
+EXTRA_TREES = Family("ExtraTrees", partial(fit_forests, randomised=True), _FOREST_DEFAULTS, _FOREST_GRID)
 GRADIENT_BOOSTING = Family(
     "HistGradientBoosting",
     fit_boosters,
@@ -101,3 +98,11 @@ SHORT_GRIDS: Grids = {
 }
 
 GRID_PRESETS = {"full": FULL_GRIDS, "short": SHORT_GRIDS, "quick": QUICK_GRIDS}
+
+
+def with_grids(grids: Grids, extra: Sequence[Family] = ()) -> list[Family]:
+    """The built-in families that `grids` has candidates for, with those as their grid, and then any `extra` ones."""
+    families = [*(replace(FAMILIES[name], grid=candidates) for name, candidates in grids.items()), *extra]
+    if len({family.name for family in families}) < len(families):
+        raise ValueError("two model families have the same name")
+    return [family for family in families if family.grid]

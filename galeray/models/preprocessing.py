@@ -1,33 +1,36 @@
-"""Turning feature rows into complete numeric vectors, by what the training rows alone say."""
+"""Turning feature rows into complete numeric inputs, by what the training rows alone say."""
 
-import json
-from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from itertools import accumulate, product
+from itertools import pairwise
 from math import sqrt
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galeray.domain import ASSET_MONTH, TARGET
 from galeray.errors import InputError
-from galeray.functions.matrices import doubles
+from galeray.functions.parsing import quoted
+from galeray.models.vocabulary import Vocabulary
 from galeray.operators.features import LARGEST_SET, feature_set
-from galeray.operators.joins import balanced_join
 from galeray.operators.medians import Summary, summarize
+from galeray.operators.scenarios import WHOLE_FLEET, Subset
 from galeray.session import concurrently
-from galeray.sources.workspace import checkpointed, staged
+from galeray.sources.workspace import checkpointed
 
 ROW_COLUMNS = ("line_id", *ASSET_MONTH, TARGET)
 
+# So many rows have at most as many categories of each feature, which bounds a block's matrix.
+BLOCK_ROWS = 512
+
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """Feature rows, computed once for the many passes that fitting takes.
+    """Feature rows, computed once for the many passes that fitting takes. `line_id` must be unique.
 
     The numeric features lie in one array, `numbers`. That keeps every later plan narrow, and
     narrow plans are much quicker to optimise and compile than ones of eighty columns.
@@ -36,13 +39,17 @@ class FeatureTable:
     rows: DataFrame
     numeric: Sequence[str]
     categorical: Sequence[str]
+    vocabulary: Vocabulary
 
     @classmethod
-    def store(cls, featured: DataFrame) -> "FeatureTable":
-        """Checkpoint a panel that has its features."""
+    def store(cls, featured: DataFrame, kept: Sequence[str] = ()) -> "FeatureTable":
+        """Checkpoint a panel that has its features. Subsets can refer to its categories and to the columns `kept`."""
         numeric, categorical = feature_set(LARGEST_SET, featured.columns)
+        columns = map(quoted, dict.fromkeys([*ROW_COLUMNS, *categorical, *kept]))
         numbers = f"CAST(array({', '.join(numeric)}) AS array<double>) AS numbers"
-        return cls(checkpointed(featured.selectExpr(*ROW_COLUMNS, *categorical, numbers)), numeric, categorical)
+        steps = partial(checkpointed, featured.selectExpr(*columns, numbers)), partial(Vocabulary.of, featured, categorical)
+        rows, vocabulary = concurrently(featured.sparkSession, steps)
+        return cls(rows, numeric, categorical, vocabulary)
 
     def features_of(self, feature_spec: str) -> tuple[list[str], list[str]]:
         """The numeric and the categorical features of a set, each in name order."""
@@ -51,16 +58,13 @@ class FeatureTable:
 
 @dataclass(frozen=True)
 class TrainingRows:
-    """The panel's rows through a last day, of one technology or of all."""
+    """The rows of a subset of the panel, through a last day."""
 
     last_day: date
-    technology: str | None = None
-
-    def in_subset(self) -> Column:
-        return F.lit(True) if self.technology is None else F.col("technology") == self.technology
+    subset: Subset = WHOLE_FLEET
 
     def predicate(self) -> Column:
-        return F.expr(f"date <= DATE'{self.last_day}' AND {TARGET} IS NOT NULL") & self.in_subset()
+        return F.expr(f"date <= DATE'{self.last_day}' AND {TARGET} IS NOT NULL") & self.subset.holds()
 
 
 @dataclass(frozen=True)
@@ -86,163 +90,118 @@ class NumericInput:
         return cls(feature, position, missing, values.median, mean, sqrt(variance) or 1.0)
 
 
-@dataclass(frozen=True)
-class CategoricalInput:
-    """A categorical feature's training categories, and the commonest, which stands in for null."""
+class Statistics(NamedTuple):
+    """The target of some training rows, and every numeric feature that has a value in them."""
 
-    feature: str
-    categories: tuple[str, ...]
-    fill: str
+    target: Summary
+    numeric: Sequence[NumericInput]
 
-    @classmethod
-    def learn(cls, feature: str, combinations: Sequence[Row]) -> "CategoricalInput | None":
-        """From the row count of each combination of categories; nothing if the feature is always null."""
-        counts = Counter()
-        for each in combinations:
-            counts[each[feature]] += each["count"]
-        categories = tuple(sorted(counts.keys() - {None}))
-        return cls(feature, categories, max(categories, key=counts.get)) if categories else None
+    def inputs_of(self, feature_spec: str) -> list[NumericInput]:
+        """The numeric inputs of a feature set."""
+        wanted, _ = feature_set(feature_spec, [each.feature for each in self.numeric])
+        return [each for each in self.numeric if each.feature in wanted]
 
-    def position(self) -> Column:
-        """The number of a row's category, from 0; null for a category that training did not see."""
-        categories = F.from_json(F.lit(json.dumps(self.categories)), "array<string>")
-        return F.nullif(F.array_position(categories, F.coalesce(F.col(self.feature), F.lit(self.fill))), F.lit(0)) - 1
 
+def learn_statistics(table: FeatureTable, row_sets: Iterable[TrainingRows]) -> dict[TrainingRows, Statistics]:
+    """The statistics of each set of training rows, all from the same few passes."""
+    row_sets = list(row_sets)
+    numbers_and_target = F.array_append("numbers", F.col(TARGET))
+    summaries = summarize(table.rows, numbers_and_target, [rows.predicate() for rows in row_sets])
+    learned = {}
+    for rows, values in zip(row_sets, summaries, strict=True):
+        if not (target := values.pop(len(table.numeric), None)):
+            raise InputError(f"there are no rows to learn from through {rows.last_day}")
+        inputs = (NumericInput.learn(table.numeric[at], at, values[at], target.count) for at in sorted(values))
+        learned[rows] = Statistics(target, tuple(inputs))
+    return learned
 
-@dataclass(frozen=True)
+
+class Block(NamedTuple):
+    """Some rows as a matrix of `inputs`: the numeric ones, and the indicators that are 1 in any of these rows.
+
+    `columns` says which of the model's inputs these are, so that `inputs @ weights[columns]` is a linear forecast.
+    """
+
+    lines: np.ndarray
+    targets: np.ndarray
+    inputs: np.ndarray
+    columns: np.ndarray
+
+
+class Rows(NamedTuple):
+    """Encoded rows inside a task. `places` has, for each categorical feature, the input that is 1, or else -1."""
+
+    lines: np.ndarray
+    targets: np.ndarray
+    numbers: np.ndarray
+    places: np.ndarray
+
+    def at(self, index: np.ndarray | slice) -> "Rows":
+        """Some of the rows."""
+        return Rows(*(values[index] for values in self))
+
+    def spelled_out(self) -> Block:
+        """All of the rows as one block."""
+        numeric, is_known = self.numbers.shape[1], self.places >= 0
+        present, columns = np.unique(self.places[is_known], return_inverse=True)
+        inputs = np.zeros((len(self.lines), numeric + len(present)), self.numbers.dtype)
+        inputs[:, :numeric] = self.numbers
+        inputs[np.nonzero(is_known)[0], numeric + columns] = 1
+        return Block(self.lines, self.targets, inputs, np.concatenate([np.arange(numeric), present]))
+
+    def blocks(self, size: int = BLOCK_ROWS) -> Iterator[Block]:
+        """The rows in order, `size` at a time."""
+        return (self.at(slice(start, start + size)).spelled_out() for start in range(0, len(self.lines), size))
+
+
+@dataclass(frozen=True, eq=False)
 class Encoder:
-    """All that was learned from one set of training rows.
+    """All that was learned from one set of training rows, as the arrays that tasks need.
 
-    A model's inputs are the numeric features and then one 0/1 indicator per category. `together`
-    counts the training rows in which two inputs that are indicators are both 1.
+    A model's inputs are the numeric features and then one 0/1 indicator per training category.
+    `slots` has the position in `numbers` of each numeric input, and then the code of each indicator.
+    `places` is the way back: the input of each code, or -1. `bounds` has the first input of each
+    categorical feature, and ends with the number of inputs. With `edges`, numbers are turned into bins.
     """
 
-    target: Summary
-    numeric: tuple[NumericInput, ...]
-    categorical: tuple[CategoricalInput, ...]
-    together: Mapping[tuple[int, int], int]
+    slots: np.ndarray
+    medians: np.ndarray
+    centres: np.ndarray
+    scales: np.ndarray
+    places: np.ndarray
+    bounds: tuple[int, ...]
+    edges: Sequence[np.ndarray] | None = None
+
+    @classmethod
+    def of(cls, numeric: Sequence[NumericInput], counts: np.ndarray, first_codes: np.ndarray) -> "Encoder":
+        """`counts` has the training rows of each code. A feature's commonest category stands in for null."""
+        slots, places, bounds = [[each.position for each in numeric]], np.full(len(counts), -1, np.int32), [len(numeric)]
+        for null, end in pairwise(first_codes):
+            seen = null + 1 + np.flatnonzero(counts[null + 1 : end])
+            places[seen] = bounds[-1] + np.arange(len(seen))
+            if len(seen):
+                places[null] = bounds[-1] + counts[seen].argmax()
+            slots.append(seen)
+            bounds.append(bounds[-1] + len(seen))
+        learned = np.reshape([(each.median, each.mean, each.scale) for each in numeric], (-1, 3)).T.copy()
+        return cls(np.concatenate(slots).astype(np.int32), *learned, places, tuple(bounds))
 
     @property
-    def input_names(self) -> list[str]:
-        """The name of each entry of the vector."""
-        indicators = [f"cat__{each.feature}_{name}" for each in self.categorical for name in each.categories]
-        return [f"num__{each.feature}" for each in self.numeric] + indicators
+    def numeric(self) -> int:
+        return self.bounds[0]
 
     @property
-    def standardization(self) -> np.ndarray:
-        """Two rows: the centre and the scale of each entry. Indicators are left as they are."""
-        indicators = [(0.0, 1.0)] * (len(self.input_names) - len(self.numeric))
-        return np.array([(each.mean, each.scale) for each in self.numeric] + indicators).T
-
-    def _numbers(self, formula: str = "{}") -> Column:
-        positions = ", ".join(str(each.position) for each in self.numeric)
-        filled = f"coalesce(numbers[position], {doubles(each.median for each in self.numeric)}[i])"
-        return F.expr(f"transform(array({positions}), (position, i) -> {formula.format(filled)})")
-
-    def compact_vector(self) -> Column:
-        """A row's filled numeric inputs, and then for each categorical feature the input that is 1, or -1.
-
-        Its length does not grow with the number of categories.
-        """
-        features = _with_first_indicator(len(self.numeric), self.categorical)
-        places = (F.coalesce(start + each.position(), F.lit(-1)) for start, each in features)
-        return F.concat(self._numbers(), F.array(*places).cast("array<double>"))
-
-    def standardized_vector(self) -> Column:
-        """All of a row's inputs, with the numeric ones centred and scaled."""
-        centres, scales = (doubles(values[: len(self.numeric)]) for values in self.standardization)
-        return F.concat(self._numbers(f"({{}} - {centres}[i]) / {scales}[i]"), *map(_indicators, self.categorical))
-
-
-def _with_first_indicator(numeric: int, features: Sequence[CategoricalInput]) -> Iterable[tuple[int, CategoricalInput]]:
-    return zip(accumulate((len(each.categories) for each in features), initial=numeric), features, strict=False)
-
-
-def _indicators(feature: CategoricalInput) -> Column:
-    positions = F.array_repeat(feature.position(), len(feature.categories))
-    return F.transform(positions, lambda position, index: position.eqNullSafe(index).cast("double"))
-
-
-def _combinations(table: DataFrame, features: Sequence[str], row_sets: Sequence[Column]) -> DataFrame:
-    """The `count` of each combination of categories that occurs in each `row_set`."""
-    members = table.select(F.posexplode(F.array(*row_sets)).alias("row_set", "is_member"), *features).where("is_member")
-    return members.groupBy("row_set", *features).count()
-
-
-def _with_positions(counts: DataFrame) -> DataFrame:
-    """Number each feature's categories from 0, range by range, so that no task has all of them."""
-    ranges = counts.repartitionByRange("feature", "category").withColumn("part", F.spark_partition_id())
-    # Range bounds are sampled anew in each run, so the ranges are stored before they are counted.
-    parts = staged(ranges, "categories")
-    starts = (
-        parts.groupBy("feature", "part")
-        .count()
-        .selectExpr("feature", "part", "sum(count) OVER (PARTITION BY feature ORDER BY part) - count AS start")
-    )
-    return (
-        parts.selectExpr("*", "row_number() OVER (PARTITION BY feature, part ORDER BY category) - 1 AS within")
-        .join(starts, ["feature", "part"])
-        .selectExpr(*counts.columns, "int(start + within) AS position")
-    )
-
-
-def category_counts(table: DataFrame, features: Sequence[str], rows: Column) -> DataFrame:
-    """The categories of each feature among some rows, with their count, position and the fill category."""
-    by_name = ", ".join(f"'{name}', {name}" for name in features)
-    counts = _with_positions(
-        _combinations(table, features, [rows])
-        .selectExpr("count", f"explode(map({by_name})) AS (feature, category)")
-        .where("category IS NOT NULL")
-        .groupBy("feature", "category")
-        .agg(F.expr("sum(count) AS train_rows"))
-    )
-    fills = counts.groupBy("feature").agg(F.expr("min_by(category, struct(-train_rows, category)) AS fill"))
-    return balanced_join(counts, fills, ["feature"]).selectExpr(
-        "feature", "category", "train_rows", "category = fill AS is_fill", "position"
-    )
-
-
-def _together(numeric: int, categorical: Sequence[CategoricalInput], combinations: Sequence[Row]) -> Counter:
-    places = {}
-    for start, each in _with_first_indicator(numeric, categorical):
-        places[each.feature] = {category: place for place, category in enumerate(each.categories, start)}
-        places[each.feature][None] = places[each.feature][each.fill]
-    counts = Counter()
-    for combination in combinations:
-        ones = [of_category[combination[feature]] for feature, of_category in places.items()]
-        counts.update(dict.fromkeys(product(ones, ones), combination["count"]))
-    return counts
-
-
-def learn_encoders(
-    table: FeatureTable, wanted: Iterable[tuple[TrainingRows, str]]
-) -> dict[tuple[TrainingRows, str], Encoder]:
-    """An encoder for each pair of training rows and feature set, all from the same few passes."""
-    wanted = list(dict.fromkeys(wanted))
-    row_sets = list(dict.fromkeys(rows for rows, _ in wanted))
-    predicates = [rows.predicate() for rows in row_sets]
-    numbers_and_target = F.array_append("numbers", F.col(TARGET))
-    summaries, combinations = concurrently(
-        table.rows.sparkSession,
-        [
-            partial(summarize, table.rows, numbers_and_target, predicates),
-            _combinations(table.rows, table.categorical, predicates).collect,
-        ],
-    )
-
-    def encoder(rows: TrainingRows, spec: str) -> Encoder:
-        index = row_sets.index(rows)
-        values = summaries[index]
-        if not (target := values.get(len(table.numeric))):
-            raise InputError(f"there are no rows to learn from through {rows.last_day}")
-        numeric_names, categorical_names = table.features_of(spec)
-        numbers = [
-            NumericInput.learn(name, position, values[position], target.count)
-            for position, name in enumerate(table.numeric)
-            if name in numeric_names and position in values
-        ]
-        seen = [each for each in combinations if each.row_set == index]
-        indicators = tuple(filter(None, (CategoricalInput.learn(name, seen) for name in categorical_names)))
-        return Encoder(target, tuple(numbers), indicators, _together(len(numbers), indicators, seen))
-
-    return {key: encoder(*key) for key in wanted}
+    def width(self) -> int:
+        return self.bounds[-1]
+
+    def encode(self, records: np.ndarray) -> Rows:
+        """Fill, and then bin or standardise, some records of the row store."""
+        numbers = records["numbers"].take(self.slots[: self.numeric], axis=1)
+        np.copyto(numbers, self.medians, where=np.isnan(numbers))
+        if self.edges is None:
+            numbers -= self.centres
+            numbers /= self.scales
+        else:
+            bins = np.array([*map(np.searchsorted, self.edges, numbers.T)], np.uint8)
+            numbers = np.ascontiguousarray(bins.T).reshape(numbers.shape)
+        return Rows(records["line_id"].copy(), records["target"].copy(), numbers, self.places[records["codes"]])

@@ -1,27 +1,31 @@
-"""Choosing each family's settings on the validation period, and refitting the winners.
+"""Choosing a family's settings on the validation period, and refitting the winners.
 
 MLlib's cross-validator draws its folds at random and would train on the future. Here folds follow
 the calendar. Their scores are reported with each candidate, but validation error alone decides.
+
+A family is handed all its candidates, folds and scenarios at once, and fits them in shared passes.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import islice
 from statistics import fmean, pstdev
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from galeray.domain import TEST, VALIDATION
+from galeray.domain import TARGET, TEST, VALIDATION
 from galeray.errors import InputError
 from galeray.functions.metrics import MEASURES
-from galeray.models.design import Design, Holdout, Params, prepare, stage_holdouts
-from galeray.models.families import FAMILIES, Family, Grids
+from galeray.models.design import Design, Holdout, prepare, stage_holdouts
+from galeray.models.families import Family
 from galeray.models.preprocessing import ROW_COLUMNS, FeatureTable
+from galeray.models.store import RowStore
+from galeray.models.trials import WEIGHT_KINDS, Fitted, Params, Trial
 from galeray.operators.evaluation import accuracy
 from galeray.operators.scenarios import Scenario, cohort_folds
-from galeray.session import concurrently
-from galeray.sources.workspace import checkpointed
 
 TUNING_COLUMNS = {
     "model": "string",
@@ -34,11 +38,15 @@ TUNING_COLUMNS = {
     "is_best": "boolean",
 }
 
+Errors = Mapping[str, float]
+
 
 @dataclass(frozen=True)
 class Schedule:
-    """A scenario's designs: one per stage that was asked for, and one per fold."""
+    """A scenario's designs on a row store: one per stage that was asked for, and one per fold."""
 
+    scenario: Scenario
+    store: RowStore
     stages: Mapping[str, Design]
     folds: Sequence[Design]
 
@@ -49,17 +57,20 @@ def schedules(
     stages: Sequence[str] = (VALIDATION, TEST),
     cross_validate: bool = False,
 ) -> list[Schedule]:
-    """The designs of each scenario. Each learns its own preprocessing, in passes that all share."""
-    folds = sorted(cohort_folds(table.rows).collect(), key=lambda each: each.fold) if cross_validate else []
-    holdouts = {}
-    for scenario in scenarios:
-        holdouts |= {(scenario, stage): stage_holdouts(scenario)[stage] for stage in stages}
-        for each in folds:
-            if (each["split"], each["subset"]) == (scenario.split.name, scenario.subset):
-                holdouts[scenario, each.fold] = Holdout.within(scenario, each.train_end, each.valid_end)
-    designs = prepare(table, holdouts)
+    """The designs of each scenario, all on one store, or nothing if there are none. Each has its own preprocessing."""
+    holdouts = {(scenario, stage): stage_holdouts(scenario)[stage] for scenario in scenarios for stage in stages}
+    folds = cohort_folds(table.rows, scenarios).collect() if cross_validate else []
+    for fold in sorted(folds, key=lambda fold: fold.fold):
+        for scenario in scenarios:
+            if scenario.cohort == (fold["split"], fold.subset):
+                holdouts[scenario, fold.fold] = Holdout.within(scenario, fold.train_end, fold.valid_end)
+    if not holdouts:
+        return []
+    store, designs = prepare(table, holdouts)
     return [
         Schedule(
+            scenario,
+            store,
             {stage: designs[scenario, stage] for stage in stages},
             [design for (owner, part), design in designs.items() if owner == scenario and part not in stages],
         )
@@ -67,114 +78,89 @@ def schedules(
     ]
 
 
-@dataclass(frozen=True)
-class Score:
-    """A fit's errors on the rows that it forecasts, and those forecasts if they were kept."""
+def errors_of(fitted: Fitted, trials: Sequence[Trial]) -> list[list[Errors]]:
+    """`n` and the error measures of each candidate of each trial, from one aggregate."""
+    forecasts = fitted.forecasts.select("trial", TARGET, F.posexplode("forecasts").alias("candidate", "prediction"))
+    found = {(row.trial, row.candidate): row.asDict() for row in accuracy(forecasts, ["trial", "candidate"]).collect()}
+    for number, trial in enumerate(trials):
+        if (number, 0) not in found:
+            raise InputError(f"there are no rows to score after {trial.design.learned.last_day}")
+    return [[found[number, index] for index in range(len(trial.candidates))] for number, trial in enumerate(trials)]
 
-    errors: Mapping[str, float]
-    forecasts: DataFrame | None
 
+def fold_summary(folds: Sequence[Errors]) -> dict[str, float | None]:
+    """The plain mean and the population standard deviation of some folds' RMSE."""
+    errors = [fold["rmse"] for fold in folds]
+    return {"cv_mean_rmse": fmean(errors) if errors else None, "cv_std_rmse": pstdev(errors) if errors else None}
 
-def score_candidates(design: Design, family: Family, candidates: Sequence[Params], keep: bool = False) -> list[Score]:
-    """Fit candidates together, measure their RMSE in one pass, and let the models go.
 
-    With `keep` their forecasts are stored, and all error measures are taken.
-    """
-    names = [f"candidate_{index}" for index in range(len(candidates))]
-    rows = family.fit_all(design, candidates).predict(design.scoring, *names)
-    forecasts = rows.unpivot(list(ROW_COLUMNS), names, "candidate", "prediction")
-    if keep:
-        forecasts = checkpointed(forecasts)
-    measured = accuracy(forecasts, ["candidate"], MEASURES if keep else ["rmse"])
-    errors = {row.candidate: row.asDict() for row in measured.collect()}
-    if not errors:
-        raise InputError(f"there are no rows to score after {design.holdout.training.last_day}")
+def _records(family: Family, validation: Sequence[Errors], folds: Sequence[Sequence[Errors]]) -> list[dict]:
+    best = min(range(len(family.grid)), key=lambda index: validation[index]["rmse"])
     return [
-        Score(errors[name], forecasts.where(f"candidate = '{name}'").drop("candidate") if keep else None)
-        for name in names
-    ]
-
-
-@dataclass(frozen=True)
-class Candidate:
-    """One entry of a family's grid, with its scores."""
-
-    family: Family
-    grid_index: int
-    params: Params
-    validation: Score
-    folds: Sequence[Score]
-
-    def record(self) -> dict:
-        """The candidate's row of the tuning table, but for `is_best`."""
-        fold_errors = [fold.errors["rmse"] for fold in self.folds]
-        return {
-            "model": self.family.name,
-            "grid_index": self.grid_index,
-            "params": json.dumps(self.params),
-            "valid_rows": self.validation.errors["n"],
-            **{f"valid_{name}": self.validation.errors[name] for name in MEASURES},
-            "cv_mean_rmse": fmean(fold_errors) if fold_errors else None,
-            "cv_std_rmse": pstdev(fold_errors) if fold_errors else None,
+        {
+            **params,
+            "model": family.name,
+            "grid_index": index,
+            "params": json.dumps(params, default=str),
+            "valid_rows": validation[index]["n"],
+            **{f"valid_{name}": validation[index][name] for name in MEASURES},
+            **fold_summary([fold[index] for fold in folds]),
+            "is_best": index == best,
         }
+        for index, params in enumerate(family.grid)
+    ]
 
 
-def search(schedule: Schedule, grids: Grids) -> list[Candidate]:
-    """Score every candidate on the validation period and on each fold, several fits at a time."""
-    validation = schedule.stages[VALIDATION]
-    designs = [validation, *schedule.folds]
-    fits = {
-        (name, design): partial(score_candidates, design, FAMILIES[name], candidates, keep=design is validation)
-        for name, candidates in grids.items()
-        for design in designs
-        if candidates
-    }
-    scores = dict(zip(fits, concurrently(validation.spark, fits.values()), strict=True))
-    return [
-        Candidate(
-            FAMILIES[name],
-            index,
-            params,
-            scores[name, validation][index],
-            [scores[name, fold][index] for fold in schedule.folds],
-        )
-        for name, candidates in grids.items()
-        for index, params in enumerate(candidates)
-    ]
+def winner(records: Sequence[dict]) -> dict:
+    """Of one family's tuning records, that with the lowest validation RMSE. The earlier wins a tie."""
+    return next(record for record in records if record["is_best"])
 
 
-def winners(candidates: Sequence[Candidate]) -> list[Candidate]:
-    """Each family's candidate with the lowest validation error, best family first. The earlier wins a tie."""
-    best = {}
-    for candidate in sorted(candidates, key=lambda each: each.validation.errors["rmse"]):
-        best.setdefault(candidate.family.name, candidate)
-    return list(best.values())
+class Search(NamedTuple):
+    """For each schedule its tuning `records`, with the settings also as fields of their own.
 
+    In `fitted`, trial k has the validation forecasts of schedule k.
+    """
 
-def tuning_records(candidates: Sequence[Candidate]) -> list[dict]:
-    """The tuning table, with each candidate's settings also as fields of their own."""
-    best = {(each.family.name, each.grid_index) for each in winners(candidates)}
-    return [
-        {**each.params, **each.record(), "is_best": (each.family.name, each.grid_index) in best} for each in candidates
-    ]
+    records: Sequence[Sequence[dict]]
+    fitted: Fitted
 
 
-@dataclass(frozen=True)
-class Refit:
-    """A winner fitted on training plus validation: its test forecasts and its weight per input."""
+def search(family: Family, planned: Sequence[Schedule]) -> Search:
+    """Score every candidate of a family's grid on the validation period and on each fold of some schedules."""
+    designs = [*(each.stages[VALIDATION] for each in planned), *(fold for each in planned for fold in each.folds)]
+    trials = [Trial(design, family.grid) for design in designs]
+    fitted = family.fit(planned[0].store, trials)
+    errors = iter(errors_of(fitted, trials))
+    validations = zip(planned, list(islice(errors, len(planned))), strict=True)
+    return Search([_records(family, own, list(islice(errors, len(each.folds)))) for each, own in validations], fitted)
 
-    winner: Candidate
-    forecasts: DataFrame
-    weights: list[dict]
 
+def fit_stage(family: Family, planned: Sequence[Schedule], stage: str, settings: Sequence[Params]) -> Fitted:
+    """Fit one candidate to a stage of each schedule."""
+    trials = [Trial(each.stages[stage], [params]) for each, params in zip(planned, settings, strict=True)]
+    return family.fit(planned[0].store, trials)
 
-def refit(schedule: Schedule, best: Sequence[Candidate]) -> list[Refit]:
-    """Refit the winners, preprocessing included, and forecast the test period."""
-    design = schedule.stages[TEST]
 
-    def run(winner: Candidate) -> Refit:
-        model = winner.family.fit(design, **winner.params)
-        forecasts = model.predict(design.scoring, "prediction").select(*ROW_COLUMNS, "prediction")
-        return Refit(winner, checkpointed(forecasts), design.named_weights(model))
+class Tuned(NamedTuple):
+    """A family's tuning `records` per schedule, and by `scenario` its winners' forecasts and refitted weights."""
 
-    return concurrently(design.spark, (partial(run, winner) for winner in best))
+    records: Sequence[Sequence[dict]]
+    forecasts: DataFrame
+    weights: DataFrame
+
+
+def tune(family: Family, planned: Sequence[Schedule]) -> Tuned:
+    """Search a family's grid, and refit each schedule's winner, preprocessing included, to forecast the test period."""
+    found = search(family, planned)
+    best = [winner(records)["grid_index"] for records in found.records]
+    refits = fit_stage(family, planned, TEST, [family.grid[index] for index in best])
+    validation = found.fitted.predictions(dict(enumerate(best))).withColumn("stage", F.lit(VALIDATION))
+    test = refits.predictions(dict.fromkeys(range(len(planned)), 0)).withColumn("stage", F.lit(TEST))
+    scenario = F.lit([each.scenario.name for each in planned])[F.col("trial")]
+    labels = scenario.alias("scenario"), F.lit(family.name).alias("model")
+    return Tuned(
+        found.records,
+        validation.union(test).select(*labels, "stage", *ROW_COLUMNS, "prediction"),
+        refits.weights.select(*labels, "feature", *WEIGHT_KINDS, F.abs("coefficient").alias("abs_coefficient")),
+    )

@@ -4,7 +4,8 @@ A scenario is a split, a subset of assets and a feature set. The first two make
 which fixes its rows; whatever does not depend on features is computed once per cohort.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,23 +23,39 @@ STAGE_LIMITS = {TRAIN: ("train", 24), VALIDATION: ("valid", 6), TEST: ("test", 6
 FOLDS = 4
 
 
+@dataclass(frozen=True)
+class Subset:
+    """The rows of the panel that meet a condition, given as a column or as SQL. Its name identifies it."""
+
+    name: str
+    condition: Column | str = field(compare=False)
+
+    def holds(self) -> Column:
+        """Whether a row is in the subset. One for which the condition is null is not."""
+        return (F.expr(self.condition) if isinstance(self.condition, str) else self.condition).eqNullSafe(True)
+
+
+WHOLE_FLEET = Subset(ALL_ASSETS, "true")
+
+
 @dataclass(frozen=True)
 class Scenario:
-    """One experiment. Without a `technology` it covers the whole fleet."""
+    """One experiment."""
 
     name: str
     feature_spec: str = "extended"
     split: Split = MAIN_SPLIT
-    technology: str | None = None
+    subset: Subset = WHOLE_FLEET
 
     @property
-    def subset(self) -> str:
-        return ALL_ASSETS if self.technology is None else TECHNOLOGY_SUBSET + self.technology
+    def cohort(self) -> tuple[str, str]:
+        """Its values of the columns `COHORT`."""
+        return self.split.name, self.subset.name
 
     @property
     def labels(self) -> dict[str, str]:
         """The values that mark this scenario's rows in result tables."""
-        return {"scenario": self.name, "feature_spec": self.feature_spec, "subset": self.subset}
+        return {"scenario": self.name, "feature_spec": self.feature_spec, "subset": self.subset.name}
 
 
 MAIN_SCENARIO = Scenario("main_all_assets")
@@ -54,22 +71,32 @@ _FLEET_SPLITS = tuple(dict.fromkeys(scenario.split for scenario in FLEET_SCENARI
 def scenario_named(name: str) -> Scenario:
     """A fleet scenario, or the scenario of one technology."""
     if name.startswith(TECHNOLOGY_SCENARIO):
-        return Scenario(name, technology=name.removeprefix(TECHNOLOGY_SCENARIO))
+        technology = name.removeprefix(TECHNOLOGY_SCENARIO)
+        return Scenario(name, subset=Subset(TECHNOLOGY_SUBSET + technology, F.col("technology") == technology))
     for scenario in FLEET_SCENARIOS:
         if scenario.name == name:
             return scenario
     raise ValueError(f"unknown scenario {name}")
 
 
-def by_cohort(panel: DataFrame) -> DataFrame:
-    """Each row once for each cohort that it belongs to, with the `stage` it has there."""
+def _cohorts(scenarios: Iterable[Scenario]) -> list[tuple[Split, Subset]]:
+    return list(dict.fromkeys((scenario.split, scenario.subset) for scenario in scenarios))
+
+
+def by_cohort(panel: DataFrame, scenarios: Sequence[Scenario] = ()) -> DataFrame:
+    """Each row once for each cohort that it belongs to, with the `stage` it has there.
+
+    The cohorts are those of `scenarios`, or by default those of the fleet scenarios and of each technology.
+    """
 
     def member(split: Split, subset: Column) -> Column:
         return F.struct(F.lit(split.name).alias("split"), subset.alias("subset"), split.stage().alias("stage"))
 
-    fleet = [member(split, F.lit(ALL_ASSETS)) for split in _FLEET_SPLITS]
-    own_technology = member(MAIN_SPLIT, F.concat(F.lit(TECHNOLOGY_SUBSET), "technology"))
-    return panel.drop("stage").select("*", F.inline(F.array(*fleet, own_technology))).where("subset IS NOT NULL")
+    cohorts = _cohorts(scenarios or FLEET_SCENARIOS)
+    members = [member(split, F.when(subset.holds(), subset.name)) for split, subset in cohorts]
+    if not scenarios:
+        members.append(member(MAIN_SPLIT, F.concat(F.lit(TECHNOLOGY_SUBSET), "technology")))
+    return panel.drop("stage").select("*", F.inline(F.array(*members))).where("subset IS NOT NULL")
 
 
 def by_scenario(per_cohort: DataFrame) -> DataFrame:
@@ -88,16 +115,16 @@ def by_scenario(per_cohort: DataFrame) -> DataFrame:
     return per_cohort.selectExpr(f"inline(CASE {' '.join(cases)} END)", "*").drop("split")
 
 
-def cohort_sizes(panel: DataFrame) -> DataFrame:
+def cohort_sizes(panel: DataFrame, scenarios: Sequence[Scenario] = ()) -> DataFrame:
     """Rows and assets per stage of each cohort, and whether that is enough to run it."""
     stages = (
-        by_cohort(panel)
+        by_cohort(panel, scenarios)
         .groupBy(*COHORT, "stage")
         .agg(F.expr("count(*) AS rows"), F.expr("count(DISTINCT asset_id) AS assets"))
     )
-    # The fleet's cohorts are listed even if the panel is empty.
-    fleet = ({"split": split.name, "subset": ALL_ASSETS} for split in _FLEET_SPLITS)
-    listed = small_table(panel.sparkSession, fleet, "split string, subset string")
+    # Cohorts that were asked for are listed even if they have no rows.
+    asked = (dict(zip(COHORT, each.cohort, strict=True)) for each in scenarios or FLEET_SCENARIOS)
+    listed = small_table(panel.sparkSession, asked, "split string, subset string")
     counts = [
         F.expr(f"sum(if(stage = '{stage}', {measure}, 0)) AS {prefix}_{measure}")
         for measure in ("rows", "assets")
@@ -117,14 +144,15 @@ def cohort_sizes(panel: DataFrame) -> DataFrame:
     )
 
 
-def cohort_folds(panel: DataFrame, folds: int = FOLDS) -> DataFrame:
+def cohort_folds(panel: DataFrame, scenarios: Sequence[Scenario] = (), folds: int = FOLDS) -> DataFrame:
     """Expanding folds over the months that each cohort has before its test period.
 
     The last `folds` equally long blocks of months each validate once, after training on all
     earlier months. A cohort with fewer than `folds + 2` months has no folds.
     """
     cohort = f"PARTITION BY {', '.join(COHORT)}"
-    months = by_cohort(panel).where(f"stage != '{TEST}'").groupBy(*COHORT, "date").agg(F.expr("count(*) AS rows"))
+    earlier = by_cohort(panel, scenarios).where(f"stage != '{TEST}'")
+    months = earlier.groupBy(*COHORT, "date").agg(F.expr("count(*) AS rows"))
     return (
         months.selectExpr(
             "*",

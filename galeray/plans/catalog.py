@@ -13,6 +13,7 @@ from galeray.plans import (
     forecasting,
     handover,
     ingest,
+    outlook,
     reports,
     revenue,
     selection,
@@ -33,6 +34,7 @@ MODULES = (
     experiments,
     evaluation,
     revenue,
+    outlook,
     reports,
     handover,
     study,

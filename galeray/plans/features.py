@@ -4,9 +4,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from galeray.domain import ASSET_MONTH, MAIN_SPLIT, TARGET, WEATHER
-from galeray.models.preprocessing import Encoder, FeatureTable, TrainingRows, category_counts, learn_encoders
+from galeray.functions.matrices import doubles
+from galeray.models.preprocessing import FeatureTable, NumericInput, TrainingRows, learn_statistics
+from galeray.models.vocabulary import Vocabulary
 from galeray.operators import features
 from galeray.operators.history import Anomaly, Trailing, with_history
 from galeray.operators.medians import estimated_medians
@@ -73,13 +76,13 @@ def stored_features(spark: SparkSession, data_dir: str) -> FeatureTable:
     return FeatureTable.store(features.with_all_features(read_table(spark, data_dir, ASSET_MONTHS)))
 
 
-def _training_encoder(table: FeatureTable, feature_spec: str) -> Encoder:
-    return learn_encoders(table, [(TRAINING_ROWS, feature_spec)])[TRAINING_ROWS, feature_spec]
+def _numeric_inputs(table: FeatureTable, feature_spec: str) -> list[NumericInput]:
+    return learn_statistics(table, [TRAINING_ROWS])[TRAINING_ROWS].inputs_of(feature_spec)
 
 
 def numeric_preprocessing(spark: SparkSession, data_dir: str, *, feature_spec: str = "extended") -> DataFrame:
     """The fill value, centre and scale that the training rows give each numeric feature."""
-    learned = _training_encoder(stored_features(spark, data_dir), feature_spec).numeric
+    learned = _numeric_inputs(stored_features(spark, data_dir), feature_spec)
     schema = "feature string, missing bigint, median double, mean double, scale double"
     return small_table(spark, map(vars, learned), schema)
 
@@ -92,15 +95,20 @@ def approx_training_medians(spark: SparkSession, data_dir: str, *, feature_spec:
 
 def category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator columns and the fill value that the training rows give each categorical feature."""
-    panel = read_table(spark, data_dir, ASSET_MONTHS)
-    return category_counts(panel, features.CATEGORICAL_FEATURES, TRAINING_ROWS.predicate())
+    training = read_table(spark, data_dir, ASSET_MONTHS).where(TRAINING_ROWS.predicate())
+    categories = Vocabulary.of(training, features.CATEGORICAL_FEATURES).described()
+    return categories.selectExpr("feature", "category", "rows AS train_rows", "is_commonest AS is_fill", "position")
 
 
 def design_matrix(spark: SparkSession, data_dir: str, *, feature_spec: str = "extended") -> DataFrame:
     """Every panel row as a complete, standardised vector, by what the training rows alone say."""
     table = stored_features(spark, data_dir)
-    vector = _training_encoder(table, feature_spec).standardized_vector()
-    return table.rows.select("line_id", MAIN_SPLIT.stage().alias("stage"), vector.alias("features"))
+    numeric = _numeric_inputs(table, feature_spec)
+    median, mean, scale = (doubles(getattr(each, name) for each in numeric) for name in ("median", "mean", "scale"))
+    positions = ", ".join(str(each.position) for each in numeric)
+    numbers = f"transform(array({positions}), (at, i) -> (coalesce(numbers[at], {median}[i]) - {mean}[i]) / {scale}[i])"
+    rows = Vocabulary.of(table.rows.where(TRAINING_ROWS.predicate()), table.categorical).with_indicators(table.rows)
+    return rows.select("line_id", MAIN_SPLIT.stage().alias("stage"), F.expr(f"{numbers} || indicators AS features"))
 
 
 QUERIES = (

@@ -1,12 +1,13 @@
 """Creating a session, and keeping its cores busy."""
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from math import ceil
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -43,6 +44,22 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster that differs in some settings, so that the caller's own stay as they are."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if initial.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
+def adopted(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The rows of another session, to be computed under this one's settings. A union belongs to its first part."""
+    nothing = spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema))
+    return nothing.where(F.lit(False)).union(rows)
+
+
 def partitions_for(spark: SparkSession, rows: int, fewest_rows: int = FEWEST_ROWS) -> int:
     """How many partitions suit a step that does much work per row.
 

@@ -52,3 +52,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The short text that `write_text` stored."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def remove(spark: SparkSession, scratch: str) -> None:
+    """Delete a scratch folder that this run has made."""
+    file_system, location = _locate(spark, scratch)
+    file_system.delete(location, True)

@@ -86,3 +86,11 @@ class OutputFolder:
         """Store a short document, such as an audit, as `<name>.json`."""
         text = json.dumps(document, indent=2, ensure_ascii=False, default=str)
         files.write_text(self.spark, f"{self.root}/{name}.json", text + "\n")
+
+    def read_json(self, name: str) -> dict | None:
+        """The document of this name, or nothing if it is absent or was not written to its end."""
+        path = f"{self.root}/{name}.json"
+        try:
+            return json.loads(files.read_text(self.spark, path)) if files.exists(self.spark, path) else None
+        except ValueError:
+            return None

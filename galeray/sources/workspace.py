@@ -10,6 +10,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from galeray.session import is_local
+from galeray.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -73,6 +74,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def release(checkpoint: DataFrame) -> None:
+    """Remove the files that `checkpointed` wrote for these rows, once a later checkpoint has superseded them."""
+    checkpoint.unpersist()
+    files.remove(checkpoint.sparkSession, checkpoint._jdf.logicalPlan().rdd().getCheckpointFile().get())
+
+
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Like `checkpointed`, but as a Parquet table, for the result of a join that is joined again.
 

@@ -30,10 +30,18 @@ def test_job_options_reach_the_job(spark, sample, tmp_path):
 
 def test_experiments_search_the_full_grids_unless_told_otherwise(spark, monkeypatch):
     monkeypatch.setattr(experiments, "run_scenario_matrix", lambda *_, **options: options)
-    assert run(spark, "experiments", "in", "out") == {"scenarios": None, "grids": FULL_GRIDS, "cross_validate": True}
+    complete = {"scenarios": None, "resume": False, "grids": FULL_GRIDS, "cross_validate": True}
+    assert run(spark, "experiments", "in", "out") == complete
     assert list(run(spark, "experiments", "in", "out", "--families", "Ridge", "MLP")["grids"]) == ["Ridge", "MLP"]
 
 
+def test_subsets_are_given_as_named_conditions(spark, monkeypatch):
+    monkeypatch.setattr(experiments, "run_subset_experiments", lambda *_, **options: options)
+    options = run(spark, "subsets", "in", "out", "--subset", "big=capacity_mw >= 50", "--resume")
+    assert (options["subsets"], options["resume"]) == ({"big": "capacity_mw >= 50"}, True)
+    assert list(options["grids"]) == ["Ridge", "ElasticNet"]
+
+
 def test_an_unknown_stage_is_refused():
     with pytest.raises(SystemExit):
         cli.parser().parse_args(["dataset", "in", "out", "--skip", "weather"])
