@@ -1,16 +1,24 @@
 """Ready-made runs of the corpus operators over a data folder, with results digested for auditing."""
 
+import hashlib
 import os
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galeray.errors import InputError
 from galeray.llm import (
     decontamination,
     language,
     licenses,
     near_duplicates,
     packing,
+    pieces,
+    prefix_trie,
     quality,
     repeats,
     secrets,
@@ -18,8 +26,9 @@ from galeray.llm import (
     suffix_tree,
 )
 from galeray.llm.corpus import read_corpus_table
+from galeray.llm.tokens import TOKEN_TYPE
 
-TOKENIZER_FILE = "word_bpe_49k.json"
+TOKENIZER_FILE, PIECE_MODEL_FILE = "word_bpe_49k.json", "piece_bpe_32k.model"
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 2048, 1
 PASSAGE_BYTES = 50
 SHARDS = 8
@@ -31,17 +40,23 @@ def held_out(fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == fold, F.lit(True))
 
 
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A file in the folder of tokenizers, which defaults to `$TOKENIZER_DIR`."""
+    if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise InputError(f"Set TOKENIZER_DIR to the folder that holds {name}.")
+    return os.path.join(folder, name)
+
+
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack with the standard tokenizer and window. The folder defaults to `$TOKENIZER_DIR`."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return packing.pack_documents(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    """Pack with the standard tokenizer and window."""
+    return packing.pack_documents(docs, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = pack_for_training(read_corpus_table(spark, data_dir))
+    packed = pack_for_training(read_corpus_table(spark, data_dir))
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,3 +152,38 @@ def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         "get(matches, 0).license AS license",
         "get(matches, 0).containment AS containment",
     )
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of each document's SentencePiece ids, with digests of them and of the text that they decode to."""
+    model = pieces.load_piece_model(tokenizer_path(PIECE_MODEL_FILE))
+    encoded = pieces.encode_documents(read_corpus_table(spark, data_dir), model)
+    return pieces.decode_documents(encoded, model).selectExpr(
+        "doc_id",
+        f"length(token_ids) DIV {TOKEN_TYPE.itemsize} AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
+    )
+
+
+def _digest_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest cannot be merged from parts, so a node's runs of members stream through it, one at a time."""
+
+    def digested(node: tuple[int, int], runs: Iterator[dict]) -> dict:
+        digest = hashlib.sha256()
+        for number, run in enumerate(runs):
+            digest.update(f"{',' if number else ''}{run['members']}".encode())
+        return dict(zip(("conv_id", "depth", "ends_sha256"), (*node, digest.hexdigest()), strict=True))
+
+    by_node = groupby((run for batch in batches for run in batch.to_pylist()), itemgetter("conv_id", "depth"))
+    for rows in batched((digested(*each) for each in by_node), 10_000):
+        yield pa.RecordBatch.from_pylist(list(rows))
+
+
+def digested_trie(turns: DataFrame, turnless: DataFrame | None = None) -> DataFrame:
+    """The nodes of `build_prefix_trie`, each with a digest of the ascending, comma-joined ids that end there."""
+    nodes, endings = prefix_trie.build_prefix_trie(turns, turnless)
+    in_order = endings.repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", F.col("members")[0])
+    runs = in_order.withColumn("members", F.array_join(F.col("members").cast("array<string>"), ","))
+    digests = runs.mapInArrow(_digest_endings, "conv_id long, depth long, ends_sha256 string")
+    return nodes.join(digests, ["conv_id", "depth"], "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
