@@ -8,7 +8,6 @@ import struct
 import sys
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import suppress
 from functools import partial
 from typing import NamedTuple
 
@@ -29,6 +28,13 @@ _DISGUISES = (*_INVISIBLE, *(chr(point + _FULL_WIDTH_SHIFT) for point in range(o
 _UTF8_DISGUISE = re.compile("|".join(character.encode().decode("latin-1") for character in _DISGUISES))
 _UTF16_RUN = re.compile(r"(?:[\t\r\n\x20-\x7e]\x00){15,}+[\t\r\n\x20-\x7e]?")
 
+# A secret spans at most three words of printable ASCII: a name, a sign and a value. This pattern takes the rest of a
+# word and two more, forwards or in reversed text.
+_MARGIN = re.compile(r"[!-~]*+(?: ++[!-~]++){0,2}")
+
+# Down to this depth, kinds of escape are undone in every order. Deeper ones take one order, as there are too many.
+_ANY_ORDER_DEPTH = 4
+
 # Long enough to hold the shortest secret. Lines of the usual wrapping widths continue a run.
 BASE64_RUN = r"[A-Za-z0-9+/_-]{22,}"
 _BASE64_BLOCK = re.compile(rf"(?<![A-Za-z0-9+/_-])(?:(?:[A-Za-z0-9+/]{{60,76}}\r?\n)+[A-Za-z0-9+/]+|{BASE64_RUN})=*")
@@ -48,13 +54,21 @@ _STREAM_START = re.compile("|".join(f"(?P<{name}>{start})" for name, (start, _)
 # Streams are read in steps of this many bytes. Zstandard takes no limit, but makes at most 8 MB of one step.
 _STEP_BYTES = 256
 
+# The content of a stream is held in pieces of about this many bytes, each with the end of the one before.
+PIECE_BYTES, PIECE_OVERLAP = 32 << 20, 1 << 20
+
 
 class Layer(NamedTuple):
-    """A text and the encodings undone to reach it. `origin` maps a span of it to one of the document."""
+    """A text and the encodings undone to reach it. `origin` maps a span of it to one of the document.
+
+    `cost` counts the bytes that were unpacked for it. One that `is_opaque` could not be read within the limits.
+    """
 
     text: str
     encodings: tuple[str, ...] = ()
     origin: Callable[[int, int], tuple[int, int]] = lambda start, end: (start, end)
+    cost: int = 0
+    is_opaque: bool = False
 
     def unwrapped(self, encoding: str, text: str, source: Callable[[int, int], tuple[int, int]]) -> "Layer":
         """The layer inside this one, given a map from its spans to spans of this one."""
@@ -83,19 +97,49 @@ def _between(starts: np.ndarray, ends: np.ndarray, start: int, end: int) -> tupl
     return int(starts[start]), int(ends[end - 1])
 
 
-def _unescaped(encoding: str, pattern: re.Pattern, character: Callable[[str], str], layer: Layer) -> Iterator[Layer]:
-    """Each line that has escapes, with all of them undone, so that a value stays beside its name."""
-    text, position = layer.text, 0
-    while found := pattern.search(text, position):
-        first = text.rfind("\n", 0, found.start()) + 1
-        position = end if (end := text.find("\n", found.end())) >= 0 else len(text)
-        starts = np.arange(first, position, dtype=np.int32)
+class _Escapes(NamedTuple):
+    """A kind of escape, and the character that each stands for."""
+
+    encoding: str
+    pattern: re.Pattern
+    character: Callable[[str], str]
+
+    def undone(self, layer: Layer, first: int, end: int) -> Layer:
+        starts = np.arange(first, end, dtype=np.int32)
         ends, stays = starts + 1, np.ones(len(starts), bool)
-        for escape in pattern.finditer(text, first, position):
+        for escape in self.pattern.finditer(layer.text, first, end):
             ends[escape.start() - first] = escape.end()
-            stays[escape.start() - first + len(character(escape[0])) : escape.end() - first] = False
-        line = pattern.sub(lambda escape: character(escape[0]), text[first:position])
-        yield layer.unwrapped(encoding, line, partial(_between, starts[stays], ends[stays]))
+            stays[escape.start() - first + len(self.character(escape[0])) : escape.end() - first] = False
+        text = self.pattern.sub(lambda escape: self.character(escape[0]), layer.text[first:end])
+        return layer.unwrapped(self.encoding, text, partial(_between, starts[stays], ends[stays]))
+
+
+_IN_TEXT = (
+    _Escapes("url", re.compile(PERCENT_ESCAPE), _percent_character),
+    _Escapes("unicode", re.compile(UNICODE_ESCAPE), _unicode_character),
+)
+_IN_BYTES = (_Escapes("utf-8", _UTF8_DISGUISE, _utf8_character), *_IN_TEXT)
+
+
+def _stretches(text: str, any_escape: str) -> Iterator[tuple[int, int]]:
+    """The words of a text that have escapes, with their margins. Stretches that only spaces would part are one."""
+    first = end = 0
+    for word in re.finditer(f"(?:{any_escape})[!-~]*+", text):
+        start = word.start() - _MARGIN.match(text[end : word.start()][::-1]).end()
+        if text[end:start].strip(" "):
+            yield first, end
+            first = start
+        end = _MARGIN.match(text, word.end()).end()
+    yield first, end
+
+
+def _unescaped(layer: Layer) -> Iterator[Layer]:
+    """Each stretch around escapes with one kind of them undone, so that a value stays beside its name."""
+    kinds = _IN_BYTES if layer.encodings else _IN_TEXT
+    for first, end in _stretches(layer.text, "|".join(kind.pattern.pattern for kind in kinds)):
+        present = [kind for kind in kinds if kind.pattern.search(layer.text, first, end)]
+        for kind in present if len(layer.encodings) < _ANY_ORDER_DEPTH else present[:1]:
+            yield kind.undone(layer, first, end)
 
 
 def _digits_of_bytes(digits: np.ndarray, size: int, block_end: int, start: int, end: int) -> tuple[int, int]:
@@ -121,7 +165,8 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
             if _STREAM_START.match(text) or _READABLE_RUN.search(data) or _UTF16_RUN.search(text):
                 is_digit = np.isin(np.frombuffer(block.encode(), np.uint8), list(b"\r\n="), invert=True)
                 places = first + np.flatnonzero(is_digit)[shift:]
-                yield layer.unwrapped("base64", text, partial(_digits_of_bytes, places, len(data), first + len(block)))
+                source = partial(_digits_of_bytes, places, len(data), first + len(block))
+                yield layer.unwrapped("base64", text, source)._replace(cost=len(data))
 
 
 def _code_units(first: int, last: int, start: int, end: int) -> tuple[int, int]:
@@ -134,43 +179,65 @@ def _from_utf16(layer: Layer) -> Iterator[Layer]:
         yield layer.unwrapped("utf-16", run[0][::2], partial(_code_units, *run.span()))
 
 
-class _Stream(NamedTuple):
-    """The content of a compressed stream, the stretch of its layer that was read, and whether that is all of it."""
-
-    content: str
-    start: int
-    end: int
-    is_complete: bool
-
-
-def _read_stream(header: re.Match, limit: int) -> _Stream:
-    """Read until there are `limit` bytes of content. A damaged stream gives what came before the damage."""
-    text, name, position = header.string, header.lastgroup, header.start()
-    if name == "zip":
-        # The header of an entry ends with the lengths of its name and of its extra field.
-        position = header.end() + sum(struct.unpack("<2H", header[0][-4:].encode("latin-1", "replace")))
-    reader, content = _FORMATS[name][1](), bytearray()
-    with suppress(OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-        while position < len(text) and len(content) < limit and not reader.eof:
-            step = text[position : position + _STEP_BYTES].encode("latin-1", "replace")
-            content += reader.decompress(step) if name == "zstandard" else reader.decompress(step, limit - len(content))
-            position += len(step) - len(reader.unused_data)
-    is_complete = (reader.eof or position == len(text)) and 0 < len(content) < limit
-    return _Stream(content.decode("latin-1"), header.start(), position, is_complete)
+class _Stream:
+    """A compressed stream, read through once for its `size` and its `end`, but for no more than `limit` bytes.
+
+    A damaged stream has what came before the damage. Like one that `is_opaque`, it has no known end.
+    """
+
+    def __init__(self, header: re.Match, limit: int) -> None:
+        self._header, self._limit, self.start = header, limit, header.start()
+        self.end, self.is_complete, self.is_opaque = self.start, False, False
+        self.size = sum(map(len, self._read()))
+
+    def _read(self) -> Iterator[bytes]:
+        header, size = self._header, 0
+        text, name, self.end = header.string, header.lastgroup, self.start
+        if name == "zip":
+            # The header of an entry ends with the lengths of its name and of its extra field.
+            self.end = header.end() + sum(struct.unpack("<2H", header[0][-4:].encode("latin-1", "replace")))
+        reader = _FORMATS[name][1]()
+        while size < self._limit and not reader.eof:
+            # Some readers keep back what a step holds beyond one piece.
+            needs_input = getattr(reader, "needs_input", True)
+            step = text[self.end : self.end + _STEP_BYTES * needs_input].encode("latin-1", "replace")
+            if needs_input and not step:
+                break
+            most = [min(self._limit - size, PIECE_BYTES)] if hasattr(reader, "needs_input") else []
+            try:
+                content = reader.decompress(step, *most)[: self._limit - size]
+            except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError) as error:
+                self.is_opaque = "memory" in str(error).lower()
+                return
+            size, self.end = size + len(content), self.end + len(step) - len(reader.unused_data)
+            yield content
+        self.is_complete, self.is_opaque = 0 < size < self._limit, size >= self._limit
+
+    def pieces(self) -> Iterator[str]:
+        """Its content, read anew."""
+        held = bytearray()
+        for content in self._read():
+            if len(held) >= PIECE_BYTES:
+                yield held.decode("latin-1")
+                del held[:-PIECE_OVERLAP]
+            held += content
+        yield held.decode("latin-1")
 
 
 def _streams(text: str, limit: int) -> Iterator[_Stream]:
     """The compressed streams of a text, until they have given `limit` bytes in all."""
     position = 0
     while limit > 0 and (header := _STREAM_START.search(text, position)):
-        yield (stream := _read_stream(header, limit))
-        position, limit = max(stream.end, stream.start + 1), limit - len(stream.content)
+        yield (stream := _Stream(header, limit))
+        position, limit = max(stream.end, stream.start + 1), limit - stream.size
 
 
-def _decompressed(layer: Layer, stream: _Stream) -> Layer:
+def _decompressed(layer: Layer, stream: _Stream) -> Iterator[Layer]:
     """Any part of the content stems from the whole stream. One without a known end takes up the rest of its layer."""
     span = stream.start, stream.end if stream.is_complete else len(layer.text)
-    return layer.unwrapped("compressed", stream.content, lambda *_: span)
+    for number, piece in enumerate([""] if stream.is_opaque else stream.pieces()):
+        inner = layer.unwrapped("compressed", piece, lambda *_: span)
+        yield inner._replace(cost=0 if number else stream.size, is_opaque=stream.is_opaque)
 
 
 def _blanked(layer: Layer, streams: Iterable[_Stream]) -> Layer:
@@ -186,10 +253,9 @@ def inner_layers(layer: Layer, limit: int) -> Iterator[Layer]:
     """Everything that one decoding step reveals. Its compressed streams are read up to `limit` bytes in all."""
     if layer.encodings:
         streams = list(_streams(layer.text, limit))
-        yield from (_decompressed(layer, stream) for stream in streams)
+        for stream in streams:
+            yield from _decompressed(layer, stream)
         layer = _blanked(layer, (stream for stream in streams if stream.is_complete))
-        yield from _unescaped("utf-8", _UTF8_DISGUISE, _utf8_character, layer)
         yield from _from_utf16(layer)
-    yield from _unescaped("url", re.compile(PERCENT_ESCAPE), _percent_character, layer)
-    yield from _unescaped("unicode", re.compile(UNICODE_ESCAPE), _unicode_character, layer)
+    yield from _unescaped(layer)
     yield from _from_base64(layer)

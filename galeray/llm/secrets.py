@@ -45,50 +45,69 @@ RULES = (
     Rule("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 
-# What exceeds a text's decoding allowance, as a decompression bomb does, is reported as this kind.
+# What cannot be decoded within these limits, such as a decompression bomb, is reported as this kind.
 OPAQUE = "opaque"
 KINDS = (*(rule.kind for rule in RULES), OPAQUE)
 MOST_LAYERS_DEEP = 64
-DECODED_CHARACTERS, DECODED_PER_CHARACTER = 32 << 20, 16
+DECODED_CHARACTERS, DECODED_PER_CHARACTER = 256 << 20, 16
 
 REDACTED = "[REDACTED]"
 
 _WORTH_SCANNING = "|".join([*(rule.pattern for rule in RULES), PERCENT_ESCAPE, UNICODE_ESCAPE, BASE64_RUN])
+_WORTH_SCANNING_BYTES = rf"{_WORTH_SCANNING}|[^\t\r\n -~]"
 _FINDINGS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "encodings": pa.list_(pa.string())})
 )
 
 
-def find_in_text(text: str, allowance: int = DECODED_CHARACTERS) -> list[Finding]:
-    """The findings in one text, as `scan_secrets` describes them."""
-    found: dict[tuple[int, int, int], tuple[str, ...]] = {}
+class _Search:
+    """The state of one text's scan: what was `found`, which layers were `seen`, and what may still be decompressed."""
 
-    def report(kind: str, layer: Layer, start: int, end: int) -> None:
+    def __init__(self, text: str, allowance: int) -> None:
+        self.found: dict[tuple[int, int, int], tuple[str, ...]] = {}
+        self.seen, self.allowance = {(hash(text), 0, len(text))}, allowance + DECODED_PER_CHARACTER * len(text)
+
+    def _report(self, kind: str, layer: Layer, start: int, end: int) -> None:
+        """A secret is credited to the fewest layers that reveal it."""
         first, last = layer.origin(start, end)
-        found.setdefault((first, KINDS.index(kind), last), layer.encodings)
-
-    # Breadth first, so a secret is credited to the fewest layers that reveal it.
-    worklist, seen = deque([Layer(text)]), {(text, 0, len(text))}
-    allowance += DECODED_PER_CHARACTER * len(text)
-    while worklist:
-        layer = worklist.popleft()
-        for rule in RULES:
-            for match in re.finditer(rule.pattern, layer.text, re.ASCII):
-                if len(match[rule.group]) >= rule.min_length:
-                    report(rule.kind, layer, *match.span(rule.group))
-        for inner in inner_layers(layer, allowance + 1):
-            # The same content from the same place is a cycle, or the same decodings in another order.
-            if not inner.text or (identity := (inner.text, *inner.origin(0, len(inner.text)))) in seen:
-                continue
-            if len(inner.text) > allowance or len(inner.encodings) > MOST_LAYERS_DEEP:
-                report(OPAQUE, inner, 0, len(inner.text))
-                # The attempt costs up to half of what is left, so many bombs take no longer than two.
-                allowance -= min(len(inner.text), allowance // 2)
-                continue
-            allowance -= len(inner.text)
-            seen.add(identity)
-            worklist.append(inner)
-    return [Finding(KINDS[kind], start, end, encodings) for (start, kind, end), encodings in sorted(found.items())]
+        place = first, KINDS.index(kind), last
+        self.found[place] = min(self.found.get(place, layer.encodings), layer.encodings, key=len)
+
+    def _admits(self, layer: Layer) -> bool:
+        if layer.is_opaque or (layer.text and len(layer.encodings) > MOST_LAYERS_DEEP):
+            self._report(OPAQUE, layer, 0, len(layer.text))
+            # The attempt costs up to half of what is left, so many bombs take no longer than two.
+            self.allowance -= min(layer.cost, self.allowance // 2)
+            return False
+        self.allowance = max(self.allowance - layer.cost, 0)
+        # The same content from the same place is a cycle, or the same decodings in another order.
+        if not layer.text or (identity := (hash(layer.text), *layer.origin(0, len(layer.text)))) in self.seen:
+            return False
+        self.seen.add(identity)
+        return True
+
+    def work_through(self, outermost: Layer) -> None:
+        """Scan a layer and all that can be decoded in it."""
+        worklist = deque([outermost])
+        while worklist:
+            layer = worklist.popleft()
+            for rule in RULES:
+                for match in re.finditer(rule.pattern, layer.text, re.ASCII):
+                    if len(match[rule.group]) >= rule.min_length:
+                        self._report(rule.kind, layer, *match.span(rule.group))
+            for inner in filter(self._admits, inner_layers(layer, self.allowance + 1)):
+                if inner.encodings[-1] != "compressed":
+                    worklist.append(inner)
+                # A piece of a stream may be large, so it is finished before the next is read.
+                elif pc.match_substring_regex(inner.text, _WORTH_SCANNING_BYTES).as_py():
+                    self.work_through(inner)
+
+
+def find_in_text(text: str, allowance: int = DECODED_CHARACTERS) -> list[Finding]:
+    """The findings in one text, as `scan_secrets` describes them."""
+    (search := _Search(text, allowance)).work_through(Layer(text))
+    in_order = sorted(search.found.items())
+    return [Finding(KINDS[kind], start, end, encodings) for (start, kind, end), encodings in in_order]
 
 
 def _scan_all(texts: pa.Array, allowance: int) -> Iterator[tuple[int, str, list[Finding]]]:
@@ -108,8 +127,9 @@ def scan_secrets(docs: DataFrame, allowance: int = DECODED_CHARACTERS) -> DataFr
     and the `encodings` that were undone to see it, outermost first. For an assignment the secret is
     the value. Findings are ordered by start, then by kind as in `KINDS`, then by end.
 
-    A text may decode to `allowance` characters plus `DECODED_PER_CHARACTER` for each of its own,
-    in layers up to `MOST_LAYERS_DEEP`. A part that needs more is itself reported, as `opaque`.
+    A text may unpack to `allowance` bytes plus `DECODED_PER_CHARACTER` for each of its characters. A
+    compressed stream that goes beyond that, or needs too much memory, is itself reported, as `opaque`. So
+    are the words around anything nested more than `MOST_LAYERS_DEEP`. All else is always decoded.
 
     Each row is scanned on its own, however long it is and also if its id is null or repeated. Other
     columns are ignored, and an empty table gives no rows.

@@ -17,6 +17,9 @@ type Rows = list[tuple[int | None, str | None]]
 CLASHING_NAMES = """document key identity node size shard slot part found masked kept chunk words tokens values score
     n_words repetition start a.b `c""".split()
 
+# The letter A, twice, under many layers of escapes.
+NESTED_ESCAPES = "%2525252541 and &#38;#38;#38;#38;#65;"
+
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 

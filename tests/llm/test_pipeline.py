@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from galeray.sources.workspace import staged
-from tests.llm.corpora import ODD_ROWS, corpus, prose
+from tests.llm.corpora import NESTED_ESCAPES, ODD_ROWS, corpus, prose
 from tests.llm.test_packing import ids_of
 from tests.support import frame, tuples
 
@@ -47,6 +47,11 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert pack(spark, docs, folder).where("start = 0").count() == docs.count()
 
 
+def test_masking_leaves_a_long_line_with_harmless_escapes_whole(spark):
+    rows = [(1, f"see {NESTED_ESCAPES}{' plain words' * 200_000}")]
+    assert tuples(corpus_pipeline.mask_secrets(spark, corpus(spark, rows), ""), "doc_id", "text") == rows
+
+
 @pytest.mark.parametrize("rows", [ROWS, []])
 def test_a_run_packs_exactly_the_cleaned_documents(spark, tmp_path, rows):
     found = defaultdict(list)

@@ -7,15 +7,16 @@ import lzma
 import re
 import zipfile
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
+import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from galeray.llm import decoding, queries, secrets
 from galeray.llm.secrets import redact_secrets, scan_secrets
-from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose, stored_rows
+from tests.llm.corpora import NESTED_ESCAPES, ODD_ROWS, corpus, in_order, prose, stored_rows
 from tests.support import data_folder, keyed, tuples
 
 # All credentials in this file are made up for the tests.
@@ -135,7 +136,7 @@ def test_many_bombs_cost_no_more_than_two(monkeypatch):
 
     def measured(layer, limit):
         for inner in decoding.inner_layers(layer, limit):
-            decoded.append(len(inner.text))
+            decoded.append(max(inner.cost, len(inner.text)))
             yield inner
 
     monkeypatch.setattr(secrets, "inner_layers", measured)
@@ -163,6 +164,50 @@ def test_what_is_too_large_or_too_deep_to_decode_is_reported(spark):
     assert [[each[:3] for each in own] for own in found] == [[("opaque", 0, len(bomb))], [("opaque", 0, len(onion))]]
 
 
+@pytest.mark.parametrize("rest", [" plain words" * 200_000, "中文" * 1_000_000], ids=["words", "no spaces"])
+def test_nested_escapes_are_decoded_without_the_rest_of_their_line(monkeypatch, rest):
+    lengths = []
+
+    def measured(layer, limit):
+        lengths.append(len(layer.text))
+        return decoding.inner_layers(layer, limit)
+
+    monkeypatch.setattr(secrets, "inner_layers", measured)
+    assert secrets.find_in_text(f"see {NESTED_ESCAPES}{rest}", allowance=0) == []
+    assert len(lengths) > 10 and max(lengths[1:]) < 100
+
+
+def test_text_that_is_escaped_throughout_uses_up_no_allowance():
+    text = f"{NESTED_ESCAPES} " * 500
+    found = secrets.find_in_text(text + quote(quote(ASSIGNMENT)), allowance=0)
+    assert [(kind, start >= len(text), end - start) for kind, start, end, _ in found] == [("assign", True, len(VALUE))]
+
+
+def test_an_escape_anywhere_in_an_assignment_is_decoded_beside_the_rest_of_it():
+    spaced = f'"password"   =  {VALUE}'
+    for at, letter in enumerate(spaced):
+        for disguise in (escaped(letter, "%{:02x}"), f"{letter}\N{SOFT HYPHEN}"):
+            text = f"a%20b c d e {spaced[:at]}{disguise}{spaced[at + 1 :]} f g h%20i"
+            spans = [text[each.start : each.end] for each in secrets.find_in_text(text)]
+            assert VALUE in [unquote(span).replace("\N{SOFT HYPHEN}", "") for span in spans]
+
+
+def test_a_large_stream_is_scanned_to_its_end_and_across_its_pieces(monkeypatch):
+    blob = b64(gzip.compress(b". " * 20_000_000 + ACCESS_KEY.encode()))
+    assert secrets.find_in_text(blob) == [("access", 0, len(blob), ("base64", "compressed"))]
+    monkeypatch.setattr(decoding, "PIECE_BYTES", 1000)
+    monkeypatch.setattr(decoding, "PIECE_OVERLAP", 30)
+    for before in range(975, 1005):
+        blob = b64(lzma.compress(f"{' ' * before}{ACCESS_KEY}{' ' * 3000}".encode()))
+        assert [each[:3] for each in secrets.find_in_text(blob)] == [("access", 0, len(blob))]
+
+
+def test_a_stream_that_needs_too_much_memory_is_reported():
+    greedy = [{"id": lzma.FILTER_LZMA2, "dict_size": 192 << 20, "mf": lzma.MF_HC3}]
+    blob = b64(lzma.compress(ACCESS_KEY.encode(), filters=greedy))
+    assert ("opaque", 0, len(blob)) in [each[:3] for each in secrets.find_in_text(blob)]
+
+
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
     def itself(layer, limit):
         yield layer.unwrapped("compressed", layer.text, lambda start, end: (start, end))
