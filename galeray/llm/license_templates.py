@@ -1,24 +1,23 @@
 """The notices and characteristic passages by which common licences are recognised."""
 
-# The SPDX identifier of a licence, and public wordings that state it.
+# The SPDX identifier of a licence, and public wordings that state it. What stands in double brackets tells it from
+# its relatives and its other versions, and must be found word for word.
 TEMPLATES = {
     "MIT": (
         "under the MIT License",
-        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
         "the Software",
     ),
     "Apache-2.0": (
-        "under the Apache License, Version 2.0",
-        "SPDX-License-Identifier: Apache-2.0",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "under the [[Apache License, Version 2.0]]",
+        "[[Apache License Version 2.0]], January 2004",
+        'Licensed under the [[Apache License, Version 2.0]] (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
     ),
     "BSD-2-Clause": (
         "under the BSD 2-Clause License",
-        "SPDX-License-Identifier: BSD-2-Clause",
         _BSD := "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met: 1. Redistributions of source code must retain the above "
         "copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form "
@@ -27,7 +26,6 @@ TEMPLATES = {
     ),
     "BSD-3-Clause": (
         "under the BSD 3-Clause License",
-        "SPDX-License-Identifier: BSD-3-Clause",
         f"{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
         "or promote products derived from this software without specific prior written permission.",
     ),
@@ -37,28 +35,28 @@ TEMPLATES = {
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
     "MPL-2.0": (
-        "SPDX-License-Identifier: MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "[[Mozilla Public License Version 2.0]]",
+        "This Source Code Form is subject to the terms of the [[Mozilla Public License, v. 2.0]].",
     ),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     "CC0-1.0": ("under CC0 1.0", "CC0 1.0 Universal Public Domain Dedication"),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved",),
 }
 
-# The GNU licences differ only in their name and version.
+# The GNU licences differ only in their name, version and date.
 TEMPLATES |= {
     identifier: (
-        f"under the GNU {name} Public License, version {version}",
-        f"SPDX-License-Identifier: {identifier}",
-        f"you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by "
-        f"the Free Software Foundation, either version {version} of the License",
+        f"under the [[GNU {name} Public License, version {version}]]",
+        f"[[GNU {name} Public License Version {version}, {published}]]",
+        f"you can redistribute it and/or modify it under the terms of the [[GNU {name} Public License]] as published "
+        f"by the Free Software Foundation, either [[version {version} of]] the License",
     )
-    for identifier, name, version in (
-        ("GPL-2.0", "General", "2"),
-        ("GPL-3.0", "General", "3"),
-        ("LGPL-2.1", "Lesser General", "2.1"),
-        ("LGPL-3.0", "Lesser General", "3"),
-        ("AGPL-3.0", "Affero General", "3"),
+    for identifier, name, version, published in (
+        ("GPL-2.0", "General", "2", "June 1991"),
+        ("GPL-3.0", "General", "3", "29 June 2007"),
+        ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+        ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+        ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
     )
 }
 
@@ -67,7 +65,10 @@ _TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND":
 TEMPLATES |= {
     f"CC-{terms}-4.0": (
         f"CC {terms} 4.0",
-        f"Creative Commons {'-'.join(_TERMS[term] for term in terms.split('-'))} 4.0",
+        f"[[Creative Commons {'-'.join(_TERMS[term] for term in terms.split('-'))} 4.0]]",
     )
     for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 }
+
+# Any licence can also be stated by its identifier.
+TEMPLATES = {name: (f"[[SPDX-License-Identifier: {name}]]", *texts) for name, texts in TEMPLATES.items()}

@@ -53,23 +53,31 @@ def standard_templates(spark: SparkSession) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(F.inline(F.arrays_zip(names, texts))).toDF("license", "text")
 
 
-def _words() -> Column:
-    spelling = F.replace(F.lower(whole_text()), F.lit("licenc"), F.lit("licens"))
+def _words(text: Column) -> Column:
+    spelling = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     return F.regexp_extract_all(spelling, F.lit(r"[a-z\p{L}\p{N}]+"), 0)
 
 
-def _shingle_at(place: Column, retrieval: Retrieval) -> Column:
-    return F.concat_ws(" ", F.slice("words", place + 1, retrieval.shingle_words))
+def _shingle_at(place: Column, retrieval: Retrieval, words: Column | str = "words") -> Column:
+    return F.concat_ws(" ", F.slice(words, place + 1, retrieval.shingle_words))
 
 
 def _known_templates(templates: DataFrame, retrieval: Retrieval) -> DataFrame:
-    """Each usable `template` once, with its `license`, its `words` and their distinct `shingles`."""
-    places = F.sequence(F.lit(0), F.size("words") - retrieval.shingle_words)
-    usable = templates.select("license", _words().alias("words")).where(F.size("words") >= retrieval.shingle_words)
-    return usable.dropna().distinct().select(
-        "*",
-        F.xxhash64("license", "words").alias("template"),
-        F.array_distinct(F.transform(places, lambda place: _shingle_at(place, retrieval))).alias("shingles"),
+    """Each usable `template` once, with its `license`, its `words`, their distinct `shingles` and those `required`."""
+
+    def shingles(words: Column) -> Column:
+        from_each_word = F.transform(words, lambda _, place: _shingle_at(place, retrieval, words))
+        complete = F.greatest(F.size(words) - retrieval.shingle_words + 1, F.lit(0))
+        return F.array_distinct(F.slice(from_each_word, 1, complete))
+
+    marked = F.transform(F.regexp_extract_all(whole_text(), F.lit(r"(?s)\[\[(.*?)\]\]")), _words)
+    worded = templates.select("license", _words(whole_text()).alias("words"), marked.alias("marked"))
+    return worded.where(F.size("words") >= retrieval.shingle_words).dropna().distinct().select(
+        "license",
+        "words",
+        F.xxhash64("license", "words", "marked").alias("template"),
+        shingles(F.col("words")).alias("shingles"),
+        F.flatten(F.transform("marked", shingles)).alias("required"),
     )
 
 
@@ -107,7 +115,7 @@ def _proposals(docs: DataFrame, known: DataFrame, retrieval: Retrieval) -> DataF
         .agg(F.min("place").alias("template_place"))
     )
 
-    worded = docs.select(document_key().alias("key"), _words().alias("words"))
+    worded = docs.select(document_key().alias("key"), _words(whole_text()).alias("words"))
     return (
         join_lookup(_band_keys(worded, retrieval.window // 2, bands, retrieval), index, ["bucket"])
         .groupBy("key", "template")
@@ -135,7 +143,10 @@ def _best_match(retrieval: Retrieval) -> Column:
             (F.array_max(hits) + retrieval.shingle_words).alias("end_word"),
         )
 
-    return F.array_max(F.transform(F.transform("begins", hits_near), described))
+    def has_required(hits: Column) -> Column:
+        return F.size(F.array_except("required", F.transform(hits, lambda at: _shingle_at(at, retrieval)))) == 0
+
+    return F.array_max(F.transform(F.filter(F.transform("begins", hits_near), has_required), described))
 
 
 def _unbeaten(matches: Column) -> Column:
@@ -155,7 +166,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, retrieval
     """`doc_id`, the sorted `licenses` that the whole text states, and their `matches`, for every row.
 
     `templates` has `license` and `text`, and defaults to `standard_templates`. Case, punctuation and
-    line breaks do not matter. A match gives the `license`, the `containment`, the number of `shingles`
+    line breaks do not matter. Of a passage in [[double brackets]], such as a name and version, every shingle
+    must be found. A match gives the `license`, the `containment`, the number of `shingles`
     found, and the `first_word` and exclusive `end_word` of the best place. Where matches cover mostly
     the same words, as those of related licences do, only the best stay.
 
@@ -170,7 +182,7 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, retrieval
     details = known.withColumn("length", F.size("words")).drop("words")
     verified = (
         join_lookup(proposed, details, ["template"])
-        .withColumn("words", _words())
+        .withColumn("words", _words(whole_text()))
         .select("key", computed_once(_best_match(retrieval)).alias("match"))
         .where(F.col("match.containment") >= retrieval.min_containment)
         .groupBy("key")

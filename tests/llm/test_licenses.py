@@ -53,6 +53,29 @@ def test_retrieval_loses_no_match_of_a_plain_containment_search(spark, retrieval
     assert tuples(found.selectExpr("doc_id", "inline(matches)"), "doc_id", "license", "containment") == expected
 
 
+def test_other_versions_are_not_taken_for_a_known_one_and_titles_and_identifiers_count(spark):
+    stated = {
+        "Released under the GNU General Public License, version 1.": [],
+        "Released under the GNU Affero General Public License, version 1.": [],
+        "Released under the GNU Lesser General Public License, version 2.": [],
+        TEMPLATES["MPL-2.0"][-1].replace("2.0", "1.1"): [],
+        TEMPLATES["GPL-2.0"][-1].replace("version 2", "version 1"): [],
+        TEMPLATES["GPL-2.0"][-1].replace("either", ""): ["GPL-2.0"],
+        "Apache License\n Version 2.0, January 2004\n TERMS AND CONDITIONS FOR USE": ["Apache-2.0"],
+        "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n Everyone is permitted to copy": ["GPL-3.0"],
+        "// SPDX-License-Identifier: ISC": ["ISC"],
+    }
+    found = scan_licenses(corpus(spark, enumerate(stated)))
+    assert tuples(found, "doc_id", "licenses") == list(enumerate(stated.values()))
+
+
+def test_equally_good_rivals_all_stay_and_a_better_one_beats_them(spark):
+    shared = prose(1, 20)
+    rivals = frame(spark, "license string, text string", [("A", f"{shared} one"), ("B", f"{shared} two")])
+    found = scan_licenses(corpus(spark, [(1, f"{shared} three"), (2, f"{shared} two")]), rivals)
+    assert tuples(found, "doc_id", "licenses") == [(1, ["A", "B"]), (2, ["B"])]
+
+
 def test_empty_tables_state_nothing(spark):
     assert scan_licenses(corpus(spark, [])).isEmpty()
     none = frame(spark, "license string, text string", [])
