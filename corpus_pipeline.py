@@ -1,8 +1,8 @@
 """From a raw table of documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given. What they do with null, empty, very long and
-repeated rows is stated by the operators of `galeray.llm` that they call.
+but the last return the columns that they were given, whatever their names. Every stage reads whole
+texts of any length, takes a null text as an empty one, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +14,42 @@ from galeray.sources.workspace import staged
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no letter, or resemble none of the languages that the documents are labelled with."""
+    """Drop texts that have no letter, or resemble none of the languages that the documents are labelled with.
+
+    So null and empty texts go. A row with a null `lang` teaches nothing but is judged, and repeated rows fare alike.
+    """
     return language.keep_known_languages(docs, language.learn_profiles(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the smallest id."""
+    """Of each group of copies and near copies, keep the document with the smallest id.
+
+    Of repeated rows one stays. Texts without a word are in no group.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the folder's table `benchmark`."""
+    """Drop documents that hold an item of the folder's table `benchmark`.
+
+    Each row is judged by its own text, also if its id is null or repeated. Empty texts stay.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a marker in place of each plain or encoded secret."""
+    """Keep every document, with a marker in place of each plain or encoded secret.
+
+    Secrets that overlap share a marker. All other rows stay as they are, null and repeated ones too.
+    """
     return secrets.redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the training sequences, with their token ids."""
+    """The pieces of the training sequences, with their token ids.
+
+    An empty text is just the end id. Each row is packed, also if its id is null or repeated.
+    """
     return pack_for_training(docs)
 
 

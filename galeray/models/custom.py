@@ -55,7 +55,9 @@ def _fit_by_sums(procedure: Callable[..., Procedure], scaled: bool, store: RowSt
     return applied(store, trials, advance(fits, store.totals))
 
 
-def summing_family(name: str, procedure: Callable[..., Procedure], grid: Sequence[Params], scaled: bool = True) -> Family:
+def summing_family(
+    name: str, procedure: Callable[..., Procedure], grid: Sequence[Params], scaled: bool = True
+) -> Family:
     """A family that is fitted by a generator, `procedure(design, **candidate)`.
 
     Whenever it needs the training rows, it yields a kernel: a function from any number of `Block`s, even none, to an

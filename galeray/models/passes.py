@@ -99,7 +99,7 @@ def deal(costs: Sequence[Cost], shards: int, cores: int) -> list[list[int]]:
 
 
 class _Pickler(cloudpickle.CloudPickler):
-    """Takes this package's classes and functions from `code`, as pickling them anew would take longer than a short pass."""
+    """Keeps this package's classes and functions in `code`, as pickling them for each short pass would slow it down."""
 
     def __init__(self, file: io.BytesIO, code: dict[object, bytes]) -> None:
         super().__init__(file)
@@ -133,7 +133,7 @@ class Courier:
 
 def _received(handle: Broadcast) -> Any:
     reuse_freed_memory()
-    # A worker collects garbage after every task. Going through all its modules each time takes longer than a short task.
+    # A worker collects garbage after every task. Going through all its modules takes longer than a short task does.
     if len(gc.get_objects()) > _MODULE_OBJECTS:
         gc.freeze()
     return pickle.loads(handle.value)
@@ -144,7 +144,7 @@ def _narrowed(sums: np.ndarray) -> tuple[Sequence[np.ndarray], np.dtype]:
     if sums.dtype != np.int64 or sums.ndim < 2:
         return sums, sums.dtype
     extremes = (min(plane.min(initial=0), ~plane.max(initial=0)) for plane in sums)
-    return [plane.astype(np.min_scalar_type(extreme)) for plane, extreme in zip(sums, extremes, strict=True)], sums.dtype
+    return [plane.astype(np.min_scalar_type(own)) for plane, own in zip(sums, extremes, strict=True)], sums.dtype
 
 
 def _combined(measure: Measure, parts: Iterable[bytes]) -> np.ndarray:

@@ -47,7 +47,8 @@ class FeatureTable:
         numeric, categorical = feature_set(LARGEST_SET, featured.columns)
         columns = map(quoted, dict.fromkeys([*ROW_COLUMNS, *categorical, *kept]))
         numbers = f"CAST(array({', '.join(numeric)}) AS array<double>) AS numbers"
-        steps = partial(checkpointed, featured.selectExpr(*columns, numbers)), partial(Vocabulary.of, featured, categorical)
+        narrow = featured.selectExpr(*columns, numbers)
+        steps = partial(checkpointed, narrow), partial(Vocabulary.of, featured, categorical)
         rows, vocabulary = concurrently(featured.sparkSession, steps)
         return cls(rows, numeric, categorical, vocabulary)
 
@@ -175,7 +176,8 @@ class Encoder:
     @classmethod
     def of(cls, numeric: Sequence[NumericInput], counts: np.ndarray, first_codes: np.ndarray) -> "Encoder":
         """`counts` has the training rows of each code. A feature's commonest category stands in for null."""
-        slots, places, bounds = [[each.position for each in numeric]], np.full(len(counts), -1, np.int32), [len(numeric)]
+        slots, bounds = [[each.position for each in numeric]], [len(numeric)]
+        places = np.full(len(counts), -1, np.int32)
         for null, end in pairwise(first_codes):
             seen = null + 1 + np.flatnonzero(counts[null + 1 : end])
             places[seen] = bounds[-1] + np.arange(len(seen))

@@ -103,7 +103,8 @@ class RowStore:
             ("subsets", "?", (len(subsets),)): F.array(*(subset.holds() for subset in subsets)),
         }
         record = np.dtype(list(fields), align=True)
-        coded = table.vocabulary.with_codes(table.rows).select(*(value.alias(name) for (name, *_), value in fields.items()))
+        columns = (value.alias(name) for (name, *_), value in fields.items())
+        coded = table.vocabulary.with_codes(table.rows).select(*columns)
         dealt = coded.where("day IS NOT NULL AND array_contains(subsets, true)").repartition(self.shards, "line_id")
         packed = checkpointed(dealt.mapInArrow(partial(_pack, record), "slice long, cells binary"))
         self._rows = adopted(side_session(self.spark, _PASS_SETTINGS), packed)

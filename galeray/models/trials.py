@@ -95,7 +95,8 @@ def weight_table(store: RowStore, weights: Iterable[tuple[int, Design, Mapping[s
             values = (own.get(kind, pa.nulls(len(inputs))) for kind in WEIGHT_KINDS)
             parts.append(pa.table([np.full(len(inputs), trial), inputs, *origins, *values], schema=_WEIGHTS))
     numeric = F.get(F.lit([f"num__{name}" for name in store.table.numeric]), "position")
-    indicators = store.table.vocabulary.described().selectExpr("code", "concat('cat__', feature, '_', category) AS indicator")
+    categories = store.table.vocabulary.described()
+    indicators = categories.selectExpr("code", "concat('cat__', feature, '_', category) AS indicator")
     named = store.spark.createDataFrame(pa.concat_tables(parts)).join(indicators, "code", "left")
     return named.select("trial", "input", F.coalesce(numeric, "indicator").alias("feature"), *WEIGHT_KINDS)
 
@@ -111,7 +112,8 @@ def applied(store: RowStore, trials: Sequence[Trial], models: Iterable[Model]) -
     remaining = iter(models)
     by_trial = [(number, trial, [next(remaining) for _ in trial.candidates]) for number, trial in enumerate(trials)]
     tiles = store.tiles([Cost(0, trial.design.cells * len(trial.candidates)) for trial in trials])
-    forecasts = tiles.emitted([partial(_forecast, number, trial.design, own) for number, trial, own in by_trial], FORECASTS)
+    steps = [partial(_forecast, number, trial.design, own) for number, trial, own in by_trial]
+    forecasts = tiles.emitted(steps, FORECASTS)
     final = {number: own[0] for number, trial, own in by_trial if trial.is_final}
     weights = weight_table(store, ((number, trials[number].design, own.weights()) for number, own in final.items()))
     return Fitted(store, adopted(store.spark, forecasts), weights, final)

@@ -52,7 +52,8 @@ def continued(panel: DataFrame, span: Span, months: int) -> DataFrame:
     # Under this filter, each task hands on only its latest rows of an asset, however many it has.
     latest_first = "row_number() OVER (PARTITION BY asset_id ORDER BY date DESC, line_id DESC)"
     recent = panel.selectExpr("*", f"{latest_first} AS age").where(f"age <= {REACH}")
-    current = recent.selectExpr("* EXCEPT (age)", "1 - age AS horizon", "max(date) OVER (PARTITION BY asset_id) AS seen")
+    last_seen = "max(date) OVER (PARTITION BY asset_id) AS seen"
+    current = recent.selectExpr("* EXCEPT (age)", "1 - age AS horizon", last_seen)
     history = current.where(F.year("seen") == span.last.year).drop("seen")
 
     by_month = (
@@ -86,7 +87,8 @@ def fed_back(series: DataFrame, feedback: Sequence[Feedback]) -> DataFrame:
     )
     forecast = " + ".join(["base", *(each.term() for each in feedback)])
     whole = f"aggregate(bases, history, (series, base) -> array_prepend(series, {forecast}))"
-    steps = per_asset.selectExpr("asset_id", f"posexplode(reverse(slice({whole}, 1, size(bases)))) AS (step, prediction)")
+    new = f"reverse(slice({whole}, 1, size(bases)))"
+    steps = per_asset.selectExpr("asset_id", f"posexplode({new}) AS (step, prediction)")
     return steps.selectExpr("asset_id", "step + 1 AS horizon", "prediction")
 
 

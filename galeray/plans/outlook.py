@@ -59,7 +59,9 @@ def ridge_outlook(panel: DataFrame, months: int = 12, feature_spec: str = MAIN_S
     )
 
 
-def forecast_year_ahead(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, months: int = 12) -> DataFrame:
+def forecast_year_ahead(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, months: int = 12
+) -> DataFrame:
     """Store each current asset's output and fixed-price revenue for the months after the panel, in normal weather."""
     panel = read_table(spark, data_dir, ASSET_MONTHS)
     return OutputFolder(spark, output_dir).write(OUTLOOK_TABLE, ridge_outlook(panel, months))

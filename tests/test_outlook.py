@@ -29,7 +29,8 @@ def test_each_month_is_forecast_from_the_forecasts_before_it(spark, sample, tmp_
     stored = pq.read_table(f"{sample}/asset_months.parquet")
     panel = stored.to_pandas().pipe(lambda rows: rows[rows.date < date(2024, 10, 1)])
     # Two made-up assets: one with a short history, no country and no rain, and one that ended before the last year.
-    odd = {"asset_id": ["new", "new", "gone"], "date": [date(2024, 2, 1)] * 2 + [date(2023, 5, 1)], "line_id": [-1, -2, -3]}
+    days = [date(2024, 2, 1), date(2024, 2, 1), date(2023, 5, 1)]
+    odd = {"asset_id": ["new", "new", "gone"], "date": days, "line_id": [-1, -2, -3]}
     panel = pd.concat([panel, panel.head(3).assign(**odd, country=None, precip_mm=np.nan)], ignore_index=True)
     folder = write_panel(tmp_path / "data", panel, stored.schema)
     found = forecast_year_ahead(spark, folder).toPandas().set_index(["horizon", "asset_id"]).sort_index()

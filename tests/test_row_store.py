@@ -57,7 +57,8 @@ def test_later_rows_do_not_reach_the_encoder(spark, problem):
     assert (before.bounds, problem.later.target.median) == (after.bounds, other.later.target.median)
     for name in ("medians", "centres", "scales"):
         np.testing.assert_allclose(getattr(before, name), getattr(after, name))
-    assert weights_of(other.fit("Ridge"), "coefficient") == pytest.approx(weights_of(problem.fit("Ridge"), "coefficient"))
+    found, expected = (weights_of(each.fit("Ridge"), "coefficient") for each in (other, problem))
+    assert found == pytest.approx(expected)
 
 
 def test_a_design_without_training_rows_is_refused(spark):
