@@ -46,7 +46,7 @@ _PARTS = pa.schema(
 class PrefixTrie(NamedTuple):
     """A node is identified by `conv_id`, its smallest member, and its `depth`.
 
-    `nodes` also has `parent_conv_id`, `n_convs` (members), `n_children`, `n_leaves` (childless nodes in its subtree) and
+    `nodes` also has `parent_conv_id`, `n_convs` (members), `n_children`, `n_leaves` (its subtree's childless nodes) and
     `saved_tokens`: over its subtree, the words of each node's last text times all but one of that node's members.
     `endings` has the `members` whose last turn a node is, in ascending runs of bounded length that do not overlap.
     """
@@ -61,7 +61,8 @@ def _tiers(turns: DataFrame, turnless: DataFrame | None, tier_turns: int) -> Dat
     turn_id = F.substring(F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role), role, whole_text()), 256)), 1, ID_BYTES)
     conv_id, words = F.col("conv_id").cast("long").alias("conv_id"), F.regexp_count(whole_text(), F.lit(_WORD))
     digested = turns.select(conv_id, "turn", turn_id.alias("id"), words.alias("words")).where("conv_id IS NOT NULL")
-    numbered = numbered_within(digested, ["conv_id"], ["turn", "id"])
+    # A sort into ranges reads its input twice, so the texts are digested beforehand.
+    numbered = numbered_within(staged(digested, "trie-turns"), ["conv_id"], ["turn", "id"])
     # The turn that fills a tier opens the next one, even if that stays empty.
     tiers = f"explode(sequence(position DIV {tier_turns}, (position + 1) DIV {tier_turns})) AS tier"
     rows = numbered.selectExpr("*", tiers).selectExpr(
@@ -149,7 +150,8 @@ def _merged_parts(tiers: DataFrame, tier_turns: int) -> DataFrame:
     # One key of bounded length per partition, as many as the sort's own boundaries.
     last_keys = dict(sorted(ranges.groupBy("part").agg(F.max("key")).collect()))
     previous_keys = dict(zip(last_keys, [b"", *map(bytes, last_keys.values())], strict=False))
-    parts = staged(ranges.mapInArrow(partial(_grow, previous_keys, tier_turns), from_arrow_schema(_PARTS)), "trie-parts")
+    grown = ranges.mapInArrow(partial(_grow, previous_keys, tier_turns), from_arrow_schema(_PARTS))
+    parts = staged(grown, "trie-parts")
 
     on_seams = parts.where("seam IS NOT NULL")
     figures = F.struct(F.min("conv_id").alias("conv_id"), *(F.sum(name).alias(name) for name in _SUMMED))
