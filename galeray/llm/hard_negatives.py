@@ -60,7 +60,8 @@ class _Side(NamedTuple):
 
 def _vectors(rows: pa.Table, width: int) -> np.ndarray:
     vectors = np.zeros((len(rows), width))
-    vectors[np.arange(width) < pc.list_value_length(rows["vector"]).to_numpy()[:, None]] = pc.list_flatten(rows["vector"])
+    lengths = pc.list_value_length(rows["vector"]).to_numpy()
+    vectors[np.arange(width) < lengths[:, None]] = pc.list_flatten(rows["vector"])
     return vectors
 
 
@@ -168,7 +169,7 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, mining: Mining
     score beyond the range of a long counts as its end. Other columns are ignored, and an empty table gives no rows.
     """
     usable = staged(_usable(embeddings, is_anchor, mining.scale), "embeddings")
-    size, anchored, width = usable.selectExpr("count(*)", "count_if(is_anchor)", "coalesce(max(size(vector)), 0)").first()
+    size, anchored, width = usable.selectExpr("count(*)", "count_if(is_anchor)", "nvl(max(size(vector)), 0)").first()
     blocks = max(ceil(size * width / TILE_COMPONENTS), partitions_for(embeddings.sparkSession, size))
     strips = max(ceil(anchored * width / TILE_COMPONENTS), ceil(anchored / TILE_ANCHORS), 1)
     tiling, anchors = _Tiling(usable.drop("is_anchor"), blocks, strips), usable.where("is_anchor").drop("is_anchor")
@@ -191,7 +192,7 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, mining: Mining
         anchors.selectExpr("vec_id AS anchor_id", "positives")
         .join(slots, "anchor_id")
         .selectExpr("anchor_id", f"inline(arrays_zip(positives, {suffixes})) AS (positive, negatives)")
-        .selectExpr("anchor_id", "positive", f"posexplode(filter(negatives, negative -> {in_window})) AS (at, negative)")
+        .selectExpr("*", f"posexplode(filter(negatives, negative -> {in_window})) AS (at, negative)")
         .selectExpr(
             "anchor_id",
             "positive.vec_id AS positive_id",

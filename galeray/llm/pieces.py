@@ -6,7 +6,8 @@ out as those two (Berglund and van der Merwe, 2023). So at each position the lon
 an Aho-Corasick automaton, then ever shorter ones, until one is compatible with the piece before it. If none is, the
 position is marked in a bitfield, never to be tried again, and the search steps back. That takes linear time.
 
-Texts are first cut wherever no piece could span the cut, and each distinct stretch is encoded once. Nothing is shuffled.
+Texts are first cut wherever no piece could span the cut, and each distinct stretch is encoded once per task.
+Nothing is shuffled.
 """
 
 import re
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from galeray.functions.arrays import reuse_freed_memory
+from galeray.functions.arrays import offsets_of, reuse_freed_memory
 from galeray.llm.batches import as_binaries, bytes_of, text_portions, text_slices
 from galeray.llm.corpus import id_and_text, in_small_batches
 from galeray.llm.tokens import LONGEST_REMEMBERED, REMEMBERED_WORDS, TOKEN_TYPE
@@ -37,7 +38,7 @@ _BROKEN = "\N{REPLACEMENT CHARACTER}"
 
 
 class PieceModel(NamedTuple):
-    """A vocabulary: the `ids` and `scores` of its pieces, the id of each byte, and the bytes that each id stands for."""
+    """A vocabulary: the `ids` and `scores` of its pieces, the id of each byte, and the bytes that each id spells."""
 
     ids: Mapping[str, int]
     scores: Mapping[str, float]
@@ -173,7 +174,7 @@ class _Encoder:
         data, offsets = bytes_of(pc.replace_substring(texts, SPACE_MARK, " "))
         if self._model.leading_space:
             is_filled = np.diff(offsets) > 0
-            data, offsets = np.insert(data, offsets[:-1][is_filled], ord(" ")), offsets + np.append(0, is_filled.cumsum())
+            data, offsets = np.insert(data, offsets[:-1][is_filled], ord(" ")), offsets + offsets_of(is_filled)
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[offsets] = True
@@ -201,7 +202,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, with_ends: bool = True)
 
     With `with_ends` the begin and end ids surround them, and they are all that a null or empty text has. Characters
     without a piece become the ids of their bytes; bytes that are not UTF-8 count as the replacement character. Of
-    merges that tie, the leftmost is made first. Each row is encoded on its own, however long it is and also if its id is
+    merges that tie, the leftmost is made first. Each row is encoded on its own, however long and also if its id is
     null or repeated. Other columns are ignored, and an empty table gives no rows.
     """
     texts = id_and_text(in_small_batches(docs)).withColumn("text", F.make_valid_utf8("text"))

@@ -24,7 +24,8 @@ def plain_negatives(rows, mining):
         products = {other: sum(map(int.__mul__, anchor, vector)) for other, (_, vector) in by_id.items()}
         scores = {other: min(max(product, -(2**63)), 2**63 - 1) for other, product in products.items()}
         ranked = sorted(by_id.keys() - {anchor_id}, key=lambda other, scores=scores: (-scores[other], other))
-        for positive in [other for other in ranked if by_id[other][0] == label and anchor_id % 10 == 0][: mining.positives]:
+        alike = [other for other in ranked if by_id[other][0] == label and anchor_id % 10 == 0]
+        for positive in alike[: mining.positives]:
             low, high = mining.lowest_percent * scores[positive], mining.highest_percent * scores[positive]
             negatives = [other for other in ranked if by_id[other][0] != label and low <= 100 * scores[other] <= high]
             for rank, negative in enumerate(negatives[: mining.negatives], start=1):
@@ -34,7 +35,7 @@ def plain_negatives(rows, mining):
 def odd_embeddings():
     """Coarse vectors with many ties, a third of them copies, and every kind of unusable or unusual row."""
     rng = random.Random(4)
-    vectors = ([0.5, 0.25, 0.0] if number % 3 == 0 else [rng.randint(-4, 4) / 4 for _ in range(3)] for number in range(300))
+    vectors = ([rng.randint(-4, 4) / 4 for _ in range(3)] if number % 3 else [0.5, 0.25, 0.0] for number in range(300))
     rows = [(number, rng.randrange(3), vector) for number, vector in enumerate(vectors, start=-50)]
     unusable = [(None, 1, [1.0]), (300, None, [1.0]), (310, 1, None), *((320, 1, [1.0, x]) for x in (None, nan, -inf))]
     unusual = [(330, 0, []), (340, 1, [0.3, 0.1, -0.7, 0.9]), (350, 7, [1.0]), (360, 8, [1.0]), (361, 8, [-1.0])]
@@ -43,7 +44,8 @@ def odd_embeddings():
 
 
 @pytest.mark.parametrize(
-    ("mining", "tile_components"), [(Mining(), 1 << 20), (Mining(60, 3, lowest_percent=50, highest_percent=100, scale=4), 60)]
+    ("mining", "tile_components"),
+    [(Mining(), 1 << 20), (Mining(60, 3, lowest_percent=50, highest_percent=100, scale=4), 60)],
 )
 def test_slots_answer_every_window_as_a_plain_search_does(spark, monkeypatch, mining, tile_components):
     monkeypatch.setattr(hard_negatives, "TILE_COMPONENTS", tile_components)

@@ -72,7 +72,7 @@ def test_ends_are_optional_and_broken_text_is_mended(spark, model, library):
 
 def test_any_ids_decode_as_in_the_library(spark, model, library):
     rng = random.Random(2)
-    pool = [0, 1, 2, model.ids[" "], model.ids["  "], model.ids[" the"], *(model.byte_ids[each] for each in " é€🜁".encode())]
+    pool = [0, 1, 2, *map(model.ids.get, (" ", "  ", " the")), *(model.byte_ids[each] for each in " é€🜁".encode())]
     sequences = [rng.choices(pool, k=rng.randrange(7)) for _ in range(3000)]
     rows = corpus(spark, [*enumerate(map(packed, sequences)), (None, None)], "doc_id long, token_ids binary")
     expected = ((number, library.decode(ids) if ids else "") for number, ids in enumerate(sequences))
@@ -83,7 +83,9 @@ def test_an_empty_table_gives_no_rows(spark, model):
     assert decode_documents(encode_documents(corpus(spark, []), model), model).isEmpty()
 
 
-@pytest.mark.parametrize(("part", "setting"), [("trainer_spec", "model_type"), ("normalizer_spec", "remove_extra_whitespaces")])
+@pytest.mark.parametrize(
+    ("part", "setting"), [("trainer_spec", "model_type"), ("normalizer_spec", "remove_extra_whitespaces")]
+)
 def test_a_model_of_another_kind_is_refused(model_file, tmp_path, part, setting):
     other = ModelProto.FromString(Path(model_file).read_bytes())
     setattr(getattr(other, part), setting, 1)
