@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 
@@ -15,6 +15,8 @@ from galeray.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Stage = Callable[[DataFrame, str], DataFrame]
+
 _setup = threading.Lock()
 
 
@@ -80,13 +82,25 @@ def release(checkpoint: DataFrame) -> None:
     files.remove(checkpoint.sparkSession, checkpoint._jdf.logicalPlan().rdd().getCheckpointFile().get())
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Like `checkpointed`, but as a Parquet table, for the result of a join that is joined again.
 
     A checkpoint keeps the size estimate of its plan, which after a join is far too high. A table
     has its true size, so the next join is planned well, and its readers can skip columns.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
+    """A function like `staged` whose tables last only as long as the context, in a new folder of their own."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda rows, label: _stored(rows, f"{folder}/{label}-{uuid.uuid4().hex}")
+    finally:
+        files.remove(spark, folder)
