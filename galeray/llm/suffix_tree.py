@@ -7,7 +7,8 @@ retained suffix of what precedes it. A state lists the tokens that follow it som
 shares the rest of its mass among all others as its suffix does.
 
 Every level grows with the corpus and stays a table. Tasks are sent only the most frequent n-grams and
-Bloom filters, which both save shuffling and change no result: all other n-grams are scored by a join.
+Bloom filters, which both save shuffling and change no result. A text's other n-grams travel in
+parcels (`galeray.llm.parcels`) to the part of the tree that has them, and only their sum travels on.
 
 Tokens are runs of anything but ASCII white space, with A-Z lower-cased, and then one end token, which
 is also the context of a text's first word. Tokens and n-grams are told apart by 64-bit hashes.
@@ -16,7 +17,9 @@ is also the context of a text's first word. Tokens and n-grams are told apart by
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
 from math import ceil, log10
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -27,9 +30,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galeray.functions.arrays import mixed, offsets_of, ranges, reuse_freed_memory, run_starts, tally
-from galeray.llm.batches import as_binaries, as_lists, bytes_of, split_words, text_slices
-from galeray.llm.corpus import id_and_text, in_small_batches
-from galeray.sources.workspace import releasing_shuffles, staged
+from galeray.llm.batches import as_lists, split_words, text_slices
+from galeray.llm.corpus import document_key, id_and_text, in_small_batches, whole_text
+from galeray.llm.parcels import FAN_OUT, PARCELS, Route, opened
+from galeray.sources.workspace import Stage, releasing_shuffles, scratch_tables, staged
 
 _END = 0
 
@@ -39,13 +43,22 @@ _GATHERED_COUNTS = 1 << 20
 # A level's counts are added up in one bucket for every so many training tokens.
 BUCKET_TOKENS = 1 << 20
 
-# The most n-grams that are scored without a join, and the most 64-bit words in a Bloom filter.
+# The n-grams of a context share a bucket, where they compress well, unless it could fill this share of one.
+_HOT_SHARE = 0.25
+
+# For scoring, the tree is cut into parts of about so many n-grams.
+PART_GRAMS = 1 << 19
+
+# The most n-grams that are scored without a shuffle, and the most 64-bit words in a Bloom filter.
 HEAD_GRAMS, FILTER_WORDS = 500_000, 2 << 20
 
 # A key sets one bit of its filter word for the six bits that it has at each of these places.
 _FILTER_SHIFTS = (46, 52, 58)
 
-_COUNT_COLUMNS = ("context", "suffix", "n")
+# What is added up for each text. `copies` counts the rows that have the same id and text.
+_SUMS = {"copies": "long", "n_tokens": "long", "n_known": "long", "root": "double", "gain": "double"}
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -152,45 +165,53 @@ def _candidates(above: Broadcast, depth: int, tokens: np.ndarray, lengths: np.nd
     return keys[ends - 1], keys[ends]
 
 
-def _deal_counts(candidates: Callable, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts as packed arrays, one row per bucket, as most n-grams prove too rare to be worth a row."""
-    for contexts, suffixes in _gathered(candidates, batches):
-        keys = _longer(contexts, suffixes)
-        distinct, counts = _summed(keys, np.ones(len(keys), np.int64))
-        owners = ((keys[distinct] >> 32) + 2**31) * buckets >> 32
-        bounds = np.append(run_starts(owners), len(owners))
-        packed = (as_binaries(column, bounds) for column in (contexts[distinct], suffixes[distinct], counts))
-        yield pa.record_batch([owners[bounds[:-1]], *packed], ["bucket", *_COUNT_COLUMNS])
+def _hot(contexts: np.ndarray) -> np.ndarray:
+    """The keys under which a filter holds the contexts that are too frequent for one bucket."""
+    return contexts ^ 1
+
+
+def _pair_counts(above: Broadcast, depth: int, route: Route, batches: Batches) -> Iterator[pa.Table]:
+    for contexts, suffixes in _gathered(partial(_candidates, above, depth), batches):
+        distinct, counts = _summed(keys := _longer(contexts, suffixes), np.ones(len(contexts), np.int32))
+        order = np.argsort(contexts[distinct].view(np.uint64))
+        keys, contexts, suffixes = (column[distinct[order]] for column in (keys, contexts, suffixes))
+        stops = route.stops_of(np.where(_may_hold(above.value, _hot(contexts)), keys, contexts))
+        yield pa.table({"stop": stops, "context": contexts, "suffix": suffixes, "n": counts[order].astype(np.int32)})
 
 
 def _listed_in_bucket(min_count: int, bucket: pa.Table) -> pa.Table:
     reuse_freed_memory()
-    contexts, suffixes, counts = (bytes_of(bucket[name].combine_chunks())[0].view(np.int64) for name in _COUNT_COLUMNS)
-    distinct, sums = _summed(keys := _longer(contexts, suffixes), counts)
+    records = opened(bucket["parcel"])
+    contexts, suffixes, counts = (records[name].to_numpy() for name in ("context", "suffix", "n"))
+    distinct, sums = _summed(keys := _longer(contexts, suffixes), counts.astype(np.int64))
     listed, sums = distinct[sums >= min_count], sums[sums >= min_count]
     return pa.table({"key": keys[listed], "context": contexts[listed], "suffix": suffixes[listed], "n": sums})
 
 
-def _next_level(texts: DataFrame, above: DataFrame, depth: int, buckets: int, settings: TreeSettings) -> DataFrame:
+def _next_level(
+    texts: DataFrame, above: DataFrame, depth: int, route: Route, settings: TreeSettings, stage: Stage
+) -> DataFrame:
     """The listed tokens after contexts of `depth` tokens, with their `probability` and that `inherited`."""
     contexts = above.where(F.col("n") >= settings.min_context_count)
-    # The filter holds the contexts a second time, with their keys inverted.
-    keys = above.select("key").union(contexts.selectExpr("~key"))
+    hot = contexts.where(F.col("n") >= _HOT_SHARE * BUCKET_TOKENS)
+    # The filter holds the contexts a second time, with their keys inverted, and the hot ones a third time.
+    keys = above.select("key").union(contexts.selectExpr("~key")).union(hot.selectExpr("key ^ 1"))
     sent = texts.sparkSession.sparkContext.broadcast(_bloom_filter(keys))
-    deal = partial(_deal_counts, partial(_candidates, sent, depth), buckets)
-    dealt = texts.mapInArrow(deal, "bucket long, context binary, suffix binary, n binary").groupBy("bucket")
-    counts = dealt.applyInArrow(
+    posted = texts.mapInArrow(lambda batches: route.post(_pair_counts(sent, depth, route, batches)), PARCELS)
+    buckets = route.delivered(posted).groupBy("stop")
+    counts = buckets.applyInArrow(
         lambda bucket: _listed_in_bucket(settings.min_count, bucket), "key long, context long, suffix long, n long"
     )
+    # Storing the few survivors frees the shuffle of all candidates before the joins begin.
+    counts = stage(counts, "tree-counts")
+    sent.destroy()
     evidence = F.col("n") - settings.discount + settings.prior_weight * F.col("inherited")
     level = (
         counts.join(contexts.selectExpr("key AS context", "n AS context_n", "suffix AS parent"), "context")
         .join(above.selectExpr("key AS suffix", "probability AS inherited"), "suffix")
         .withColumn("probability", evidence / (F.col("context_n") + settings.prior_weight))
     )
-    level = staged(level, "tree-level")
-    sent.destroy()
-    return level
+    return stage(level, "tree-level")
 
 
 def _retained(level: DataFrame, deeper: DataFrame | None, settings: TreeSettings) -> DataFrame:
@@ -210,17 +231,17 @@ def _retained(level: DataFrame, deeper: DataFrame | None, settings: TreeSettings
         states = states.join(deeper.selectExpr("parent AS context", "true AS is_suffix").distinct(), "context", "left")
         is_retained |= F.col("is_suffix")
     columns = ("context", "parent", "context_n", "log10(rest / inherited_rest) AS backoff")
-    return staged(states.where(is_retained).selectExpr(*columns), "tree-contexts")
+    return states.where(is_retained).selectExpr(*columns)
 
 
-def _weigh(vocabulary: DataFrame, levels: list[DataFrame], settings: TreeSettings) -> DataFrame:
+def _weigh(vocabulary: DataFrame, levels: list[DataFrame], settings: TreeSettings, stage: Stage) -> DataFrame:
     """The `grams` of a tree. The ratios of ever longer contexts multiply up to that of the longest retained one.
 
     A context adds its backoff wherever it occurs, and a token that it lists takes that back.
     """
     parts, retained = [vocabulary.selectExpr("key", "n", "log10(2 * n + 1) AS root", "0D AS gain")], None
     for level in reversed(levels):
-        retained = _retained(level, retained, settings)
+        retained = stage(_retained(level, retained, settings), "tree-contexts")
         listed = level.join(retained.select("context", "backoff"), "context")
         parts.append(listed.selectExpr("key", "n", "0D", "log10(probability / inherited) - backoff"))
         parts.append(retained.selectExpr("context", "context_n", "0D", "backoff"))
@@ -231,30 +252,43 @@ def _weigh(vocabulary: DataFrame, levels: list[DataFrame], settings: TreeSetting
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = STANDARD) -> SuffixTree:
     """Learn a tree from every whole text. A null or empty one is one end token; repeated rows count again."""
     texts = id_and_text(in_small_batches(docs)).select("text")
-    with releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession), scratch_tables(docs.sparkSession) as stage:
         counts = texts.mapInArrow(_token_counts, "key long, n long")
-        vocabulary = staged(counts.groupBy("key").agg(F.sum("n").alias("n")), "vocabulary")
+        vocabulary = stage(counts.groupBy("key").agg(F.sum("n").alias("n")), "vocabulary")
         total, distinct = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
         root_mass = total + 0.5 * (distinct + 1)
 
         level = vocabulary.withColumns({"suffix": F.lit(_END), "probability": (F.col("n") + 0.5) / root_mass})
-        levels = []
+        levels, route = [], Route(ceil(total / BUCKET_TOKENS), FAN_OUT)
         while len(levels) < settings.max_depth and not level.where(F.col("n") >= settings.min_context_count).isEmpty():
-            level = _next_level(texts, level, len(levels) + 1, ceil(total / BUCKET_TOKENS), settings)
+            level = _next_level(texts, level, len(levels) + 1, route, settings, stage)
             levels.append(level)
-        return SuffixTree(staged(_weigh(vocabulary, levels, settings), "tree-grams"), len(levels), total, root_mass)
+        grams = staged(_weigh(vocabulary, levels, settings, stage), "tree-grams")
+    return SuffixTree(grams, len(levels), total, root_mass)
+
+
+def _indexed(grams: pa.Table) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+    return pd.Index(grams["key"].to_numpy()), grams["root"].to_numpy(), grams["gain"].to_numpy()
 
 
 def _head(grams: DataFrame) -> tuple[pd.Index, np.ndarray, np.ndarray]:
     """The `key`, `root` and `gain` of at most `HEAD_GRAMS` n-grams that are more frequent than all others."""
     sizes = grams.groupBy("n").count().toArrow().sort_by([("n", "descending")])
     left_out = sizes["n"].to_numpy()[sizes["count"].to_numpy().cumsum() > HEAD_GRAMS]
-    head = grams.where(F.col("n") > int(left_out.max(initial=0))).drop("n").toArrow()
-    return pd.Index(head["key"].to_numpy()), head["root"].to_numpy(), head["gain"].to_numpy()
+    return _indexed(grams.where(F.col("n") > int(left_out.max(initial=0))).drop("n").toArrow())
+
+
+def _weights(owners: np.ndarray, roots: np.ndarray, gains: np.ndarray, size: int) -> dict[str, np.ndarray]:
+    """What some n-grams add to each of the `size` texts that own them."""
+    known, root, gain = (np.bincount(owners, values, size) for values in (roots > 0, roots, gains))
+    return {"n_known": known.astype(np.int64), "root": root.astype(np.float64), "gain": gain.astype(np.float64)}
 
 
-def _score_frequent(sent: Broadcast, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What the head adds to a text's score. Its other n-grams that the tree may have are handed on."""
+def _questions(sent: Broadcast, depth: int, route: Route, batches: Batches) -> Iterator[pa.Table]:
+    """For each text and part of the tree, the `rare` n-grams that the part may have.
+
+    One more record per text asks nothing, and carries what the head adds to its score.
+    """
     in_tree, head, roots, gains = sent.value
     for batch in text_slices(batches):
         tokens, lengths = _tokens(batch["text"])
@@ -264,17 +298,49 @@ def _score_frequent(sent: Broadcast, depth: int, batches: Iterator[pa.RecordBatc
         owners = np.arange(len(lengths)).repeat(lengths)[np.flatnonzero(wanted) // len(levels)]
         places = head.get_indexer(keys)
         is_rare, found = places < 0, places[places >= 0]
-        per_text = partial(np.bincount, owners[~is_rare], minlength=len(lengths))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_tokens": lengths,
-                "n_known": per_text(roots[found] > 0).astype(np.int64),
-                "root": per_text(roots[found]).astype(np.float64),
-                "gain": per_text(gains[found]).astype(np.float64),
-                "rare": as_lists(keys[is_rare], np.bincount(owners[is_rare], minlength=len(lengths))),
-            }
-        )
+        sums = {"copies": np.ones_like(lengths), "n_tokens": lengths}
+        sums |= _weights(owners[~is_rare], roots[found], gains[found], len(lengths))
+        stops = route.stops_of(batch["document"].field("text_hash").to_numpy())
+        nothing = as_lists(keys[:0], np.zeros_like(lengths))
+        yield pa.table({"stop": stops, "document": batch["document"], "rare": nothing, **sums})
+
+        keys = keys[is_rare]
+        cells = owners[is_rare] * route.stops + route.stops_of(keys)
+        asked, sizes = tally(cells)
+        rare = as_lists(keys[np.argsort(cells, kind="stable")], sizes)
+        texts, stops = np.divmod(asked, route.stops)
+        zeros = {name: np.zeros(len(asked), values.dtype) for name, values in sums.items()}
+        documents = batch["document"].take(texts)
+        yield pa.table({"stop": stops.astype(np.int32), "document": documents, "rare": rare, **zeros})
+
+
+def _parts(route: Route, batches: Batches) -> Iterator[pa.Table]:
+    for grams in batches:
+        yield pa.table(grams).append_column("stop", [route.stops_of(grams["key"].to_numpy())])
+
+
+def _answers(batches: Batches) -> Batches:
+    """The sums of each question. A stop's part of the tree comes first, and its questions stream past it."""
+    columns = ((batch["stop"].to_pylist(), batch["is_question"].to_pylist(), batch["parcel"]) for batch in batches)
+    rows = (row for each in columns for row in zip(*each, strict=True))
+    for _, own in groupby(rows, itemgetter(0)):
+        index, roots, gains = pd.Index([], np.int64), np.zeros(0), np.zeros(0)
+        for is_question, alike in groupby(own, itemgetter(1)):
+            parcels = map(itemgetter(2), alike)
+            if is_question:
+                yield from (_answer(opened([parcel]), index, roots, gains) for parcel in parcels)
+            else:
+                index, roots, gains = _indexed(opened(parcels))
+
+
+def _answer(questions: pa.Table, index: pd.Index, roots: np.ndarray, gains: np.ndarray) -> pa.RecordBatch:
+    rare = questions["rare"].combine_chunks()
+    places = index.get_indexer(rare.flatten().to_numpy())
+    owners, found = rare.value_parent_indices().to_numpy()[places >= 0], places[places >= 0]
+    added = _weights(owners, roots[found], gains[found], len(rare))
+    sums = {name: questions[name].to_numpy() + added.get(name, 0) for name in _SUMS}
+    documents = questions["document"].combine_chunks()
+    return pa.record_batch({name: documents.field(name) for name in ("doc_id", "text_hash")} | sums)
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -285,21 +351,25 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     that was fitted on nothing gives every text the score 0. Other columns are ignored, and an empty
     table gives no rows.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((_bloom_filter(tree.grams), *_head(tree.grams)))
-    schema = "doc_id long, n_tokens long, n_known long, root double, gain double, rare array<long>"
-    scored = id_and_text(in_small_batches(docs)).mapInArrow(partial(_score_frequent, sent, tree.depth), schema)
-    scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-
-    # Only n-grams that were rare in training are joined; adaptive execution splits any that are hot here.
-    rare = (
-        scored.selectExpr("row", "explode(rare) AS key")
-        .join(tree.grams, "key")
-        .groupBy("row")
-        .agg(F.expr("struct(count_if(root > 0) AS n_known, sum(root) AS root, sum(gain) AS gain) AS rare"))
-    )
-    n_known, root, gain = (F.col(name) + F.coalesce(f"rare.{name}", F.lit(0)) for name in ("n_known", "root", "gain"))
-    base = root + F.col("n_tokens") * log10(0.5 / tree.root_mass)
-    rows = scored.drop("rare").join(rare, "row", "left")
-    return rows.select(
-        "doc_id", "n_tokens", n_known.alias("n_known"), base.alias("base_score"), (base + gain).alias("score")
+    context, depth = docs.sparkSession.sparkContext, tree.depth
+    sent = context.broadcast((_bloom_filter(tree.grams), *_head(tree.grams)))
+    route = Route(max(ceil(tree.grams.count() / PART_GRAMS), 2 * context.defaultParallelism), FAN_OUT)
+    texts = in_small_batches(docs).select(document_key().alias("document"), whole_text().alias("text"))
+    questions = texts.mapInArrow(lambda batches: route.post(_questions(sent, depth, route, batches)), PARCELS)
+    parts = tree.grams.drop("n").mapInArrow(lambda batches: route.post(_parts(route, batches)), PARCELS)
+    schema = ", ".join(f"{name} {kind}" for name, kind in ({"doc_id": "long", "text_hash": "long"} | _SUMS).items())
+    totals = (
+        route.delivered(parts)
+        .withColumn("is_question", F.lit(False))
+        .union(route.delivered(questions).withColumn("is_question", F.lit(True)))
+        .repartition("stop")
+        .sortWithinPartitions("stop", "is_question")
+        .mapInArrow(_answers, schema)
+        .groupBy("doc_id", "text_hash")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .withColumn("document", F.struct("doc_id", "text_hash"))
     )
+    base = (F.col("root") + F.col("n_tokens") * log10(0.5 / tree.root_mass)) / F.col("copies")
+    counts = (F.expr(f"{name} DIV copies AS {name}") for name in ("n_tokens", "n_known"))
+    scores = base.alias("base_score"), (base + F.col("gain") / F.col("copies")).alias("score")
+    return texts.select("document").join(totals, "document").select("doc_id", *counts, *scores)

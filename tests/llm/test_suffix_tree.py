@@ -102,7 +102,8 @@ def test_rare_contexts_and_transitions_are_kept_however_much_other_text_there_is
 
 @pytest.mark.parametrize("head", [0, 10])
 def test_scores_are_the_same_if_the_tree_outgrows_what_tasks_are_sent(spark, training, monkeypatch, head):
-    for name, value in {"HEAD_GRAMS": head, "FILTER_WORDS": 1, "BUCKET_TOKENS": 500}.items():
+    sizes = {"HEAD_GRAMS": head, "FILTER_WORDS": 1, "BUCKET_TOKENS": 500, "PART_GRAMS": 2, "FAN_OUT": 6}
+    for name, value in sizes.items():
         monkeypatch.setattr(suffix_tree, name, value)
     plain, rows = PlainTree([text for _, text in training], TreeSettings()), [*training, (2000, "x y unseen w y x")]
     found = tuples(score_documents(corpus(spark, rows), fit_suffix_tree(corpus(spark, training))))
