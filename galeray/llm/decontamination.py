@@ -3,20 +3,28 @@
 Texts become templates: case and punctuation are dropped, and each number, name and unit is replaced
 by a placeholder of its type. Every window of a document's template is hash-joined to the windows of
 the benchmark's. A window that matches only as a template counts if the slots of its passage were
-refilled consistently, each old value by one new value and vice versa.
+refilled consistently: each old name or unit by one new one, and different values by different ones.
+
+A window of nothing but slots is hashed by its values, or all runs of numbers would meet each other.
+Names are told by their capitals, which a copy may have lost. So each item also has an anchor, its most
+telling few tokens without a name. Where that occurs, the item is laid along the text with its names
+as wildcards. A text in which capitals follow each other, as in a title, is also read in lower case.
 
 Everything is a column expression or a join. With a benchmark of ordinary size no text is shuffled.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galeray.llm.corpus import document_key, join_lookup, whole_text
+from galeray.operators.joins import balanced_join
 from galeray.sources.workspace import staged
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+SLOTS = NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # English number words.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -35,6 +43,15 @@ _TOKEN = (
     r"|\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,:/]\p{N}++){0,8}(?:(?i:st|nd|rd|th)(?!\p{L}))?|[%°\p{Sc}]"
 )
 
+# A capitalised word, if the next word begins with a capital too.
+_TITLE_CASE = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+\P{L}++\p{Lu}"
+
+# Two renderings of an item: as it was written, and with each word of a name as a token of its own.
+_AS_WRITTEN, _WORD_BY_WORD = 0, -1
+
+# What tells apart the passages in which a reading of a document meets a rendering of an item.
+_PAIRING = ("key", "reading", "item_id", "rendering", "item_tokens")
+
 
 @dataclass(frozen=True)
 class Evidence:
@@ -43,8 +60,9 @@ class Evidence:
     Windows have `window` tokens; a shorter item is one window, unless it has under `min_words` tokens
     and so proves nothing. In a passage with under `min_words` ordinary words, windows must match word for
     word. Otherwise its slots need `min_consistency`: the number of distinct values, on the side
-    that has fewer, over that of distinct (old, new) pairs. The windows that count must cover
-    `min_tokens` of the item's tokens, or `min_share` of them if that is less.
+    that has fewer, over that of distinct (old, new) pairs. Numbers may be equal by chance, so an old
+    one counts once for each of its new values. The windows that count must cover `min_tokens` of the
+    item's tokens, or `min_share` of them if that is less. An anchor has `min_words` tokens.
     """
 
     window: int = 8
@@ -88,12 +106,19 @@ def _windows(templated: DataFrame, widths: Column, widest: int) -> DataFrame:
         "*", F.transform("template", lambda token: F.xxhash64(token)).alias("hashes")
     ).select("*", F.explode_outer(widths).alias("width"))
     places = F.when(F.size("hashes") >= F.col("width"), F.sequence(F.lit(0), F.size("hashes") - F.col("width")))
-    tokens = (F.when(F.col("width") > step, F.col("hashes")[F.col("place") + step]) for step in range(widest))
-    return hashed.select("*", F.explode(places).alias("place")).withColumn("window", F.xxhash64(*tokens))
+    tokens = [F.when(F.col("width") > step, F.col("hashes")[F.col("place") + step]) for step in range(widest)]
+    slots = [F.xxhash64(F.lit(slot)) for slot in SLOTS]
+    has_word = reduce(or_, (~token.isin(*slots) for token in tokens))
+    window = F.when(has_word, F.xxhash64(*tokens)).otherwise(F.xxhash64(_within_window("values")))
+    return hashed.select("*", F.explode(places).alias("place")).withColumn("window", window)
+
 
+def _within_window(name: str, place: str = "place") -> Column:
+    return F.slice(name, F.expr(place) + 1, F.col("width"))
 
-def _within_window(name: str) -> Column:
-    return F.slice(name, F.col("place") + 1, F.col("width"))
+
+def _ordinary_words(template: Column | str) -> Column:
+    return F.filter(template, lambda token: ~token.isin(*SLOTS))
 
 
 def _benchmark_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
@@ -105,64 +130,135 @@ def _benchmark_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
     items = benchmark.select("item_id", F.posexplode(renderings).alias("rendering", "text"))
     templated = templates(items).groupBy("item_id", "values", "template").agg(F.min("rendering").alias("rendering"))
     width = F.least(F.size("template"), F.lit(evidence.window))
-    is_slot = F.transform(_within_window("template"), lambda token: token.isin(NUMBER, NAME, UNIT))
     # No passage has more ordinary words than its whole item.
-    ordinary_words = F.size(F.filter("template", lambda token: ~token.isin(NUMBER, NAME, UNIT)))
-    refillable = (F.col("rendering") == 0) & (ordinary_words >= evidence.min_words)
+    refillable = (F.col("rendering") == _AS_WRITTEN) & (F.size(_ordinary_words("template")) >= evidence.min_words)
     return (
         _windows(templated.withColumn("refillable", refillable), F.array(width), evidence.window)
         .where(F.col("width") >= evidence.min_words)
         .select(
             "window",
+            "width",
             "item_id",
             "rendering",
             F.size("template").alias("item_tokens"),
             F.col("place").alias("item_place"),
             _within_window("values").alias("item_values"),
-            is_slot.alias("is_slot"),
+            _within_window("template").alias("item_template"),
             "refillable",
         )
     )
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = STANDARD) -> DataFrame:
-    """One row per contaminated document, by its `key`, and item.
+def _anchors(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
+    """Each item that can be refilled, with the `window` without a name whose ordinary words are longest."""
+    items = templates(benchmark.select("item_id", F.regexp_replace(whole_text(), r"\s+", "\n").alias("text")))
+    distinct = items.distinct().withColumn("spelling", F.xxhash64("values", "template"))
+    refillable = distinct.where(F.size(_ordinary_words("template")).between(evidence.min_words, F.size("template") - 1))
+    letters = F.length(F.array_join(_ordinary_words(_within_window("template")), ""))
+    best = (
+        _windows(refillable, F.lit([evidence.min_words]), evidence.min_words)
+        .where(~F.array_contains(_within_window("template"), NAME) & (letters > 0))
+        .groupBy("spelling")
+        .agg(F.max(F.struct(letters, "place", "window")).alias("anchor"))
+    )
+    return refillable.join(best, "spelling").selectExpr(
+        "anchor.window",
+        "anchor.place AS anchor_place",
+        "item_id",
+        "size(template) AS item_tokens",
+        "values AS item_values",
+        "template AS item_template",
+    )
 
-    `tokens` is how many of the item's tokens were found, `share` their share of the item, and
-    `reparameterised` whether any slot had another value.
-    """
-    index = staged(_benchmark_windows(benchmark, evidence), "benchmark-windows")
-    widths = [row[0] for row in index.select(F.size("item_values")).distinct().collect()] or [evidence.window]
-    corpus = templates(docs.select(document_key().alias("key"), whole_text().alias("text")))
-    windows = _windows(corpus, F.lit(sorted(widths)), evidence.window).withColumn("values", _within_window("values"))
-    hits = join_lookup(windows.select("key", "place", "window", "values"), index, ["window"])
 
+def _readings(docs: DataFrame) -> DataFrame:
+    """Each document's `text` as it is, and as a second `reading` in lower case if it may hold a title."""
+    text = whole_text()
+    readings = F.when(text.rlike(_TITLE_CASE), F.array(text, F.lower(text))).otherwise(F.array(text))
+    return docs.select(document_key().alias("key"), F.posexplode_outer(readings).alias("reading", "text"))
+
+
+def _anchored_hits(readings: DataFrame, spots: DataFrame, anchors: DataFrame, evidence: Evidence) -> DataFrame:
+    """The windows that match, with names as wildcards, when items are laid along the `spots` of their anchors."""
+    reaches = anchors.groupBy("window").agg(
+        F.expr("max(anchor_place) AS before"), F.expr("max(item_tokens - anchor_place) AS after")
+    )
+    # A text has at most one spot per token.
+    wanted = balanced_join(spots, reaches, ["window"]).groupBy("key", "reading")
+    wanted = wanted.agg(F.expr("collect_set(struct(window, place, least(before, place) AS before, after)) AS spots"))
+    stretches = (
+        templates(join_lookup(readings, wanted, ["key", "reading"]))
+        .selectExpr("key", "reading", "values", "template", "inline(spots)")
+        .withColumn("width", F.col("before") + F.col("after"))
+        .withColumns({name: _within_window(name, "place - before") for name in ("values", "template")})
+    )
+    within_stretch = "before - anchor_place + item_place"
+    return (
+        join_lookup(stretches, anchors, ["window"])
+        .withColumn("width", F.least("item_tokens", F.lit(evidence.window)))
+        .withColumn("item_place", F.expr("explode(sequence(0, item_tokens - width))"))
+        .where(f"{within_stretch} BETWEEN 0 AND size(values) - width")
+        .withColumns({name: _within_window(name, within_stretch) for name in ("values", "template")})
+        .withColumns({name: _within_window(name, "item_place") for name in ("item_values", "item_template")})
+        .where(f"forall(arrays_zip(item_template, template), both -> both.item_template IN ('{NAME}', both.template))")
+        .withColumn("place", F.expr("place - anchor_place + item_place"))
+        .withColumns({"rendering": F.lit(_WORD_BY_WORD), "refillable": F.lit(True)})
+    )
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFrame:
+    """One row for each window of a document and window of an item that have the same template."""
+    anchors = staged(_anchors(benchmark, evidence), "benchmark-anchors")
+    # Items that share an anchor share its row, which has no rendering.
+    sought = anchors.select("window", F.lit(evidence.min_words).alias("width")).distinct()
+    index = _benchmark_windows(benchmark, evidence).unionByName(sought, allowMissingColumns=True)
+    index = staged(index, "benchmark-windows")
+    widths = [row.width for row in index.select("width").distinct().collect()] or [evidence.window]
+    windows = _windows(templates(_readings(docs)), F.lit(sorted(widths)), evidence.window)
+    windows = windows.select("key", "reading", "place", "window", _within_window("values").alias("values"))
+    hits = staged(join_lookup(windows, index, ["window"]), "window-hits")
+    spots = hits.where("rendering IS NULL").select("key", "reading", "place", "window")
+    anchored = _anchored_hits(_readings(docs), spots, anchors, evidence)
+    return hits.where("rendering IS NOT NULL").union(anchored.select(*hits.columns))
+
+
+def _passages(hits: DataFrame, evidence: Evidence) -> DataFrame:
+    """The `windows` that lie on each diagonal, and whether their slots count as `refilled`."""
     # A name at either end of a copy may have run together with a capitalised word beside it.
     spelled = "concat_ws(' ', '', {}, '')".format
     verbatim = f"contains({spelled('values')}, {spelled('item_values')})"
-    # The windows of one passage lie on one diagonal, and there are no more of them than the item has tokens.
-    slots = "filter(arrays_zip(is_slot, item_values, values), token -> token.is_slot)"
-    word_places = "filter(sequence(item_place, item_place + size(is_slot) - 1), (spot, step) -> NOT is_slot[step])"
+    slots = f"filter(arrays_zip(item_template, item_values, values), token -> token.item_template IN {SLOTS})"
+    places = "sequence(item_place, item_place + width - 1)"
+    word_places = f"filter({places}, (spot, step) -> item_template[step] NOT IN {SLOTS})"
+    # A passage has no more windows than its item has tokens.
     passages = (
         hits.selectExpr("*", "place - item_place AS diagonal", f"{verbatim} AS verbatim", f"{slots} AS slots")
         .where("verbatim OR refillable")
-        .groupBy("key", "item_id", "rendering", "item_tokens", "diagonal")
+        .groupBy(*_PAIRING, "diagonal")
         .agg(
-            F.expr("collect_set(struct(item_place, size(values) AS width, verbatim)) AS windows"),
+            F.expr("collect_set(struct(item_place, width, verbatim)) AS windows"),
             F.expr("array_distinct(flatten(collect_set(slots))) AS pairs"),
             F.expr(f"size(array_distinct(flatten(collect_set({word_places})))) AS ordinary_words"),
         )
     )
-    distinct_values = "least(size(array_distinct(pairs.item_values)), size(array_distinct(pairs.values)))"
+    old = f"transform(pairs, pair -> array(pair.item_values, if(pair.item_template = '{NUMBER}', pair.values, '')))"
+    distinct_values = f"least(size(array_distinct({old})), size(array_distinct(pairs.values)))"
     consistent = f"{distinct_values} >= {evidence.min_consistency} * size(pairs)"
-    counted = (
-        passages.selectExpr("*", f"ordinary_words >= {evidence.min_words} AND {consistent} AS refilled")
-        .selectExpr("key", "item_id", "rendering", "item_tokens", "refilled", "inline(windows)")
-        .where("verbatim OR refilled")
-    )
+    return passages.selectExpr("*", f"ordinary_words >= {evidence.min_words} AND {consistent} AS refilled")
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = STANDARD) -> DataFrame:
+    """One row per contaminated document, by its `key`, and item.
+
+    `tokens` is how many of the item's tokens were found, `share` their share of the item, and
+    `reparameterised` whether any slot had another value.
+    """
+    passages = _passages(_hits(docs, benchmark, evidence), evidence)
     covered = "flatten(collect_set(sequence(item_place, item_place + width - 1)))"
     return (
-        counted.groupBy("key", "item_id", "rendering", "item_tokens")
+        passages.selectExpr(*_PAIRING, "refilled", "inline(windows)")
+        .where("verbatim OR refilled")
+        .groupBy(*_PAIRING)
         .agg(F.expr(f"size(array_distinct({covered})) AS tokens"), F.bool_and("verbatim").alias("verbatim"))
         .where(f"tokens >= least({evidence.min_tokens}, {evidence.min_share} * item_tokens)")
         .groupBy("key", "item_id")
@@ -171,6 +267,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     )
 
 
+def unsearchable_items(benchmark: DataFrame, evidence: Evidence = STANDARD) -> DataFrame:
+    """The `item_id` and number of `tokens` of each item that is too short to be looked for. A null text has none."""
+    items = templates(benchmark.select("item_id", whole_text().alias("text")))
+    return items.select("item_id", F.size("values").alias("tokens")).where(F.col("tokens") < evidence.min_words)
+
+
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = STANDARD) -> DataFrame:
     """`doc_id`, `contaminated`, `n_items`, and the best covered `item_id`, `share` and `reparameterised`, per row.
 
