@@ -8,11 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from galeray.functions.arrays import offsets_of, portions
+from galeray.functions.arrays import mixed, offsets_of, portions
 
 # Texts are worked on in slices of about this many bytes, which bounds the temporary arrays.
 SLICE_BYTES = 2 << 20
 
+# The mask that keeps the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def text_portions(texts: pa.Array, size: int = SLICE_BYTES, row_weight: int = 16) -> Iterable[tuple[int, int]]:
     """Ranges of about `size` bytes of text. A row weighs at least `row_weight`, and is never cut."""
@@ -66,3 +69,23 @@ def split_words(texts: pa.Array) -> Words:
     encoded = flat.filter(is_word).dictionary_encode()
     counts = np.diff(offsets_of(is_word)[offsets_of(pieces.value_lengths().to_numpy())])
     return Words(encoded.dictionary, encoded.indices.to_numpy(), counts)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word that `split_words` finds, and words per text.
+
+    A word of up to 16 bytes is read as two numbers straight from its text, which spares making a string of it.
+    """
+    data, offsets = bytes_of(texts)
+    spaced = np.insert(data, np.append(offsets, np.full(16, len(data))), ord(" "))
+    is_space = (spaced == ord(" ")) | (spaced - ord("\t") <= ord("\r") - ord("\t"))
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T.copy()
+    sizes, numbers = ends - starts, np.ndarray(len(spaced) - 7, "<u8", spaced, 0, (1,))
+    hashes = mixed(numbers[starts] & _FIRST_BYTES.take(sizes, mode="clip")) + (sizes.view(np.uint64) << 32)
+    longer = np.flatnonzero(sizes > 8)
+    rest = numbers[starts[longer] + 8] & _FIRST_BYTES.take(sizes[longer] - 8, mode="clip")
+    hashes[longer] = mixed(hashes[longer]) ^ rest
+    longest = np.flatnonzero(sizes > 16)
+    spellings = (spaced[start:end] for start, end in zip(starts[longest], ends[longest], strict=True))
+    hashes[longest] = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+    return mixed(hashes), np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))

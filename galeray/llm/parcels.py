@@ -20,7 +20,7 @@ PARCELS = "stop int, parcel binary"
 FAN_OUT = 1024
 
 # A task posts its records whenever it has gathered this many bytes.
-GATHERED_BYTES = 16 << 20
+GATHERED_BYTES = 4 << 20
 
 
 def _sealed(records: pa.Table) -> bytes:

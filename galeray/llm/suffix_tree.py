@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galeray.functions.arrays import mixed, offsets_of, ranges, reuse_freed_memory, run_starts, tally
-from galeray.llm.batches import as_lists, split_words, text_slices
+from galeray.llm.batches import as_lists, text_slices, word_hashes
 from galeray.llm.corpus import document_key, id_and_text, in_small_batches, whole_text
 from galeray.llm.parcels import FAN_OUT, PARCELS, Route, opened
 from galeray.sources.workspace import Stage, releasing_shuffles, scratch_tables, staged
@@ -38,7 +38,10 @@ from galeray.sources.workspace import Stage, releasing_shuffles, scratch_tables,
 _END = 0
 
 # A task hands its counts to the shuffle whenever it has gathered this many.
-_GATHERED_COUNTS = 1 << 20
+_GATHERED_COUNTS = 1 << 19
+
+# Texts are read so many bytes at a time, as each token has a key for every level.
+_SLICE_BYTES = 1 << 19
 
 # A level's counts are added up in one bucket for every so many training tokens.
 BUCKET_TOKENS = 1 << 20
@@ -101,9 +104,8 @@ class SuffixTree:
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts after one leading end token, and how many each text has."""
     reuse_freed_memory()
-    words = split_words(pc.ascii_lower(texts))
-    hashes = words.distinct_hashes().view(np.int64)[words.indices]
-    return np.insert(hashes, offsets_of(words.counts), _END), words.counts + 1
+    hashes, counts = word_hashes(pc.ascii_lower(texts))
+    return np.insert(hashes.view(np.int64), offsets_of(counts), _END), counts + 1
 
 
 def _longer(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -142,11 +144,11 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _gathered(columns_of: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The columns that `columns_of` makes of the tokens, for several slices of texts at a time."""
     gathered = []
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, _SLICE_BYTES):
         gathered.append(np.stack(columns_of(*_tokens(batch["text"]))))
         if sum(columns.shape[1] for columns in gathered) > _GATHERED_COUNTS:
-            yield np.hstack(gathered)
-            gathered = []
+            columns, gathered = np.hstack(gathered), []
+            yield columns
     if gathered:
         yield np.hstack(gathered)
 
@@ -170,13 +172,20 @@ def _hot(contexts: np.ndarray) -> np.ndarray:
     return contexts ^ 1
 
 
-def _pair_counts(above: Broadcast, depth: int, route: Route, batches: Batches) -> Iterator[pa.Table]:
-    for contexts, suffixes in _gathered(partial(_candidates, above, depth), batches):
-        distinct, counts = _summed(keys := _longer(contexts, suffixes), np.ones(len(contexts), np.int32))
-        order = np.argsort(contexts[distinct].view(np.uint64))
-        keys, contexts, suffixes = (column[distinct[order]] for column in (keys, contexts, suffixes))
-        stops = route.stops_of(np.where(_may_hold(above.value, _hot(contexts)), keys, contexts))
-        yield pa.table({"stop": stops, "context": contexts, "suffix": suffixes, "n": counts[order].astype(np.int32)})
+def _pair_counts(above: Broadcast, route: Route, pairs: np.ndarray) -> pa.Table:
+    """The counts of some (context, suffix) pairs, in the order of their contexts."""
+    keys = _longer(*pairs)
+    order = np.argsort(pairs[0] & -(2**32) | keys & 2**32 - 1)
+    starts = run_starts(keys[order])
+    contexts, suffixes = pairs.take(distinct := order[starts], axis=1)
+    stops = route.stops_of(np.where(_may_hold(above.value, _hot(contexts)), keys[distinct], contexts))
+    counts = np.diff(starts, append=len(keys)).astype(np.int32)
+    return pa.table({"stop": stops, "context": contexts, "suffix": suffixes, "n": counts})
+
+
+def _post_counts(above: Broadcast, depth: int, route: Route, batches: Batches) -> Batches:
+    candidates = _gathered(partial(_candidates, above, depth), batches)
+    return route.post(map(partial(_pair_counts, above, route), candidates))
 
 
 def _listed_in_bucket(min_count: int, bucket: pa.Table) -> pa.Table:
@@ -197,7 +206,7 @@ def _next_level(
     # The filter holds the contexts a second time, with their keys inverted, and the hot ones a third time.
     keys = above.select("key").union(contexts.selectExpr("~key")).union(hot.selectExpr("key ^ 1"))
     sent = texts.sparkSession.sparkContext.broadcast(_bloom_filter(keys))
-    posted = texts.mapInArrow(lambda batches: route.post(_pair_counts(sent, depth, route, batches)), PARCELS)
+    posted = texts.mapInArrow(partial(_post_counts, sent, depth, route), PARCELS)
     buckets = route.delivered(posted).groupBy("stop")
     counts = buckets.applyInArrow(
         lambda bucket: _listed_in_bucket(settings.min_count, bucket), "key long, context long, suffix long, n long"
@@ -290,7 +299,7 @@ def _questions(sent: Broadcast, depth: int, route: Route, batches: Batches) -> I
     One more record per text asks nothing, and carries what the head adds to its score.
     """
     in_tree, head, roots, gains = sent.value
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, _SLICE_BYTES):
         tokens, lengths = _tokens(batch["text"])
         reach, levels = ranges(1, lengths), [keys[1:] for keys in _descend(tokens, depth)]
         wanted = np.column_stack([(reach >= level) & _may_hold(in_tree, keys) for level, keys in enumerate(levels)])
