@@ -8,7 +8,7 @@ refilled consistently: each old name or unit by one new one, and different value
 A window of nothing but slots is hashed by its values, or all runs of numbers would meet each other.
 Names are told by their capitals, which a copy may have lost. So each item also has an anchor, its most
 telling few tokens without a name. Where that occurs, the item is laid along the text with its names
-as wildcards. A text in which capitals follow each other, as in a title, is also read in lower case.
+as wildcards. The stretches of a text that may be in title case are also read in lower case.
 
 Everything is a column expression or a join. With a benchmark of ordinary size no text is shuffled.
 """
@@ -46,6 +46,9 @@ _TOKEN = (
 # A capitalised word, if the next word begins with a capital too.
 _TITLE_CASE = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+\P{L}++\p{Lu}"
 
+# From one long word in lower case up to the last one before a capital. No title has such words.
+_RUNNING_TEXT = r"(?<!\p{L})\p{Ll}{5}\P{Lu}*\P{L}(?=\p{Ll}{5})"
+
 # Two renderings of an item: as it was written, and with each word of a name as a token of its own.
 _AS_WRITTEN, _WORD_BY_WORD = 0, -1
 
@@ -172,9 +175,10 @@ def _anchors(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
 
 
 def _readings(docs: DataFrame) -> DataFrame:
-    """Each document's `text` as it is, and as a second `reading` in lower case if it may hold a title."""
+    """Each document's whole `text`, and as a second `reading` all of it that may be titles, in lower case."""
     text = whole_text()
-    readings = F.when(text.rlike(_TITLE_CASE), F.array(text, F.lower(text))).otherwise(F.array(text))
+    titles = F.lower(F.regexp_replace(text, _RUNNING_TEXT, "omitted "))
+    readings = F.when(text.rlike(_TITLE_CASE), F.array(text, titles)).otherwise(F.array(text))
     return docs.select(document_key().alias("key"), F.posexplode_outer(readings).alias("reading", "text"))
 
 
@@ -200,7 +204,7 @@ def _anchored_hits(readings: DataFrame, spots: DataFrame, anchors: DataFrame, ev
         .where(f"{within_stretch} BETWEEN 0 AND size(values) - width")
         .withColumns({name: _within_window(name, within_stretch) for name in ("values", "template")})
         .withColumns({name: _within_window(name, "item_place") for name in ("item_values", "item_template")})
-        .where(f"forall(arrays_zip(item_template, template), both -> both.item_template IN ('{NAME}', both.template))")
+        .where(F.array_min(F.zip_with("item_template", "template", lambda sought, found: sought.isin(NAME, found))))
         .withColumn("place", F.expr("place - anchor_place + item_place"))
         .withColumns({"rendering": F.lit(_WORD_BY_WORD), "refillable": F.lit(True)})
     )
