@@ -12,11 +12,12 @@ Documents are shuffled once, into chunks. A chunk then puts two questions to the
 
 A chunk asks about each key and context once, however often it has them. The windows of a very
 frequent key are spread over all buckets by their own hash. Answers come in the order of the
-questions, so neither carries positions.
+questions, so neither carries positions. Where there are too many buckets for a chunk to write to
+each, its messages travel in parcels (`galeray.llm.parcels`), so shuffled rows grow only as the input does.
 """
 
-from collections.abc import Callable
-from math import ceil
+from collections.abc import Callable, Sequence
+from math import ceil, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -29,16 +30,21 @@ from pyspark.sql import functions as F
 from galeray.functions.arrays import mixed, offsets_of, portions, ranges, run_starts, tally
 from galeray.llm.batches import as_binaries, as_lists, bytes_of
 from galeray.llm.corpus import id_and_text
+from galeray.llm.parcels import PARCELS, Route, opened
 from galeray.llm.suffix_sort import GREATEST_DEPTH, sort_suffixes
 
 CHUNK_BYTES = 4 << 20
 HOT_KEY_COUNT = 16_384
 
+# Up to this many buckets a message holds dozens of keys, and relaying it would cost more than its row does.
+MESSAGES_PER_SENDER = 8192
+
 # How often a key occurs, with 1 for anything in between.
 _UNIQUE, _HOT = 0, 2
 _NO_KEY, _NO_ID = np.iinfo(np.uint64).max, np.iinfo(np.int64).max
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _AT_ONCE = 1 << 16
+_ANSWERS = pa.schema({"chunk": "int32", "bucket": "int32", "frequency": "binary", "first": "binary", "end": "binary"})
 
 
 class _Layout(NamedTuple):
@@ -157,9 +163,40 @@ def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa
     return pa.concat_arrays([pa.array([], pa.binary()), *parts])
 
 
-def _message(*arrays: str) -> str:
-    """The schema of what passes between a chunk and a bucket: some packed arrays with one entry per key."""
-    return ", ".join(["chunk int", "bucket int", *(f"{name} binary" for name in arrays)])
+class _DirectMail:
+    """Each message is a row of its own: its `chunk`, its `bucket` and some packed arrays with one entry per key."""
+
+    def schema(self, arrays: Sequence[str]) -> str:
+        return ", ".join(["chunk int", "bucket int", *(f"{name} binary" for name in arrays)])
+
+    def sent(self, messages: pa.Table, to: str) -> pa.Table:
+        return messages
+
+    def delivered(self, rows: DataFrame, to: str) -> DataFrame:
+        return rows
+
+    def read(self, rows: pa.Table) -> pa.Table:
+        return rows
+
+
+class _RelayedMail(NamedTuple):
+    """Messages for neighbouring receivers share a row, which the relays of a route split up."""
+
+    route: Route
+
+    def schema(self, arrays: Sequence[str]) -> str:
+        return PARCELS
+
+    def sent(self, messages: pa.Table, to: str) -> pa.Table:
+        return self.route.pack(messages.append_column("stop", messages[to]))
+
+    def delivered(self, rows: DataFrame, to: str) -> DataFrame:
+        return self.route.delivered(rows).withColumnRenamed("stop", to)
+
+    def read(self, rows: pa.Table) -> pa.Table:
+        # A chunk gets answers of two kinds, or none at all if it has no window.
+        contents = (opened([parcel]) for parcel in rows["parcel"])
+        return pa.concat_tables([_ANSWERS.empty_table(), *contents], promote_options="default")
 
 
 def _unpacked(messages: pa.Table, column: str, dtype: type) -> np.ndarray:
@@ -238,13 +275,13 @@ def _tell_repeats(layout: _Layout, questions: pa.Table) -> pa.Table:
 
     is_copy = ids > earliest[which]
     first, stop = np.where(is_copy, 0, first[which]), np.where(is_copy, sizes, stop[which])
-    return _answers(questions, first=first.astype(np.uint8), stop=stop.astype(np.uint8))
+    return _answers(questions, first=first.astype(np.uint8), end=stop.astype(np.uint8))
 
 
 def _remove(layout: _Layout, docs: pa.Table, answers: pa.Table) -> pa.Table:
     chunk = _Chunk(docs, layout)
     contexts = _Contexts(chunk, answers)
-    first, stop = (_unpacked(answers.sort_by("bucket"), name, np.uint8)[contexts.of_run] for name in ("first", "stop"))
+    first, stop = (_unpacked(answers.sort_by("bucket"), name, np.uint8)[contexts.of_run] for name in ("first", "end"))
     # The answers are about a context's earliest document in this chunk; the later ones lose all of it.
     is_copy = contexts.id_of_run > contexts.id_of_run[contexts.first_runs][contexts.of_run]
     first, stop = np.where(is_copy, 0, first), np.where(is_copy, contexts.runs.sizes, stop)
@@ -271,7 +308,11 @@ def _remove(layout: _Layout, docs: pa.Table, answers: pa.Table) -> pa.Table:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, length: int = 50, chunk_bytes: int = CHUNK_BYTES, hot_count: int = HOT_KEY_COUNT
+    docs: DataFrame,
+    length: int = 50,
+    chunk_bytes: int = CHUNK_BYTES,
+    hot_count: int = HOT_KEY_COUNT,
+    fan_out: int = MESSAGES_PER_SENDER,
 ) -> DataFrame:
     """Remove every byte that lies in a string of `length` bytes which a document with a smaller id has too.
 
@@ -280,14 +321,19 @@ def remove_repeated_passages(
     are judged on the input and never span documents. Null and empty texts have no bytes. Rows with
     the same id take nothing from each other, and a null id counts as larger than any other.
     A long text is never split, other columns are ignored, and an empty table gives no rows.
-    `chunk_bytes` and `hot_count` size the work of a task, not the result.
+    `chunk_bytes`, `hot_count` and `fan_out`, the most rows that a chunk, bucket or relay sends in
+    one shuffle, size the work of a task, not the result.
     """
     if not 8 <= length <= GREATEST_DEPTH or not 2 <= hot_count < 2**16:
         raise ValueError(f"The length must be 8 to {GREATEST_DEPTH} bytes, and the hot count 2 to 65,535.")
+    if fan_out < 2:
+        raise ValueError("The fan-out must be at least 2.")
     texts = id_and_text(docs)
     total = texts.agg(F.sum(F.octet_length("text") + length)).first()[0] or 0
     n_chunks = max(ceil(total / chunk_bytes), 4 * docs.sparkSession.sparkContext.defaultParallelism)
     layout = _Layout(length, n_chunks, hot_count)
+    route = Route(n_chunks, min(fan_out, ceil(sqrt(n_chunks))))
+    mail = _DirectMail() if n_chunks <= fan_out else _RelayedMail(route)
     # The three steps that read the chunks all reuse this one shuffle.
     chunks = (
         texts.selectExpr("*", f"int(pmod(xxhash64(doc_id, text), {n_chunks})) AS chunk")
@@ -296,20 +342,28 @@ def remove_repeated_passages(
         .agg(F.count("*").alias("copies"))
     )
 
-    def each(rows: DataFrame, key: str, step: Callable, schema: str) -> DataFrame:
-        return rows.groupBy(key).applyInArrow(lambda group: step(layout, group), schema)
-
     def each_chunk_with(answers: DataFrame, step: Callable, schema: str) -> DataFrame:
-        own = chunks.toDF(*chunks.columns).groupBy("chunk")
-        return own.cogroup(answers.groupBy("chunk")).applyInArrow(lambda left, right: step(layout, left, right), schema)
+        both = chunks.toDF(*chunks.columns).groupBy("chunk").cogroup(answers.groupBy("chunk"))
+        return both.applyInArrow(lambda own, rows: step(own, mail.read(rows)), schema)
+
+    def answered(questions: DataFrame, tell: Callable, *arrays: str) -> DataFrame:
+        buckets = mail.delivered(questions, "bucket").groupBy("bucket")
+        told = buckets.applyInArrow(lambda rows: mail.sent(tell(layout, mail.read(rows)), "chunk"), mail.schema(arrays))
+        return mail.delivered(told, "chunk")
 
-    questions = each(chunks, "chunk", _ask_frequencies, _message("keys", "counts"))
-    frequencies = each(questions, "bucket", _tell_frequencies, _message("frequency"))
-    questions = each_chunk_with(frequencies, _ask_repeats, _message("keys", "sizes", "ids", "texts"))
-    repeats = each(questions, "bucket", _tell_repeats, _message("first", "stop"))
+    questions = chunks.groupBy("chunk").applyInArrow(
+        lambda own: mail.sent(_ask_frequencies(layout, own), "bucket"), mail.schema(["keys", "counts"])
+    )
+    frequencies = answered(questions, _tell_frequencies, "frequency")
+    questions = each_chunk_with(
+        frequencies,
+        lambda own, answers: mail.sent(_ask_repeats(layout, own, answers), "bucket"),
+        mail.schema(["keys", "sizes", "ids", "texts"]),
+    )
+    repeats = answered(questions, _tell_repeats, "first", "end")
     results = each_chunk_with(
         frequencies.unionByName(repeats, allowMissingColumns=True),
-        _remove,
+        lambda own, answers: _remove(layout, own, answers),
         "doc_id long, copies long, removed array<struct<start: long, end: long>>, kept binary",
     )
     return results.select("doc_id", "removed", "kept", F.explode(F.sequence(F.lit(1), "copies"))).drop("col")

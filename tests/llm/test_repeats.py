@@ -54,6 +54,13 @@ def test_a_table_without_repeats_is_left_whole(spark, rows):
     assert tuples(remove_repeated_passages(corpus(spark, rows))) == list(brute_force(rows, 50))
 
 
+@pytest.mark.parametrize("rows", [planted(), [(1, None), (2, prose(2, 40))]], ids=["planted", "without repeats"])
+def test_relayed_messages_remove_the_same_bytes(spark, rows):
+    found = remove_repeated_passages(corpus(spark, rows), hot_count=40, fan_out=3)
+    assert tuples(found) == in_order(brute_force(rows, 50))
+    assert "hashpartitioning(stop" in final_plan(found)
+
+
 def test_the_query_digests_the_sample_and_shuffles_its_texts_once(spark, sample):
     rows = stored_rows(sample)
     expected = [
