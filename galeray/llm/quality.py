@@ -10,7 +10,8 @@ power of the number of rules, leave the executors; they are all that the estimat
 """
 
 from collections.abc import Sequence
-from math import exp, log
+from itertools import chain
+from math import dist, exp, log
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -134,6 +135,10 @@ class LabelModel(NamedTuple):
     good_share: float
     accuracies: Sequence[tuple[float, float]]
 
+    def estimates(self) -> list[float]:
+        """The share and all accuracies in one list."""
+        return [self.good_share, *chain.from_iterable(self.accuracies)]
+
     def weights(self) -> list[dict[int, float]]:
         """What each vote of each rule adds to the log odds that a text is good."""
         return [
@@ -189,7 +194,7 @@ def fit_label_model(voted: DataFrame, n_rules: int) -> LabelModel:
     model = LabelModel(_PRIOR_GOOD_SHARE, [(_PRIOR_ON_GOOD, _PRIOR_ON_BAD)] * n_rules)
     for _ in range(_MOST_STEPS):
         before, model = model, _improved(model, patterns)
-        if abs(model.good_share - before.good_share) < _TOLERANCE:
+        if dist(model.estimates(), before.estimates()) < _TOLERANCE:
             break
     return model
 
