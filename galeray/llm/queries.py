@@ -87,10 +87,13 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `law` names what is balanced. `grown_shard` is null, because one more shard would move every cut.
     """
-    return sharding.shard_by_bytes(read_corpus_table(spark, data_dir), SHARDS).selectExpr(
+    manifest = read_corpus_table(spark, data_dir).select(
+        "doc_id", F.expr("crc32(coalesce(text, '')) AS text_crc32"), sharding.stored_size().alias("size")
+    )
+    return sharding.shard_by_size(manifest, SHARDS, F.col("size"), manifest.columns).selectExpr(
         "document.doc_id",
         "size",
-        "crc32(coalesce(document.text, '')) AS text_crc32",
+        "document.text_crc32",
         "'bytes' AS law",
         "shard",
         "slot",

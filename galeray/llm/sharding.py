@@ -28,15 +28,14 @@ def _with_local_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         rows, size = rows + batch.num_rows, before[-1]
 
 
-def _ordered_parts(docs: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
+def _ordered_parts(docs: DataFrame, size: Column, order: Sequence[str | Column]) -> DataFrame:
     """Sorted ranges of rows with their local sums. They are stored, as range bounds are sampled anew in each run."""
-    order = [*order_by, F.xxhash64(whole_text())]
     parts = (
         docs.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select(
             F.struct("*").alias("document"),
-            (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
+            F.greatest(size.cast("long"), F.lit(1)).alias("size"),
             F.spark_partition_id().alias("part"),
         )
     )
@@ -44,6 +43,11 @@ def _ordered_parts(docs: DataFrame, order_by: Sequence[str | Column]) -> DataFra
     return staged(parts.mapInArrow(_with_local_sums, schema), "ordered-documents")
 
 
+def stored_size() -> Column:
+    """The UTF-8 bytes of the text, plus one for a separator."""
+    return F.octet_length(whole_text()).cast("long") + 1
+
+
 def shard_by_bytes(docs: DataFrame, shards: int, order_by: Sequence[str | Column] = ("doc_id",)) -> DataFrame:
     """Put every row into one of `shards` runs of near-equal size, in the order of `order_by`.
 
@@ -54,9 +58,17 @@ def shard_by_bytes(docs: DataFrame, shards: int, order_by: Sequence[str | Column
     a hash of the text, and repeated rows get consecutive slots. Inside the struct no column name can
     clash, and an empty table gives no rows.
     """
+    return shard_by_size(docs, shards, stored_size(), [*order_by, F.xxhash64(whole_text())])
+
+
+def shard_by_size(docs: DataFrame, shards: int, size: Column, order_by: Sequence[str | Column]) -> DataFrame:
+    """Like `shard_by_bytes`, for rows that state their `size`. So shards can be planned without moving any text.
+
+    A size that is null or under 1 counts as 1. Rows that tie in `order_by` come in any order.
+    """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    parts = _ordered_parts(docs, order_by)
+    parts = _ordered_parts(docs, size, order_by)
 
     # One row per partition.
     totals = sorted(parts.groupBy("part").agg(F.count("*").alias("rows"), F.sum("size").alias("size")).collect())

@@ -1,10 +1,12 @@
 import zlib
 from collections import Counter
+from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from galeray.llm import queries, sql
-from galeray.llm.sharding import shard_by_bytes, write_shards
+from galeray.llm.sharding import shard_by_bytes, shard_by_size, write_shards
 from tests.llm.corpora import ODD_ROWS, corpus, prose, stored_rows
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -25,6 +27,29 @@ def test_odd_rows_are_stored_whole_in_contiguous_gapless_shards(spark, tmp_path)
     assert all(abs(sizes[shard] - sizes.total() / 3) <= max(row.size for row in rows) for shard in range(3))
 
 
+def plain_cuts(sizes, shards):
+    total, before, slots = sum(sizes), 0, Counter()
+    for doc_id, size in enumerate(sizes):
+        shard = int((before + Fraction(size, 2)) / Fraction(total, shards))
+        yield doc_id, size, shard, slots[shard]
+        slots[shard] += 1
+        before += size
+
+
+@pytest.mark.parametrize("longest", [10, 3_000_000])
+def test_cuts_equal_those_of_one_running_sum(spark, longest):
+    texts = [None, "", *(prose(n, n * n % 97) for n in range(150)), "é" * longest, "last"]
+    found = shard_by_bytes(corpus(spark, list(enumerate(texts))), 8).select("document.doc_id", "size", "shard", "slot")
+    assert tuples(found) == list(plain_cuts([len((text or "").encode()) + 1 for text in texts], 8))
+
+
+def test_stated_sizes_are_cut_exactly_beyond_a_petabyte(spark):
+    sizes = [None, *(10**14 + n**3 for n in range(40)), -7, 0]
+    found = shard_by_size(corpus(spark, list(enumerate(sizes)), "doc_id long, n long"), 9000, F.col("n"), ["doc_id"])
+    expected = plain_cuts([max(size or 1, 1) for size in sizes], 9000)
+    assert tuples(found.select("document.doc_id", "size", "shard", "slot")) == list(expected)
+
+
 def test_a_key_that_all_rows_share_is_still_split_evenly(spark):
     docs = corpus(spark, [(1, f"{number % 40:03}") for number in range(80)]).withColumn("source", F.lit("hot"))
     assert tuples(shard_by_bytes(docs, 8, ["source"]).groupBy("shard").count()) == [(shard, 10) for shard in range(8)]
