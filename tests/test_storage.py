@@ -1,3 +1,4 @@
+import gzip
 import math
 from datetime import date
 from types import SimpleNamespace
@@ -8,11 +9,12 @@ from galeray.errors import MissingColumnsError, MissingTableError
 from galeray.plans import dataset
 from galeray.session import concurrently
 from galeray.sources import workspace
-from galeray.sources.output import OutputFolder
+from galeray.sources.csv import LINE_END, read_csv
+from galeray.sources.output import Export, OutputFolder
 from galeray.sources.results import PredictionTree
-from galeray.sources.schemas import ASSET_MONTHS, FORECASTS
+from galeray.sources.schemas import ASSET_MONTHS, FORECASTS, Table
 from galeray.sources.tables import small_table
-from tests.support import store, tuples
+from tests.support import frame, store, tuples
 
 AWKWARD_TEXTS = [
     *('a,"b"', '""', "back\\slash\\", '\\"'),
@@ -42,6 +44,21 @@ def test_csv_export_is_sorted_across_its_files(spark, configured, sample, tmp_pa
     assert keys == sorted(keys)
 
 
+def test_a_large_table_is_exported_as_gzipped_csv_with_the_same_text(spark, tmp_path, monkeypatch):
+    rows = [(number, text, number / 7) for number, text in enumerate(AWKWARD_TEXTS * 100)]
+    output = OutputFolder(spark, tmp_path)
+    stored = output.write("table", frame(spark, "number int, text string, value double", rows))
+    output.export_all([Export("small", "table", ["number"])])
+    monkeypatch.setattr("galeray.sources.output.PLAIN_EXPORT_BYTES", 100)
+    output.export_all([Export("large", "table", ["number"])])
+
+    plain = [part.read_bytes() for part in sorted(tmp_path.glob("small.csv/*.csv"))]
+    packed = [part.read_bytes() for part in sorted(tmp_path.glob("large.csv/*.csv.gz"))]
+    assert list(map(gzip.decompress, packed)) == plain
+    assert 2 * sum(map(len, packed)) < sum(map(len, plain))
+    assert tuples(read_csv(spark, output.csv_path("large"), Table("large", dict(stored.dtypes)), LINE_END)) == rows
+
+
 def test_a_panel_without_target_or_price_is_refused(spark, tmp_path):
     (tmp_path / "asset_months.csv").write_text("asset_id,date\nA,2020-01-01\n")
     with pytest.raises(MissingColumnsError, match="generation_per_mw, power_price_gbp_mwh"):
