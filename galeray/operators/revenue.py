@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from galeray.domain import ASSET_MONTH, PRICE, TARGET
 from galeray.errors import MissingColumnsError
 from galeray.functions.parsing import percent_to_fraction
-from galeray.operators.joins import balanced_join, first_per_key
+from galeray.operators.joins import balanced_join, first_per_key, sifted
 from galeray.sources.schemas import require_columns
 
 FIXED_SHARES = (0.7, 0.8, 0.9)
@@ -112,10 +112,10 @@ def listed_totals(
 ) -> DataFrame:
     """The monthly totals of every revenue scenario.
 
-    A run is summed once, however many list it. Runs that none lists are dropped from the sums, which
-    is cheaper than another shuffle of the forecasts.
+    A run is summed once, however many list it. Runs that none lists are sifted out before the
+    forecasts are shuffled, and the few that slip through are dropped from the sums.
     """
-    by_run = monthly_totals(owned_energy(forecasts, panel, capacity), "scenario")
+    by_run = monthly_totals(owned_energy(sifted(forecasts, listings, LISTED_MODEL), panel, capacity), "scenario")
     return _summed(for_each_listing(by_run, listings), "revenue_scenario")
 
 
@@ -183,14 +183,15 @@ def repriced(priced: DataFrame, price_history: DataFrame, months: int = TRAILING
     return priced.drop(FIXED_PRICE, "months_used").join(F.broadcast(fixed), "date", "left")
 
 
+def blended_revenue(side: str) -> str:
+    """The formula for one side's revenue at a row's share, from its fixed and its merchant revenue."""
+    return f"{SHARE} * {side}_revenue_gbp_fixed + (1 - {SHARE}) * {side}_revenue_gbp_merchant"
+
+
 def _blend(priced: DataFrame, shares: Sequence[float]) -> DataFrame:
     """Repeat rows that have energy, spot revenue and a fixed price for each share, and blend the two."""
     fixed = (f"{side}_generation_owned_mwh_proxy * {FIXED_PRICE} AS {side}_revenue_gbp_fixed" for side in SIDES)
-    blended = (
-        f"{SHARE} * {side}_revenue_gbp_fixed + (1 - {SHARE}) * {side}_revenue_gbp_merchant"
-        f" AS {side}_revenue_gbp_blended"
-        for side in SIDES
-    )
+    blended = (f"{blended_revenue(side)} AS {side}_revenue_gbp_blended" for side in SIDES)
     each_share = F.explode(F.lit([float(share) for share in shares]))
     return priced.selectExpr("*", *fixed).withColumn(SHARE, each_share).selectExpr("*", *blended)
 

@@ -11,6 +11,7 @@ from galeray.domain import ASSET_MONTH, MAIN_SPLIT, PRICE, TARGET, TEST
 from galeray.errors import InputError
 from galeray.operators import revenue, risk
 from galeray.operators.baselines import SEASONAL, with_baselines
+from galeray.operators.joins import sifted
 from galeray.operators.panel import clean_panel
 from galeray.operators.revenue import FIXED_SHARES
 from galeray.plans.dataset import panel_rows
@@ -77,7 +78,8 @@ class Pricing:
     def by_asset(self, totals: DataFrame, shares: Sequence[float] = FIXED_SHARES) -> DataFrame:
         """Revenue of each forecast, from a second pass once the fixed prices are known."""
         prices = staged(revenue.fixed_prices(revenue.priced_totals(totals)), "prices")
-        energy = revenue.owned_energy(revenue.for_each_listing(self.forecasts, self.listings), self.panel)
+        forecasts = sifted(self.forecasts, self.listings, revenue.LISTED_MODEL)
+        energy = revenue.owned_energy(revenue.for_each_listing(forecasts, self.listings), self.panel)
         return revenue.revenue_by_asset(energy, prices, shares)
 
     def case_by_month(self, case: Case) -> DataFrame:
