@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galeray.functions.arrays import mixed, offsets_of, ranges, reuse_freed_memory, run_starts, tally
+from galeray.functions.memory import frugal, returning_memory
 from galeray.llm.batches import as_lists, text_slices, word_hashes
 from galeray.llm.corpus import document_key, id_and_text, in_small_batches, whole_text
 from galeray.llm.parcels import FAN_OUT, PARCELS, Route, opened
@@ -206,11 +207,14 @@ def _next_level(
     # The filter holds the contexts a second time, with their keys inverted, and the hot ones a third time.
     keys = above.select("key").union(contexts.selectExpr("~key")).union(hot.selectExpr("key ^ 1"))
     sent = texts.sparkSession.sparkContext.broadcast(_bloom_filter(keys))
-    posted = texts.mapInArrow(partial(_post_counts, sent, depth, route), PARCELS)
+    posted = texts.mapInArrow(frugal(partial(_post_counts, sent, depth, route)), PARCELS)
     buckets = route.delivered(posted).groupBy("stop")
-    counts = buckets.applyInArrow(
-        lambda bucket: _listed_in_bucket(settings.min_count, bucket), "key long, context long, suffix long, n long"
-    )
+
+    def listed(bucket: pa.Table) -> pa.Table:
+        with returning_memory():
+            return _listed_in_bucket(settings.min_count, bucket)
+
+    counts = buckets.applyInArrow(listed, "key long, context long, suffix long, n long")
     # Storing the few survivors frees the shuffle of all candidates before the joins begin.
     counts = stage(counts, "tree-counts")
     sent.destroy()
@@ -262,7 +266,7 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = STANDARD) -> Suffi
     """Learn a tree from every whole text. A null or empty one is one end token; repeated rows count again."""
     texts = id_and_text(in_small_batches(docs)).select("text")
     with releasing_shuffles(docs.sparkSession), scratch_tables(docs.sparkSession) as stage:
-        counts = texts.mapInArrow(_token_counts, "key long, n long")
+        counts = texts.mapInArrow(frugal(_token_counts), "key long, n long")
         vocabulary = stage(counts.groupBy("key").agg(F.sum("n").alias("n")), "vocabulary")
         total, distinct = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
         root_mass = total + 0.5 * (distinct + 1)
@@ -364,8 +368,8 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     sent = context.broadcast((_bloom_filter(tree.grams), *_head(tree.grams)))
     route = Route(max(ceil(tree.grams.count() / PART_GRAMS), 2 * context.defaultParallelism), FAN_OUT)
     texts = in_small_batches(docs).select(document_key().alias("document"), whole_text().alias("text"))
-    questions = texts.mapInArrow(lambda batches: route.post(_questions(sent, depth, route, batches)), PARCELS)
-    parts = tree.grams.drop("n").mapInArrow(lambda batches: route.post(_parts(route, batches)), PARCELS)
+    questions = texts.mapInArrow(frugal(lambda batches: route.post(_questions(sent, depth, route, batches))), PARCELS)
+    parts = tree.grams.drop("n").mapInArrow(frugal(lambda batches: route.post(_parts(route, batches))), PARCELS)
     schema = ", ".join(f"{name} {kind}" for name, kind in ({"doc_id": "long", "text_hash": "long"} | _SUMS).items())
     totals = (
         route.delivered(parts)
@@ -373,7 +377,7 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         .union(route.delivered(questions).withColumn("is_question", F.lit(True)))
         .repartition("stop")
         .sortWithinPartitions("stop", "is_question")
-        .mapInArrow(_answers, schema)
+        .mapInArrow(frugal(_answers), schema)
         .groupBy("doc_id", "text_hash")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .withColumn("document", F.struct("doc_id", "text_hash"))
