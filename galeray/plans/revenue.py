@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,13 +153,11 @@ def revenue_assumption_sensitivity(spark: SparkSession, data_dir: str) -> DataFr
     `full_price_history` bases the fixed price on the panel's earlier months too.
     """
     pricing = Pricing.read(spark, data_dir)
-    standard, ownership_once = concurrently(
-        spark,
-        (
-            partial(checkpointed, revenue.priced_totals(pricing.totals(capacity)))
-            for capacity in ("owned_capacity_mw", "capacity_mw")
-        ),
-    )
+    capacities = ("owned_capacity_mw", "capacity_mw")
+    # As parts of one plan, both read the same shuffles of the forecasts and of the panel's lines.
+    parts = (revenue.priced_totals(pricing.totals(name)).withColumn("capacity", F.lit(name)) for name in capacities)
+    both = checkpointed(reduce(DataFrame.union, parts))
+    standard, ownership_once = (both.where(F.col("capacity") == name) for name in capacities)
     variants = {
         "standard": standard,
         "ownership_once": ownership_once,

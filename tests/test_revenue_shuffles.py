@@ -1,11 +1,13 @@
 """Only the forecasts that get priced are shuffled."""
 
+import re
+
 import pytest
 
 from galeray.operators import joins, revenue
 from galeray.plans import revenue as plans
 from galeray.sources.schemas import ASSET_MONTHS, FORECASTS, REVENUE_SCENARIOS
-from tests.support import month, store, tuples
+from tests.support import final_plan, month, store, tuples
 
 
 @pytest.fixture
@@ -56,3 +58,11 @@ def test_no_assumption_shuffles_unlisted_forecasts(spark, folder, monkeypatch):
     counts = rows_joined(monkeypatch, revenue)
     assert plans.revenue_assumption_sensitivity(spark, folder).count() == 9
     assert set(counts) == {4}
+
+
+def test_all_assumptions_share_one_shuffle_of_the_forecasts(spark, configured, folder, monkeypatch):
+    ran, checkpointed = [], plans.checkpointed
+    monkeypatch.setattr(plans, "checkpointed", lambda rows: ran.append(final_plan(rows)) or checkpointed(rows))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert plans.revenue_assumption_sensitivity(spark, folder).count() == 9
+    assert len(re.findall(r"FileScan \w+ \[[^]]*\bprediction#", "".join(ran))) == 1
