@@ -80,7 +80,7 @@ class Design:
 
     def encoded(self, records: np.ndarray, chosen: np.ndarray) -> Rows:
         """The chosen records as inputs."""
-        return self.encoder.encode(records.take(np.flatnonzero(chosen)))
+        return self.encoder.encode(records, np.flatnonzero(chosen))
 
     def _training(self, records: np.ndarray) -> Rows:
         return self.encoded(records, self.learned.holds(records))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from galeray.domain import ASSET_MONTH, TARGET
 from galeray.errors import InputError
-from galeray.functions.arrays import bins_of, by_column
+from galeray.functions.arrays import bins_of, by_column, steps
 from galeray.functions.parsing import quoted
 from galeray.models.vocabulary import Vocabulary
 from galeray.operators.features import LARGEST_SET, feature_set
@@ -197,14 +197,21 @@ class Encoder:
     def width(self) -> int:
         return self.bounds[-1]
 
-    def encode(self, records: np.ndarray) -> Rows:
-        """Fill, and then bin or standardise, some records of the row store."""
-        numbers = records["numbers"].take(self.slots[: self.numeric], axis=1)
-        np.copyto(numbers, self.medians, where=np.isnan(numbers))
-        if self.edges is None:
-            numbers -= self.centres
-            numbers /= self.scales
-        else:
+    def encode(self, records: np.ndarray, chosen: np.ndarray | None = None) -> Rows:
+        """Fill, and then bin or standardise, some records of the row store, or only those at the `chosen` positions.
+
+        They are read a block at a time, so that the records are never copied as a whole.
+        """
+        chosen = np.arange(len(records)) if chosen is None else chosen
+        numbers = np.empty((len(chosen), self.numeric))
+        for some in steps(len(chosen), BLOCK_ROWS):
+            own = records["numbers"][chosen[some]].take(self.slots[: self.numeric], 1, numbers[some], "clip")
+            np.copyto(own, self.medians, where=np.isnan(own))
+            if self.edges is None:
+                own -= self.centres
+                own /= self.scales
+        if self.edges is not None:
             bins = np.array([*map(bins_of, self.edges, by_column(numbers))], np.uint8)
             numbers = np.ascontiguousarray(bins.T).reshape(numbers.shape)
-        return Rows(records["line_id"].copy(), records["target"].copy(), numbers, self.places[records["codes"]])
+        lines, targets, codes = (records[name][chosen] for name in ("line_id", "target", "codes"))
+        return Rows(lines, targets, numbers, self.places[codes])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from galeray.functions.arrays import by_column, run_starts
 from galeray.functions.matrices import as_matrix
+from galeray.functions.memory import frugal
 
 BUCKETS = 128
 
@@ -117,7 +118,7 @@ def _narrow(rows: DataFrame, brackets: Mapping[int, _Bracket], buckets: int, few
     totals = ", ".join(f"{brackets[series].total if series in brackets else 0}L" for series in range(max(brackets) + 1))
     middle = (
         rows.mapInArrow(
-            partial(_tallies, brackets, buckets, few_values),
+            frugal(partial(_tallies, brackets, buckets, few_values)),
             "series bigint, bucket double, size bigint, low double, high double",
         )
         .groupBy("series", "bucket")
@@ -151,7 +152,9 @@ def summarize(
     # The weighted spread of the batch means, by way of covariances: a large offset costs no precision.
     between = f"count(*) * (covar_pop(size * mean, mean) - {mean} * covar_pop(size, mean))"
     moments = (
-        rows.mapInArrow(_moments, "series bigint, size bigint, low double, high double, mean double, variance double")
+        rows.mapInArrow(
+            frugal(_moments), "series bigint, size bigint, low double, high double, mean double, variance double"
+        )
         .groupBy("series")
         .agg(
             F.expr("sum(size) AS size"),
