@@ -35,7 +35,7 @@ def _in_units(trials: Sequence[Trial], scaled: bool) -> list[Trial]:
 
 
 def _on_training_rows(kernel: Kernel, design: Design, portion: Portion) -> np.ndarray:
-    return np.asarray(kernel(design.training(portion).blocks()), np.float64)
+    return np.asarray(kernel(design.training_blocks(portion)), np.float64)
 
 
 def _as_fit(design: Design, procedure: Procedure) -> Fit:

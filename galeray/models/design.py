@@ -1,6 +1,6 @@
 """A fitting problem: which rows of the store to learn from, which to forecast, and how to encode them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial
@@ -8,8 +8,9 @@ from functools import partial
 import numpy as np
 
 from galeray.domain import TEST, VALIDATION
+from galeray.functions.arrays import steps
 from galeray.models.passes import Cost, Measure
-from galeray.models.preprocessing import Encoder, FeatureTable, Rows, TrainingRows, learn_statistics
+from galeray.models.preprocessing import BLOCK_ROWS, Block, Encoder, FeatureTable, Rows, TrainingRows, learn_statistics
 from galeray.models.store import Portion, RowStore
 from galeray.operators.medians import Summary
 from galeray.operators.scenarios import Scenario
@@ -88,10 +89,18 @@ class Design:
     def _scoring(self, records: np.ndarray) -> Rows:
         return self.encoded(records, self.scored.holds(records))
 
+    def _training_blocks(self, records: np.ndarray) -> list[Block]:
+        chosen = np.flatnonzero(self.learned.holds(records))
+        return [self.encoder.encode(records, chosen[some]).spelled_out() for some in steps(len(chosen), BLOCK_ROWS)]
+
     def training(self, portion: Portion) -> Rows:
         """The rows of a portion to learn from."""
         return portion.shared(self._training)
 
+    def training_blocks(self, portion: Portion) -> Iterator[Block]:
+        """Those rows as blocks, which are built once for all candidates. Each caller gets its own copies."""
+        return (Block(*map(np.copy, block)) for block in portion.shared(self._training_blocks))
+
     def scoring(self, portion: Portion) -> Rows:
         """The rows of a portion to forecast."""
         return portion.shared(self._scoring)

@@ -7,6 +7,8 @@ method lands on the exact minimiser as soon as it knows which rows are the outli
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from math import sqrt
 
 import numpy as np
 
@@ -30,28 +32,40 @@ _TRACE = 1e-6
 _STEP_LENGTHS = 2.0 ** (np.arange(-60, 5) / 2)
 
 
-def _design_matrices(blocks: Iterator[Block]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each block's inputs with a column of ones for the intercept, which is the last weight."""
-    for block in blocks:
-        yield np.column_stack([block.inputs, np.ones(len(block.lines))]), np.append(block.columns, -1), block.targets
+def _forecasts(weights: np.ndarray, block: Block) -> np.ndarray:
+    """A block's inputs times weights of which the last is the intercept."""
+    return block.inputs @ weights[block.columns] + weights[-1]
 
 
 def _derivatives(weights: np.ndarray, delta: float, blocks: Iterator[Block]) -> np.ndarray:
-    """Half the Hessian of the summed cost, with half its gradient as one more row."""
+    """Half the Hessian of the summed cost, with half its gradient as one more row. The blocks are overwritten."""
     sums = np.zeros((len(weights) + 1, len(weights)))
-    for inputs, columns, targets in _design_matrices(blocks):
-        errors = inputs @ weights[columns] - targets
-        sums[:-1][np.ix_(columns, columns)] += inputs.T * np.where(np.abs(errors) <= delta, 1, _TRACE) @ inputs
-        sums[-1, columns] += errors.clip(-delta, delta) @ inputs
+    # Neighbouring blocks mostly have the same columns, and are added up before those are looked up.
+    for _, alike in groupby(blocks, lambda block: block.columns.tobytes()):
+        products = margins = totals = 0
+        for block in alike:
+            errors = _forecasts(weights, block) - block.targets
+            is_outlier = np.abs(errors) > delta
+            terms = np.array([np.where(is_outlier, _TRACE, 1), errors.clip(-delta, delta)])
+            margins += terms @ block.inputs
+            totals += terms.sum(axis=1)
+            # A matrix times its own transpose takes half the work of another product.
+            block.inputs[is_outlier] *= sqrt(_TRACE)
+            products += block.inputs.T @ block.inputs
+        sums[np.ix_(block.columns, block.columns)] += products
+        sums[-2:, block.columns] += margins
+        sums[block.columns, -1] += margins[0]
+        sums[-2:, -1] += totals
     return sums
 
 
 def _slopes(weights: np.ndarray, direction: np.ndarray, delta: float, blocks: Iterator[Block]) -> np.ndarray:
     """Half the slope of the summed cost along a direction, after a step of each length."""
     slopes = np.zeros(len(_STEP_LENGTHS))
-    for inputs, columns, targets in _design_matrices(blocks):
-        errors, change = inputs @ weights[columns] - targets, inputs @ direction[columns]
-        slopes += (errors + _STEP_LENGTHS[:, None] * change).clip(-delta, delta) @ change
+    for block in blocks:
+        moved = _STEP_LENGTHS[:, None] * (change := _forecasts(direction, block))
+        moved += _forecasts(weights, block) - block.targets
+        slopes += moved.clip(-delta, delta, out=moved) @ change
     return slopes
 
 

@@ -6,8 +6,9 @@ from datetime import date
 import numpy as np
 import pytest
 
+from galeray.models import custom, huber
 from galeray.models.design import Design, Mask
-from galeray.models.preprocessing import Encoder, NumericInput
+from galeray.models.preprocessing import Encoder, NumericInput, Rows
 from galeray.models.store import Portion
 
 FIELDS = {"line_id": "i8", "target": "f8", "numbers": "(80,)f8", "codes": "(1,)i4", "day": "i4", "subsets": "(1,)?"}
@@ -38,3 +39,26 @@ def test_encoding_takes_little_more_memory_than_its_result(design, records):
     np.testing.assert_array_equal(rows.lines, chosen["line_id"])
     np.testing.assert_array_equal(rows.numbers, (np.nan_to_num(chosen["numbers"][:, 1:], nan=5) - 1) / 2)
     assert peak < 1.5 * rows.numbers.nbytes
+
+
+def test_candidates_share_the_building_of_blocks_but_not_their_changes(design, records, monkeypatch):
+    built, spelled_out, portion = [], Rows.spelled_out, Portion(records)
+    monkeypatch.setattr(Rows, "spelled_out", lambda rows: built.append(len(rows.lines)) or spelled_out(rows))
+
+    def doubled(blocks):
+        return sum(np.multiply(block.inputs, 2, out=block.inputs).sum() for block in blocks)
+
+    first, second = (custom._on_training_rows(doubled, design, portion) for _ in range(2))
+    assert first == second and sum(built) == 9_000
+
+
+@pytest.mark.parametrize("delta", [0.5, np.inf])
+def test_huber_derivatives_add_up_over_blocks_with_different_categories(design, records, delta):
+    records["codes"][2_000:4_000] = 2
+    portion, weights = Portion(records), np.linspace(-0.1, 0.1, design.encoder.width + 1)
+    whole = design.training(portion).spelled_out()
+    inputs = np.column_stack([whole.inputs, np.ones(len(whole.lines))])
+    errors = inputs @ weights - whole.targets
+    curvature = inputs.T * np.where(np.abs(errors) <= delta, 1, huber._TRACE) @ inputs
+    found = huber._derivatives(weights, delta, design.training_blocks(portion))
+    np.testing.assert_allclose(found, [*curvature, errors.clip(-delta, delta) @ inputs], rtol=1e-10)
