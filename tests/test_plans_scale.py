@@ -6,8 +6,11 @@ from itertools import takewhile
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from galeray.operators import climate
 from galeray.plans import dataset, evaluation, features, forecasting, ingest, reports, revenue, sql
-from tests.support import assert_same_rows, final_plan, run_sql
+from galeray.sources.schemas import ASSET_REGISTER, CLIMATE_MONTHLY, GENERATION_MONTHLY, PRICES_MONTHLY
+from galeray.sources.tables import read_tables
+from tests.support import assert_same_rows, final_plan, month, plant, run_sql, store, tuples
 
 
 def test_the_longest_plan_needs_no_automatic_broadcast_and_pairs_no_rows(spark, configured, sample, monkeypatch):
@@ -75,3 +78,18 @@ def test_large_tables_are_cut_down_early_and_shuffled_little(spark, configured,
     assert shuffles(panel_steps, until="AdaptiveSparkPlan") == 2
     assert shuffles(forecast_steps, until="partial_sum") == 1
     assert re.search(r"PushedFilters: [^]]*(EqualTo|In)\(scenario", series_scan)
+
+
+def test_weather_per_asset_is_averaged_checked_and_joined_in_one_shuffle(spark, configured, tmp_path):
+    key = {"asset_id": "A", "date": month(0)}
+    store(tmp_path, ASSET_REGISTER, [plant(1, "A")])
+    store(tmp_path, GENERATION_MONTHLY, [key])
+    store(tmp_path, CLIMATE_MONTHLY, [{**key, "precip_mm": 1.0}, {**key, "precip_mm": 3.0}])
+    store(tmp_path, PRICES_MONTHLY, [key])
+    generation, steps, prices = read_tables(spark, tmp_path, GENERATION_MONTHLY, CLIMATE_MONTHLY, PRICES_MONTHLY)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assets = ingest.register_assets(spark, tmp_path)
+        panel = dataset.PanelInputs(generation, assets, climate.asset_months(steps), prices).panel()
+        before_join = takewhile(lambda step: "Join" not in step, steps_above(panel, "precip_mm"))
+        assert sum(step.startswith("Exchange") for step in before_join) == 1
+        assert tuples(panel, "precip_mm") == [(2.0,)]
